@@ -1,4 +1,4 @@
-"""The shared audit table, to which streams log row changes and jobs log their failures."""
+"""Audit tables: a shared one for row changes and job failures, and field-level trails."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from changeloom.history.change_log import field_audit
 from changeloom.runs import Run
+from changeloom.schema import SourceTable
 from changeloom.session import small_frame
 from changeloom.storage.incremental import absent_from
 from changeloom.storage.table import Table
@@ -17,12 +20,14 @@ from changeloom.warehouse import Warehouse
 # How a failure is filed among the row changes.
 ERROR_TABLE, ERROR_ACTION = "_ERROR_", "CATCH"
 
-ENTRY_SCHEMA = "table_name string, seqno bigint, row_pk string, dml_action string, new_payload string"
+ENTRY_SCHEMA = (
+    "table_name string, seqno bigint, row_pk string, dml_action string, new_payload string"
+)
 
 
 def audit_log(warehouse: Warehouse) -> Table:
     """The audit table, with a folder per task that writes to it."""
-    keys = ("task_name", "table_name", "seqno")
+    keys = ("seqno", "table_name", "task_name")
     return warehouse.table("audit/log", *keys, partition_by=["task_name"])
 
 
@@ -30,7 +35,18 @@ def log_changes(warehouse: Warehouse, task: str, entries: DataFrame, run: Run) -
     """Append the entries, in the shape of ENTRY_SCHEMA, that this task has not logged yet."""
     log = audit_log(warehouse)
     stamped = _stamped(entries.distinct(), task, run)
-    log.append(absent_from(log, stamped, run, scope=f"task_name = '{task}'"), run.label)
+    log.append(absent_from(log, stamped, run, scope=F.col("task_name") == task), run.label)
+
+
+def log_field_changes(
+    warehouse: Warehouse, changes: DataFrame, table: SourceTable, run: Run
+) -> Table:
+    """Append what a table's field-level trail lacks, given its whole change log, and return it."""
+    name, keys = f"audit/{table.name.lower()}_fields", ("seqno", "field_name")
+    trail = warehouse.table(name, *keys, nulls_match=True, partition_by=["audit_date"])
+    unlogged = absent_from(trail, field_audit(changes, table), run)
+    trail.append(unlogged.hint("rebalance", "audit_date"), run.label)
+    return trail
 
 
 @contextmanager
@@ -54,4 +70,4 @@ def failures_logged(warehouse: Warehouse, step: str, run: Run) -> Iterator[None]
 
 
 def _stamped(entries: DataFrame, task: str, run: Run) -> DataFrame:
-    return entries.withColumn("logged_at", run.time).selectExpr("*", f"'{task}' AS task_name")
+    return entries.withColumns({"logged_at": run.time, "task_name": F.lit(task)})

@@ -6,6 +6,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from changeloom.runs import REPLAY_TIMES, Run
 from changeloom.schema import CUSTOMERS, ENVELOPES, SourceTable, parents_first
 from changeloom.session import concurrently
@@ -24,25 +26,38 @@ def merge_tables(
     run: Run,
     admit: Mapping[SourceTable, str] | None = None,
 ) -> None:
-    """Merge the feeds into the given replicas, parents before children.
+    """Merge the feeds into the given replicas.
 
-    Envelopes are parsed once for all their tables, and invalid ones go to the quarantine.
     `admit` gives conditions, by table, that a change must meet to be merged.
     """
-    enveloped = [table for table in tables if table.is_enveloped]
     changes = {table: feeds.changes(table) for table in tables if not table.is_enveloped}
-    if enveloped:
-        store = warehouse.routed_envelopes(*(table.domain for table in enveloped))
-        routed = store.store(route(feeds.read(ENVELOPES), enveloped), run)
-        changes |= {table: valid_changes(routed, table) for table in enveloped}
+    if enveloped := [table for table in tables if table.is_enveloped]:
+        changes |= routed_changes(feeds.read(ENVELOPES), warehouse, enveloped, run)
+    for table, condition in (admit or {}).items():
+        if table in changes:
+            changes[table] = changes[table].where(condition)
+    merge_changes(changes, warehouse, run)
+
+
+def routed_changes(
+    envelopes: DataFrame, warehouse: Warehouse, tables: Sequence[SourceTable], run: Run
+) -> dict[SourceTable, DataFrame]:
+    """Parse envelopes once for all the given tables, and put the invalid ones in quarantine."""
+    store = warehouse.routed_envelopes(*(table.domain for table in tables))
+    routed = store.store(route(envelopes, tables), run)
+    return {table: valid_changes(routed, table) for table in tables}
+
+
+def merge_changes(changes: Mapping[SourceTable, DataFrame], warehouse: Warehouse, run: Run) -> None:
+    """Merge each table's changes into its replica, parents before children."""
 
     def merge(table: SourceTable) -> None:
         replica = warehouse.replica(table)
         apply = replica.mirror if table.is_lookup else replica.merge
-        apply(changes[table].where((admit or {}).get(table, "true")), run)
+        apply(changes[table], run)
 
-    for wave in parents_first(tables):
-        concurrently(feeds.spark, (partial(merge, table) for table in wave))
+    for wave in parents_first(changes):
+        concurrently(warehouse.spark, (partial(merge, table) for table in wave))
 
 
 def load_windows(
@@ -66,3 +81,11 @@ def backfill(
     for run, arrived in load_windows(feeds, times):
         merge_tables(arrived, warehouse, tables, run)
         yield run
+
+
+def backfilled_history(feeds: Feeds, tables: Sequence[SourceTable]) -> Warehouse:
+    """A new warehouse in which the tables' history has followed a replay of the feeds."""
+    warehouse = Warehouse.scratch(feeds.spark)
+    for run in backfill(feeds, warehouse, tables):
+        warehouse.update_history(tables, run)
+    return warehouse

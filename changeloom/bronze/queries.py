@@ -5,13 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.bronze.lateness import late_changes
-from changeloom.bronze.loading import REQUIRE_EMAIL, load_windows, merge_tables
+from changeloom.bronze.loading import (
+    REQUIRE_EMAIL,
+    backfill,
+    load_windows,
+    merge_tables,
+    routed_changes,
+)
 from changeloom.bronze.replica import merge_above_watermark
-from changeloom.bronze.staging import stage
+from changeloom.bronze.staging import stage, stage_payroll_lines
+from changeloom.operators.joins import union_all
 from changeloom.operators.net_changes import net_changes
-from changeloom.runs import REPLAY_TIMES, REPORT_TIME, Run
-from changeloom.schema import CRM_CONTACTS, CUSTOMERS, ORDER_ITEMS, ORDERS, SOURCE_TABLES
-from changeloom.sources.feeds import Feeds
+from changeloom.runs import REPLAY_TIMES, REPORT_RUN, REPORT_TIME, Run
+from changeloom.schema import (
+    CRM_CONTACTS,
+    CUSTOMERS,
+    ENVELOPED_TABLES,
+    ENVELOPES,
+    ERP_PAYROLL_LINES,
+    ERP_PAYROLL_RUNS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    SOURCE_TABLES,
+)
+from changeloom.sources.feeds import Feeds, labelled
 from changeloom.warehouse import Warehouse
 
 
@@ -56,6 +74,13 @@ def net_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_changes(before, feeds.current(ORDERS).select(*ORDERS.columns), ORDERS.key)
 
 
+def net_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of the product replica for a consumer that has missed two of three runs."""
+    warehouse = Warehouse.scratch(spark)
+    last_read, *_ = backfill(Feeds(spark, data_dir), warehouse, [PRODUCTS])
+    return warehouse.replica(PRODUCTS).net_changes_since(last_read.label)
+
+
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last loaded version of each order line, with its total filled in."""
     staged = stage(Feeds(spark, data_dir).changes(ORDER_ITEMS), ORDER_ITEMS)
@@ -66,3 +91,20 @@ def stg_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each contact by effective time."""
     staged = stage(Feeds(spark, data_dir).changes(CRM_CONTACTS), CRM_CONTACTS)
     return staged.select(*CRM_CONTACTS.columns, "effective_ts")
+
+
+def stg_payroll_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last loaded version of each payroll line, with net pay and its run's month and status."""
+    feeds = Feeds(spark, data_dir)
+    staged = stage_payroll_lines(feeds.changes(ERP_PAYROLL_LINES), feeds.changes(ERP_PAYROLL_RUNS))
+    return staged.select(*ERP_PAYROLL_LINES.columns, "run_month", "run_status", "loaded_at")
+
+
+def stg_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change that each of the 15 staging views picks per id, and when it took effect."""
+    feeds = Feeds(spark, data_dir)
+    scratch = Warehouse.scratch(spark)
+    changes = routed_changes(feeds.read(ENVELOPES), scratch, ENVELOPED_TABLES, REPORT_RUN)
+    changes |= {table: feeds.changes(table) for table in SOURCE_TABLES if not table.is_enveloped}
+    columns = ("source_table", "row_id", "seqno", "effective_ts")
+    return union_all(labelled(stage(rows, t), t).select(*columns) for t, rows in changes.items())

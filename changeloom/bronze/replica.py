@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.time import EPOCH, timestamp
-from changeloom.operators.joins import matching
 from changeloom.operators.latest import IS_DELETE, IS_WRITE, POSITION, last_changes
-from changeloom.operators.net_changes import changed_images
+from changeloom.operators.net_changes import changed_images, net_changes
 from changeloom.runs import Run
 from changeloom.schema import CHANGE_COLUMNS, SourceTable
 from changeloom.storage.table import Table
@@ -27,17 +26,17 @@ class Replica:
     source: SourceTable
     table: Table
 
-    def current(self) -> DataFrame:
-        """The rows that exist."""
-        return self.table.read().where(IS_WRITE)
+    def current(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows that exist, optionally only those among some distinct ids."""
+        return self.table.read(among).where(IS_WRITE)
 
     def merge(self, changes: DataFrame, run: Run) -> None:
         """Apply a batch of changes. Late, repeated and replayed ones never undo a newer change."""
         key = self.source.key
         winners = last_changes(changes, key)
-        stored = self.table.before(run.label)
+        stored = self.table.before(run.label, among=changes.select(key).distinct())
         if stored is not None:
-            held = matching(stored.selectExpr(key, f"{POSITION} AS held"), changes, key)
+            held = stored.selectExpr(key, f"{POSITION} AS held")
             winners = winners.join(held, key, "left").where(f"held IS NULL OR {POSITION} > held")
         self.write(winners, run)
 
@@ -61,12 +60,23 @@ class Replica:
         """The rows and tombstones written after a labelled run; all of them for None."""
         return self.table.written_after(label)
 
-    def images_since(self, label: str | None) -> DataFrame:
-        """`changed_since`, together with what those rows were before."""
+    def replaced_since(self, label: str | None) -> DataFrame:
+        """What the rows of `changed_since` were after that run; nothing for new ids."""
         changed = self.changed_since(label)
         if label not in self.table.labels():
-            return changed
-        return changed.unionByName(matching(self.table.as_of(label), changed, self.source.key))
+            return changed.limit(0)
+        return self.table.as_of(label, among=changed.select(self.source.key))
+
+    def net_changes_since(self, label: str | None) -> DataFrame:
+        """The change feed for a consumer that last read the replica after a labelled run.
+
+        Only the ids written since then are compared, not the two whole states.
+        """
+        before, after = (
+            rows.where(IS_WRITE).select(*self.source.columns)
+            for rows in (self.replaced_since(label), self.changed_since(label))
+        )
+        return net_changes(before, after, self.source.key)
 
 
 def merge_above_watermark(target: Table, changes: DataFrame, run: Run) -> None:

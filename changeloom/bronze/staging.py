@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from changeloom import schema
 from changeloom.functions.money import line_total, net_pay
+from changeloom.operators.joins import lookup
 from changeloom.operators.latest import IS_WRITE, last_per_key
 
 # When a row took effect, for the tables where that is not its commit time or else its load time.
@@ -33,3 +34,10 @@ def stage(rows: DataFrame, table: schema.SourceTable) -> DataFrame:
     if table is schema.ERP_PAYROLL_LINES:
         return staged.withColumn("net_pay", net_pay())
     return staged
+
+
+def stage_payroll_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Staged payroll lines with the month and status of their run's last loaded row."""
+    last_loaded = last_per_key(runs, ["run_id"], ["loaded_at", "seqno"])
+    months = last_loaded.selectExpr("run_id", "run_month", "status AS run_status")
+    return lookup(stage(lines, schema.ERP_PAYROLL_LINES), months, "run_id")

@@ -28,4 +28,5 @@ def register_functions(order_lines: DataFrame) -> None:
 def number_series(spark: SparkSession, length: int | None = None) -> DataFrame:
     """The count and sum of the numbers from 1 to `length`: a tiny job with a known answer."""
     last = min(DEFAULT_SERIES if length is None else length, LONGEST_SERIES)
-    return spark.range(1, last + 1).selectExpr("count(*) AS num_rows", "coalesce(sum(id), 0) AS sum_n")
+    numbers = spark.range(1, last + 1)
+    return numbers.selectExpr("count(*) AS num_rows", "coalesce(sum(id), 0) AS sum_n")

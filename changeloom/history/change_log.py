@@ -39,8 +39,9 @@ def rebuild_history(changes: DataFrame, table: SourceTable) -> DataFrame:
         .where(f"{IS_DELETE} OR {WAS_ABSENT} OR {differs_from_prior(table.tracked)}")
         .withColumn("valid_from", F.coalesce("commit_ts", timestamp(EPOCH)))
     )
+    measures = {"opened": count_before(IS_WRITE), "next": following("valid_from")}
     return (
-        ordering.annotate(turning_points, opened=count_before(IS_WRITE), next=following("valid_from"))
+        ordering.annotate(turning_points, **measures)
         .where(IS_WRITE)
         .selectExpr(
             *table.columns,
@@ -65,11 +66,11 @@ def stage_spells(changes: DataFrame) -> DataFrame:
     """
     written = changes.where(IS_WRITE).select("opp_id", *CHANGE_ORDER, "stage", "amount_usd")
     ordering = Ordering.of(written, "opp_id", CHANGE_ORDER)
+    neighbours = {"prior": previous("stage"), "next": following("stage", "commit_ts")}
     edges = (
-        ordering.annotate(
-            ordering.distinct(written), prior=previous("stage"), next=following("stage", "commit_ts")
-        )
-        .selectExpr("*", "NOT stage <=> prior.stage AS enters", "NOT stage <=> next.stage AS leaves")
+        ordering.annotate(ordering.distinct(written), **neighbours)
+        .withColumn("enters", F.expr("NOT stage <=> prior.stage"))
+        .withColumn("leaves", F.expr("NOT stage <=> next.stage"))
         .where("enters OR leaves")
     )
     # Among these edges, a spell's last change comes right after its first, unless they are one.

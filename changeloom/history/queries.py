@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.bronze.loading import backfill
-from changeloom.history.change_log import field_audit, rebuild_history, stage_spells
+from changeloom.audit import log_field_changes
+from changeloom.bronze.loading import backfilled_history
+from changeloom.history.change_log import rebuild_history, stage_spells
 from changeloom.operators.joins import union_all
 from changeloom.runs import REPORT_RUN
 from changeloom.schema import (
@@ -17,22 +16,12 @@ from changeloom.schema import (
     HISTORY_TABLES,
     ORDERS,
     PRODUCTS,
-    SourceTable,
 )
 from changeloom.session import materialize
 from changeloom.sources.feeds import Feeds, labelled
-from changeloom.storage.incremental import absent_from
 from changeloom.warehouse import Warehouse
 
 
-def backfilled_history(feeds: Feeds, tables: Sequence[SourceTable]) -> Warehouse:
-    """A new warehouse in which the tables' history has followed a replay of the feeds."""
-    warehouse = Warehouse.scratch(feeds.spark)
-    for run in backfill(feeds, warehouse, tables):
-        warehouse.update_history(tables, run)
-    return warehouse
-
-
 def scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer versions after three snapshot runs. A delete closes the open version."""
     history = backfilled_history(Feeds(spark, data_dir), [CUSTOMERS]).history(CUSTOMERS)
@@ -71,9 +60,4 @@ def opportunity_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the field-level audit trail of employees, partitioned by date."""
     changes = materialize(Feeds(spark, data_dir).changes(ERP_EMPLOYEES))
-    audit = Warehouse.scratch(spark).table(
-        "audit/employee_fields", "seqno", "field_name", nulls_match=True, partition_by=["audit_date"]
-    )
-    unlogged = absent_from(audit, field_audit(changes, ERP_EMPLOYEES), REPORT_RUN)
-    audit.append(unlogged.hint("rebalance", "audit_date"), REPORT_RUN.label)
-    return audit.read()
+    return log_field_changes(Warehouse.scratch(spark), changes, ERP_EMPLOYEES, REPORT_RUN).read()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.bronze.replica import Replica
-from changeloom.operators.joins import matching
 from changeloom.operators.latest import IS_WRITE
 from changeloom.runs import Run
 from changeloom.schema import SourceTable
@@ -60,23 +59,22 @@ class History:
     table: Table
 
     def versions(self) -> DataFrame:
+        """Open and closed versions alike."""
         return self.table.read().drop("is_open")
 
-    def open_versions(self) -> DataFrame:
-        return self.table.read().where("is_open").drop("is_open")
+    def open_versions(self, among: DataFrame | None = None) -> DataFrame:
+        """The versions in force, optionally only those among some distinct ids."""
+        return self.table.read(among).where("is_open").drop("is_open")
 
-    def snapshot(self, current: DataFrame, run: Run, within: DataFrame | None = None) -> None:
-        """Record a run. `current` holds all existing rows, or all those among the ids `within`."""
+    def snapshot(self, current: DataFrame, run: Run, among: DataFrame | None = None) -> None:
+        """Record a run. `current` holds all existing rows, or all those among some distinct ids."""
         changes = new_versions(current, self.source, run)
-        stored = self.table.before(run.label)
+        stored = self.table.before(run.label, among)
         if stored is not None:
-            open_versions = stored.where("is_open")
-            if within is not None:
-                open_versions = matching(open_versions, within, self.source.key)
-            changes = version_changes(open_versions, changes, self.source, run)
+            changes = version_changes(stored.where("is_open"), changes, self.source, run)
         self.table.merge(changes.selectExpr("*", "valid_to IS NULL AS is_open"), run.label)
 
     def follow(self, replica: Replica, run: Run) -> None:
         """Record a run, comparing only the ids that the replica has written since the last one."""
         changed = replica.changed_since(self.table.last_label())
-        self.snapshot(changed.where(IS_WRITE), run, within=changed)
+        self.snapshot(changed.where(IS_WRITE), run, among=changed.select(self.source.key))

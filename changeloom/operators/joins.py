@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join facts to a dimension that has one row per key, letting Spark split hot keys.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-    A dimension that was just deduplicated or aggregated by its key needs no shuffle, which would
-    silently turn that off. Joining on a computed copy of its key gives it one.
+    Adaptive execution splits a skewed partition only if the join has its shuffles to itself. A
+    dimension that was just deduplicated by its key, or an aggregation by that key right after the
+    join, would share them and silently turn that off. Joining on computed copies prevents both.
     """
     copies = {f"_{key}": F.expr(f"greatest({key}, {key})") for key in keys}
-    condition = F.expr(" AND ".join(f"{key} = _{key}" for key in keys))
+    condition = F.expr(" AND ".join(f"greatest({key}, {key}) = _{key}" for key in keys))
     return facts.join(dimension.withColumns(copies).drop(*keys), condition, how).drop(*copies)
 
 
@@ -38,7 +38,7 @@ def join_on(
 def matching(
     stored: DataFrame, batch: DataFrame, *keys: str, nulls_match: bool = False
 ) -> DataFrame:
-    """The stored rows whose key occurs in a batch.
+    """The stored rows whose key occurs in a batch, where neither side has a hot key.
 
     An outer or anti join cannot broadcast the side that it keeps. Narrowing the stored side with
     this semi join first means that a small batch scans the table without shuffling it.
@@ -48,7 +48,12 @@ def matching(
 
 def named_by(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `others`, where either side may repeat it very often."""
-    return lookup(rows, others.select(key).distinct(), key, how="left_semi")
+    return children_of(rows, others.select(key).distinct(), key)
+
+
+def children_of(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows that point to one of `parents`, which has a single row per key."""
+    return lookup(rows, parents.select(key), key, how="left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,0 +1,40 @@
+"""Sum up a batch's ids as a few ranges, by which a Parquet scan can skip pages."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_RANGES = 32
+# Ids fall into bands on a logarithmic scale, so all 64-bit ids together fill 32,000 at most.
+BANDS_PER_DOUBLING = 256
+
+
+def covering(batch: DataFrame, key: str) -> Column:
+    """A condition that holds for every value of an integer column, and for few others.
+
+    Ids rise with time and most changes hit recent rows, so a batch leaves wide gaps. A join can
+    only drop the stored rows in those gaps after reading them; this condition spares the reading.
+    """
+    band = f"sign({key}) * floor(log2(abs(CAST({key} AS double)) + 1) * {BANDS_PER_DOUBLING})"
+    bands = batch.groupBy(F.expr(band)).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    spans = [(row.low, row.high) for row in bands.collect()]
+    ranges = _joined(sorted(span for span in spans if span[0] is not None))
+    tests = [f"{key} >= {low} AND {key} <= {high}" for low, high in ranges]
+    if (None, None) in spans:
+        tests.append(f"{key} IS NULL")
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def _joined(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Close all but the widest gaps between sorted spans."""
+    if not spans:
+        return []
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    lows = [spans[0][0], *(start for _, start in widest)]
+    highs = [*(end for end, _ in widest), spans[-1][1]]
+    return list(zip(lows, highs))

@@ -152,7 +152,7 @@ class Ordering:
                 ),
             )
         )
-        totals = [f"{m.combine(name, f'_carried_{name}')} AS {name}" for name, m in measures.items()]
+        totals = [f"{m.combine(n, f'_carried_{n}')} AS {n}" for n, m in measures.items()]
         joined = join_on(inside, F.broadcast(carried), slice_keys, "left", nulls_match=True)
         return joined.selectExpr(*rows.columns, *totals)
 

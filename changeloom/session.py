@@ -6,14 +6,18 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeloom.storage import files
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
@@ -29,6 +33,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,15 +56,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give `materialize` a new folder for the length of a block, and remove it afterwards.
+
+    Put it around steps that store their results in tables, so that a stream or an hourly job does
+    not fill the shared folder. Frames that were materialized inside cannot be read outside.
+    """
+    folder = scratch_folder(spark, "work")
+    token = _work_folder.set(folder)
+    try:
+        yield
+    finally:
+        _work_folder.reset(token)
+        system, own_folder = files.locate(spark, folder)
+        system.delete(own_folder, True)
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once, into shared storage, so that reuse survives the loss of an executor."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    spark, scope = rows.sparkSession, _work_folder.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "rows")
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few literal rows as part of the plan, without starting Python workers to supply them."""
     literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(literal))
@@ -67,5 +90,7 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs side by side. All finish before the first error is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]

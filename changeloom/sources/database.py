@@ -80,7 +80,8 @@ class Database:
         stored.append(union_all([stored.read().limit(0), rows]) if stored.exists() else rows)
 
     def _jdbc(self, table: str) -> dict[str, str]:
-        return {"url": self.location, "dbtable": table, "preferTimestampNTZ": "true", **self.options}
+        defaults = {"url": self.location, "dbtable": table, "preferTimestampNTZ": "true"}
+        return {**defaults, **self.options}
 
     def _files(self, table: str) -> Table:
         return Table(self.spark, f"{self.location}/{table}")

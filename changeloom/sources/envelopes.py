@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.json import is_present, object_shape, read_fields, with_parsed
 from changeloom.runs import Run
-from changeloom.schema import CHANGE_COLUMNS, ENVELOPED_TABLES, SourceTable
+from changeloom.schema import CHANGE_COLUMNS, ENVELOPED_TABLES, Field, SourceTable
 from changeloom.storage.table import Table
 
 VALID, INVALID, UNROUTED = "valid", "invalid", "unrouted"
@@ -27,35 +27,40 @@ def route(envelopes: DataFrame, only: Sequence[SourceTable] | None = None) -> Da
     """
     tables = only or ENVELOPED_TABLES
     fields = list({f.name: f for table in tables for f in table.fields}.values())
+    optional = dict.fromkeys(f for table in tables for f in table.fields if f.optional)
+    sources = ", ".join(f"if({_belongs(table)}, '{table.name}', NULL)" for table in tables)
+
     candidates = envelopes.where(_might_belong(tables)) if only else envelopes
+    # `array_compact` also takes this projection out of whole-stage code generation, which would
+    # put all fields into one method, too large for the JVM to compile.
     typed = with_parsed(candidates, "payload", object_shape(fields), "_json").selectExpr(
         *envelopes.columns,
         *read_fields("_json", fields),
-        *(f"{is_present(f'_json.{f.source_name}')} AS _has_{f.name}" for f in fields),
-    )
-
-    verdicts = [f"'{t.name}', {_belongs(t)}, {t.key}, {_first_bad_field(t)}" for t in tables]
-    if not only:
-        verdicts.append(f"'{NO_SOURCE}', NOT ({' OR '.join(map(_belongs, tables))}), NULL, NULL")
-    outcome = (
-        f"CASE WHEN source_table = '{NO_SOURCE}' THEN '{UNROUTED}' "
-        f"WHEN bad_field IS NULL THEN '{VALID}' ELSE '{INVALID}' END"
+        *(f"{_has(field)} AS _has_{field.name}" for field in optional),
+        f"array_compact(array({sources})) AS _sources",
     )
-    stacked = f"stack({len(verdicts)}, {', '.join(verdicts)})"
+    spread = F.explode if only else F.explode_outer
+    outcome = f"if(source_table IS NULL, '{UNROUTED}', nvl2(bad_field, '{INVALID}', '{VALID}'))"
     return (
-        typed.selectExpr("*", f"{stacked} AS (source_table, _belongs, _id, bad_field)")
-        .where("_belongs")
+        typed.withColumn("source_table", spread("_sources"))
+        .withColumn("bad_field", F.expr(by_source({t: _first_bad_field(t) for t in tables})))
         .selectExpr(
             *envelopes.columns,
-            "source_table",
+            f"coalesce(source_table, '{NO_SOURCE}') AS source_table",
             f"{outcome} AS outcome",
-            "if(bad_field IS NULL, _id, NULL) AS row_id",
+            f"if(bad_field IS NULL, {by_source({t: t.key for t in tables})}, NULL) AS row_id",
             "bad_field",
             *(field.name for field in fields),
         )
     )
 
 
+def by_source(values: Mapping[SourceTable, str]) -> str:
+    """SQL that picks one of several SQL expressions by a row's `source_table`."""
+    branches = " ".join(f"WHEN '{table.name}' THEN {value}" for table, value in values.items())
+    return f"CASE source_table {branches} END"
+
+
 def valid_changes(routed: DataFrame, table: SourceTable) -> DataFrame:
     """One source's typed change log, out of routed envelopes."""
     own = routed.where(f"outcome = '{VALID}' AND source_table = '{table.name}'")
@@ -102,8 +107,12 @@ def _might_belong(tables: Sequence[SourceTable]) -> str:
     return " OR ".join(f"contains(payload, r'{text}')" for text in [*names, r"\u"])
 
 
+def _has(field: Field) -> str:
+    return is_present(f"_json.{field.source_name}")
+
+
 def _belongs(table: SourceTable) -> str:
-    return " AND ".join(f"_has_{field.name}" for field in table.fields if field.marker)
+    return " AND ".join(_has(field) for field in table.fields if field.marker)
 
 
 def _first_bad_field(table: SourceTable) -> str:

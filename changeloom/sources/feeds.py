@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from changeloom.functions.time import timestamp
 from changeloom.operators.joins import union_all
 from changeloom.operators.latest import current_rows
-from changeloom.schema import CHANGE_TYPES, ENVELOPES, FEED_SCHEMAS, SourceTable
+from changeloom.schema import CHANGE_COLUMNS, CHANGE_TYPES, ENVELOPES, FEED_SCHEMAS, SourceTable
+from changeloom.session import concurrently, materialize
 from changeloom.sources.envelopes import VALID, changes_in, route
 
 
@@ -37,6 +39,12 @@ def labelled(rows: DataFrame, table: SourceTable) -> DataFrame:
     return rows.selectExpr(f"'{table.name}' AS source_table", f"{table.key} AS row_id", "*")
 
 
+def unstacked(stacked: DataFrame, table: SourceTable) -> DataFrame:
+    """One table's rows, and those of its columns that are there, out of a stacked frame."""
+    own = [name for name in (*CHANGE_COLUMNS, *table.columns) if name in stacked.columns]
+    return stacked.where(F.col("source_table") == table.name).select(*own)
+
+
 @dataclass(frozen=True)
 class Feeds:
     """A folder with one Parquet file or folder per feed, optionally seen through a load window."""
@@ -86,7 +94,48 @@ class Feeds:
         return changes if table.is_lookup else current_rows(changes, table.key)
 
     def stacked(self, tables: Sequence[SourceTable]) -> DataFrame:
-        return current_rows(self.stacked_changes(tables), "row_id", "source_table")
+        parts = [labelled(self.current(table), table) for table in tables if not table.is_enveloped]
+        if enveloped := [table for table in tables if table.is_enveloped]:
+            parts.append(current_rows(self.stacked_changes(enveloped), "row_id", "source_table"))
+        return union_all(parts)
 
     def highest_id(self, table: SourceTable) -> int:
         return self.changes(table).agg(F.max(table.key)).first()[0] or 0
+
+    def snapshot(
+        self, tables: Sequence[SourceTable], columns: Collection[str] | None = None
+    ) -> Snapshot:
+        """Work out some tables' rows with a single scan of each feed, for use in several places.
+
+        If `columns` are given, only they and the keys are kept.
+        """
+
+        def store(fed: list[SourceTable]) -> DataFrame:
+            rows = self.stacked(fed).drop("row_id")
+            if columns is not None:
+                kept = {"source_table", *columns, *(table.key for table in fed)}
+                rows = rows.select(*(name for name in rows.columns if name in kept))
+            return materialize(rows, "source_table") if fed[1:] else materialize(rows)
+
+        feeds = {table.feed: [t for t in tables if t.feed == table.feed] for table in tables}
+        jobs = (partial(store, fed) for fed in feeds.values())
+        stored = dict(zip(feeds, concurrently(self.spark, jobs)))
+        return Snapshot(self.spark, self, {t: unstacked(stored[t.feed], t) for t in tables})
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The state of some source tables, held in shared scratch space."""
+
+    spark: SparkSession
+    feeds: Feeds
+    rows: Mapping[SourceTable, DataFrame]
+
+    def current(self, table: SourceTable) -> DataFrame:
+        return self.rows[table]
+
+    def stacked(self, tables: Sequence[SourceTable]) -> DataFrame:
+        return union_all(labelled(self.rows[table], table) for table in tables)
+
+    def highest_id(self, table: SourceTable) -> int:
+        return self.feeds.highest_id(table)

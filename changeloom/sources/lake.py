@@ -23,6 +23,9 @@ CONTROL_PREFIX = "awsdms_"
 LAKE_FOLDERS = ("customers", "products", "orders", "order_items")
 SCHEMA_FOLDER = "sales/"
 
+# What one copying task takes on.
+FILES_PER_TASK, BYTES_PER_TASK = 100, 128 * 2**20
+
 
 def read_combined(spark: SparkSession, root: str) -> DataFrame:
     """All Parquet files under a folder as one table, leaving out control files.
@@ -34,10 +37,10 @@ def read_combined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` of each file at any depth under a folder, and its `relative` part."""
+    """The `path`, its `relative` part and the `length` of each file anywhere under a folder."""
     listing = spark.read.load(files.literal_glob(root), "binaryFile", recursiveFileLookup=True)
     skip = len(files.qualified(spark, root).rstrip("/")) + 1
-    return listing.selectExpr("path", f"substring(path, {skip + 1}) AS relative")
+    return listing.selectExpr("path", f"substring(path, {skip + 1}) AS relative", "length")
 
 
 def copy_to_lake(
@@ -61,8 +64,17 @@ def copy_to_lake(
 
     if files.list_names(spark, target):
         wanted = wanted.join(list_files(spark, target), "relative", "left_anti")
+    count, size = wanted.agg(F.count("*"), F.sum("length")).first()
+    if not count:
+        return 0
+    tasks = min(count, 1 + count // FILES_PER_TASK + size // BYTES_PER_TASK)
     destination = F.concat(F.lit(f"{files.qualified(spark, target)}/"), "relative")
     pending = wanted.select("path", destination.alias("destination"))
+    return _copy_files(pending.repartition(tasks, "path"))
+
+
+def _copy_files(pending: DataFrame) -> int:
+    """Copy each `path` to its `destination`, where it appears whole or not at all."""
 
     # Nested, so that it travels to the executors without this package being installed there.
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,8 +91,7 @@ def copy_to_lake(
                 lake.move(draft, final)
             yield batch
 
-    spread = pending.repartition(spark.sparkContext.defaultParallelism, "path")
-    return spread.mapInArrow(copy, pending.schema).count()
+    return pending.mapInArrow(copy, pending.schema).count()
 
 
 def _data_subtrees(spark: SparkSession, root: str) -> list[str]:

@@ -9,8 +9,7 @@ from changeloom.schema import ENVELOPES, SYNC_RECORDS
 from changeloom.session import scratch_folder
 from changeloom.sources.envelopes import RoutedEnvelopes, route
 from changeloom.sources.feeds import Feeds
-from changeloom.sources.sync import append_syncs, latest_records, sync_history
-from changeloom.storage.table import Table
+from changeloom.sources.sync import load_syncs
 
 
 def raw_route_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +22,5 @@ def raw_route_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the syncs of the second ingest path to history, and publish each row's last record."""
-    root = scratch_folder(spark, "sync")
-    history, latest = sync_history(spark, f"{root}/history"), Table(spark, f"{root}/latest")
-    append_syncs(history, Feeds(spark, data_dir).read(SYNC_RECORDS))
-    latest.replace(latest_records(history.read()))
-    return latest.read()
+    records = Feeds(spark, data_dir).read(SYNC_RECORDS)
+    return load_syncs(records, scratch_folder(spark, "sync")).read()

@@ -9,12 +9,22 @@ from changeloom.functions.json import object_shape, read_as, read_fields, with_p
 from changeloom.operators.joins import lookup
 from changeloom.operators.latest import last_per_key
 from changeloom.schema import CRM_ACCOUNTS, CUSTOMERS, ERP_EMPLOYEES, ORDERS, PRODUCTS, SourceTable
+from changeloom.sources.envelopes import by_source
 from changeloom.storage.table import Table
 
 SYNCED_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ERP_EMPLOYEES, CRM_ACCOUNTS)
 RECORD_ORDER = ("sync_id", "emitted_at", "record_id")
 
 
+def load_syncs(records: DataFrame, root: str) -> Table:
+    """Append the new syncs to `history` under a folder. Rebuild and return `latest` beside it."""
+    spark = records.sparkSession
+    history, latest = sync_history(spark, f"{root}/history"), Table(spark, f"{root}/latest")
+    append_syncs(history, records)
+    latest.replace(latest_records(history.read()))
+    return latest
+
+
 def sync_history(spark: SparkSession, path: str) -> Table:
     """Every record ever synced, in a folder per source table and sync."""
     return Table(spark, path, partition_by=["source_table", "sync_id"])
@@ -25,7 +35,8 @@ def append_syncs(history: Table, records: DataFrame) -> None:
     if history.exists():
         sync = "concat_ws('/', sync_id, nullif(source_table, '')) AS sync"
         loaded = history.read().selectExpr(sync).distinct()
-        records = lookup(records.selectExpr("*", sync), loaded, "sync", how="left_anti").drop("sync")
+        offered = records.selectExpr("*", sync)
+        records = lookup(offered, loaded, "sync", how="left_anti").drop("sync")
     history.append(records.hint("rebalance", *history.partition_by))
 
 
@@ -34,15 +45,12 @@ def latest_records(records: DataFrame) -> DataFrame:
 
     Records of unknown tables or without a readable id are left out.
     """
-    keys = {table.name: table.fields[0] for table in SYNCED_TABLES}
-    branches = (
-        f"WHEN '{name}' THEN {read_as(f'_json.{key.source_name}', key.type)}"
-        for name, key in keys.items()
-    )
+    keys = {table: table.fields[0] for table in SYNCED_TABLES}
+    own_id = {table: read_as(f"_json.{key.source_name}", key.type) for table, key in keys.items()}
     last = F.max(F.struct(*RECORD_ORDER, "payload"))
     return (
         with_parsed(records, "payload", object_shape(keys.values()), "_json")
-        .withColumn("row_id", F.expr(f"CASE source_table {' '.join(branches)} END"))
+        .withColumn("row_id", F.expr(by_source(own_id)))
         .where("row_id IS NOT NULL")
         .groupBy("row_id", "source_table")
         .agg(

@@ -5,22 +5,30 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if it does not exist."""
-    system, path = _locate(spark, folder)
-    if not system.exists(path):
+    system, path = locate(spark, folder)
+    entries = system.listStatus(path) if system.exists(path) else []
+    if not entries:
         return []
-    names = (status.getPath().getName() for status in system.listStatus(path))
+    # Fetched as one text, "{parent/a,parent/b}", so that a long listing is still a single call.
+    context = spark.sparkContext
+    paths = _java_class(context, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(context, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = posixpath.dirname(paths[0].toString())
+    _, *names = f",{listing[1:-1]}".split(f",{parent}/")
     return sorted(name for name in names if not name.startswith("."))
 
 
 def read_text(spark: SparkSession, file: str) -> str:
-    system, path = _locate(spark, file)
+    system, path = locate(spark, file)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -30,8 +38,8 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def publish_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file that readers see either whole or not at all."""
-    system, path = _locate(spark, file)
-    _, draft = _locate(spark, f"{posixpath.dirname(file)}/.draft-{uuid.uuid4().hex}")
+    system, path = locate(spark, file)
+    _, draft = locate(spark, f"{posixpath.dirname(file)}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -43,13 +51,13 @@ def publish_text(spark: SparkSession, file: str, text: str) -> None:
 
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes stored under a folder."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     return system.getContentSummary(path).getLength()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as Spark spells it in listings: absolute, and with its scheme."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).toString()
 
 
@@ -58,6 +66,12 @@ def literal_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location, with the session's credentials."""
+    path = _java_class(spark.sparkContext, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+@cache
+def _java_class(context: SparkContext, name: str) -> JavaClass:
+    return getattr(context._jvm, name)

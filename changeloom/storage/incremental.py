@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 
-from changeloom.operators.joins import join_on, matching, union_all
+from changeloom.operators.joins import join_on, named_by, union_all
 from changeloom.runs import Run
+from changeloom.session import materialize
 from changeloom.storage.table import Table
 
 
 def absent_from(table: Table, rows: DataFrame, run: Run, scope: Column | str = "true") -> DataFrame:
-    """The rows whose key the table lacked before this run.
+    """Those of the rows, one per key, whose key the table lacked before this run.
 
     `scope` is a condition that every possible match meets, given to skip stored partitions.
     """
-    stored = table.before(run.label)
+    stored = table.before(run.label, among=rows.select(*table.keys))
     if stored is None:
         return rows
-    candidates = stored.where(scope).select(*table.keys)
-    held = matching(candidates, rows, *table.keys, nulls_match=table.nulls_match)
+    held = stored.where(scope).select(*table.keys)
     return join_on(rows, held, table.keys, "left_anti", table.nulls_match).select(*rows.columns)
 
 
@@ -36,15 +36,13 @@ def merge_changed(table: Table, rows: DataFrame, run: Run, *, complete: bool = F
     """
     columns, keys, nulls_match = rows.columns, table.keys, table.nulls_match
     stamped = rows.withColumn("updated_at", run.time)
-    stored = table.before(run.label)
+    stored = table.before(run.label, among=None if complete else rows.select(*keys))
     if stored is None:
         table.merge(stamped, run.label)
         return
 
     image = f"struct({', '.join(columns)})"
     held = stored.selectExpr(*keys, f"{image} AS _held")
-    if not complete:
-        held = matching(held, rows, *keys, nulls_match=nulls_match)
     changed = join_on(stamped, held, keys, "left", nulls_match).where(f"NOT {image} <=> _held")
     changed = changed.select(*stamped.columns)
     if complete:
@@ -62,6 +60,28 @@ def refresh_groups(
     """
     rows = journal.read()
     if summary.exists():
-        touched = journal.written_after(summary.last_label()).select(*summary.keys).distinct()
-        rows = matching(rows, touched, *summary.keys, nulls_match=summary.nulls_match)
+        group = f"struct({', '.join(summary.keys)}) AS summary_group"
+        added = journal.written_after(summary.last_label()).selectExpr(group)
+        rows = named_by(rows.selectExpr("*", group), added, "summary_group")
     summary.merge(summarize(rows).withColumn("updated_at", run.time), run.label)
+
+
+def accumulate(
+    table: Table,
+    steps: DataFrame,
+    measures: Mapping[str, Callable[[str], Column]],
+    run: Run,
+    delete_when: str = "false",
+) -> None:
+    """Fold a run's contributions into the stored rows, each measure by its aggregate function."""
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.keys).agg(*(fold(m).alias(m) for m, fold in measures.items()))
+
+    if run.label in table.labels():
+        return
+    totals = folded(steps)
+    if table.exists():
+        totals = materialize(totals)
+        totals = folded(totals.unionByName(table.read(among=totals.select(*table.keys))))
+    table.merge(totals, run.label, delete_when)

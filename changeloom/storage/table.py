@@ -16,10 +16,12 @@ from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
-from changeloom.operators.joins import join_on
+from changeloom.operators.joins import join_on, matching
+from changeloom.operators.key_ranges import covering
 from changeloom.operators.latest import last_per_key
 from changeloom.storage import files
 
@@ -29,6 +31,8 @@ REWRITE, FOLD = "rewrite", "fold"
 
 MERGES_BEFORE_COMPACTION = 16
 REWRITE_AT_SHARE = 0.25
+# A smaller table is scanned in less time than it takes to work out what to skip.
+SKIP_FROM_BYTES = 256 * 2**20
 
 
 class Write(NamedTuple):
@@ -36,11 +40,17 @@ class Write(NamedTuple):
 
     id: str
     kind: str
+    size: int
     label: str
 
+    @classmethod
+    def named(cls, marker: str) -> Write:
+        write_id, kind, size, label = marker.split(".", 3)
+        return cls(write_id, kind, int(size), unquote(label))
+
     @property
     def marker(self) -> str:
-        return f"{self.id}.{self.kind}.{quote(self.label, safe='')}"
+        return f"{self.id}.{self.kind}.{self.size}.{quote(self.label, safe='')}"
 
 
 @dataclass(frozen=True)
@@ -48,7 +58,7 @@ class Table:
     """A stored table. It has one writer at a time, except that appends may overlap.
 
     Attributes:
-        keys: The columns that identify a row in merges.
+        keys: The columns that identify a row in merges. Files are sorted by the first.
         nulls_match: Whether keys may be null and then match each other.
         partition_by: Columns that become subfolders of every write.
     """
@@ -59,6 +69,14 @@ class Table:
     nulls_match: bool = False
     partition_by: Sequence[str] = ()
 
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, with the keys and partitions that its last write recorded."""
+        found = cls(spark, path)
+        if not found.exists():
+            raise FileNotFoundError(f"Nothing has been written to {path}.")
+        return cls(spark, path, **found._layout(found._writes()[-1])["table"])
+
     def exists(self) -> bool:
         return bool(self._writes())
 
@@ -69,21 +87,33 @@ class Table:
     def last_label(self) -> str | None:
         return next(reversed(self.labels()), None)
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        rows = self._resolve(self._writes())
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table's rows.
+
+        With `among`, a frame of distinct keys, only the rows that have one of those keys. That is
+        how a batch finds its rows in a large table without shuffling or even reading most of it.
+        """
+        rows = self._resolve(self._writes(), among)
         if rows is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return rows
 
-    def before(self, label: str) -> DataFrame | None:
+    def before(self, label: str, among: DataFrame | None = None) -> DataFrame | None:
         """The rows that a labelled write found, or will find; None if there was no table."""
-        return self._resolve(list(takewhile(lambda write: write.label != label, self._writes())))
+        earlier = takewhile(lambda write: write.label != label, self._writes())
+        return self._resolve(list(earlier), among)
 
-    def as_of(self, label: str) -> DataFrame:
+    def as_of(self, label: str, among: DataFrame | None = None) -> DataFrame:
         """The rows as a labelled write left them."""
         writes = self._writes()
-        return self._resolve(writes[: self._position(writes, label) + 1])
+        return self._resolve(writes[: self._position(writes, label) + 1], among)
+
+    def around(self, batch: DataFrame, key: str) -> Column:
+        """A condition that skips stored pages without a batch's ids, if the table is large."""
+        base, merges = _needed(self._writes())
+        is_id = isinstance(batch.schema[key].dataType, IntegralType)
+        worthwhile = is_id and _size(base + merges) >= SKIP_FROM_BYTES
+        return covering(batch, key) if worthwhile else F.lit(True)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that a labelled write added or updated."""
@@ -116,7 +146,7 @@ class Table:
         base, merges = _needed(self._writes())
         if len(merges) < MERGES_BEFORE_COMPACTION:
             return
-        if self._size(merges) < REWRITE_AT_SHARE * self._size(base):
+        if _size(merges) < REWRITE_AT_SHARE * _size(base):
             newest = last_per_key(self._scan(merges), self.keys, ["write_id"])
             self._write(newest.drop("write_id"), FOLD, "")
         else:
@@ -137,29 +167,39 @@ class Table:
         return [folder for folder in map(self._folder, self._writes()) if folder not in needed]
 
     def _writes(self) -> list[Write]:
-        markers = files.list_names(self.spark, f"{self.path}/_writes")
-        return [Write(*unquote(marker).split(".", 2)) for marker in markers]
+        return [Write.named(name) for name in files.list_names(self.spark, f"{self.path}/_writes")]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         writes = self._writes()
         if label and any(write.label == label for write in writes):
             return
-        write = Write(f"{len(writes) + 1:08d}-{uuid.uuid4().hex[:12]}", kind, label)
+        write = Write(f"{len(writes) + 1:08d}-{uuid.uuid4().hex[:12]}", kind, 0, label)
+        if self.keys:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.keys[0])
         rows.write.partitionBy(*self.partition_by).parquet(self._folder(write))
+
+        write = write._replace(size=files.size_of(self.spark, self._folder(write)))
         schema = StructType([field for field in rows.schema if field.name != "_deleted"])
-        layout = {"schema": schema.jsonValue(), "keys": self.keys, "nulls_match": self.nulls_match}
+        settings = {name: getattr(self, name) for name in ("keys", "nulls_match", "partition_by")}
+        layout = {"schema": schema.jsonValue(), "table": settings}
         files.publish_text(self.spark, f"{self.path}/_writes/{write.marker}", json.dumps(layout))
 
     def _layout(self, write: Write) -> dict:
         """What a write recorded about the table, so that a reader needs only the path."""
         return json.loads(files.read_text(self.spark, f"{self.path}/_writes/{write.marker}"))
 
-    def _resolve(self, writes: list[Write]) -> DataFrame | None:
-        base, merges = _needed(writes)
+    def _resolve(self, writes: list[Write], among: DataFrame | None = None) -> DataFrame | None:
+        rows = self._overlay(*_needed(writes))
+        if rows is None or among is None:
+            return rows
+        near = rows.where(self.around(among, among.columns[0]))
+        return matching(near, among, *among.columns, nulls_match=self.nulls_match)
+
+    def _overlay(self, base: list[Write], merges: list[Write]) -> DataFrame | None:
         stored = self._scan(base).drop("write_id", "_deleted") if base else None
         if not merges:
             return stored
-        layout, changes = self._layout(merges[-1]), self._scan(merges)
+        layout, changes = self._layout(merges[-1])["table"], self._scan(merges)
         keys = layout["keys"]
         merged = _kept(last_per_key(changes, keys, ["write_id"]) if merges[1:] else changes)
         if stored is None:
@@ -177,9 +217,6 @@ class Table:
     def _folder(self, write: Write) -> str:
         return f"{self.path}/write_id={write.id}"
 
-    def _size(self, writes: list[Write]) -> int:
-        return sum(files.size_of(self.spark, self._folder(write)) for write in writes)
-
     def _position(self, writes: list[Write], label: str) -> int:
         for position, write in enumerate(writes):
             if write.label == label:
@@ -202,5 +239,9 @@ def _needed(writes: list[Write]) -> tuple[list[Write], list[Write]]:
     return base, merges
 
 
+def _size(writes: list[Write]) -> int:
+    return sum(write.size for write in writes)
+
+
 def _kept(rows: DataFrame) -> DataFrame:
     return rows.where("_deleted IS NOT TRUE").drop("write_id", "_deleted")

@@ -21,8 +21,6 @@ from changeloom.sources.feeds import Feeds, Tables, labelled
 from changeloom.storage import files
 from changeloom.storage.table import Table
 
-LAYERS = ("raw", "bronze", "silver", "gold", "audit")
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -38,10 +36,10 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     @classmethod
-    def loaded(cls, feeds: Feeds, tables: Sequence[SourceTable], run: Run = REPORT_RUN) -> Warehouse:
+    def loaded(cls, feeds: Feeds, tables: Sequence[SourceTable]) -> Warehouse:
         """A new warehouse in the shared scratch space, with a first load of some replicas."""
         warehouse = cls.scratch(feeds.spark)
-        loads = (partial(warehouse.replica(t).merge, feeds.changes(t), run) for t in tables)
+        loads = (partial(warehouse.replica(t).merge, feeds.changes(t), REPORT_RUN) for t in tables)
         concurrently(feeds.spark, loads)
         return warehouse
 
@@ -61,9 +59,11 @@ class Warehouse:
         return RoutedEnvelopes(self.spark, f"{self.root}/raw/routed_{name}")
 
     def replica(self, source: SourceTable) -> Replica:
+        """A source table in the bronze layer."""
         return Replica(source, self.table(f"bronze/{source.name.lower()}", source.key))
 
     def history(self, source: SourceTable) -> History:
+        """A source table in the silver layer."""
         name = f"silver/{source.name.lower()}"
         return History(source, self.table(name, source.key, "valid_from", partition_by=["is_open"]))
 
@@ -88,19 +88,28 @@ class Warehouse:
 
     def finished_runs(self, job: str) -> list[str]:
         """The labels of a job's finished runs, oldest first."""
-        return files.list_names(self.spark, f"{self.root}/state/finished/{job}")
+        return files.list_names(self.spark, self._finished(job))
+
+    def finished_before(self, job: str, run: Run) -> str | None:
+        """The label of the job's last finished run other than this one; None if there is none."""
+        return max((label for label in self.finished_runs(job) if label != run.label), default=None)
 
     def mark_finished(self, job: str, run: Run, position: str = "") -> None:
         """Record that a job has finished a run, and how far into its input it got."""
         if run.label not in self.finished_runs(job):
-            files.publish_text(self.spark, f"{self.root}/state/finished/{job}/{run.label}", position)
+            files.publish_text(self.spark, f"{self._finished(job)}/{run.label}", position)
 
-    def position(self, job: str, label: str) -> str | None:
+    def position(self, job: str, label: str | None) -> str | None:
         """How far a job got in a labelled run; None if it recorded nothing."""
         if label not in self.finished_runs(job):
             return None
-        return files.read_text(self.spark, f"{self.root}/state/finished/{job}/{label}") or None
+        return files.read_text(self.spark, f"{self._finished(job)}/{label}") or None
+
+    def _finished(self, job: str) -> str:
+        return f"{self.root}/state/finished/{job}"
 
     def _last_changes(self, table: SourceTable) -> DataFrame:
         stored = self.replica(table).table
-        return stored.before(self.rewound_to) if self.rewound_to in stored.labels() else stored.read()
+        if self.rewound_to in stored.labels():
+            return stored.before(self.rewound_to)
+        return stored.read()
