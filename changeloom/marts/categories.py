@@ -27,6 +27,7 @@ def rule_closure(categories: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame
 
     # A tail (residue, rank) stands for the members of that class with ranks 1 to `rank`.
     walk = nodes.selectExpr("category_id AS ancestor_id", "category_name AS ancestor_name", "*")
+    own = walk.selectExpr("ancestor_id", "ancestor_name", "0 AS depth", "residue", "rank")
     tails = []
     for depth in range(1, max_depth + 1):
         tail = walk.where("next_rank > 0").selectExpr(
@@ -39,9 +40,6 @@ def rule_closure(categories: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame
         tails.append(tail)
         walk = lookup(tail, steps, "residue", "rank", how="inner")
 
-    own = nodes.selectExpr(
-        "category_id AS ancestor_id", "category_name AS ancestor_name", "0 AS depth", "residue", "rank"
-    )
     ends = own.unionByName(_members(union_all(tails))) if tails else own
     return lookup(ends, nodes, "residue", "rank", how="inner").selectExpr(
         "ancestor_id",

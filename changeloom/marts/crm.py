@@ -21,7 +21,7 @@ ENTITY_TABLES = {"ACCOUNT": CRM_ACCOUNTS, "CONTACT": CRM_CONTACTS, "OPPORTUNITY"
 def enrich_opportunities(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
     """Opportunities with the name and region of their account, if it exists."""
     owners = accounts.selectExpr("account_id", "name AS account_name", "region")
-    return lookup(opportunities.select(*CRM_OPPORTUNITIES.columns), owners, "account_id")
+    return lookup(opportunities, owners, "account_id")
 
 
 def opportunity_summary(enriched: DataFrame) -> DataFrame:

@@ -2,44 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changeloom.functions.money import line_total
 from changeloom.functions.xml import element, text_element
-from changeloom.marts.inventory import enrich_movements
+from changeloom.marts.inventory import stock_orders
 from changeloom.operators.joins import lookup
+from changeloom.operators.lists import joined_text, list_blocks, whole_lists
 from changeloom.operators.ordered import number_rows
-from changeloom.schema import (
-    CUSTOMERS,
-    INV_SKU,
-    INV_STOCK_MOVEMENTS,
-    INV_WAREHOUSES,
-    ORDER_ITEMS,
-    ORDERS,
-    PRODUCTS,
-)
+from changeloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from changeloom.session import concurrently, materialize
 from changeloom.sources.feeds import Tables
 
-MOVES_PER_FILE = 5_000_000
-
 
-def order_json(tables: Tables) -> DataFrame:
+def order_json(tables: Tables, keep_nulls: bool = False) -> DataFrame:
     """Each order's lines with an existing product as one JSON array, by ascending line id."""
-    line = "struct(order_item_id, product_id, quantity, unit_price, line_total, sku)"
-    arrays = (
-        _lines_with_products(tables)
-        .groupBy("order_id")
-        .agg(F.expr(f"sort_array(collect_list({line})) AS lines"))
-    )
+    products = tables.current(PRODUCTS).select("product_id", "sku")
+    lines = lookup(tables.current(ORDER_ITEMS), products, "product_id", how="inner")
+    members = "struct(order_item_id, product_id, quantity, unit_price, line_total, sku)"
+    line = f"to_json({members}, map('ignoreNullFields', '{not keep_nulls}'))"
     return (
         tables.current(ORDERS)
-        .join(arrays, "order_id", "left")
-        .withColumn("lines", F.coalesce("lines", F.array()))
+        .join(joined_text(lines, "order_id", "order_item_id", line, ","), "order_id", "left")
         .selectExpr(
             "order_id",
-            "CAST(size(lines) AS bigint) AS line_count",
-            "to_json(lines, map('ignoreNullFields', 'true')) AS lines_json",
+            "coalesce(entry_count, 0) AS line_count",
+            "concat('[', coalesce(text, ''), ']') AS lines_json",
         )
     )
 
@@ -68,60 +59,75 @@ def order_xml(tables: Tables) -> DataFrame:
         text_element("Status", "status"),
         element("TotalAmount", "total_amount"),
         "customer_xml",
-        "coalesce(array_join(lines.xml, ''), '')",
-    )
-    lines = (
-        _lines_with_products(tables)
-        .withColumn("line_total", line_total())
-        .groupBy("order_id")
-        .agg(F.expr(f"sort_array(collect_list(struct(order_item_id, {line} AS xml))) AS lines"))
+        "coalesce(text, '')",
     )
+    products = tables.current(PRODUCTS).select("product_id", "sku", "product_name")
+    priced = tables.current(ORDER_ITEMS).withColumn("line_total", line_total())
+    lines = lookup(priced, products, "product_id", how="inner")
     customers = tables.current(CUSTOMERS).selectExpr("customer_id", f"{customer} AS customer_xml")
-    orders = lookup(tables.current(ORDERS), customers, "customer_id")
-    return orders.join(lines, "order_id", "left").selectExpr(
-        "order_id",
-        "if(customer_xml IS NULL OR lines IS NULL, 0L, size(lines)) AS line_count",
-        f"if(customer_xml IS NULL, '<OrderBundle/>', {element('OrderBundle', order)}) AS order_xml",
-    )
-
-
-def customer_profiles(tables: Tables) -> DataFrame:
-    """Each customer with all their orders, newest first, and all the lines of those orders."""
-    orders = tables.current(ORDERS)
-    order = "struct(order_id, order_date, status, total_amount) AS entry"
-    order_lists = orders.groupBy("customer_id").agg(
-        F.expr(f"sort_array(collect_list(struct(-unix_date(order_date), {order}))).entry AS orders")
-    )
-    owners = orders.select("order_id", "customer_id")
-    item = "struct(order_item_id, order_id, product_id, quantity, line_total)"
-    item_lists = (
-        lookup(tables.current(ORDER_ITEMS), owners, "order_id", how="inner")
-        .withColumn("line_total", line_total())
-        .groupBy("customer_id")
-        .agg(F.expr(f"sort_array(collect_list({item})) AS items"))
-    )
+    bundle = element("OrderBundle", order)
     return (
-        tables.current(CUSTOMERS)
-        .join(order_lists, "customer_id", "left")
-        .join(item_lists, "customer_id", "left")
+        lookup(tables.current(ORDERS), customers, "customer_id")
+        .join(joined_text(lines, "order_id", "order_item_id", line), "order_id", "left")
         .selectExpr(
-            "customer_id",
-            "customer_code",
-            "full_name",
-            "country",
-            "coalesce(orders, array()) AS order_list",
-            "coalesce(items, array()) AS item_list",
+            "order_id",
+            "if(customer_xml IS NULL, 0, coalesce(entry_count, 0)) AS line_count",
+            f"if(customer_xml IS NULL, '<OrderBundle/>', {bundle}) AS order_xml",
         )
     )
 
 
-def write_customer_json(profiles: DataFrame, path: str) -> None:
-    """Write one JSON line per customer, with members `customer`, `orders` and `items`."""
-    profiles.selectExpr(
-        "struct(customer_id, customer_code, full_name, country) AS customer",
-        "order_list AS orders",
-        "item_list AS items",
-    ).write.json(path)
+@dataclass(frozen=True)
+class CustomerDocuments:
+    """The parts of the customers' documents, none of which grows with the size of a customer.
+
+    Attributes:
+        customers: A row per customer.
+        orders: Their orders, newest first, as `list_blocks`.
+        items: The lines of those orders by ascending id, as `list_blocks`.
+    """
+
+    customers: DataFrame
+    orders: DataFrame
+    items: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables) -> CustomerDocuments:
+        orders = tables.current(ORDERS)
+        priced = tables.current(ORDER_ITEMS).withColumn("line_total", line_total())
+        lines = lookup(priced, orders.select("order_id", "customer_id"), "order_id", how="inner")
+        order = "struct(order_id, order_date, status, total_amount)"
+        item = "struct(order_item_id, order_id, product_id, quantity, line_total)"
+        customers = tables.current(CUSTOMERS)
+        return cls(
+            customers.select("customer_id", "customer_code", "full_name", "country"),
+            list_blocks(orders, "customer_id", ["-unix_date(order_date)", "order_id"], order),
+            list_blocks(lines, "customer_id", ["order_item_id"], item),
+        )
+
+    def materialized(self) -> CustomerDocuments:
+        """The same parts computed once, for use in several places."""
+        jobs = (partial(materialize, part) for part in (self.customers, self.orders, self.items))
+        return CustomerDocuments(*concurrently(self.customers.sparkSession, jobs))
+
+    def restricted(self, customer_ids: DataFrame, how: str) -> CustomerDocuments:
+        """The parts of some distinct customers ('left_semi'), or of all others ('left_anti')."""
+        parts = (self.customers, self.orders, self.items)
+        return CustomerDocuments(*(lookup(p, customer_ids, "customer_id", how=how) for p in parts))
+
+    def profiles(self) -> DataFrame:
+        """One nested row per customer, with `order_list` and `item_list`."""
+        orders = whole_lists(self.orders, "customer_id", "orders")
+        items = whole_lists(self.items, "customer_id", "items")
+        return (
+            self.customers.join(orders, "customer_id", "left")
+            .join(items, "customer_id", "left")
+            .selectExpr(
+                *self.customers.columns,
+                "coalesce(orders, array()) AS order_list",
+                "coalesce(items, array()) AS item_list",
+            )
+        )
 
 
 def warehouse_moves(tables: Tables) -> DataFrame:
@@ -133,40 +139,8 @@ def warehouse_moves(tables: Tables) -> DataFrame:
         element("QtyChange", "qty_change"),
         text_element("Reason", "reason"),
     )
-    parts = map(tables.current, (INV_STOCK_MOVEMENTS, INV_WAREHOUSES, INV_SKU))
-    moves = enrich_movements(*parts, how="inner").select(
+    moves = stock_orders(tables).select(
         "wh_id", "mov_id", "wh_code", "sku_code", "qty_change", "reason"
     )
     numbered = number_rows(moves, ["mov_id"], "move_no", key="wh_id")
     return numbered.selectExpr("wh_id", "move_no", "mov_id", f"{move} AS move_xml")
-
-
-def write_warehouse_xml(
-    moves: DataFrame, warehouses: DataFrame, path: str, moves_per_file: int = MOVES_PER_FILE
-) -> None:
-    """Stream each warehouse's document to `wh_id=N/part=000000`, never holding it in memory.
-
-    A document with more than `moves_per_file` moves goes on in further parts, which separate
-    tasks write. Joined in name order, they are the document.
-    """
-    counts = moves.groupBy("wh_id").agg(F.count("*").alias("moves"))
-    tags = warehouses.join(counts, "wh_id", "left").selectExpr(
-        "wh_id",
-        "stack(2, 1L, -1, '<Warehouse>', coalesce(moves, 1), 1, '</Warehouse>') "
-        "AS (move_no, side, xml)",
-    )
-    pieces = moves.selectExpr("wh_id", "move_no", "0 AS side", "move_xml AS xml").unionByName(tags)
-    # The text writer insists on a separator, so each piece's final '>' serves as one.
-    (
-        pieces.selectExpr("*", f"format_string('%06d', (move_no - 1) DIV {moves_per_file}) AS part")
-        .repartition("wh_id", "part")
-        .sortWithinPartitions("wh_id", "part", "move_no", "side")
-        .selectExpr("wh_id", "part", "left(xml, length(xml) - 1) AS xml")
-        .write.partitionBy("wh_id", "part")
-        .text(path, lineSep=">")
-    )
-
-
-def _lines_with_products(tables: Tables) -> DataFrame:
-    products = tables.current(PRODUCTS).select("product_id", "sku", "product_name")
-    return lookup(tables.current(ORDER_ITEMS), products, "product_id", how="inner")

@@ -21,7 +21,7 @@ from changeloom.marts.orders import (
     with_line_totals,
 )
 from changeloom.marts.payroll import enrich_payroll_lines, payroll_summary
-from changeloom.operators.joins import matching, named_by
+from changeloom.operators.joins import children_of, matching, named_by, union_all
 from changeloom.operators.latest import IS_WRITE
 from changeloom.runs import Run
 from changeloom.session import materialize
@@ -33,7 +33,8 @@ from changeloom.warehouse import Warehouse
 def rebuild_customer_dimension(warehouse: Warehouse, run: Run) -> Table:
     """Replace `dim_customers` with the open customer versions."""
     table = warehouse.table("gold/dim_customers")
-    table.replace(customer_dimension(warehouse.history(schema.CUSTOMERS).open_versions()), run.label)
+    versions = warehouse.history(schema.CUSTOMERS).open_versions()
+    table.replace(customer_dimension(versions), run.label)
     return table
 
 
@@ -62,8 +63,9 @@ def refresh_order_fact(warehouse: Warehouse, run: Run) -> Table:
         changed = warehouse.replica(schema.CUSTOMERS).changed_since(since)
         concerned = concerned.select("customer_id").unionByName(changed.select("customer_id"))
         orders = materialize(named_by(orders, concerned, "customer_id"))
-        customers = matching(customers, orders.select("customer_id").distinct(), "customer_id")
-        lines = matching(lines, orders, "order_id")
+        buyers = orders.select("customer_id").distinct()
+        customers = warehouse.history(schema.CUSTOMERS).open_versions(among=buyers)
+        lines = children_of(lines, orders, "order_id")
     merge_changed(fact, order_fact(orders, customers, lines), run)
     return fact
 
@@ -74,13 +76,13 @@ def refresh_order_totals_fact(warehouse: Warehouse, run: Run) -> Table:
     A deleted order keeps its last row.
     """
     fact = warehouse.table("gold/fct_order_totals", "order_id")
-    month = year_month("order_date").alias("order_month")
-    orders = warehouse.current(schema.ORDERS).select("order_id", "status", "total_amount", month)
+    touched = _touched_orders(warehouse, fact.last_label()) if fact.exists() else None
+    columns = ("order_id", "status", "total_amount", year_month("order_date").alias("order_month"))
+    orders = warehouse.replica(schema.ORDERS).current(among=touched).select(*columns)
     lines = warehouse.current(schema.ORDER_ITEMS)
-    if fact.exists():
-        touched = _touched_orders(warehouse, fact.last_label())
-        orders = materialize(matching(orders, touched, "order_id"))
-        lines = matching(lines, orders, "order_id")
+    if touched is not None:
+        orders = materialize(orders)
+        lines = children_of(lines, orders, "order_id")
     merge_changed(fact, with_line_totals(orders, lines), run)
     return fact
 
@@ -119,7 +121,8 @@ def refresh_payroll_summary(warehouse: Warehouse, run: Run) -> Table:
     departments = warehouse.current(schema.ERP_DEPARTMENTS)
     journal.append(enrich_payroll_lines(lines, runs, employees, departments), run.label)
 
-    summary = warehouse.table("gold/fct_payroll_summary", "run_month", "dept_code", nulls_match=True)
+    keys = ("run_month", "dept_code")
+    summary = warehouse.table("gold/fct_payroll_summary", *keys, nulls_match=True)
     refresh_groups(summary, journal, payroll_summary, run)
     return summary
 
@@ -136,8 +139,8 @@ def refresh_opportunity_summary(warehouse: Warehouse, run: Run) -> Table:
     stale = changed.where(IS_WRITE).select(*columns)
     if known.exists():
         moved = warehouse.replica(schema.CRM_ACCOUNTS).changed_since(since)
-        regrouped = matching(known.read(), moved, "account_id").join(stale, "opp_id", "left_anti")
-        stale = stale.unionByName(regrouped.select(*columns))
+        regrouped = children_of(known.read(), moved, "account_id").select(*columns)
+        stale = materialize(stale.unionByName(regrouped.join(stale, "opp_id", "left_anti")))
     accounts = _parents(warehouse, schema.CRM_ACCOUNTS, stale, known)
     known.merge(enrich_opportunities(stale, accounts), run.label)
 
@@ -154,16 +157,17 @@ def refresh_stock_position(warehouse: Warehouse, run: Run) -> Table:
     skus = _parents(warehouse, schema.INV_SKU, movements, journal)
     journal.append(enrich_movements(movements, sites, skus), run.label)
 
-    position = warehouse.table("gold/fct_inventory_position", "wh_code", "sku_code", nulls_match=True)
+    keys = ("wh_code", "sku_code")
+    position = warehouse.table("gold/fct_inventory_position", *keys, nulls_match=True)
     refresh_groups(position, journal, stock_position, run)
     return position
 
 
 def _touched_orders(warehouse: Warehouse, since: str | None) -> DataFrame:
     """The orders whose header changed, or that gained, lost or altered a line."""
-    headers = warehouse.replica(schema.ORDERS).changed_since(since)
-    lines = warehouse.replica(schema.ORDER_ITEMS).images_since(since)
-    return headers.select("order_id").unionByName(lines.select("order_id")).distinct()
+    headers, lines = warehouse.replica(schema.ORDERS), warehouse.replica(schema.ORDER_ITEMS)
+    images = (headers.changed_since(since), lines.changed_since(since), lines.replaced_since(since))
+    return union_all(rows.select("order_id") for rows in images).distinct()
 
 
 def _new_rows(
@@ -177,8 +181,6 @@ def _new_rows(
 def _parents(
     warehouse: Warehouse, source: schema.SourceTable, children: DataFrame, target: Table
 ) -> DataFrame:
-    """A table's rows; once `target` is loaded and batches are small, only the children's parents."""
-    rows = warehouse.current(source)
-    if not target.exists():
-        return rows
-    return matching(rows, children.select(source.key).distinct(), source.key)
+    """A table's rows; only the children's parents once `target` is loaded and batches are small."""
+    wanted = children.select(source.key).distinct() if target.exists() else None
+    return warehouse.replica(source).current(among=wanted)

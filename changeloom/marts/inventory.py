@@ -9,7 +9,8 @@ from changeloom.functions.money import value_of
 from changeloom.operators.as_of import join_as_of
 from changeloom.operators.joins import lookup
 from changeloom.operators.latest import IS_WRITE, current_rows
-from changeloom.schema import INV_STOCK_MOVEMENTS
+from changeloom.schema import INV_SKU, INV_STOCK_MOVEMENTS, INV_WAREHOUSES
+from changeloom.sources.feeds import Tables
 
 
 def enrich_movements(
@@ -23,6 +24,12 @@ def enrich_movements(
     return enriched.withColumn("movement_value_usd", value_of("qty_change", "unit_cost"))
 
 
+def stock_orders(tables: Tables) -> DataFrame:
+    """The movements of existing SKUs at known warehouses, valued at today's cost."""
+    parts = map(tables.current, (INV_STOCK_MOVEMENTS, INV_WAREHOUSES, INV_SKU))
+    return enrich_movements(*parts, how="inner").drop("unit_cost")
+
+
 def stock_position(enriched: DataFrame) -> DataFrame:
     """Quantity and value in stock per warehouse code and SKU code."""
     positions = enriched.groupBy("wh_code", "sku_code").agg(

@@ -15,7 +15,10 @@ from changeloom.schema import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUC
 from changeloom.sources.feeds import Tables
 
 OPEN, CLOSED = "Open", "Closed"
-VALUE_TIER = "CASE WHEN total_amount < 100 THEN 'LOW' WHEN total_amount < 500 THEN 'MEDIUM' ELSE 'HIGH' END"
+VALUE_TIER = """CASE
+    WHEN total_amount < 100 THEN 'LOW'
+    WHEN total_amount < 500 THEN 'MEDIUM'
+    ELSE 'HIGH' END"""
 
 
 def customer_dimension(open_versions: DataFrame) -> DataFrame:
@@ -48,13 +51,17 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def enrich_orders(versions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the customer, value tier and days to ship to order versions with `last_changed_at`."""
+def enrich_orders(versions: DataFrame, customers: DataFrame, *more: str) -> DataFrame:
+    """Add the customer, value tier and days to ship to order versions with `last_changed_at`.
+
+    `more` names further columns to take from the customers.
+    """
     buyers = customers.selectExpr(
         "customer_id",
         "full_name AS customer_name",
         "email AS customer_email",
         "country AS customer_country",
+        *more,
     )
     days_open = "datediff(CAST(last_changed_at AS date), order_date)"
     return lookup(versions, buyers, "customer_id").selectExpr(
@@ -72,20 +79,18 @@ def with_prior_orders(orders: DataFrame) -> DataFrame:
     return counted.selectExpr("*", "prior_order_count > 0 AS is_repeat_customer")
 
 
-def with_repeat_flag(orders: DataFrame) -> DataFrame:
-    """Add `is_repeat_customer` alone, which needs each customer's first order but no sort."""
-    firsts = orders.groupBy("customer_id").agg(
+def order_fact(open_versions: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per open order version. Pass all the orders of each customer concerned.
+
+    The repeat flag needs only each customer's first order, so no customer's orders are sorted.
+    """
+    versions = open_versions.withColumnRenamed("valid_from", "last_changed_at")
+    firsts = versions.groupBy("customer_id").agg(
         F.expr("min(struct(order_date, order_id)).order_id AS first_order_id")
     )
-    flagged = lookup(orders, firsts, "customer_id")
-    return flagged.selectExpr(*orders.columns, "order_id != first_order_id AS is_repeat_customer")
-
-
-def order_fact(open_versions: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per open order version. Pass all the orders of each customer concerned."""
-    versions = with_repeat_flag(open_versions.withColumnRenamed("valid_from", "last_changed_at"))
+    buyers = firsts.join(customers, "customer_id", "left")
     return with_line_totals(
-        enrich_orders(versions, customers).select(
+        enrich_orders(versions, buyers, "first_order_id").select(
             "order_id",
             "customer_id",
             "customer_name",
@@ -96,7 +101,7 @@ def order_fact(open_versions: DataFrame, customers: DataFrame, lines: DataFrame)
             "status",
             "total_amount",
             "order_value_tier",
-            "is_repeat_customer",
+            F.expr("order_id != first_order_id AS is_repeat_customer"),
             "days_to_ship",
         ),
         lines,
@@ -188,3 +193,13 @@ def open_orders(tables: Tables, as_of: date) -> DataFrame:
             "days_open": F.expr(f"datediff(DATE '{as_of:%Y-%m-%d}', order_date)"),
         }
     )
+
+
+def daily_orders(orders: DataFrame, days: DataFrame) -> DataFrame:
+    """The days of a calendar with their `order_count` and `order_total`; zeros on quiet days."""
+    totals = orders.groupBy(F.col("order_date").alias("calendar_date")).agg(
+        F.count("*").alias("orders"), F.sum(F.col("total_amount").cast(WIDE_MONEY)).alias("total")
+    )
+    return days.join(totals, "calendar_date", "left").selectExpr(
+        *days.columns, "coalesce(orders, 0) AS order_count", "coalesce(total, 0) AS order_total"
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.money import WIDE_MONEY, net_pay
 from changeloom.operators.joins import lookup
-from changeloom.schema import ERP_EMPLOYEES, ERP_PAYROLL_LINES
+from changeloom.schema import ERP_PAYROLL_LINES
 
 
 def enrich_employees(employees: DataFrame, departments: DataFrame, how: str = "left") -> DataFrame:
@@ -15,7 +15,7 @@ def enrich_employees(employees: DataFrame, departments: DataFrame, how: str = "l
     units = departments.selectExpr(
         "dept_id", "dept_code", "dept_name", "budget_usd AS dept_budget_usd"
     )
-    return lookup(employees.select(*ERP_EMPLOYEES.columns), units, "dept_id", how=how)
+    return lookup(employees, units, "dept_id", how=how)
 
 
 def enrich_payroll_lines(

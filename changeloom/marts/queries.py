@@ -9,11 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom import schema
-from changeloom.bronze.loading import backfill
+from changeloom.bronze.loading import backfill, backfilled_history
 from changeloom.functions.money import WIDE_MONEY
+from changeloom.functions.sql import register_functions
 from changeloom.history.change_log import last_versions
-from changeloom.history.queries import backfilled_history
-from changeloom.marts import crm, documents, gold, inventory, listings, orders, payroll
+from changeloom.marts import (
+    crm,
+    documents,
+    exports,
+    gold,
+    intermediate,
+    inventory,
+    listings,
+    orders,
+    payroll,
+)
+from changeloom.marts.calendar import calendar
 from changeloom.marts.categories import MAX_DEPTH, rule_closure
 from changeloom.operators.closure import ancestry
 from changeloom.operators.joins import union_all
@@ -103,12 +114,40 @@ def crm_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_lines_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payroll journal with net pay filled in, and run, employee and department attached."""
-    feeds = Feeds(spark, data_dir)
+    tables = Feeds(spark, data_dir).snapshot(schema.tables_of("erp"))
     return payroll.enrich_payroll_lines(
-        feeds.current(schema.ERP_PAYROLL_LINES),
-        feeds.current(schema.ERP_PAYROLL_RUNS),
-        feeds.current(schema.ERP_EMPLOYEES),
-        feeds.current(schema.ERP_DEPARTMENTS),
+        tables.current(schema.ERP_PAYROLL_LINES),
+        tables.current(schema.ERP_PAYROLL_RUNS),
+        tables.current(schema.ERP_EMPLOYEES),
+        tables.current(schema.ERP_DEPARTMENTS),
+    )
+
+
+def employees_with_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee versions that three runs have left open, with department and budget."""
+    sources = [schema.ERP_DEPARTMENTS, schema.ERP_EMPLOYEES]
+    return intermediate.employees_in_force(backfilled_history(Feeds(spark, data_dir), sources))
+
+
+def opportunities_with_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opportunity versions that three runs have left open, with account name and region."""
+    sources = [schema.CRM_ACCOUNTS, schema.CRM_OPPORTUNITIES]
+    return intermediate.opportunities_in_force(backfilled_history(Feeds(spark, data_dir), sources))
+
+
+def orders_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the calendar with its attributes, and the number and total of its orders."""
+    return orders.daily_orders(Feeds(spark, data_dir).current(schema.ORDERS), calendar(spark))
+
+
+def order_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's line count and total as money text, through the functions for SQL users."""
+    feeds = Feeds(spark, data_dir)
+    register_functions(feeds.current(schema.ORDER_ITEMS))
+    return feeds.current(schema.ORDERS).selectExpr(
+        "order_id",
+        "order_line_count(order_id) AS line_count",
+        "format_money(total_amount) AS total_amount_fmt",
     )
 
 
@@ -144,9 +183,7 @@ def category_tree_closure(
 
 def rpt_stock_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock movements with their warehouse and SKU, valued at today's cost."""
-    sources = (schema.INV_STOCK_MOVEMENTS, schema.INV_WAREHOUSES, schema.INV_SKU)
-    parts = map(Feeds(spark, data_dir).current, sources)
-    return inventory.enrich_movements(*parts, how="inner").drop("unit_cost")
+    return inventory.stock_orders(Feeds(spark, data_dir))
 
 
 def stock_value_at_period_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +238,9 @@ def order_xml_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a JSON document per customer with all orders and lines, and return the nested rows."""
-    profiles = materialize(documents.customer_profiles(Feeds(spark, data_dir)))
-    documents.write_customer_json(profiles, scratch_folder(spark, "customer-documents"))
-    return profiles
+    parts = documents.CustomerDocuments.of(Feeds(spark, data_dir)).materialized()
+    exports.write_customer_json(parts, scratch_folder(spark, "customer-documents"))
+    return parts.profiles()
 
 
 def warehouse_stock_xml(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +248,7 @@ def warehouse_stock_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     moves = materialize(documents.warehouse_moves(feeds))
     target = scratch_folder(spark, "warehouse-documents")
-    documents.write_warehouse_xml(moves, feeds.current(schema.INV_WAREHOUSES), target)
+    exports.write_warehouse_xml(moves, feeds.current(schema.INV_WAREHOUSES), target)
     return moves
 
 
@@ -225,7 +262,8 @@ def activity_log_as_of(
 def account_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly CRM activity per account, including that on its contacts and opportunities."""
     feeds = Feeds(spark, data_dir)
-    return crm.monthly_account_activity(feeds.read(schema.ACTIVITIES), feeds)
+    tables = feeds.snapshot(schema.tables_of("crm"), columns={"account_id", "region"})
+    return crm.monthly_account_activity(feeds.read(schema.ACTIVITIES), tables)
 
 
 def _maintained(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.money import value_of
 from changeloom.marts.orders import CLOSED, with_line_totals
-from changeloom.operators.joins import lookup, matching, named_by, union_all
+from changeloom.operators.joins import children_of, lookup, matching, named_by, union_all
 from changeloom.operators.ordered import number_rows
 from changeloom.procedures.effects import Effect, inserted, rejected, updated
 from changeloom.procedures.requests import ELEMENT_ORDER, elements, last_given
@@ -35,11 +35,9 @@ def refresh_totals(
     if order_ids is not None:
         orders, lines = (named_by(rows, order_ids, "order_id") for rows in (orders, lines))
     fallback = "0" if zero_without_lines else "total_amount"
-    totals = materialize(
-        with_line_totals(orders, lines).selectExpr(
-            *orders.columns, "line_count", f"if(line_count > 0, gross_revenue, {fallback}) AS new_total"
-        )
-    )
+    new_total = F.expr(f"if(line_count > 0, gross_revenue, {fallback}) AS new_total")
+    summed = with_line_totals(orders, lines)
+    totals = materialize(summed.select(*orders.columns, "line_count", new_total))
     report = totals.selectExpr(
         "order_id",
         "total_amount AS old_total",
@@ -62,22 +60,21 @@ def append_lines(tables: Tables, calls: DataFrame) -> Effect:
     known = orders.selectExpr("order_id", "true AS found")
     judged = materialize(lookup(requested, known, "order_id").selectExpr("*", f"{fault} AS fault"))
 
-    accepted = judged.where("fault IS NULL").withColumn("line_total", value_of("quantity", "unit_price"))
+    priced = judged.withColumn("line_total", value_of("quantity", "unit_price"))
+    accepted = priced.where("fault IS NULL")
     first_id = tables.highest_id(ORDER_ITEMS) + 1
     added = number_rows(accepted, ELEMENT_ORDER, "order_item_id", start=first_id)
+    new_lines = inserted(added, ORDER_ITEMS, line_total=f"try_cast(line_total AS {MONEY})")
 
     touched = accepted.select("order_id").distinct()
-    lines = union_all([named_by(tables.current(ORDER_ITEMS), touched, "order_id"), accepted])
+    lines = union_all([children_of(tables.current(ORDER_ITEMS), touched, "order_id"), accepted])
     totals = materialize(with_line_totals(matching(orders, touched, "order_id"), lines))
     order_totals = totals.selectExpr("order_id", "gross_revenue AS order_total")
     return Effect(
         lookup(added, order_totals, "order_id").select(
             *ELEMENT_ORDER, *ORDER_ITEMS.columns, "order_total"
         ),
-        {
-            ORDER_ITEMS: inserted(added, ORDER_ITEMS, line_total=f"try_cast(line_total AS {MONEY})"),
-            ORDERS: _retotalled(totals, "gross_revenue"),
-        },
+        {ORDER_ITEMS: new_lines, ORDERS: _retotalled(totals, "gross_revenue")},
         rejects=rejected(judged.where("fault IS NOT NULL"), "fault"),
     )
 

@@ -45,11 +45,12 @@ def reprice(tables: Tables, calls: DataFrame) -> Effect:
 
 def update_prices(tables: Tables, calls: DataFrame) -> Effect:
     """Set list prices, and journal the old and new price of every accepted call."""
-    priced = calls.where("amount IS NOT NULL").select("call_id", "product_id", "amount", "called_at")
+    priced = calls.select("call_id", "product_id", "amount", "called_at").dropna(subset="amount")
     finals = priced.groupBy("product_id").agg(last_given("amount").alias("final_price"))
     targets = materialize(tables.current(PRODUCTS).join(finals, "product_id"))
 
-    in_turn = Ordering.of(priced, "product_id", ["call_id"]).annotate(priced, prior=previous("amount"))
+    by_call = Ordering.of(priced, "product_id", ["call_id"])
+    in_turn = by_call.annotate(priced, prior=previous("amount"))
     judged = lookup(in_turn, targets.select("product_id", "list_price"), "product_id")
     history = judged.where("list_price IS NOT NULL").selectExpr(
         "call_id",

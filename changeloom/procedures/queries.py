@@ -1,4 +1,4 @@
-"""Ready-made write operations: each loads its replicas from the feeds and applies the day's calls."""
+"""Ready-made write operations: each loads its replicas and applies the day's calls to them."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def append_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_orders_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders after the partial updates, with the number of calls that each received."""
     warehouse, effect = _apply(spark, data_dir, "update_order", schema.ORDERS)
-    return _table_with_report(warehouse, schema.ORDERS, effect).fillna({"call_count": 0})
+    return _with_report(warehouse, schema.ORDERS, effect).fillna({"call_count": 0})
 
 
 def archive_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,21 +46,21 @@ def archive_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamp_order_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders' notes after the requested ones have been stamped."""
     warehouse, effect = _apply(spark, data_dir, "stamp_notes", schema.ORDERS)
-    orders = _table_with_report(warehouse, schema.ORDERS, effect)
+    orders = _with_report(warehouse, schema.ORDERS, effect)
     return orders.select("order_id", "notes", "call_count").fillna({"call_count": 0})
 
 
 def upsert_customers_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers after the JSON upserts, each with what the merge did to it."""
     warehouse, effect = _apply(spark, data_dir, "upsert_customers", schema.CUSTOMERS)
-    customers = _table_with_report(warehouse, schema.CUSTOMERS, effect)
+    customers = _with_report(warehouse, schema.CUSTOMERS, effect)
     return customers.drop("created_at").fillna({"merge_action": "KEEP"})
 
 
 def merge_accounts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CRM accounts after the JSON upserts, each with what the merge did to it."""
     warehouse, effect = _apply(spark, data_dir, "merge_accounts", schema.CRM_ACCOUNTS)
-    accounts = _table_with_report(warehouse, schema.CRM_ACCOUNTS, effect).drop("created_at")
+    accounts = _with_report(warehouse, schema.CRM_ACCOUNTS, effect).drop("created_at")
     return accounts.withColumnRenamed("name", "account_name").fillna({"merge_action": "KEEP"})
 
 
@@ -68,7 +68,7 @@ def reprice_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products' prices before and after the requested categories are repriced."""
     warehouse, effect = _apply(spark, data_dir, "reprice_category", schema.PRODUCTS)
     log.info("Repriced %d products.", effect.report.count())
-    return _table_with_report(warehouse, schema.PRODUCTS, effect).selectExpr(
+    return _with_report(warehouse, schema.PRODUCTS, effect).selectExpr(
         "product_id",
         "category_id",
         "coalesce(old_price, list_price) AS old_price",
@@ -86,7 +86,7 @@ def update_prices_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_products_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products' price and active flag after the sparse JSON patches."""
     warehouse, effect = _apply(spark, data_dir, "patch_products", schema.PRODUCTS)
-    products = _table_with_report(warehouse, schema.PRODUCTS, effect).fillna({"patch_count": 0})
+    products = _with_report(warehouse, schema.PRODUCTS, effect).fillna({"patch_count": 0})
     return products.select("product_id", "list_price", "is_active", "patch_count")
 
 
@@ -122,5 +122,5 @@ def _apply(
     return warehouse, apply_calls(procedure, warehouse, feeds.read(schema.CALLS), REPORT_RUN)
 
 
-def _table_with_report(warehouse: Warehouse, table: schema.SourceTable, effect: Effect) -> DataFrame:
+def _with_report(warehouse: Warehouse, table: schema.SourceTable, effect: Effect) -> DataFrame:
     return warehouse.current(table).select(*table.columns).join(effect.report, table.key, "left")

@@ -2,59 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from changeloom.operators.joins import lookup
+from changeloom.operators.joins import children_of, lookup, union_all
 from changeloom.schema import SOURCE_TABLES, SourceTable
-from changeloom.session import materialize
 from changeloom.sources.feeds import Tables
 
+CONSTRAINED_COLUMNS = frozenset(
+    column
+    for table in SOURCE_TABLES
+    for column in (table.key, table.code, *table.parents, *table.checks)
+    if column
+)
+
 
 def broken_constraints(tables: Tables, sources: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
     """One row per existing row and unique, foreign-key or check constraint that it breaks.
 
-    Every row states which values it holds and which it points to, each within a scope. One count
-    of the holders then settles all constraints of all tables together.
+    A table is read once per constraint, two columns at a time, so pass stored tables.
     """
-    parents = {parent for table in sources for parent in table.parents.values()}
-    involved = [table for table in SOURCE_TABLES if table in sources or table in parents]
-    branches = " ".join(
-        f"WHEN '{table.name}' THEN array({', '.join(claims)})"
-        for table in involved
-        if (claims := _claims(table, checked=table in sources, is_parent=table in parents))
-    )
-    claims = materialize(
-        tables.stacked(involved)
-        .selectExpr("source_table", "row_id", f"inline(CASE source_table {branches} END)")
-        .where("value IS NOT NULL")
-    )
-    held = claims.where("rule IN ('key', 'unique')")
-    holders = held.groupBy("scope", "value").agg(F.count("*").alias("holders"))
-    return (
-        lookup(claims.where("rule != 'key'"), holders, "scope", "value")
-        .where("if(rule = 'unique', holders > 1, holders IS NULL)")
-        .selectExpr("source_table", "row_id", "column_name", "rule AS violation")
+    return union_all(
+        offenders.selectExpr(
+            f"'{table.name}' AS source_table",
+            f"{table.key} AS row_id",
+            f"'{column}' AS column_name",
+            f"'{violation}' AS violation",
+        )
+        for table in sources
+        for violation, column, offenders in _offenders(tables, table)
     )
 
 
-def _claims(table: SourceTable, checked: bool, is_parent: bool) -> list[str]:
-    claims = [_claim(table.key, "key", table.name, table.key)] if is_parent else []
-    if not checked:
-        return claims
+def sharing_a_value(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose non-null value another row has too."""
+    return children_of(rows, rows.groupBy(column).count().where("count > 1"), column)
+
+
+def _offenders(tables: Tables, table: SourceTable) -> Iterator[tuple[str, str, DataFrame]]:
+    rows = tables.current(table)
     if table.code:
-        claims.append(_claim(table.code, "unique", f"{table.name}.{table.code}", table.code))
+        yield "unique", table.code, sharing_a_value(rows, table.code)
     for column, parent in table.parents.items():
-        claims.append(_claim(column, "foreign_key", parent.name, column))
+        known = tables.current(parent).selectExpr(f"{parent.key} AS {column}")
+        yield "foreign_key", column, lookup(rows, known, column, how="left_anti")
     for column, condition in table.checks.items():
-        claims.append(_claim(column, "check", "", f"if({condition}, NULL, {column})"))
-    return claims
-
-
-def _claim(column: str, rule: str, scope: str, value: str) -> str:
-    return (
-        f"struct('{column}' AS column_name, '{rule}' AS rule, '{scope}' AS scope, "
-        f"CAST({value} AS string) AS value)"
-    )
+        yield "check", column, rows.where(f"NOT ({condition})")

@@ -101,8 +101,8 @@ def stored_layer_counts(landed: Feeds, warehouse: Warehouse) -> DataFrame:
     ]
     raw = landed.stacked_changes(SOURCE_TABLES).selectExpr("source_table", "'RAW' AS layer")
     others = (
-        table.read().where(kept).selectExpr(f"'{source.name}' AS source_table", f"'{layer}' AS layer")
-        for layer, source, table, kept in stored
+        table.read().where(kept).selectExpr(f"'{t.name}' AS source_table", f"'{layer}' AS layer")
+        for layer, t, table, kept in stored
         if table.exists()
     )
     rows = union_all([raw, *others])
@@ -132,7 +132,8 @@ def deployment_summary(tables: Tables) -> DataFrame:
         "line_count": schema.ORDER_ITEMS,
     }
     place = ("order_id", "sku", "order_item_id")
-    first_lines = order_line_detail(tables).orderBy(*place).limit(3).select(F.struct(*place).alias("line"))
+    first_three = order_line_detail(tables).orderBy(*place).limit(3)
+    first_lines = first_three.select(F.struct(*place).alias("line"))
     grand_total = f"sum(CAST(total_amount AS {WIDE_MONEY}))"
     return union_all([tables.stacked([*counted.values()]), first_lines]).selectExpr(
         *(f"count_if(source_table = '{table.name}') AS {name}" for name, table in counted.items()),

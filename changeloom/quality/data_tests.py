@@ -8,12 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from changeloom.operators.joins import union_all
+from changeloom.operators.joins import lookup, union_all
+from changeloom.quality.constraints import sharing_a_value
 from changeloom.session import small_frame
 
 WARN, ERROR = "warn", "error"
 
+DECLARATION_SCHEMA = (
+    "test_no int, source_table string, column_name string, test_kind string, severity string"
+)
+
 
 class DataTestsFailed(RuntimeError):
     """Tests of severity 'error' have failures."""
@@ -30,6 +36,11 @@ class DataTest:
     parent: tuple[str, str] | None = None
     values: tuple[object, ...] = ()
 
+    @property
+    def names(self) -> dict[str, str]:
+        """How reports identify the test."""
+        return {"source_table": self.table, "column_name": self.column, "test_kind": self.kind}
+
 
 def not_null(table: str, *columns: str, severity: str = ERROR) -> list[DataTest]:
     """Fails once per null row."""
@@ -65,20 +76,11 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
     """One row per test, with its `failures` and an `outcome` of 'PASS', 'WARN' or 'ERROR'.
 
     Each table is scanned once for all its tests, and all tests share one aggregation by value.
-    There is no join, and a hot value collapses to a count before the shuffle.
+    No two tables are joined, and a hot value collapses to a count before the shuffle.
     """
-    probes = defaultdict(list)
-    for number, test in enumerate(tests):
-        probes[test.table].append(_probe(number, test.column, _is_evidence(test), is_parent=False))
-        if test.parent:
-            parent, column = test.parent
-            probes[parent].append(_probe(number, column, F.lit(True), is_parent=True))
-    evidence = union_all(
-        tables[name].select(F.inline(F.array(*columns))).where("counts")
-        for name, columns in probes.items()
-    )
     tallies = (
-        evidence.groupBy("test_no", "value")
+        _evidence(tables, tests)
+        .groupBy("number", "text", "test_no")
         .agg(F.expr("count_if(NOT is_parent) AS uses"), F.expr("any(is_parent) AS has_parent"))
         .groupBy("test_no")
         .agg(
@@ -87,31 +89,31 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
             F.expr("sum(if(has_parent, 0, uses)) AS unmatched_rows"),
         )
     )
-    declared = small_frame(
-        evidence.sparkSession,
-        [
-            {"test_no": no, "table": t.table, "column": t.column, "kind": t.kind, "severity": t.severity}
-            for no, t in enumerate(tests)
-        ],
-        "test_no int, table string, column string, kind string, severity string",
-    )
-    failures = """CASE kind
+    declared = [{"test_no": no, **t.names, "severity": t.severity} for no, t in enumerate(tests)]
+    failures = """CASE test_kind
         WHEN 'unique' THEN repeated_values
         WHEN 'accepted_values' THEN distinct_values
         ELSE unmatched_rows END"""
     return (
-        declared.join(tallies, "test_no", "left")
-        .selectExpr(
-            "`table` AS source_table",
-            "`column` AS column_name",
-            "kind AS test_kind",
-            "severity",
-            f"coalesce({failures}, 0) AS failures",
-        )
+        small_frame(tallies.sparkSession, declared, DECLARATION_SCHEMA)
+        .join(tallies, "test_no", "left")
+        .selectExpr(*tests[0].names, "severity", f"coalesce({failures}, 0) AS failures")
         .selectExpr("*", "if(failures = 0, 'PASS', upper(severity)) AS outcome")
     )
 
 
+def failing_rows(tables: Mapping[str, DataFrame], test: DataTest) -> DataFrame:
+    """The rows behind a test's failures, for whoever has to repair them."""
+    suspects = tables[test.table].where(_is_evidence(test))
+    if test.kind == "unique":
+        return sharing_a_value(suspects, test.column)
+    if test.parent:
+        parent, column = test.parent
+        known = tables[parent].select(F.col(column).alias(test.column)).distinct()
+        return lookup(suspects, known, test.column, how="left_anti")
+    return suspects
+
+
 def describe_failures(report: DataFrame, outcome: str = "ERROR") -> list[str]:
     """A line for each test of a report that has the given outcome."""
     return sorted(
@@ -132,6 +134,27 @@ def _is_evidence(test: DataTest) -> Column:
     return F.expr(f"{test.column} IS {'NULL' if test.kind == 'not_null' else 'NOT NULL'}")
 
 
-def _probe(number: int, column: str, counts: Column, is_parent: bool) -> Column:
-    fields = f"{number} AS test_no, CAST({column} AS string) AS value, {is_parent} AS is_parent"
-    return F.expr(f"struct({fields})").withField("counts", counts)
+def _evidence(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """A row for every value that bears on a test: in `number` if an integer, else in `text`."""
+    flags, probes = defaultdict(dict), defaultdict(list)
+    for no, test in enumerate(tests):
+        sides = [(test.table, test.column), *([test.parent] if test.parent else [])]
+        as_number = all(isinstance(tables[t].schema[c].dataType, IntegralType) for t, c in sides)
+        flags[test.table][f"_counts_{no}"] = _is_evidence(test)
+        probes[test.table].append(f"{no}, _counts_{no}, false, {_slots(test.column, as_number)}")
+        if test.parent:
+            parent, column = test.parent
+            probes[parent].append(f"{no}, true, true, {_slots(column, as_number)}")
+    shape = "test_no, counts, is_parent, number, text"
+    return union_all(
+        tables[name]
+        .withColumns(flags[name])
+        .selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({shape})")
+        .where("counts")
+        for name, rows in probes.items()
+    )
+
+
+def _slots(column: str, as_number: bool) -> str:
+    number, text = (column, "NULL") if as_number else ("NULL", column)
+    return f"CAST({number} AS bigint), CAST({text} AS string)"

@@ -9,6 +9,7 @@ from changeloom.functions.time import seconds_between, year_month
 from changeloom.operators.joins import union_all
 from changeloom.runs import Run
 from changeloom.schema import CHANGE_COLUMNS, CHANGE_FEEDS, ENVELOPED_TABLES, TYPED_TABLES
+from changeloom.session import small_frame
 from changeloom.sources.envelopes import VALID, route
 from changeloom.sources.feeds import Feeds
 from changeloom.storage.incremental import absent_from
@@ -122,14 +123,30 @@ def daily_key_churn(feeds: Feeds) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column of a table: its total rows, and exact counts of filled and distinct values."""
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), rows[name].cast("string").alias("value"))
-        for name in rows.columns
-    ]
-    values = rows.select(F.inline(F.array(*cells))).groupBy("column_name", "value").count()
-    return values.groupBy("column_name").agg(
-        F.sum("count").alias("total_rows"),
-        F.expr("sum(if(value IS NULL, 0, count)) AS filled_rows"),
-        F.count("value").alias("distinct_values"),
+    """Per column of a stored table: its total rows, and exact counts of filled and distinct values.
+
+    Each column is scanned by itself, which skips the files that lack it. Columns of the same type
+    then share a slot, so that one aggregation counts them all.
+    """
+    slots = {kind: f"value_{no}" for no, (_, kind) in enumerate(rows.dtypes)}
+    cells = union_all(
+        rows.select(F.lit(no).alias("column_no"), rows[no].alias(slots[kind])).where(
+            f"{slots[kind]} IS NOT NULL"
+        )
+        for no, (_, kind) in enumerate(rows.dtypes)
+    )
+    figures = (
+        cells.groupBy(*cells.columns)
+        .count()
+        .groupBy("column_no")
+        .agg(F.sum("count").alias("filled_rows"), F.count("*").alias("distinct_values"))
+    )
+    total = rows.count()
+    listed = [{"column_no": no, "column_name": name} for no, name in enumerate(rows.columns)]
+    return (
+        small_frame(rows.sparkSession, listed, "column_no int, column_name string")
+        .withColumn("total_rows", F.lit(total).cast("bigint"))
+        .join(figures, "column_no", "left")
+        .drop("column_no")
+        .fillna(0)
     )

@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeloom import schema
+from changeloom.operators.joins import union_all
 from changeloom.quality import counts, data_tests, monitoring, reconcile
-from changeloom.quality.constraints import broken_constraints
+from changeloom.quality.constraints import CONSTRAINED_COLUMNS, broken_constraints
 from changeloom.quality.data_tests import WARN, accepted_values, not_null, relationship, unique
 from changeloom.runs import REPORT_RUN, REPORT_TIME, Run
 from changeloom.session import materialize
@@ -47,9 +49,26 @@ def data_tests_report(spark: SparkSession, data_dir: str, enforce: bool = False)
     return results.read()
 
 
+def failed_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and offending value of every replica row behind a failure in the data tests."""
+    sources = {t.name: t for t in schema.tables_of("orders") if not t.is_lookup}
+    tested = {test.column for test in REPLICA_TESTS}
+    stored = Feeds(spark, data_dir).snapshot([*sources.values()], tested)
+    tables = {name: stored.current(table) for name, table in sources.items()}
+    return union_all(
+        data_tests.failing_rows(tables, test).select(
+            *(F.lit(value).alias(name) for name, value in test.names.items()),
+            F.col(sources[test.table].key).alias("row_id"),
+            F.col(test.column).cast("string").alias("bad_value"),
+        )
+        for test in REPLICA_TESTS
+    )
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica rows that break the source's unique, foreign-key or check constraints."""
-    return broken_constraints(Feeds(spark, data_dir))
+    tables = Feeds(spark, data_dir).snapshot(schema.SOURCE_TABLES, CONSTRAINED_COLUMNS)
+    return broken_constraints(tables)
 
 
 def row_count_report(

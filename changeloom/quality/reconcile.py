@@ -56,11 +56,13 @@ def compare_rows(
         WHEN replica IS NULL THEN 'ONLY_SYNC'
         WHEN replica <=> synced THEN 'SAME'
         ELSE 'DIFFERENT' END"""
-    names = (f"if(status != 'DIFFERENT' OR replica.{c} <=> synced.{c}, NULL, '{c}')" for c in columns)
+    differing = ", ".join(
+        f"if(status != 'DIFFERENT' OR replica.{name} <=> synced.{name}, NULL, '{name}')"
+        for name in columns
+    )
     return (
         replica.join(synced, table.key, "full")
         .selectExpr("*", f"{status} AS status")
-        .selectExpr(
-            table.key, "status", f"array_compact(array({', '.join(names)})) AS differing_columns", "sync_id"
-        )
+        .withColumn("differing_columns", F.expr(f"array_compact(array({differing}))"))
+        .select(table.key, "status", "differing_columns", "sync_id")
     )

@@ -1,4 +1,4 @@
-"""Audits that compare each change with the one before it, and so must be corrected for late ones."""
+"""Audits that compare each change with the one before, and so are corrected for late ones."""
 
 from __future__ import annotations
 
@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.history.change_log import WAS_ABSENT
-from changeloom.operators.joins import named_by
-from changeloom.operators.latest import CHANGE_ORDER, IS_WRITE
+from changeloom.operators.joins import lookup
+from changeloom.operators.latest import CHANGE_ORDER, IS_WRITE, POSITION, last_changes
 from changeloom.operators.ordered import Ordering, previous
 from changeloom.runs import Run
 from changeloom.schema import ORDERS, PRODUCTS
 from changeloom.session import materialize
-from changeloom.storage.incremental import append_absent
 from changeloom.storage.table import Table
 from changeloom.streaming.audits import image
 from changeloom.warehouse import Warehouse
@@ -27,15 +26,18 @@ def resequenced(log: Table, batch: DataFrame, columns: Sequence[str], run: Run)
     """Add a batch to a stored change log, and return the changes whose predecessor is now new.
 
     These are the unseen changes and the logged ones that they slot in ahead of, each with struct
-    `prior`. The first of `columns` is the row's id; only the ids in the batch are re-sorted.
+    `prior`. The first of `columns` is the row's id.
     """
     key = columns[0]
-    append_absent(log, batch.select(*CHANGE_ORDER, "op", *columns).distinct(), run)
+    arrived = batch.select(*CHANGE_ORDER, "op", *columns).distinct()
+    neighbours = _logged_neighbours(log, batch, key, run)
+    if neighbours is not None:
+        arrived = arrived.join(neighbours, "seqno", "left_anti")
+    log.append(arrived, run.label)
+
     changes = log.written_by(run.label).selectExpr("*", "true AS is_new")
-    earlier = log.before(run.label)
-    if earlier is not None:
-        related = named_by(earlier, changes, key).selectExpr("*", "false AS is_new")
-        changes = materialize(changes.unionByName(related))
+    if neighbours is not None:
+        changes = changes.unionByName(neighbours.selectExpr("*", "false AS is_new"))
     ordering = Ordering.of(changes, key, CHANGE_ORDER)
     paired = ordering.annotate(changes, prior=previous("op", "is_new", *columns))
     return paired.where("is_new OR prior.is_new")
@@ -43,12 +45,13 @@ def resequenced(log: Table, batch: DataFrame, columns: Sequence[str], run: Run)
 
 def audit_orders(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
     """Keep an audit row, with old and new image, for every order insert and update."""
-    log = warehouse.table("state/orders_audit/changes", "seqno")
+    log = warehouse.table("state/orders_audit/changes", ORDERS.key, "seqno")
+    old_image = F.when(F.expr("prior IS NOT NULL"), image(ORDERS.columns, "prior"))
     entries = (
         resequenced(log, changes, ORDERS.columns, run)
         .where(IS_WRITE)
         .withColumn("prior", F.expr(f"if({WAS_ABSENT}, NULL, prior)"))
-        .withColumn("old_payload", F.when(F.expr("prior IS NOT NULL"), image(ORDERS.columns, "prior")))
+        .withColumn("old_payload", old_image)
         .withColumn("new_payload", image(ORDERS.columns))
         .selectExpr(
             "seqno",
@@ -67,7 +70,7 @@ def audit_orders(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
 
 def record_prices(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
     """Keep a row for every change of a list price. A late change can also void a logged one."""
-    log = warehouse.table("state/price_history/changes", "seqno")
+    log = warehouse.table("state/price_history/changes", PRODUCTS.key, "seqno")
     is_repricing = f"{IS_WRITE} AND NOT {WAS_ABSENT} AND list_price != prior.list_price"
     entries = (
         resequenced(log, changes, [PRODUCTS.key, "list_price"], run)
@@ -80,4 +83,19 @@ def record_prices(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
             "commit_ts AS changed_at",
         )
     )
-    warehouse.table(PRICE_HISTORY, "seqno").merge(entries, run.label, delete_when="old_price IS NULL")
+    history = warehouse.table(PRICE_HISTORY, "seqno")
+    history.merge(entries, run.label, delete_when="old_price IS NULL")
+
+
+def _logged_neighbours(log: Table, batch: DataFrame, key: str, run: Run) -> DataFrame | None:
+    """Per id in a batch: the logged changes from its earliest one on, and the one just before.
+
+    For changes that arrive in time, that is a single row, however long the id's log has grown.
+    """
+    logged = log.before(run.label)
+    if logged is None:
+        return None
+    starts = batch.groupBy(key).agg(F.expr(f"min({POSITION}) AS start"))
+    placed = lookup(logged.where(log.around(batch, key)), starts, key, how="inner")
+    slotted = placed.selectExpr(*logged.columns, f"if({POSITION} >= start, seqno, NULL) AS slot")
+    return materialize(last_changes(slotted, key, "slot").drop("slot"))

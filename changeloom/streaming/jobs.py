@@ -17,6 +17,7 @@ from changeloom.schema import (
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
+    TYPED_TABLES,
 )
 from changeloom.streaming import audits, before_images, upkeep
 from changeloom.streaming.runner import read_stream, run_stream
@@ -51,7 +52,11 @@ class StreamJob:
 STREAM_JOBS = {
     job.name: job
     for job in (
-        StreamJob("bronze_apply", ORDER_ITEMS.feed, upkeep.apply_order_lines),
+        *(
+            StreamJob(f"bronze_{t.name.lower()}", t.feed, partial(upkeep.apply_changes, t))
+            for t in TYPED_TABLES
+        ),
+        StreamJob("bronze_envelopes", ENVELOPES, upkeep.apply_envelopes),
         StreamJob("orders_audit", ORDERS.feed, before_images.audit_orders),
         StreamJob("order_totals", ORDER_ITEMS.feed, upkeep.recalculate_totals),
         StreamJob("price_history", PRODUCTS.feed, before_images.record_prices),
@@ -60,7 +65,9 @@ STREAM_JOBS = {
         StreamJob(audits.EMPLOYEE_AUDIT, ENVELOPES, audits.audit_employees),
         StreamJob(audits.CRM_AUDIT, ENVELOPES, audits.audit_crm),
         StreamJob(audits.COST_GUARD, INV_SKU.feed, audits.flag_negative_costs),
-        StreamJob(audits.STOCK_AUDIT, INV_STOCK_MOVEMENTS.feed, audits.audit_movements, "5 minutes"),
+        StreamJob(
+            audits.STOCK_AUDIT, INV_STOCK_MOVEMENTS.feed, audits.audit_movements, every="5 minutes"
+        ),
         StreamJob("activity_log", ACTIVITIES, audits.log_activities),
     )
 }

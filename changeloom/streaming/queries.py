@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.schema import DOLLARS, ID, INT, MONEY, ORDERS, TEXT
+from changeloom.schema import DOLLARS, ENVELOPED_TABLES, ID, INT, MONEY, ORDERS, TEXT
 from changeloom.sources.feeds import Feeds
 from changeloom.streaming import audits, before_images, upkeep
 from changeloom.streaming.jobs import STREAM_JOBS
 from changeloom.warehouse import Warehouse
 
 
+def stream_envelopes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change behind every row of the seven replicas that the envelope stream maintains."""
+    stored = _drained(spark, data_dir, "bronze_envelopes").stacked(ENVELOPED_TABLES)
+    return stored.select("source_table", "row_id", "seqno", "op", "commit_ts")
+
+
 def stream_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of every order insert and update, with old and new row images."""
     return _drained(spark, data_dir, "orders_audit").table(before_images.ORDER_AUDIT).read()

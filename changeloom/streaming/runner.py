@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.runs import Run
 from changeloom.schema import FEED_SCHEMAS
+from changeloom.session import scratch_scope
 from changeloom.sources.lake import CONTROL_PREFIX
 from changeloom.storage.files import literal_glob
 
+# A backlog is worked off in batches of this size, which is the most that a stop can undo.
+BYTES_PER_BATCH = 2**40
+
 
 def read_stream(
     spark: SparkSession, feed: str, path: str, files_per_batch: int | None = None
@@ -25,6 +29,8 @@ def read_stream(
     reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # As a one-entry glob, the path may name a single file as well as a folder.
     parent, name = posixpath.split(literal_glob(path.rstrip("/")))
     stream = reader.parquet(posixpath.join(parent, f"{{{name}}}"))
@@ -45,7 +51,8 @@ def run_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Run(datetime.now(UTC).replace(tzinfo=None), f"{query_id}-{batch_id}"))
+        with scratch_scope(stream.sparkSession):
+            handle(batch, Run(datetime.now(UTC).replace(tzinfo=None), f"{query_id}-{batch_id}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)

@@ -1,24 +1,27 @@
-"""Tables that follow a change stream: a replica, order totals, payroll status and stock.
+"""Tables that follow a change stream: replicas, order totals, payroll status and stock.
 
-Each handler reads the state that it adds to as it was before the batch. A batch that is repeated
-after a stop between two of its writes therefore computes the same rows again.
+Sums are kept by adding each batch's differences, so a batch costs the same whether its order or
+SKU has ten rows or a billion. Each handler reads the state that it adds to as it was before the
+batch, so one that is repeated after a stop between two writes computes the same rows again.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom import schema
+from changeloom.bronze.loading import merge_changes, routed_changes
 from changeloom.bronze.replica import Replica
-from changeloom.functions.money import WIDE_MONEY
-from changeloom.marts.orders import with_line_totals
-from changeloom.operators.joins import lookup, matching, named_by, union_all
+from changeloom.functions.money import WIDE_MONEY, line_total
+from changeloom.operators.joins import named_by, union_all
 from changeloom.operators.latest import IS_WRITE
 from changeloom.runs import Run
-from changeloom.session import materialize
+from changeloom.session import concurrently, materialize
 from changeloom.sources.envelopes import changes_in
-from changeloom.storage.incremental import append_absent
+from changeloom.storage.incremental import accumulate, append_absent
 from changeloom.storage.table import Table
 from changeloom.warehouse import Warehouse
 
@@ -30,35 +33,47 @@ STOCK_POSITIONS = "gold/live_stock_positions"
 LINES_CHANGED = "LINE_ITEMS_CHANGED"
 
 
-def apply_order_lines(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
-    """Merge a batch into the replica of the order lines."""
-    warehouse.replica(schema.ORDER_ITEMS).merge(changes, run)
+def apply_changes(
+    table: schema.SourceTable, warehouse: Warehouse, changes: DataFrame, run: Run
+) -> None:
+    """Merge a batch of a typed feed into its replica."""
+    warehouse.replica(table).merge(changes, run)
+
+
+def apply_envelopes(warehouse: Warehouse, envelopes: DataFrame, run: Run) -> None:
+    """Merge a batch of envelopes into their seven replicas, and quarantine the invalid ones."""
+    changes = routed_changes(envelopes, warehouse, schema.ENVELOPED_TABLES, run)
+    merge_changes(changes, warehouse, run)
 
 
 def recalculate_totals(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
-    """Recompute the total of each order that a batch touches, and queue an event for it.
+    """Update the line sum of each order that a batch alters, and queue an event if it is touched.
 
     Lines that are only known from the full load touch no order, but count towards its total.
     """
-    lines = Replica(schema.ORDER_ITEMS, warehouse.table("state/order_totals/lines", "order_item_id"))
-    lines.merge(changes, run)
-
+    lines = warehouse.table("state/order_totals/lines", "order_item_id")
+    links = warehouse.table("state/order_totals/links", "order_item_id", "order_id")
+    images, touched = concurrently(
+        warehouse.spark,
+        [
+            partial(_signed_images, Replica(schema.ORDER_ITEMS, lines), changes, run),
+            partial(_touched_orders, links, changes, run),
+        ],
+    )
+    amount = F.col("sign") * line_total()
+    amounts = images.select("order_id", amount.alias("line_sum"), F.lit(False).alias("touched"))
+    steps = amounts.unionByName(touched.selectExpr("order_id", "0 AS line_sum", "true AS touched"))
     totals = warehouse.table(ORDER_TOTALS, "order_id")
-    named = _orders_named(warehouse.table("state/order_totals/links"), changes, run)
-    stale = named.where("is_active").select("order_id")
-    touched_earlier = totals.before(run.label)
-    if touched_earlier is not None:
-        stale = stale.unionByName(named_by(touched_earlier.select("order_id"), named, "order_id"))
-    stale = materialize(stale.distinct())
-
-    recomputed = with_line_totals(stale, matching(lines.current(), stale, "order_id"))
-    totals.merge(recomputed.selectExpr("order_id", "gross_revenue AS line_sum"), run.label)
-    events = stale.withColumn("created_at", run.time).selectExpr(
-        "*",
-        f"md5(concat_ws('/', '{run.label}', order_id)) AS event_id",
-        f"'{LINES_CHANGED}' AS event_type",
-        "to_json(struct(order_id)) AS payload",
-        "false AS processed",
+    accumulate(totals, steps, {"line_sum": F.sum, "touched": F.max}, run)
+
+    recalculated = totals.written_by(run.label).where("touched")
+    events = recalculated.select(
+        F.md5(F.concat_ws("/", F.lit(run.label), "order_id")).alias("event_id"),
+        "order_id",
+        F.lit(LINES_CHANGED).alias("event_type"),
+        F.to_json(F.struct("order_id")).alias("payload"),
+        run.time.alias("created_at"),
+        F.lit(False).alias("processed"),
     )
     warehouse.table(ORDER_EVENTS).append(events, run.label)
 
@@ -67,8 +82,8 @@ def orders_with_live_totals(warehouse: Warehouse, orders: DataFrame) -> DataFram
     """Each order's recomputed total if the stream has `touched` it, else its own."""
     return orders.join(warehouse.table(ORDER_TOTALS).read(), "order_id", "left").selectExpr(
         "order_id",
-        "line_sum IS NOT NULL AS touched",
-        f"CAST(coalesce(line_sum, total_amount) AS {WIDE_MONEY}) AS total_amount",
+        "touched IS TRUE AS touched",
+        f"CAST(if(touched, line_sum, total_amount) AS {WIDE_MONEY}) AS total_amount",
     )
 
 
@@ -83,10 +98,7 @@ def track_payroll_runs(warehouse: Warehouse, envelopes: DataFrame, run: Run) ->
         "run_id", "0L AS line_changes", "struct(commit_ts, seqno, op, run_month, status) AS header"
     )
     runs = warehouse.table(PAYROLL_RUNS, "run_id")
-    folded = _with_stored(runs, union_all([headers, counted]), run).groupBy("run_id").agg(
-        F.sum("line_changes").alias("line_changes"), F.max("header").alias("header")
-    )
-    runs.merge(folded, run.label)
+    accumulate(runs, union_all([headers, counted]), {"line_changes": F.sum, "header": F.max}, run)
 
 
 def payroll_runs(warehouse: Warehouse) -> DataFrame:
@@ -98,39 +110,39 @@ def payroll_runs(warehouse: Warehouse) -> DataFrame:
 
 
 def track_stock(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
-    """Add new movement images to the stock positions, and take back the images that they replace."""
-    stored = warehouse.table("state/inventory_position/movements", "mov_id")
-    Replica(schema.INV_STOCK_MOVEMENTS, stored).merge(changes, run)
-
-    winners, earlier = stored.written_by(run.label), stored.before(run.label)
-    signed = winners.selectExpr("*", "1L AS sign")
-    if earlier is not None:
-        signed = signed.unionByName(matching(earlier, winners, "mov_id").selectExpr("*", "-1L AS sign"))
-    steps = signed.where(IS_WRITE).selectExpr(
+    """Add new movements to the stock positions, and take back the corrected and deleted ones."""
+    movements = warehouse.table("state/inventory_position/movements", "mov_id")
+    steps = _signed_images(Replica(schema.INV_STOCK_MOVEMENTS, movements), changes, run).selectExpr(
         "wh_id", "sku_id", "sign * qty_change AS current_qty", "sign AS movement_count"
     )
     positions = warehouse.table(STOCK_POSITIONS, "wh_id", "sku_id")
-    sums = _with_stored(positions, steps, run).groupBy("wh_id", "sku_id").agg(
-        F.sum("current_qty").alias("current_qty"), F.sum("movement_count").alias("movement_count")
-    )
-    positions.merge(sums, run.label, delete_when="movement_count = 0")
+    sums = {"current_qty": F.sum, "movement_count": F.sum}
+    accumulate(positions, steps, sums, run, delete_when="movement_count = 0")
+
+
+def _signed_images(replica: Replica, changes: DataFrame, run: Run) -> DataFrame:
+    """Merge a batch. Return the rows that it wrote with `sign` 1, and those it replaced with -1."""
+    replica.merge(changes, run)
+    winners = replica.table.written_by(run.label)
+    replaced = replica.table.before(run.label, among=winners.select(replica.source.key))
+    signed = winners.selectExpr("*", "1L AS sign")
+    if replaced is not None:
+        signed = signed.unionByName(replaced.selectExpr("*", "-1L AS sign"))
+    return signed.where(IS_WRITE)
 
 
-def _orders_named(links: Table, changes: DataFrame, run: Run) -> DataFrame:
-    """Every order that the batch's lines have ever named, and whether the line `is_active`."""
-    fresh = changes.selectExpr("order_item_id", "order_id", "op IS NOT NULL AS is_active")
-    links.append(fresh.distinct(), run.label)
-    known, earlier = links.written_by(run.label), links.before(run.label)
+def _touched_orders(links: Table, changes: DataFrame, run: Run) -> DataFrame:
+    """The orders that a batch touches, some of them several times.
+
+    A change after the full load touches its own order. It also makes its line active, which
+    touches the orders that the full load gave that line, whichever of the two arrives first.
+    """
+    line = "order_item_id"
+    marks = (line, "if(op IS NULL, order_id, NULL) AS order_id", "op IS NOT NULL AS is_active")
+    links.append(changes.selectExpr(*marks).distinct(), run.label)
+    known = links.written_by(run.label)
+    earlier = links.before(run.label, among=known.select(line).distinct())
     if earlier is not None:
-        known = materialize(known.unionByName(named_by(earlier, known, "order_item_id")))
-    activity = known.groupBy("order_item_id").agg(F.max("is_active").alias("is_active"))
-    return lookup(known.drop("is_active"), activity, "order_item_id", how="inner")
-
-
-def _with_stored(table: Table, steps: DataFrame, run: Run) -> DataFrame:
-    """A batch's contributions to a table, together with the stored rows that they add to."""
-    stored = table.before(run.label)
-    if stored is None:
-        return steps
-    steps = materialize(steps)
-    return steps.unionByName(matching(stored, steps.select(*table.keys).distinct(), *table.keys))
+        known = materialize(known.unionByName(earlier))
+    awakened = named_by(known.where("NOT is_active"), known.where("is_active"), line)
+    return union_all([changes.where("op IS NOT NULL"), awakened]).select("order_id")
