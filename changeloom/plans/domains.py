@@ -26,7 +26,7 @@ from changeloom.quality.data_tests import (
 )
 from changeloom.runs import Run
 from changeloom.schema import SourceTable, tables_of
-from changeloom.session import concurrently
+from changeloom.session import concurrently, scratch_scope
 from changeloom.sources.feeds import Feeds
 from changeloom.storage.table import Table
 from changeloom.warehouse import Warehouse
@@ -71,31 +71,47 @@ class Domain:
 
     def run(self, feeds: Feeds, warehouse: Warehouse, run: Run) -> list[str]:
         """Do all steps for the loads not yet merged, and return the data tests' errors."""
-        pending = feeds.loaded_between(self.last_load(warehouse), feeds.loaded_before)
-        self.load_bronze(pending, warehouse, run)
+        start = self.first_pending_load(warehouse, run)
+        self.load_bronze(feeds.loaded_between(start, feeds.loaded_before), warehouse, run)
         self.load_silver(warehouse, run)
         self.load_gold(warehouse, run)
         errors = self.verify(warehouse, run)
-        warehouse.mark_finished(self.name, run)
+        warehouse.mark_finished(self.name, run, start.isoformat() if start else "")
         return errors
 
-    def last_load(self, warehouse: Warehouse) -> datetime | None:
-        """The newest load that all replicas have reached. Merging it again does no harm."""
-        replicas = [warehouse.replica(t).table for t in self.sources if not t.is_lookup]
-        if not all(table.exists() for table in replicas):
+    def first_pending_load(self, warehouse: Warehouse, run: Run) -> datetime | None:
+        """The newest load that the last finished run reached in all feeds; None to take them all.
+
+        That load is merged again, in case it was incomplete, which does no harm.
+        """
+        last_run = warehouse.finished_before(self.name, run)
+        if last_run is None:
             return None
-        newest = union_all(table.read().agg(F.max("loaded_at")) for table in replicas)
-        loads = [row[0] for row in newest.collect()]
-        return None if None in loads else min(loads)
+        recorded = warehouse.position(self.name, last_run)
+        last_start = datetime.fromisoformat(recorded) if recorded else None
+
+        logs = [table for table in self.sources if not table.is_lookup]
+        merged = union_all(
+            warehouse.replica(t).table.written_by(last_run).withColumn("feed", F.lit(t.feed))
+            for t in logs
+        )
+        newest = dict(merged.groupBy("feed").agg(F.max("loaded_at")).collect())
+        reached = [newest.get(table.feed, last_start) for table in logs]
+        return None if None in reached else min(reached)
 
     def load_bronze(self, feeds: Feeds, warehouse: Warehouse, run: Run) -> None:
+        """Merge the feeds into the domain's replicas, parents first."""
         merge_tables(feeds, warehouse, self.sources, run, admit=REQUIRE_EMAIL)
 
     def load_silver(self, warehouse: Warehouse, run: Run) -> None:
+        """Let the domain's history tables catch up with their replicas."""
         warehouse.update_history(self.sources, run)
 
     def load_gold(self, warehouse: Warehouse, run: Run) -> None:
-        concurrently(warehouse.spark, (partial(job, warehouse, run) for job in self.marts.values()))
+        """Bring the domain's gold tables up to date, side by side."""
+        jobs = (partial(maintain, warehouse, run) for maintain in self.marts.values())
+        with scratch_scope(warehouse.spark):
+            concurrently(warehouse.spark, jobs)
 
     def verify(self, warehouse: Warehouse, run: Run) -> list[str]:
         """Report the data tests' errors, and fail if any replica is empty."""

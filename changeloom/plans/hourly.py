@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-RETRIES = 2
+RETRIES, RETRY_WAIT_SECONDS = 2, 5.0
 LANDING = "landing"
 RUN_LOG = "audit/runs"
 LAYERS = ("BRONZE", "SILVER", "GOLD")
@@ -55,7 +55,7 @@ class HourlyRun:
     feeds: Feeds
     warehouse: Warehouse
     run: Run
-    retry_wait_seconds: float = 5.0
+    retry_wait_seconds: float = RETRY_WAIT_SECONDS
 
     def execute(self, domains: Sequence[Domain] = tuple(DOMAINS.values())) -> None:
         """Run everything. If a domain fails, the others finish before its error is raised."""
@@ -73,8 +73,7 @@ class HourlyRun:
 
     def _run_domain(self, domain: Domain) -> None:
         warehouse, run = self.warehouse, self.run
-        finished = [label for label in warehouse.finished_runs(domain.name) if label != run.label]
-        merged_up_to = warehouse.position(LANDING, finished[-1]) if finished else None
+        merged_up_to = warehouse.position(LANDING, warehouse.finished_before(domain.name, run))
         unmerged = landed_feeds(self.feeds, warehouse, after=merged_up_to)
         steps = (partial(domain.load_bronze, unmerged), domain.load_silver, domain.load_gold)
 
@@ -119,9 +118,10 @@ class HourlyRun:
     def _written(self, domain: Domain) -> list[DataFrame]:
         """The rows that this run has added or updated, each reduced to the name of its layer."""
         warehouse, label = self.warehouse, self.run.label
+        tracked = [table for table in domain.sources if table.tracked]
         targets = [
             *(("BRONZE", warehouse.replica(t).table, IS_WRITE) for t in domain.sources),
-            *(("SILVER", warehouse.history(t).table, "is_open") for t in domain.sources if t.tracked),
+            *(("SILVER", warehouse.history(t).table, "is_open") for t in tracked),
             ("GOLD", warehouse.table(domain.main_mart), "true"),
         ]
         return [

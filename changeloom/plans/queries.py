@@ -10,7 +10,7 @@ from changeloom.plans.domains import CRM_DOMAIN, ERP_DOMAIN, INVENTORY_DOMAIN, O
 from changeloom.plans.hourly import HourlyRun, run_metadata
 from changeloom.plans.lake import LAKE_TABLES, Lake, staged_name
 from changeloom.plans.shared_reports import build_shared_reports
-from changeloom.plans.smoke import run_smoke_checks
+from changeloom.plans.smoke import PROBED_TABLES, run_smoke_checks
 from changeloom.runs import REPORT_RUN
 from changeloom.session import scratch_folder
 from changeloom.sources.feeds import Feeds
@@ -67,7 +67,7 @@ def hourly_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operations_smoke_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the procedures, listings and functions with safe arguments; return a row per check."""
-    return run_smoke_checks(Feeds(spark, data_dir), REPORT_RUN)
+    return run_smoke_checks(Feeds(spark, data_dir).snapshot(PROBED_TABLES), REPORT_RUN)
 
 
 def lake_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +95,5 @@ def _main_mart(domain: Domain, feeds: Feeds) -> DataFrame:
 
 def _lake_with_silver(feeds: Feeds) -> Lake:
     lake = Lake(feeds.spark, scratch_folder(feeds.spark, "lake"))
-    lake.build_silver(REPORT_RUN.at.date(), {table: feeds.path(table.feed) for table in LAKE_TABLES})
+    lake.build_silver(REPORT_RUN.at.date(), {t: feeds.path(t.feed) for t in LAKE_TABLES})
     return lake

@@ -15,7 +15,7 @@ from changeloom.plans.domains import ORDERS_DOMAIN, record_tests
 from changeloom.quality.data_tests import accepted_values, not_null, primary_key
 from changeloom.runs import Run
 from changeloom.schema import CATEGORIES
-from changeloom.session import concurrently
+from changeloom.session import concurrently, scratch_scope
 from changeloom.warehouse import Warehouse
 
 REPORT_TABLES: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -61,7 +61,8 @@ def build_shared_reports(warehouse: Warehouse, run: Run) -> dict[str, DataFrame]
 
     def rebuild(name: str) -> DataFrame:
         table = warehouse.table(f"gold/{name}")
-        table.replace(REPORT_TABLES[name](warehouse), run.label)
+        with scratch_scope(warehouse.spark):
+            table.replace(REPORT_TABLES[name](warehouse), run.label)
         return table.read()
 
     tables = concurrently(warehouse.spark, (partial(rebuild, name) for name in REPORT_TABLES))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from changeloom import schema
 from changeloom.audit import ERROR_ACTION, audit_log, failures_logged
 from changeloom.functions.sql import number_series, register_functions
-from changeloom.marts import documents, listings
+from changeloom.marts import listings
+from changeloom.marts.documents import CustomerDocuments, order_json
 from changeloom.marts.orders import OPEN, open_orders
 from changeloom.operators.pivot import pivot_sums
 from changeloom.procedures.catalog import PROCEDURES
@@ -25,6 +26,9 @@ from changeloom.session import concurrently, small_frame
 from changeloom.sources.feeds import Tables
 from changeloom.warehouse import Warehouse
 
+UNPROBED_TABLES = (schema.CATEGORIES, schema.ERP_PAYROLL_LINES, schema.CRM_CONTACTS)
+PROBED_TABLES = tuple(table for table in schema.SOURCE_TABLES if table not in UNPROBED_TABLES)
+
 # Arguments that match no real row.
 UNKNOWN_ID = -(2**62)
 UNKNOWN_CODE = "SMOKE TEST: no such code"
@@ -32,6 +36,10 @@ UNKNOWN_CODE = "SMOKE TEST: no such code"
 RESULT_SCHEMA = "check_name string, expected string, observed string, passed boolean"
 
 
+class SmokeChecksFailed(RuntimeError):
+    """Probes did not give their known answers."""
+
+
 @dataclass(frozen=True)
 class Probe:
     """A call with a known answer."""
@@ -57,11 +65,21 @@ class Probe:
 def run_smoke_checks(tables: Tables, run: Run) -> DataFrame:
     """One row per probe, with what was expected, what was observed, and whether they agree."""
     register_functions(tables.current(schema.ORDER_ITEMS))
-    probes = [*_procedure_probes(tables), *_listing_probes(tables, run), *_utility_probes(tables, run)]
+    probes = [
+        *_procedure_probes(tables),
+        *_listing_probes(tables, run),
+        *_utility_probes(tables, run),
+    ]
     results = concurrently(tables.spark, (probe.result for probe in probes))
     return small_frame(tables.spark, results, RESULT_SCHEMA)
 
 
+def require_passed(report: DataFrame) -> None:
+    """Fail once, naming every probe in a report that did not pass."""
+    if failed := report.where("NOT passed").collect():
+        raise SmokeChecksFailed("; ".join(f"{row.check_name}: {row.observed}" for row in failed))
+
+
 def _procedure_probes(tables: Tables) -> Iterator[Probe]:
     def call(procedure: str, **arguments: object) -> Effect:
         request = {"call_id": 1, "proc_name": procedure, **arguments}
@@ -96,7 +114,8 @@ def _procedure_probes(tables: Tables) -> Iterator[Probe]:
 
 def _listing_probes(tables: Tables, run: Run) -> Iterator[Probe]:
     def holds(name: str, rows: Callable[[], DataFrame], condition: str) -> Probe:
-        return Probe(name, True, lambda: rows().selectExpr(f"({condition}) IS NOT FALSE").first()[0])
+        verdict = f"({condition}) IS NOT FALSE"
+        return Probe(name, True, lambda: rows().selectExpr(verdict).first()[0])
 
     gapless = "max(row_no) = count(*)"
     all_open = f"every(status = '{OPEN}')"
@@ -123,17 +142,18 @@ def _listing_probes(tables: Tables, run: Run) -> Iterator[Probe]:
     )
     yield holds(
         "order JSON holds every line",
-        lambda: documents.order_json(tables),
+        lambda: order_json(tables),
         "every(json_array_length(lines_json) <=> line_count)",
     )
     yield holds(
         "an unknown customer has no profile",
-        lambda: documents.customer_profiles(tables).where(f"customer_id = {UNKNOWN_ID}"),
+        lambda: CustomerDocuments.of(tables).profiles().where(f"customer_id = {UNKNOWN_ID}"),
         "count(*) = 0",
     )
+    orders = tables.current(schema.ORDERS)
     yield holds(
         "status pivot has one row per customer",
-        lambda: pivot_sums(tables.current(schema.ORDERS), "customer_id", "status", "total_amount", OPEN),
+        lambda: pivot_sums(orders, "customer_id", "status", "total_amount", OPEN),
         "count(*) = count(DISTINCT customer_id)",
     )
 
@@ -155,5 +175,6 @@ def _utility_probes(tables: Tables, run: Run) -> Iterator[Probe]:
 
     yield Probe("format_money writes dollars and cents", "$9,750.00", select("format_money(9750)"))
     yield Probe("an unknown order has no lines", 0, select(f"order_line_count({UNKNOWN_ID})"))
-    yield Probe("number series counts and sums", (10, 55), lambda: tuple(number_series(spark, 10).first()))
+    series = number_series(spark, 10)
+    yield Probe("number series counts and sums", (10, 55), lambda: tuple(series.first()))
     yield Probe("a failure is logged and raised again", ERROR_ACTION, captured_failure)
