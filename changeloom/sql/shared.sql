@@ -37,9 +37,14 @@ envelope_fields (source_table, field_no, field, kind, role) AS (VALUES
     ('CRM_OPPORTUNITIES', 5, 'AmountUsd', 'dollars', 'required'),
     ('CRM_OPPORTUNITIES', 6, 'CloseDate', 'date', 'optional')
 ),
+-- DuckDB reads JSON numbers as doubles, so amounts are put in quotes first to keep all digits.
+amount_quoting (bare, quoted) AS (VALUES
+    ('("\w*(?:Usd|Salary|Pay|Price)"\s*:\s*)(-?\d+\.\d+)([\s,}])', '\1"\2"\3')
+),
 envelope_objects AS (
-    SELECT DISTINCT seqno, op, commit_ts, loaded_at, if(json_valid(payload), payload, '{}') AS j
-    FROM raw_envelopes
+    SELECT DISTINCT seqno, op, commit_ts, loaded_at,
+        if(json_valid(payload), regexp_replace(payload, bare, quoted, 'g'), '{}') AS j
+    FROM raw_envelopes, amount_quoting
 ),
 envelope_members AS (
     SELECT *,
@@ -302,7 +307,8 @@ call_elements AS (
         try_cast(e->>'UnitPrice' AS DECIMAL(18, 4)) AS unit_price,
         try_cast(e->>'NewPrice' AS DECIMAL(18, 4)) AS new_price,
         if(json_type(e, '$.IsActive') = 'BOOLEAN', (e->>'IsActive') = 'true', NULL) AS is_active
-    FROM proc_calls,
-        unnest(json_extract(if(json_valid(json_arg), json_arg, '[]'), '$[*]'))
-            WITH ORDINALITY AS listed (e, element_no)
+    FROM proc_calls, amount_quoting,
+        unnest(json_extract(
+            if(json_valid(json_arg), regexp_replace(json_arg, bare, quoted, 'g'), '[]'), '$[*]'
+        )) WITH ORDINALITY AS listed (e, element_no)
 )

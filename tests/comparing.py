@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from changeloom.expected import expected_sql
+from changeloom.queries import Query
 from changeloom.schema import FEED_SCHEMAS
 
 DOUBLE_DIGITS = 6
@@ -40,3 +42,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
         unexpected, missing = only_in("actual", "expected"), only_in("expected", "actual")
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
+
+
+def assert_result_of(query: Query, result: DataFrame, data_dir: str) -> None:
+    """A result, however it came about, is what a query's SQL states."""
+    assert_matches_sql(result, expected_sql(query), data_dir)
