@@ -34,7 +34,7 @@ class Replica:
         """Apply a batch of changes. Late, repeated and replayed ones never undo a newer change."""
         key = self.source.key
         winners = last_changes(changes, key)
-        stored = self.table.before(run.label, among=changes.select(key).distinct())
+        stored = self.table.candidates(run.label, changes.select(key).distinct())
         if stored is not None:
             held = stored.selectExpr(key, f"{POSITION} AS held")
             winners = winners.join(held, key, "left").where(f"held IS NULL OR {POSITION} > held")

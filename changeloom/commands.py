@@ -212,7 +212,7 @@ def query(spark: SparkSession, name: str, feeds: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, target: str) -> None:
-    """Rewrite a table into one folder, and name the folders that only hold its past."""
+    """Rewrite a table that no job is writing into one folder, and name the superseded folders."""
     table = Table.stored_at(spark, target)
     table.compact()
     for folder in table.superseded():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.bronze.replica import Replica
@@ -14,35 +14,27 @@ from changeloom.schema import SourceTable
 from changeloom.storage.table import Table
 
 
-def new_versions(current: DataFrame, source: SourceTable, run: Run) -> DataFrame:
-    """Current rows as versions that open at this run."""
-    return current.withColumn("valid_from", run.time).selectExpr(
+def new_version(source: SourceTable, run: Run) -> Column:
+    """A current row as a struct: the version that would open at this run."""
+    return F.struct(
         *source.columns,
         "seqno",
-        "valid_from",
-        "CAST(NULL AS timestamp_ntz) AS valid_to",
-        f"md5(concat_ws('/', {source.key}, valid_from)) AS scd_id",
+        run.time.alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.md5(F.concat_ws("/", source.key, run.time)).alias("scd_id"),
     )
 
 
-def version_changes(
-    open_versions: DataFrame, candidates: DataFrame, source: SourceTable, run: Run
-) -> DataFrame:
-    """The versions that a run closes or opens, found in a single join.
+def version_changes(pairs: DataFrame, source: SourceTable, run: Run) -> DataFrame:
+    """The versions that a run closes or opens, from each id's `old` open version and its `new` one.
 
-    A difference in a tracked column closes the open version and opens the candidate. An open
-    version without a candidate is closed only if the source's deletes close versions.
+    A difference in a tracked column closes the old and opens the new. An old version without a new
+    one is closed only if the source's deletes close versions.
     """
-    version = f"struct({', '.join(candidates.columns)})"
     same = " AND ".join(f"old.{column} <=> new.{column}" for column in source.tracked)
-    pairs = candidates.selectExpr(source.key, f"{version} AS new").join(
-        open_versions.selectExpr(source.key, f"{version} AS old"),
-        source.key,
-        "full" if source.closes_on_delete else "left",
-    )
     closed = F.col("old").withField("valid_to", run.time)
     return (
-        pairs.where(f"old IS NULL OR new IS NULL OR NOT ({same})")
+        pairs.where(f"if(new IS NULL, {source.closes_on_delete}, old IS NULL OR NOT ({same}))")
         .select(F.inline(F.array(closed, "new")))
         .where("valid_from IS NOT NULL")
     )
@@ -66,15 +58,23 @@ class History:
         """The versions in force, optionally only those among some distinct ids."""
         return self.table.read(among).where("is_open").drop("is_open")
 
-    def snapshot(self, current: DataFrame, run: Run, among: DataFrame | None = None) -> None:
-        """Record a run. `current` holds all existing rows, or all those among some distinct ids."""
-        changes = new_versions(current, self.source, run)
-        stored = self.table.before(run.label, among)
-        if stored is not None:
-            changes = version_changes(stored.where("is_open"), changes, self.source, run)
-        self.table.merge(changes.selectExpr("*", "valid_to IS NULL AS is_open"), run.label)
+    def snapshot(self, current: DataFrame, run: Run) -> None:
+        """Record a run from all existing rows. Ids that they lack count as deleted."""
+        latest = current.select(self.source.key, new_version(self.source, run).alias("new"))
+        self._record(latest, self.table.before(run.label), "full", run)
 
     def follow(self, replica: Replica, run: Run) -> None:
         """Record a run, comparing only the ids that the replica has written since the last one."""
-        changed = replica.changed_since(self.table.last_label())
-        self.snapshot(changed.where(IS_WRITE), run, among=changed.select(self.source.key))
+        key, changed = self.source.key, replica.changed_since(self.table.last_label())
+        unless_deleted = F.when(F.expr(IS_WRITE), new_version(self.source, run))
+        latest = changed.select(key, unless_deleted.alias("new"))
+        self._record(latest, self.table.candidates(run.label, changed.select(key)), "left", run)
+
+    def _record(self, latest: DataFrame, stored: DataFrame | None, how: str, run: Run) -> None:
+        if stored is None:
+            changes = latest.where("new IS NOT NULL").select("new.*")
+        else:
+            key, versions = self.source.key, stored.where("is_open").drop("is_open")
+            pairs = latest.join(versions.selectExpr(key, "struct(*) AS old"), key, how)
+            changes = version_changes(pairs, self.source, run)
+        self.table.merge(changes.selectExpr("*", "valid_to IS NULL AS is_open"), run.label)

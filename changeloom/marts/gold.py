@@ -181,6 +181,8 @@ def _new_rows(
 def _parents(
     warehouse: Warehouse, source: schema.SourceTable, children: DataFrame, target: Table
 ) -> DataFrame:
-    """A table's rows; only the children's parents once `target` is loaded and batches are small."""
-    wanted = children.select(source.key).distinct() if target.exists() else None
-    return warehouse.replica(source).current(among=wanted)
+    """A table's rows; of a large one only the children's parents, once `target` is loaded."""
+    replica = warehouse.replica(source)
+    if target.exists() and replica.table.is_large():
+        return replica.current(among=children.select(source.key).distinct())
+    return replica.current()

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from changeloom.functions.json import LOSSLESS
 from changeloom.operators.joins import join_on
-from changeloom.session import materialize
+from changeloom.session import LARGE_WINDOW_ROWS, materialize, threshold
 
 # MAX_SLICES bounds the sample, the list of cuts and the broadcast table of carried values.
 MAX_SLICES = 8192
@@ -100,8 +100,11 @@ class Ordering:
         """
         columns = [key, *order] if key else list(order)
         places = rows.select(F.struct(*columns).alias("place"))
+        count = places.count()
+        if key and count <= threshold(rows.sparkSession, LARGE_WINDOW_ROWS):
+            return cls(key, tuple(order))
         wanted = _slice_count(rows.sparkSession) * SAMPLES_PER_SLICE
-        sample = places.sample(wanted / max(places.count(), wanted), seed=0)
+        sample = places.sample(wanted / max(count, wanted), seed=0)
 
         is_cut = f"i > 0 AND i % {SAMPLES_PER_SLICE} = 0"
         if key:

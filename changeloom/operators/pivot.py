@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.session import materialize
+
 # The column metadata entry that keeps a pivoted value exactly as it was.
 PIVOT_VALUE = "pivot_value"
 
@@ -18,13 +20,14 @@ def pivot_sums(rows: DataFrame, key: str, label: str, amount: str, fallback: str
     Labels that differ only in case or punctuation get separate, numbered column names. Without
     rows the only column is `fallback`. More labels than `spark.sql.pivotMaxValues` is an error.
     """
+    sums = materialize(rows.groupBy(key, label).agg(F.sum(amount).alias(amount)))
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows.select(label).dropna().distinct().take(most + 1)
+    found = sums.select(label).dropna().distinct().take(most + 1)
     if len(found) > most:
         raise ValueError(f"{label} has more than {most} values; raise spark.sql.pivotMaxValues.")
     labels = sorted(row[0] for row in found) or [fallback]
     names = _column_names(labels, taken=key)
-    wide = rows.groupBy(key).pivot(label, labels).sum(amount).toDF(key, *names)
+    wide = sums.groupBy(key).pivot(label, labels).sum(amount).toDF(key, *names)
     cells = [F.col(n).alias(n, metadata={PIVOT_VALUE: v}) for n, v in zip(names, labels)]
     return wide.select(key, *cells)
 

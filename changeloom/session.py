@@ -33,6 +33,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Session settings for the sizes from which the precautions for large data pay off.
+LARGE_TABLE_BYTES = "spark.changeloom.largeTableBytes"
+LARGE_WINDOW_ROWS = "spark.changeloom.largeWindowRows"
+THRESHOLDS = {LARGE_TABLE_BYTES: 256 * 2**20, LARGE_WINDOW_ROWS: 100_000}
+
 _work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
 
 
@@ -44,6 +49,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def threshold(spark: SparkSession, name: str) -> int:
+    """The session's value for one of THRESHOLDS."""
+    return int(spark.conf.get(name, str(THRESHOLDS[name])))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the shared checkpoint folder, which every executor can reach."""
     context = spark.sparkContext

@@ -17,7 +17,7 @@ def absent_from(table: Table, rows: DataFrame, run: Run, scope: Column | str = "
 
     `scope` is a condition that every possible match meets, given to skip stored partitions.
     """
-    stored = table.before(run.label, among=rows.select(*table.keys))
+    stored = table.candidates(run.label, rows.select(*table.keys))
     if stored is None:
         return rows
     held = stored.where(scope).select(*table.keys)
@@ -36,7 +36,8 @@ def merge_changed(table: Table, rows: DataFrame, run: Run, *, complete: bool = F
     """
     columns, keys, nulls_match = rows.columns, table.keys, table.nulls_match
     stamped = rows.withColumn("updated_at", run.time)
-    stored = table.before(run.label, among=None if complete else rows.select(*keys))
+    offered = rows.select(*keys)
+    stored = table.before(run.label) if complete else table.candidates(run.label, offered)
     if stored is None:
         table.merge(stamped, run.label)
         return
@@ -46,7 +47,7 @@ def merge_changed(table: Table, rows: DataFrame, run: Run, *, complete: bool = F
     changed = join_on(stamped, held, keys, "left", nulls_match).where(f"NOT {image} <=> _held")
     changed = changed.select(*stamped.columns)
     if complete:
-        gone = join_on(stored.select(*keys), rows.select(*keys), keys, "left_anti", nulls_match)
+        gone = join_on(stored.select(*keys), offered, keys, "left_anti", nulls_match)
         changed = union_all([changed, gone])
     table.merge(changed, run.label, delete_when="updated_at IS NULL")
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegralType, StructType
 from changeloom.operators.joins import join_on, matching
 from changeloom.operators.key_ranges import covering
 from changeloom.operators.latest import last_per_key
+from changeloom.session import LARGE_TABLE_BYTES, threshold
 from changeloom.storage import files
 
 REPLACE, APPEND, MERGE = "replace", "append", "merge"
@@ -31,8 +32,6 @@ REWRITE, FOLD = "rewrite", "fold"
 
 MERGES_BEFORE_COMPACTION = 16
 REWRITE_AT_SHARE = 0.25
-# A smaller table is scanned in less time than it takes to work out what to skip.
-SKIP_FROM_BYTES = 256 * 2**20
 
 
 class Write(NamedTuple):
@@ -80,6 +79,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self._writes())
 
+    def is_large(self) -> bool:
+        """Whether narrowing the table down to a batch's keys saves more work than it takes."""
+        base, merges = _needed(self._writes())
+        return _size(base + merges) > threshold(self.spark, LARGE_TABLE_BYTES)
+
     def labels(self) -> list[str]:
         """The labels of all writes so far, oldest first."""
         return [write.label for write in self._writes() if write.label]
@@ -103,6 +107,10 @@ class Table:
         earlier = takewhile(lambda write: write.label != label, self._writes())
         return self._resolve(list(earlier), among)
 
+    def candidates(self, label: str, keys: DataFrame) -> DataFrame | None:
+        """`before`, to be joined with a batch: a large table only `among` its distinct keys."""
+        return self.before(label, keys if self.is_large() else None)
+
     def as_of(self, label: str, among: DataFrame | None = None) -> DataFrame:
         """The rows as a labelled write left them."""
         writes = self._writes()
@@ -110,10 +118,8 @@ class Table:
 
     def around(self, batch: DataFrame, key: str) -> Column:
         """A condition that skips stored pages without a batch's ids, if the table is large."""
-        base, merges = _needed(self._writes())
         is_id = isinstance(batch.schema[key].dataType, IntegralType)
-        worthwhile = is_id and _size(base + merges) >= SKIP_FROM_BYTES
-        return covering(batch, key) if worthwhile else F.lit(True)
+        return covering(batch, key) if is_id and self.is_large() else F.lit(True)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that a labelled write added or updated."""
@@ -205,7 +211,7 @@ class Table:
         if stored is None:
             return merged
         untouched = join_on(stored, changes.select(*keys), keys, "left_anti", layout["nulls_match"])
-        return untouched.unionByName(merged).select(*stored.columns)
+        return merged.unionByName(untouched)
 
     def _scan(self, writes: list[Write]) -> DataFrame:
         schema = StructType.fromJson(self._layout(writes[-1])["schema"])

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from changeloom.session import build_session
+from changeloom.session import THRESHOLDS, build_session
 from changeloom.storage import files
 from changeloom.warehouse import Warehouse
 from tests.awkward import awkward_rows
@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving time, since no result may depend on the zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            # Even a few rows take the paths for large data.
+            **dict.fromkeys(THRESHOLDS, "0"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

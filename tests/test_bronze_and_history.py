@@ -7,6 +7,7 @@ import pytest
 
 from changeloom.audit import log_field_changes
 from changeloom.bronze.lateness import late_changes
+from changeloom.bronze.loading import backfill
 from changeloom.bronze.replica import merge_above_watermark
 from changeloom.bronze.staging import stage
 from changeloom.history.change_log import rebuild_history
@@ -20,6 +21,7 @@ from changeloom.schema import (
     SOURCE_TABLES,
     parents_first,
 )
+from changeloom.warehouse import Warehouse
 from tests.awkward import awkward_rows
 from tests.builders import assert_same_rows, change, frame, hour, rows_of, run_at
 
@@ -115,6 +117,15 @@ def test_history_follows_tracked_columns_and_its_delete_rule(
     assert len(set(rows_of(versions, "scd_id"))) == len(spans)
 
 
+@pytest.mark.parametrize("table", [CUSTOMERS, ORDERS])
+def test_full_snapshots_give_the_same_history_as_following_the_replica(awkward, warehouse, table):
+    from_snapshots = Warehouse.scratch(warehouse.spark).history(table)
+    for run in backfill(awkward.feeds, warehouse, [table]):
+        warehouse.update_history([table], run)
+        from_snapshots.snapshot(warehouse.current(table), run)
+    assert_same_rows(from_snapshots.versions(), warehouse.history(table).versions())
+
+
 def test_a_rebuilt_history_keeps_versions_of_no_length(log):
     changes = [
         change(PRODUCTS, 1, None, None, list_price=1),

@@ -1,4 +1,7 @@
-"""Every ready-made query returns what its SQL statement says, on sample and on awkward feeds."""
+"""Every ready-made query returns what its SQL statement says.
+
+The sample feeds run with default settings, and the awkward ones as if they were large.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,6 +9,7 @@ import pytest
 
 from changeloom.expected import expected_sql
 from changeloom.queries import ready_made
+from changeloom.session import THRESHOLDS
 from tests.comparing import assert_result_of
 
 QUERIES = ready_made()
@@ -19,8 +23,11 @@ def comparisons(request, spark, sample_dir, awkward):
     folders = {"sample": sample_dir, "awkward": awkward.root}
 
     def compare(feeds, name):
-        query, folder = QUERIES[name], folders[feeds]
-        assert_result_of(query, query(spark.newSession(), folder), folder)
+        query, folder, session = QUERIES[name], folders[feeds], spark.newSession()
+        if feeds == "sample":
+            for setting, default in THRESHOLDS.items():
+                session.conf.set(setting, default)
+        assert_result_of(query, query(session, folder), folder)
 
     selected = [
         (item.callspec.params["feeds"], item.callspec.params["name"])

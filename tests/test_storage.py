@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeloom.session import concurrently, materialize, scratch_folder, scratch_scope
-from changeloom.storage import files, table as table_module
+from changeloom.storage import files
+from changeloom.storage import table as table_module
 from changeloom.storage.incremental import accumulate, append_absent, merge_changed
 from changeloom.storage.table import Table
 from tests.builders import frame, hour, rows_of, run_at
@@ -78,8 +79,7 @@ def test_a_table_remembers_its_partitions(spark, warehouse, things):
     assert rows_of(found.read()) == [(1, 7), (2, None)]
 
 
-def test_a_large_table_is_searched_by_id_ranges(spark, table, things, monkeypatch, capsys):
-    monkeypatch.setattr(table_module, "SKIP_FROM_BYTES", 0)
+def test_a_large_table_is_searched_by_id_ranges(spark, table, things, capsys):
     table.merge(spark.range(50_000).selectExpr("id", "id AS value"), "a")
     table.merge(things((None, -1), (40_000, -2)), "b")
     found = table.read(among=things((None, 0), (7, 0), (40_000, 0), (60_000, 0)).select("id"))

@@ -6,7 +6,6 @@ import pytest
 
 from changeloom import schema
 from changeloom.session import concurrently
-from changeloom.storage import table as table_module
 from changeloom.streaming import audits, before_images, queries, upkeep
 from changeloom.streaming.jobs import STREAM_JOBS
 from changeloom.warehouse import Warehouse
@@ -34,7 +33,6 @@ JOBS = [
 def test_three_shuffled_batches_and_a_stop_give_the_stated_result(
     inbox, warehouse, stopping_at, monkeypatch, name, query, table
 ):
-    monkeypatch.setattr(table_module, "SKIP_FROM_BYTES", 0)
     monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
     feed = STREAM_JOBS[name].feed
     rows = awkward_rows(seed=2)[feed]
