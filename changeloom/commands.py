@@ -24,7 +24,7 @@ from changeloom.plans.shared_reports import build_shared_reports
 from changeloom.plans.smoke import require_passed, run_smoke_checks
 from changeloom.plans.views import publish_views
 from changeloom.procedures.catalog import apply_calls
-from changeloom.quality import counts, reconcile
+from changeloom.quality import counts, monitoring, reconcile
 from changeloom.quality.constraints import broken_constraints
 from changeloom.quality.data_tests import DataTestsFailed
 from changeloom.queries import ready_made
@@ -175,13 +175,20 @@ def validate(spark: SparkSession, warehouse: str, minimum: int = 1) -> DataFrame
     return counts.deployment_summary(tables)
 
 
+def monitor(spark: SparkSession, feeds: str, warehouse: str, at: datetime) -> DataFrame:
+    """Log the new envelope loads, and rebuild and show the main replicas' size and freshness."""
+    stored, run = Warehouse(spark, warehouse), Run.scheduled(at)
+    monitoring.log_loads(stored, Feeds(spark, feeds).read(schema.ENVELOPES), run)
+    return counts.rebuild_ingestion_audit(stored, stored, run)
+
+
 def constraints(spark: SparkSession, warehouse: str) -> DataFrame:
     """List the replica rows that break the source's constraints."""
     return broken_constraints(Warehouse(spark, warehouse))
 
 
 def coverage(spark: SparkSession, feeds: str, warehouse: str) -> DataFrame:
-    """Show the rows that each layer holds per source table, and its share of the tables."""
+    """Show the rows per source table that the hourly runs have brought into each layer."""
     stored = Warehouse(spark, warehouse)
     landed = landed_feeds(Feeds(spark, feeds), stored)
     return counts.coverage(counts.stored_layer_counts(landed, stored))

@@ -8,24 +8,27 @@ function returns the table that it maintains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changeloom import schema
+from changeloom.functions.money import value_of
 from changeloom.functions.time import year_month
 from changeloom.marts.crm import enrich_opportunities, opportunity_summary
-from changeloom.marts.inventory import enrich_movements, stock_position
+from changeloom.marts.inventory import enrich_movements
 from changeloom.marts.orders import (
     customer_dimension,
     enrich_lines,
+    first_orders,
     order_fact,
     product_dimension,
     with_line_totals,
 )
 from changeloom.marts.payroll import enrich_payroll_lines, payroll_summary
-from changeloom.operators.joins import children_of, matching, named_by, union_all
+from changeloom.operators.joins import children_of, matching, union_all
 from changeloom.operators.latest import IS_WRITE
 from changeloom.runs import Run
 from changeloom.session import materialize
-from changeloom.storage.incremental import absent_from, merge_changed, refresh_groups
+from changeloom.storage.incremental import absent_from, accumulate, merge_changed, refresh_groups
 from changeloom.storage.table import Table
 from changeloom.warehouse import Warehouse
 
@@ -47,26 +50,19 @@ def rebuild_product_dimension(warehouse: Warehouse, run: Run) -> Table:
 
 
 def refresh_order_fact(warehouse: Warehouse, run: Run) -> Table:
-    """Merge `fct_orders` for the customers whose own row, orders or lines have changed.
-
-    The unit of work is the customer, because one order can alter the repeat flag of another.
-    """
+    """Merge `fct_orders` for the orders whose header, lines, customer or repeat flag changed."""
     fact = warehouse.table("gold/fct_orders", "order_id")
-    orders = warehouse.history(schema.ORDERS).open_versions()
-    customers = warehouse.history(schema.CUSTOMERS).open_versions()
+    order_history, customer_history = map(warehouse.history, (schema.ORDERS, schema.CUSTOMERS))
     lines = warehouse.current(schema.ORDER_ITEMS)
     if fact.exists():
-        since = fact.last_label()
-        owners = orders.select("order_id", "customer_id")
-        owners = owners.unionByName(fact.read().select("order_id", "customer_id"))
-        concerned = matching(owners, _touched_orders(warehouse, since), "order_id")
-        changed = warehouse.replica(schema.CUSTOMERS).changed_since(since)
-        concerned = concerned.select("customer_id").unionByName(changed.select("customer_id"))
-        orders = materialize(named_by(orders, concerned, "customer_id"))
-        buyers = orders.select("customer_id").distinct()
-        customers = warehouse.history(schema.CUSTOMERS).open_versions(among=buyers)
-        lines = children_of(lines, orders, "order_id")
-    merge_changed(fact, order_fact(orders, customers, lines), run)
+        stale, firsts = _stale_orders(warehouse, fact)
+        orders = order_history.open_versions(among=stale)
+        customers = customer_history.open_versions(among=firsts.select("customer_id"))
+        rows = order_fact(orders, firsts, customers, children_of(lines, stale, "order_id"))
+        merge_changed(fact, materialize(rows), run)
+    else:
+        orders, customers = order_history.open_versions(), customer_history.open_versions()
+        merge_changed(fact, order_fact(orders, first_orders(orders), customers, lines), run)
     return fact
 
 
@@ -150,7 +146,7 @@ def refresh_opportunity_summary(warehouse: Warehouse, run: Run) -> Table:
 
 
 def refresh_stock_position(warehouse: Warehouse, run: Run) -> Table:
-    """Append new movements to their journal, and merge the groups of `fct_inventory_position`."""
+    """Append new movements to their journal, and add them to `fct_inventory_position`."""
     journal = warehouse.table("silver/movement_journal", "mov_id")
     movements = _new_rows(warehouse, schema.INV_STOCK_MOVEMENTS, journal, run)
     sites = warehouse.current(schema.INV_WAREHOUSES)
@@ -159,7 +155,15 @@ def refresh_stock_position(warehouse: Warehouse, run: Run) -> Table:
 
     keys = ("wh_code", "sku_code")
     position = warehouse.table("gold/fct_inventory_position", *keys, nulls_match=True)
-    refresh_groups(position, journal, stock_position, run)
+    added = journal.written_after(position.last_label())
+    described = dict.fromkeys(("wh_location", "sku_description", "unit_cost"), F.max)
+    accumulate(
+        position,
+        added.withColumnRenamed("qty_change", "current_qty"),
+        {**described, "current_qty": F.sum},
+        run.label,
+        stock_value_usd=value_of("current_qty", "unit_cost"),
+    )
     return position
 
 
@@ -170,6 +174,30 @@ def _touched_orders(warehouse: Warehouse, since: str | None) -> DataFrame:
     return union_all(rows.select("order_id") for rows in images).distinct()
 
 
+def _stale_orders(warehouse: Warehouse, fact: Table) -> tuple[DataFrame, DataFrame]:
+    """The ids whose row in the order fact may be out of date, and their customers' first orders.
+
+    A touched order can also alter the repeat flag of its customer's old and new first order. It
+    alters no other, so one order of a very large customer does not refresh all the rest.
+    """
+    since = fact.last_label()
+    touched = materialize(_touched_orders(warehouse, since))
+    changed_customers = warehouse.replica(schema.CUSTOMERS).changed_since(since)
+    history = warehouse.history(schema.ORDERS)
+    owners = (history.open_versions(among=touched), fact.read(among=touched), changed_customers)
+    concerned = materialize(union_all(rows.select("customer_id") for rows in owners).distinct())
+
+    orders = history.open_versions()
+    firsts = materialize(first_orders(children_of(orders, concerned, "customer_id")))
+    stale = (
+        touched,
+        firsts.withColumnRenamed("first_order_id", "order_id"),
+        matching(fact.read().where("NOT is_repeat_customer"), concerned, "customer_id"),
+        children_of(orders, changed_customers, "customer_id"),
+    )
+    return materialize(union_all(rows.select("order_id") for rows in stale).distinct()), firsts
+
+
 def _new_rows(
     warehouse: Warehouse, source: schema.SourceTable, journal: Table, run: Run
 ) -> DataFrame:

@@ -30,17 +30,6 @@ def stock_orders(tables: Tables) -> DataFrame:
     return enrich_movements(*parts, how="inner").drop("unit_cost")
 
 
-def stock_position(enriched: DataFrame) -> DataFrame:
-    """Quantity and value in stock per warehouse code and SKU code."""
-    positions = enriched.groupBy("wh_code", "sku_code").agg(
-        F.max("wh_location").alias("wh_location"),
-        F.max("sku_description").alias("sku_description"),
-        F.max("unit_cost").alias("unit_cost"),
-        F.sum("qty_change").alias("current_qty"),
-    )
-    return positions.withColumn("stock_value_usd", value_of("current_qty", "unit_cost"))
-
-
 def value_at_period_cost(movements: DataFrame, sku_changes: DataFrame) -> DataFrame:
     """Each movement valued at the cost in force when it happened, and at today's cost.
 

@@ -79,15 +79,17 @@ def with_prior_orders(orders: DataFrame) -> DataFrame:
     return counted.selectExpr("*", "prior_order_count > 0 AS is_repeat_customer")
 
 
-def order_fact(open_versions: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per open order version. Pass all the orders of each customer concerned.
+def first_orders(orders: DataFrame) -> DataFrame:
+    """Each customer's `first_order_id`, which tells the repeat orders without sorting them."""
+    first = "min(struct(order_date, order_id)).order_id AS first_order_id"
+    return orders.groupBy("customer_id").agg(F.expr(first))
 
-    The repeat flag needs only each customer's first order, so no customer's orders are sorted.
-    """
+
+def order_fact(
+    open_versions: DataFrame, firsts: DataFrame, customers: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """One row per open order version, given the `first_orders` of their customers."""
     versions = open_versions.withColumnRenamed("valid_from", "last_changed_at")
-    firsts = versions.groupBy("customer_id").agg(
-        F.expr("min(struct(order_date, order_id)).order_id AS first_order_id")
-    )
     buyers = firsts.join(customers, "customer_id", "left")
     return with_line_totals(
         enrich_orders(versions, buyers, "first_order_id").select(

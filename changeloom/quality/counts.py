@@ -74,6 +74,13 @@ def freshness(tables: Tables, run: Run, sources: Sequence[SourceTable] = MAIN_TA
     return listed.fillna({"row_count": 0}).withColumn("run_ts", run.time)
 
 
+def rebuild_ingestion_audit(warehouse: Warehouse, tables: Tables, run: Run) -> DataFrame:
+    """Replace `audit_ingestion` with the `freshness` of the main tables, and return it."""
+    audit = warehouse.table("gold/audit_ingestion")
+    audit.replace(freshness(tables, run))
+    return audit.read()
+
+
 def first_run_layer_counts(feeds: Feeds) -> DataFrame:
     """The rows that a first run over the feeds puts into each layer, found without running it."""
     counts = (

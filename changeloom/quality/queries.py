@@ -93,9 +93,8 @@ def row_count_report(
 
 def audit_ingestion(spark: SparkSession, data_dir: str, at: datetime = REPORT_TIME) -> DataFrame:
     """Rebuild and return the table of size and freshness of the seven main replicas."""
-    audit = Warehouse.scratch(spark).table("gold/audit_ingestion")
-    audit.replace(counts.freshness(Feeds(spark, data_dir), Run.scheduled(at)))
-    return audit.read()
+    warehouse = Warehouse.scratch(spark)
+    return counts.rebuild_ingestion_audit(warehouse, Feeds(spark, data_dir), Run.scheduled(at))
 
 
 def layer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

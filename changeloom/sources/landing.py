@@ -19,6 +19,8 @@ from changeloom.streaming.runner import read_stream, run_stream
 # The source_table of envelopes, whose true source is only known after routing.
 UNROUTED_SOURCE = "ENVELOPES"
 
+RAW_SCHEMA = f"{CHANGE_SCHEMA}, payload string, source_table string"
+
 _TABLE_OF_FEED = {table.feed: table for table in TYPED_TABLES}
 
 
@@ -66,6 +68,8 @@ def land_new_files(sources: Mapping[str, str], raw: Table, state: str) -> None:
         )
 
     concurrently(raw.spark, (partial(land, feed) for feed in sources))
+    if not raw.exists():
+        raw.append(small_frame(raw.spark, [], RAW_SCHEMA))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -81,7 +85,4 @@ class LandedFeeds(Feeds):
     def read(self, feed: str) -> DataFrame:
         if feed not in CHANGE_FEEDS:
             return super().read(feed)
-        if not self.raw.exists():
-            nothing = f"{CHANGE_SCHEMA}, payload string, source_table string"
-            return from_raw(small_frame(self.spark, [], nothing), feed)
         return from_raw(self.raw.written_after(self.after), feed)

@@ -10,19 +10,34 @@ from changeloom.operators.joins import lookup
 from changeloom.operators.latest import last_per_key
 from changeloom.schema import CRM_ACCOUNTS, CUSTOMERS, ERP_EMPLOYEES, ORDERS, PRODUCTS, SourceTable
 from changeloom.sources.envelopes import by_source
+from changeloom.storage.incremental import accumulate
 from changeloom.storage.table import Table
 
 SYNCED_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ERP_EMPLOYEES, CRM_ACCOUNTS)
 RECORD_ORDER = ("sync_id", "emitted_at", "record_id")
 
 
-def load_syncs(records: DataFrame, root: str) -> Table:
-    """Append the new syncs to `history` under a folder. Rebuild and return `latest` beside it."""
+def load_syncs(records: DataFrame, root: str) -> DataFrame:
+    """Append the new syncs to `history` under a folder, and fold them into `latest` beside it.
+
+    Returns the last record per source table and row, with its numbers of records and syncs.
+    """
     spark = records.sparkSession
-    history, latest = sync_history(spark, f"{root}/history"), Table(spark, f"{root}/latest")
+    history = sync_history(spark, f"{root}/history")
+    latest = Table(spark, f"{root}/latest", keys=["row_id", "source_table"])
     append_syncs(history, records)
-    latest.replace(latest_records(history.read()))
-    return latest
+    unfolded = _per_sync(history.written_after(latest.last_label()))
+    measures = {"last": F.max, "record_count": F.sum, "sync_count": F.sum}
+    accumulate(latest, unfolded, measures, history.last_label())
+    return latest.read().select(
+        "source_table",
+        "row_id",
+        "last.record_id",
+        "last.sync_id",
+        "last.payload",
+        "record_count",
+        "sync_count",
+    )
 
 
 def sync_history(spark: SparkSession, path: str) -> Table:
@@ -37,14 +52,22 @@ def append_syncs(history: Table, records: DataFrame) -> None:
         loaded = history.read().selectExpr(sync).distinct()
         offered = records.selectExpr("*", sync)
         records = lookup(offered, loaded, "sync", how="left_anti").drop("sync")
-    history.append(records.hint("rebalance", *history.partition_by))
+    label = f"load-{len(history.labels()) + 1}"
+    history.append(records.hint("rebalance", *history.partition_by), label)
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """The last record per source table and row, with its numbers of records and syncs.
+def synced_rows(records: DataFrame, table: SourceTable) -> DataFrame:
+    """A table as this path last saw it: typed columns, and the `sync_id` that brought each row."""
+    own = records.where(F.col("source_table") == table.name)
+    typed = with_parsed(own, "payload", object_shape(table.fields), "_json").selectExpr(
+        *RECORD_ORDER, *read_fields("_json", table.fields)
+    )
+    last = last_per_key(typed.where(f"{table.key} IS NOT NULL"), [table.key], RECORD_ORDER)
+    return last.select(*table.columns, "sync_id")
 
-    Records of unknown tables or without a readable id are left out.
-    """
+
+def _per_sync(records: DataFrame) -> DataFrame:
+    """Each row's `last` record in each sync. Unknown tables and unreadable ids are left out."""
     keys = {table: table.fields[0] for table in SYNCED_TABLES}
     own_id = {table: read_as(f"_json.{key.source_name}", key.type) for table, key in keys.items()}
     last = F.max(F.struct(*RECORD_ORDER, "payload"))
@@ -52,29 +75,6 @@ def latest_records(records: DataFrame) -> DataFrame:
         with_parsed(records, "payload", object_shape(keys.values()), "_json")
         .withColumn("row_id", F.expr(by_source(own_id)))
         .where("row_id IS NOT NULL")
-        .groupBy("row_id", "source_table")
-        .agg(
-            last.alias("last"),
-            F.count("*").alias("record_count"),
-            F.countDistinct("sync_id").alias("sync_count"),
-        )
-        .select(
-            "source_table",
-            "row_id",
-            "last.record_id",
-            "last.sync_id",
-            "last.payload",
-            "record_count",
-            "sync_count",
-        )
+        .groupBy("row_id", "source_table", "sync_id")
+        .agg(last.alias("last"), F.count("*").alias("record_count"), F.lit(1).alias("sync_count"))
     )
-
-
-def synced_rows(records: DataFrame, table: SourceTable) -> DataFrame:
-    """A table as this path last saw it: typed columns, and the `sync_id` that brought each row."""
-    own = records.where(F.col("source_table") == table.name)
-    typed = with_parsed(own, "payload", object_shape(table.fields), "_json").selectExpr(
-        *RECORD_ORDER, *read_fields("_json", table.fields)
-    )
-    last = last_per_key(typed.where(f"{table.key} IS NOT NULL"), [table.key], RECORD_ORDER)
-    return last.select(*table.columns, "sync_id")

@@ -71,18 +71,23 @@ def accumulate(
     table: Table,
     steps: DataFrame,
     measures: Mapping[str, Callable[[str], Column]],
-    run: Run,
+    label: str,
     delete_when: str = "false",
+    **derived: Column,
 ) -> None:
-    """Fold a run's contributions into the stored rows, each measure by its aggregate function."""
+    """Fold contributions into the stored rows, once per label, each measure by its aggregate.
+
+    `derived` columns are computed from the folded measures.
+    """
 
     def folded(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*table.keys).agg(*(fold(m).alias(m) for m, fold in measures.items()))
 
-    if run.label in table.labels():
+    if label in table.labels():
         return
     totals = folded(steps)
     if table.exists():
         totals = materialize(totals)
-        totals = folded(totals.unionByName(table.read(among=totals.select(*table.keys))))
-    table.merge(totals, run.label, delete_when)
+        stored = table.read(among=totals.select(*table.keys))
+        totals = folded(totals.unionByName(stored.select(*totals.columns)))
+    table.merge(totals.withColumns(derived), label, delete_when)

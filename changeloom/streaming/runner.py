@@ -20,13 +20,16 @@ from changeloom.storage.files import literal_glob
 
 # A backlog is worked off in batches of this size, which is the most that a stop can undo.
 BYTES_PER_BATCH = 2**40
+# By default, Spark silently ignores a file that is a week older than the newest it has seen.
+OLDEST_FILE = "36500d"
 
 
 def read_stream(
     spark: SparkSession, feed: str, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A feed's files at any depth under `path`, as a stream. Control files are never opened."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=OLDEST_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -64,7 +64,7 @@ def recalculate_totals(warehouse: Warehouse, changes: DataFrame, run: Run) -> No
     amounts = images.select("order_id", amount.alias("line_sum"), F.lit(False).alias("touched"))
     steps = amounts.unionByName(touched.selectExpr("order_id", "0 AS line_sum", "true AS touched"))
     totals = warehouse.table(ORDER_TOTALS, "order_id")
-    accumulate(totals, steps, {"line_sum": F.sum, "touched": F.max}, run)
+    accumulate(totals, steps, {"line_sum": F.sum, "touched": F.max}, run.label)
 
     recalculated = totals.written_by(run.label).where("touched")
     events = recalculated.select(
@@ -98,7 +98,8 @@ def track_payroll_runs(warehouse: Warehouse, envelopes: DataFrame, run: Run) ->
         "run_id", "0L AS line_changes", "struct(commit_ts, seqno, op, run_month, status) AS header"
     )
     runs = warehouse.table(PAYROLL_RUNS, "run_id")
-    accumulate(runs, union_all([headers, counted]), {"line_changes": F.sum, "header": F.max}, run)
+    measures = {"line_changes": F.sum, "header": F.max}
+    accumulate(runs, union_all([headers, counted]), measures, run.label)
 
 
 def payroll_runs(warehouse: Warehouse) -> DataFrame:
@@ -117,7 +118,7 @@ def track_stock(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
     )
     positions = warehouse.table(STOCK_POSITIONS, "wh_id", "sku_id")
     sums = {"current_qty": F.sum, "movement_count": F.sum}
-    accumulate(positions, steps, sums, run, delete_when="movement_count = 0")
+    accumulate(positions, steps, sums, run.label, delete_when="movement_count = 0")
 
 
 def _signed_images(replica: Replica, changes: DataFrame, run: Run) -> DataFrame:

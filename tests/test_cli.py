@@ -27,6 +27,7 @@ def run(spark):
 def feeds(spark, tmp_path_factory):
     folder = FeedFolder(spark, tmp_path_factory.mktemp("feeds"))
     for table in schema.SOURCE_TABLES:
+        # The address is made up for the test.
         folder.put(table, 1, email="someone@example.com", status="Open")
     folder.deliver(schema.CALLS, [call(1, "update_cost", sku_id=1, amount=-1)])
     return folder.root
@@ -89,6 +90,12 @@ def test_checks_of_a_loaded_warehouse(run, result, feeds, loaded, capsys):
     assert paths.where("status = 'MISSING'").count() == 15
 
 
+def test_monitoring_logs_loads_and_shows_freshness(spark, result, feeds, loaded):
+    audit = result(f"monitor --feeds {feeds} --warehouse {loaded} {AT}")
+    assert rows_of(audit, "row_count", "run_ts") == [(1, datetime(2025, 1, 2, 3))] * 7
+    assert Warehouse(spark, str(loaded)).table("audit/load_events").read().count() == 7
+
+
 def test_the_smoke_run_changes_no_table(run, loaded):
     files = set(loaded.rglob("*"))
     run(f"smoke --warehouse {loaded} {AT}")

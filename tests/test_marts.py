@@ -12,7 +12,7 @@ from changeloom.marts import gold, listings
 from changeloom.marts.calendar import calendar
 from changeloom.marts.documents import CustomerDocuments, order_json, warehouse_moves
 from changeloom.marts.exports import write_customer_json, write_warehouse_xml
-from changeloom.marts.orders import order_fact
+from changeloom.marts.orders import first_orders, order_fact
 from tests.builders import assert_same_rows, change, hour, rows_of
 
 ORDER_SOURCES = [schema.CUSTOMERS, schema.ORDERS, schema.ORDER_ITEMS]
@@ -26,14 +26,30 @@ def test_the_merged_order_fact_equals_a_rebuild(awkward, warehouse):
     for run in backfill(awkward.feeds, warehouse, ORDER_SOURCES):
         warehouse.update_history(ORDER_SOURCES, run)
         fact = gold.refresh_order_fact(warehouse, run)
+    orders = warehouse.history(schema.ORDERS).open_versions()
     rebuilt = order_fact(
-        warehouse.history(schema.ORDERS).open_versions(),
+        orders,
+        first_orders(orders),
         warehouse.history(schema.CUSTOMERS).open_versions(),
         warehouse.current(schema.ORDER_ITEMS),
     )
     assert_same_rows(fact.read(), rebuilt)
 
 
+def test_an_order_that_moves_alters_the_repeat_flags_of_both_customers(inbox, warehouse):
+    def order(row_id, customer_id, day, at=0, **values):
+        placed = {"customer_id": customer_id, "order_date": date(2025, 1, day), **values}
+        return change(schema.ORDERS, row_id, "U", at, **placed)
+
+    inbox.add(schema.ORDERS, order(1, 10, 1), order(2, 10, 2), order(3, 10, 3), order(4, 20, 4))
+    inbox.add(schema.ORDERS, order(1, 20, 1, at=1.5, notes="moved"))
+    for run in backfill(inbox.feeds, warehouse, ORDER_SOURCES, [hour(1), hour(2)]):
+        warehouse.update_history(ORDER_SOURCES, run)
+        fact = gold.refresh_order_fact(warehouse, run)
+    rewritten = rows_of(fact.written_by(run.label), "order_id", "is_repeat_customer")
+    assert rewritten == [(1, False), (2, False), (4, True)]
+
+
 def test_a_fact_catches_up_on_a_missed_run_and_rewrites_only_changed_orders(inbox, warehouse):
     inbox.add(schema.ORDERS, *(change(schema.ORDERS, row_id) for row_id in (1, 2, 3)))
     inbox.put(schema.ORDER_ITEMS, 1, order_id=1)

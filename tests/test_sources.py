@@ -1,6 +1,7 @@
 """Routing, landing, lake folders, database extracts and the second ingest path."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -73,6 +74,8 @@ def test_each_file_lands_once_despite_a_stop(spark, tmp_path, stopping_at):
     write_parquet(source / "awsdms_status/a.parquet", [["running"]], "seqno string")
     land()
     write_parquet(source / "2025/01/02/a.parquet", [second], ddl)
+    # A file that is copied in late may keep a modification time from long ago.
+    os.utime(source / "2025/01/02/a.parquet", (86_400, 86_400))
     with stopping_at("raw"):
         land()
     land()
@@ -80,6 +83,12 @@ def test_each_file_lands_once_despite_a_stop(spark, tmp_path, stopping_at):
     assert rows_of(from_raw(raw.read(), ORDERS_FEED), "order_id") == [(1,), (1,), (2,)]
 
 
+def test_landing_nothing_leaves_an_empty_raw_table(spark, tmp_path):
+    raw = raw_table(spark, str(tmp_path / "raw"))
+    land_new_files({ORDERS_FEED: str(tmp_path / "files")}, raw, str(tmp_path / "state"))
+    assert from_raw(raw.read(), ORDERS_FEED).isEmpty()
+
+
 def test_drifting_files_are_read_as_one_table(spark, tmp_path):
     write_parquet(tmp_path / "old [1]/a.parquet", [(1, "x")], "id bigint, name string")
     write_parquet(tmp_path / "new/deep/a.parquet", [(True, 2)], "flag boolean, ID bigint")
@@ -190,6 +199,6 @@ def test_each_sync_is_appended_once_and_whole(inbox, tmp_path):
     for records in (first, [record(4, 2, '{"OrderId":"7"}')], []):
         inbox.deliver(schema.SYNC_RECORDS, records)
         latest = load_syncs(inbox.feeds.read(schema.SYNC_RECORDS), root)
-    assert sync_history(latest.spark, f"{root}/history").read().count() == 4
+    assert sync_history(latest.sparkSession, f"{root}/history").read().count() == 4
     figures = ("row_id", "record_id", "record_count", "sync_count")
-    assert rows_of(latest.read(), *figures) == [(7, 4, 3, 2)]
+    assert rows_of(latest, *figures) == [(7, 4, 3, 2)]

@@ -106,10 +106,10 @@ def test_only_changed_rows_are_merged_and_stamped(table, things, complete):
     assert table.written_by(run_at(2).label).count() == 2
 
 
-def test_contributions_are_added_once_per_run(table, things):
-    batches = {1: things((1, 5), (1, 2), (2, 3)), 2: things((1, 1), (2, -3))}
-    for number in (1, 2, 2):
-        accumulate(table, batches[number], {"value": F.sum}, run_at(number), "value = 0")
+def test_contributions_are_added_once_per_label(table, things):
+    batches = {"a": things((1, 5), (1, 2), (2, 3)), "b": things((1, 1), (2, -3))}
+    for label in ("a", "b", "b"):
+        accumulate(table, batches[label], {"value": F.sum}, label, delete_when="value = 0")
     assert rows_of(table.read()) == [(1, 8)]
 
 
