@@ -60,23 +60,26 @@ class Replica:
         """The rows and tombstones written after a labelled run; all of them for None."""
         return self.table.written_after(label)
 
-    def replaced_since(self, label: str | None) -> DataFrame:
-        """What the rows of `changed_since` were after that run; nothing for new ids."""
-        changed = self.changed_since(label)
-        if label not in self.table.labels():
-            return changed.limit(0)
-        return self.table.as_of(label, among=changed.select(self.source.key))
+    def signed_changes(self, after: str | None, until: str | None = None) -> DataFrame:
+        """What to add to a sum over the replica to take it from one labelled write to another.
+
+        The rows written in between have `sign` 1, and the rows that they replaced have -1.
+        """
+        changed = self.table.written_after(after, until)
+        signed = changed.selectExpr("*", "1L AS sign")
+        if after is not None:
+            replaced = self.table.as_of(after, among=changed.select(self.source.key))
+            signed = signed.unionByName(replaced.selectExpr("*", "-1L AS sign"))
+        return signed.where(IS_WRITE)
 
     def net_changes_since(self, label: str | None) -> DataFrame:
         """The change feed for a consumer that last read the replica after a labelled run.
 
         Only the ids written since then are compared, not the two whole states.
         """
-        before, after = (
-            rows.where(IS_WRITE).select(*self.source.columns)
-            for rows in (self.replaced_since(label), self.changed_since(label))
-        )
-        return net_changes(before, after, self.source.key)
+        signed = self.signed_changes(label)
+        after = signed.where("sign > 0").select(*self.source.columns)
+        return net_changes(signed.where("sign < 0"), after, self.source.key)
 
 
 def merge_above_watermark(target: Table, changes: DataFrame, run: Run) -> None:

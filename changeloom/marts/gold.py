@@ -16,9 +16,11 @@ from changeloom.functions.time import year_month
 from changeloom.marts.crm import enrich_opportunities, opportunity_summary
 from changeloom.marts.inventory import enrich_movements
 from changeloom.marts.orders import (
+    LINE_MEASURES,
     customer_dimension,
     enrich_lines,
     first_orders,
+    line_contributions,
     order_fact,
     product_dimension,
     with_line_totals,
@@ -28,7 +30,13 @@ from changeloom.operators.joins import children_of, matching, union_all
 from changeloom.operators.latest import IS_WRITE
 from changeloom.runs import Run
 from changeloom.session import materialize
-from changeloom.storage.incremental import absent_from, accumulate, merge_changed, refresh_groups
+from changeloom.storage.incremental import (
+    absent_from,
+    accumulate,
+    batch_for,
+    merge_changed,
+    refresh_groups,
+)
 from changeloom.storage.table import Table
 from changeloom.warehouse import Warehouse
 
@@ -49,20 +57,35 @@ def rebuild_product_dimension(warehouse: Warehouse, run: Run) -> Table:
     return table
 
 
+def refresh_line_totals(warehouse: Warehouse) -> Table:
+    """Add the changed lines to the sums per order, so that no fact has to scan all the lines.
+
+    Each write is labelled like the last write to the replica that it includes.
+    """
+    totals = warehouse.table("silver/order_line_totals", "order_id")
+    lines = warehouse.replica(schema.ORDER_ITEMS)
+    until = lines.table.last_label()
+    steps = line_contributions(lines.signed_changes(totals.last_label(), until))
+    accumulate(totals, steps, dict.fromkeys(LINE_MEASURES, F.sum), until)
+    return totals
+
+
 def refresh_order_fact(warehouse: Warehouse, run: Run) -> Table:
     """Merge `fct_orders` for the orders whose header, lines, customer or repeat flag changed."""
-    fact = warehouse.table("gold/fct_orders", "order_id")
-    order_history, customer_history = map(warehouse.history, (schema.ORDERS, schema.CUSTOMERS))
-    lines = warehouse.current(schema.ORDER_ITEMS)
+    fact, totals = warehouse.table("gold/fct_orders", "order_id"), refresh_line_totals(warehouse)
+    orders, customers = map(warehouse.history, (schema.ORDERS, schema.CUSTOMERS))
     if fact.exists():
-        stale, firsts = _stale_orders(warehouse, fact)
-        orders = order_history.open_versions(among=stale)
-        customers = customer_history.open_versions(among=firsts.select("customer_id"))
-        rows = order_fact(orders, firsts, customers, children_of(lines, stale, "order_id"))
-        merge_changed(fact, materialize(rows), run)
+        stale, firsts = _stale_orders(warehouse, fact, totals)
+        buyers = firsts.select("customer_id")
     else:
-        orders, customers = order_history.open_versions(), customer_history.open_versions()
-        merge_changed(fact, order_fact(orders, first_orders(orders), customers, lines), run)
+        stale, firsts, buyers = None, first_orders(orders.open_versions()), None
+    rows = order_fact(
+        orders.open_versions(among=stale),
+        firsts,
+        customers.open_versions(among=buyers),
+        totals.read(among=stale),
+    )
+    merge_changed(fact, rows, run)
     return fact
 
 
@@ -72,14 +95,11 @@ def refresh_order_totals_fact(warehouse: Warehouse, run: Run) -> Table:
     A deleted order keeps its last row.
     """
     fact = warehouse.table("gold/fct_order_totals", "order_id")
-    touched = _touched_orders(warehouse, fact.last_label()) if fact.exists() else None
+    totals = refresh_line_totals(warehouse)
+    touched = _touched_orders(warehouse, totals, fact.last_label()) if fact.exists() else None
     columns = ("order_id", "status", "total_amount", year_month("order_date").alias("order_month"))
     orders = warehouse.replica(schema.ORDERS).current(among=touched).select(*columns)
-    lines = warehouse.current(schema.ORDER_ITEMS)
-    if touched is not None:
-        orders = materialize(orders)
-        lines = children_of(lines, orders, "order_id")
-    merge_changed(fact, with_line_totals(orders, lines), run)
+    merge_changed(fact, with_line_totals(orders, totals.read(among=touched)), run)
     return fact
 
 
@@ -136,7 +156,7 @@ def refresh_opportunity_summary(warehouse: Warehouse, run: Run) -> Table:
     if known.exists():
         moved = warehouse.replica(schema.CRM_ACCOUNTS).changed_since(since)
         regrouped = children_of(known.read(), moved, "account_id").select(*columns)
-        stale = materialize(stale.unionByName(regrouped.join(stale, "opp_id", "left_anti")))
+        stale = batch_for(known, stale.unionByName(regrouped.join(stale, "opp_id", "left_anti")))
     accounts = _parents(warehouse, schema.CRM_ACCOUNTS, stale, known)
     known.merge(enrich_opportunities(stale, accounts), run.label)
 
@@ -167,21 +187,20 @@ def refresh_stock_position(warehouse: Warehouse, run: Run) -> Table:
     return position
 
 
-def _touched_orders(warehouse: Warehouse, since: str | None) -> DataFrame:
+def _touched_orders(warehouse: Warehouse, totals: Table, since: str | None) -> DataFrame:
     """The orders whose header changed, or that gained, lost or altered a line."""
-    headers, lines = warehouse.replica(schema.ORDERS), warehouse.replica(schema.ORDER_ITEMS)
-    images = (headers.changed_since(since), lines.changed_since(since), lines.replaced_since(since))
-    return union_all(rows.select("order_id") for rows in images).distinct()
+    changed = (warehouse.replica(schema.ORDERS).changed_since(since), totals.written_after(since))
+    return batch_for(totals, union_all(rows.select("order_id") for rows in changed).distinct())
 
 
-def _stale_orders(warehouse: Warehouse, fact: Table) -> tuple[DataFrame, DataFrame]:
+def _stale_orders(warehouse: Warehouse, fact: Table, totals: Table) -> tuple[DataFrame, DataFrame]:
     """The ids whose row in the order fact may be out of date, and their customers' first orders.
 
     A touched order can also alter the repeat flag of its customer's old and new first order. It
     alters no other, so one order of a very large customer does not refresh all the rest.
     """
     since = fact.last_label()
-    touched = materialize(_touched_orders(warehouse, since))
+    touched = _touched_orders(warehouse, totals, since)
     changed_customers = warehouse.replica(schema.CUSTOMERS).changed_since(since)
     history = warehouse.history(schema.ORDERS)
     owners = (history.open_versions(among=touched), fact.read(among=touched), changed_customers)
@@ -203,7 +222,7 @@ def _new_rows(
 ) -> DataFrame:
     """The existing rows of a source table that an append-only table lacks."""
     changed = warehouse.replica(source).changed_since(journal.last_label()).where(IS_WRITE)
-    return materialize(absent_from(journal, changed, run)) if journal.exists() else changed
+    return batch_for(journal, absent_from(journal, changed, run))
 
 
 def _parents(

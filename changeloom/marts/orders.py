@@ -15,6 +15,7 @@ from changeloom.schema import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUC
 from changeloom.sources.feeds import Tables
 
 OPEN, CLOSED = "Open", "Closed"
+LINE_MEASURES = ("line_count", "total_quantity", "gross_revenue")
 VALUE_TIER = """CASE
     WHEN total_amount < 100 THEN 'LOW'
     WHEN total_amount < 500 THEN 'MEDIUM'
@@ -36,21 +37,26 @@ def product_dimension(open_versions: DataFrame, categories: DataFrame) -> DataFr
     )
 
 
-def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add `line_count`, `total_quantity` and `gross_revenue`; zeros for an order without lines."""
-    totals = lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum(line_total()).alias("gross_revenue"),
-    )
-    return orders.join(totals, "order_id", "left").selectExpr(
-        *orders.columns,
-        "coalesce(line_count, 0) AS line_count",
-        "coalesce(total_quantity, 0) AS total_quantity",
-        "coalesce(gross_revenue, 0) AS gross_revenue",
+def line_contributions(signed_lines: DataFrame) -> DataFrame:
+    """What each line adds to its order's LINE_MEASURES, or takes back if its `sign` is -1."""
+    amount = F.when(F.col("sign") > 0, line_total()).otherwise(-line_total())
+    return signed_lines.withColumn("gross_revenue", amount).selectExpr(
+        "order_id", "sign AS line_count", "sign * quantity AS total_quantity", "gross_revenue"
     )
 
 
+def line_totals(lines: DataFrame) -> DataFrame:
+    """The LINE_MEASURES of each order that has lines."""
+    contributions = line_contributions(lines.selectExpr("*", "1L AS sign"))
+    return contributions.groupBy("order_id").agg(*(F.sum(m).alias(m) for m in LINE_MEASURES))
+
+
+def with_line_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of `line_totals`, with zeros for an order without lines."""
+    filled = (f"coalesce({name}, 0) AS {name}" for name in LINE_MEASURES)
+    return orders.join(totals, "order_id", "left").selectExpr(*orders.columns, *filled)
+
+
 def enrich_orders(versions: DataFrame, customers: DataFrame, *more: str) -> DataFrame:
     """Add the customer, value tier and days to ship to order versions with `last_changed_at`.
 
@@ -86,9 +92,9 @@ def first_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_fact(
-    open_versions: DataFrame, firsts: DataFrame, customers: DataFrame, lines: DataFrame
+    open_versions: DataFrame, firsts: DataFrame, customers: DataFrame, totals: DataFrame
 ) -> DataFrame:
-    """One row per open order version, given the `first_orders` of their customers."""
+    """One row per open order version, given its customer's `first_orders` and `line_totals`."""
     versions = open_versions.withColumnRenamed("valid_from", "last_changed_at")
     buyers = firsts.join(customers, "customer_id", "left")
     return with_line_totals(
@@ -106,7 +112,7 @@ def order_fact(
             F.expr("order_id != first_order_id AS is_repeat_customer"),
             "days_to_ship",
         ),
-        lines,
+        totals,
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeloom.functions.money import value_of
-from changeloom.marts.orders import with_line_totals
+from changeloom.marts.orders import line_totals, with_line_totals
 from changeloom.operators.latest import IS_WRITE, last_changes
 from changeloom.schema import CUSTOMERS, FEED_SCHEMAS, ORDER_ITEMS, ORDERS, PRODUCTS, SourceTable
 from changeloom.session import concurrently
@@ -73,7 +73,8 @@ class Lake:
         def dimension(table: SourceTable) -> DataFrame:
             return self.silver(table).selectExpr(*table.columns, "commit_ts AS updated_at")
 
-        fact = with_line_totals(self.silver(ORDERS), self.silver(ORDER_ITEMS)).selectExpr(
+        totals = line_totals(self.silver(ORDER_ITEMS))
+        fact = with_line_totals(self.silver(ORDERS), totals).selectExpr(
             "order_id",
             "customer_id",
             "status AS order_status",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.money import value_of
-from changeloom.marts.orders import CLOSED, with_line_totals
+from changeloom.marts.orders import CLOSED, line_totals, with_line_totals
 from changeloom.operators.joins import children_of, lookup, matching, named_by, union_all
 from changeloom.operators.ordered import number_rows
 from changeloom.procedures.effects import Effect, inserted, rejected, updated
@@ -36,7 +36,7 @@ def refresh_totals(
         orders, lines = (named_by(rows, order_ids, "order_id") for rows in (orders, lines))
     fallback = "0" if zero_without_lines else "total_amount"
     new_total = F.expr(f"if(line_count > 0, gross_revenue, {fallback}) AS new_total")
-    summed = with_line_totals(orders, lines)
+    summed = with_line_totals(orders, line_totals(lines))
     totals = materialize(summed.select(*orders.columns, "line_count", new_total))
     report = totals.selectExpr(
         "order_id",
@@ -68,7 +68,8 @@ def append_lines(tables: Tables, calls: DataFrame) -> Effect:
 
     touched = accepted.select("order_id").distinct()
     lines = union_all([children_of(tables.current(ORDER_ITEMS), touched, "order_id"), accepted])
-    totals = materialize(with_line_totals(matching(orders, touched, "order_id"), lines))
+    headers = matching(orders, touched, "order_id")
+    totals = materialize(with_line_totals(headers, line_totals(lines)))
     order_totals = totals.selectExpr("order_id", "gross_revenue AS order_total")
     return Effect(
         lookup(added, order_totals, "order_id").select(

@@ -9,7 +9,6 @@ from changeloom.functions.time import seconds_between, year_month
 from changeloom.operators.joins import union_all
 from changeloom.runs import Run
 from changeloom.schema import CHANGE_COLUMNS, CHANGE_FEEDS, ENVELOPED_TABLES, TYPED_TABLES
-from changeloom.session import small_frame
 from changeloom.sources.envelopes import VALID, route
 from changeloom.sources.feeds import Feeds
 from changeloom.storage.incremental import absent_from
@@ -125,28 +124,21 @@ def daily_key_churn(feeds: Feeds) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column of a stored table: its total rows, and exact counts of filled and distinct values.
 
-    Each column is scanned by itself, which skips the files that lack it. Columns of the same type
-    then share a slot, so that one aggregation counts them all.
+    Columns of the same type are scanned and counted together, so no value is turned into text.
     """
-    slots = {kind: f"value_{no}" for no, (_, kind) in enumerate(rows.dtypes)}
-    cells = union_all(
-        rows.select(F.lit(no).alias("column_no"), rows[no].alias(slots[kind])).where(
-            f"{slots[kind]} IS NOT NULL"
+
+    def figures(kind: str) -> DataFrame:
+        names = [name for name, own_kind in rows.dtypes if own_kind == kind]
+        cells = rows.select(F.posexplode(F.array(*(rows[name] for name in names))))
+        return (
+            cells.where("col IS NOT NULL")
+            .groupBy("pos", "col")
+            .count()
+            .groupBy(F.lit(names)[F.col("pos")].alias("column_name"))
+            .agg(F.sum("count").alias("filled_rows"), F.count("*").alias("distinct_values"))
         )
-        for no, (_, kind) in enumerate(rows.dtypes)
-    )
-    figures = (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy("column_no")
-        .agg(F.sum("count").alias("filled_rows"), F.count("*").alias("distinct_values"))
-    )
-    total = rows.count()
-    listed = [{"column_no": no, "column_name": name} for no, name in enumerate(rows.columns)]
-    return (
-        small_frame(rows.sparkSession, listed, "column_no int, column_name string")
-        .withColumn("total_rows", F.lit(total).cast("bigint"))
-        .join(figures, "column_no", "left")
-        .drop("column_no")
-        .fillna(0)
-    )
+
+    total = rows.agg(F.count("*").alias("total_rows"))
+    columns = total.select(F.explode(F.lit(rows.columns)).alias("column_name"), "total_rows")
+    kinds = sorted({kind for _, kind in rows.dtypes})
+    return columns.join(union_all(map(figures, kinds)), "column_name", "left").fillna(0)

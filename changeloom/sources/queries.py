@@ -23,4 +23,4 @@ def raw_route_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the syncs of the second ingest path to history, and publish each row's last record."""
     records = Feeds(spark, data_dir).read(SYNC_RECORDS)
-    return load_syncs(records, scratch_folder(spark, "sync")).read()
+    return load_syncs(records, scratch_folder(spark, "sync"))

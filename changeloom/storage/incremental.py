@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from changeloom.operators.joins import join_on, named_by, union_all
 from changeloom.runs import Run
@@ -12,11 +13,17 @@ from changeloom.session import materialize
 from changeloom.storage.table import Table
 
 
+def batch_for(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows, computed once if the table is large, since narrowing it reads them several times."""
+    return materialize(rows) if table.is_large() else rows
+
+
 def absent_from(table: Table, rows: DataFrame, run: Run, scope: Column | str = "true") -> DataFrame:
     """Those of the rows, one per key, whose key the table lacked before this run.
 
     `scope` is a condition that every possible match meets, given to skip stored partitions.
     """
+    rows = batch_for(table, rows)
     stored = table.candidates(run.label, rows.select(*table.keys))
     if stored is None:
         return rows
@@ -34,15 +41,17 @@ def merge_changed(table: Table, rows: DataFrame, run: Run, *, complete: bool = F
 
     If `rows` is the `complete` table, stored keys that it lacks are deleted.
     """
-    columns, keys, nulls_match = rows.columns, table.keys, table.nulls_match
-    stamped = rows.withColumn("updated_at", run.time)
-    offered = rows.select(*keys)
-    stored = table.before(run.label) if complete else table.candidates(run.label, offered)
-    if stored is None:
-        table.merge(stamped, run.label)
+    if run.label in table.labels():
+        return
+    if not table.exists():
+        table.merge(rows.withColumn("updated_at", run.time), run.label)
         return
 
-    image = f"struct({', '.join(columns)})"
+    keys, nulls_match = table.keys, table.nulls_match
+    image = f"struct({', '.join(rows.columns)})"
+    stamped = batch_for(table, rows).withColumn("updated_at", run.time)
+    offered = stamped.select(*keys)
+    stored = table.read() if complete else table.candidates(run.label, offered)
     held = stored.selectExpr(*keys, f"{image} AS _held")
     changed = join_on(stamped, held, keys, "left", nulls_match).where(f"NOT {image} <=> _held")
     changed = changed.select(*stamped.columns)
@@ -52,21 +61,6 @@ def merge_changed(table: Table, rows: DataFrame, run: Run, *, complete: bool = F
     table.merge(changed, run.label, delete_when="updated_at IS NULL")
 
 
-def refresh_groups(
-    summary: Table, journal: Table, summarize: Callable[[DataFrame], DataFrame], run: Run
-) -> None:
-    """Recompute, each one whole, the summary groups to which the journal has added rows.
-
-    Whole groups are needed for measures such as distinct counts, which cannot be added to.
-    """
-    rows = journal.read()
-    if summary.exists():
-        group = f"struct({', '.join(summary.keys)}) AS summary_group"
-        added = journal.written_after(summary.last_label()).selectExpr(group)
-        rows = named_by(rows.selectExpr("*", group), added, "summary_group")
-    summary.merge(summarize(rows).withColumn("updated_at", run.time), run.label)
-
-
 def accumulate(
     table: Table,
     steps: DataFrame,
@@ -79,15 +73,30 @@ def accumulate(
 
     `derived` columns are computed from the folded measures.
     """
-
-    def folded(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*table.keys).agg(*(fold(m).alias(m) for m, fold in measures.items()))
-
     if label in table.labels():
         return
-    totals = folded(steps)
-    if table.exists():
-        totals = materialize(totals)
-        stored = table.read(among=totals.select(*table.keys))
-        totals = folded(totals.unionByName(stored.select(*totals.columns)))
-    table.merge(totals.withColumns(derived), label, delete_when)
+    aggregates = [fold(name).alias(name) for name, fold in measures.items()]
+    if table.is_large():
+        steps = materialize(steps.groupBy(*table.keys).agg(*aggregates))
+
+    parts = steps.selectExpr(*table.keys, *measures, "true AS _is_new")
+    stored = table.candidates(label, steps.select(*table.keys))
+    if stored is not None:
+        parts = parts.unionByName(stored.selectExpr(*table.keys, *measures, "false AS _is_new"))
+    folded = parts.groupBy(*table.keys).agg(*aggregates, F.max("_is_new").alias("_is_new"))
+    table.merge(folded.where("_is_new").drop("_is_new").withColumns(derived), label, delete_when)
+
+
+def refresh_groups(
+    summary: Table, journal: Table, summarize: Callable[[DataFrame], DataFrame], run: Run
+) -> None:
+    """Recompute, each one whole, the summary groups to which the journal has added rows.
+
+    Whole groups are needed for measures such as distinct counts, which cannot be added to.
+    """
+    rows = journal.read()
+    if summary.exists():
+        group = f"struct({', '.join(summary.keys)}) AS summary_group"
+        added = journal.written_after(summary.last_label()).selectExpr(group)
+        rows = named_by(rows.selectExpr("*", group), added, "summary_group")
+    summary.merge(summarize(rows).withColumn("updated_at", run.time), run.label)

@@ -77,6 +77,7 @@ class Table:
         return cls(spark, path, **found._layout(found._writes()[-1])["table"])
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self._writes())
 
     def is_large(self) -> bool:
@@ -89,6 +90,7 @@ class Table:
         return [write.label for write in self._writes() if write.label]
 
     def last_label(self) -> str | None:
+        """The label of the newest labelled write; None if there is none."""
         return next(reversed(self.labels()), None)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
@@ -126,12 +128,16 @@ class Table:
         writes = self._writes()
         return _kept(self._scan([writes[self._position(writes, label)]]))
 
-    def written_after(self, label: str | None) -> DataFrame:
-        """The rows added or updated since a labelled write; all rows if there is no such write."""
+    def written_after(self, label: str | None, until: str | None = None) -> DataFrame:
+        """The rows added or updated since a labelled write; all rows if there is no such write.
+
+        `until` labels the last write to take into account.
+        """
         if label not in self.labels():
-            return self.read()
+            return self.as_of(until) if until else self.read()
         writes = self._writes()
-        later = writes[self._position(writes, label) + 1 :]
+        end = self._position(writes, until) + 1 if until else None
+        later = writes[self._position(writes, label) + 1 : end]
         later = [write for write in later if write.kind not in (REWRITE, FOLD)]
         return self._resolve(later) if later else self.read().limit(0)
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from changeloom import schema
 from changeloom.bronze.loading import merge_changes, routed_changes
 from changeloom.bronze.replica import Replica
-from changeloom.functions.money import WIDE_MONEY, line_total
+from changeloom.functions.money import WIDE_MONEY
+from changeloom.marts.orders import line_contributions
 from changeloom.operators.joins import named_by, union_all
 from changeloom.operators.latest import IS_WRITE
 from changeloom.runs import Run
@@ -51,19 +52,15 @@ def recalculate_totals(warehouse: Warehouse, changes: DataFrame, run: Run) -> No
 
     Lines that are only known from the full load touch no order, but count towards its total.
     """
-    lines = warehouse.table("state/order_totals/lines", "order_item_id")
+    stored = warehouse.table("state/order_totals/lines", "order_item_id")
     links = warehouse.table("state/order_totals/links", "order_item_id", "order_id")
-    images, touched = concurrently(
-        warehouse.spark,
-        [
-            partial(_signed_images, Replica(schema.ORDER_ITEMS, lines), changes, run),
-            partial(_touched_orders, links, changes, run),
-        ],
-    )
-    amount = F.col("sign") * line_total()
-    amounts = images.select("order_id", amount.alias("line_sum"), F.lit(False).alias("touched"))
+    lines, totals = Replica(schema.ORDER_ITEMS, stored), warehouse.table(ORDER_TOTALS, "order_id")
+    jobs = [partial(lines.merge, changes, run), partial(_touched_orders, links, changes, run)]
+    _, touched = concurrently(warehouse.spark, jobs)
+
+    differences = line_contributions(lines.signed_changes(totals.last_label(), run.label))
+    amounts = differences.selectExpr("order_id", "gross_revenue AS line_sum", "false AS touched")
     steps = amounts.unionByName(touched.selectExpr("order_id", "0 AS line_sum", "true AS touched"))
-    totals = warehouse.table(ORDER_TOTALS, "order_id")
     accumulate(totals, steps, {"line_sum": F.sum, "touched": F.max}, run.label)
 
     recalculated = totals.written_by(run.label).where("touched")
@@ -112,26 +109,18 @@ def payroll_runs(warehouse: Warehouse) -> DataFrame:
 
 def track_stock(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
     """Add new movements to the stock positions, and take back the corrected and deleted ones."""
-    movements = warehouse.table("state/inventory_position/movements", "mov_id")
-    steps = _signed_images(Replica(schema.INV_STOCK_MOVEMENTS, movements), changes, run).selectExpr(
+    stored = warehouse.table("state/inventory_position/movements", "mov_id")
+    movements = Replica(schema.INV_STOCK_MOVEMENTS, stored)
+    movements.merge(changes, run)
+
+    positions = warehouse.table(STOCK_POSITIONS, "wh_id", "sku_id")
+    steps = movements.signed_changes(positions.last_label(), run.label).selectExpr(
         "wh_id", "sku_id", "sign * qty_change AS current_qty", "sign AS movement_count"
     )
-    positions = warehouse.table(STOCK_POSITIONS, "wh_id", "sku_id")
     sums = {"current_qty": F.sum, "movement_count": F.sum}
     accumulate(positions, steps, sums, run.label, delete_when="movement_count = 0")
 
 
-def _signed_images(replica: Replica, changes: DataFrame, run: Run) -> DataFrame:
-    """Merge a batch. Return the rows that it wrote with `sign` 1, and those it replaced with -1."""
-    replica.merge(changes, run)
-    winners = replica.table.written_by(run.label)
-    replaced = replica.table.before(run.label, among=winners.select(replica.source.key))
-    signed = winners.selectExpr("*", "1L AS sign")
-    if replaced is not None:
-        signed = signed.unionByName(replaced.selectExpr("*", "-1L AS sign"))
-    return signed.where(IS_WRITE)
-
-
 def _touched_orders(links: Table, changes: DataFrame, run: Run) -> DataFrame:
     """The orders that a batch touches, some of them several times.
 

@@ -12,7 +12,8 @@ from changeloom.marts import gold, listings
 from changeloom.marts.calendar import calendar
 from changeloom.marts.documents import CustomerDocuments, order_json, warehouse_moves
 from changeloom.marts.exports import write_customer_json, write_warehouse_xml
-from changeloom.marts.orders import first_orders, order_fact
+from changeloom.marts.orders import first_orders, line_totals, order_fact
+from changeloom.runs import Run
 from tests.builders import assert_same_rows, change, hour, rows_of
 
 ORDER_SOURCES = [schema.CUSTOMERS, schema.ORDERS, schema.ORDER_ITEMS]
@@ -31,7 +32,7 @@ def test_the_merged_order_fact_equals_a_rebuild(awkward, warehouse):
         orders,
         first_orders(orders),
         warehouse.history(schema.CUSTOMERS).open_versions(),
-        warehouse.current(schema.ORDER_ITEMS),
+        line_totals(warehouse.current(schema.ORDER_ITEMS)),
     )
     assert_same_rows(fact.read(), rebuilt)
 
@@ -64,6 +65,16 @@ def test_a_fact_catches_up_on_a_missed_run_and_rewrites_only_changed_orders(inbo
     ]
 
 
+def test_line_totals_count_every_write_to_the_replica_once(inbox, warehouse):
+    replica = warehouse.replica(schema.ORDER_ITEMS)
+    for at, label in enumerate(("scheduled run", "stream batch", "procedure"), start=1):
+        inbox.put(schema.ORDER_ITEMS, 1, "U", at, quantity=at)
+        replica.merge(inbox.feeds.changes(schema.ORDER_ITEMS), Run(hour(at), label))
+        if label != "stream batch":
+            gold.refresh_line_totals(warehouse)
+    assert rows_of(gold.refresh_line_totals(warehouse).read()) == [(1, 1, 3, 30)]
+
+
 def test_the_calendar_uses_iso_weeks_and_counts_days_from_sunday(spark):
     days = calendar(spark, date(2024, 12, 29), date(2024, 12, 30))
     assert rows_of(days, "date_sk", "year_week", "day_name", "day_of_week", "is_weekend") == [
