@@ -58,10 +58,7 @@ def rebuild_product_dimension(warehouse: Warehouse, run: Run) -> Table:
 
 
 def refresh_line_totals(warehouse: Warehouse) -> Table:
-    """Add the changed lines to the sums per order, so that no fact has to scan all the lines.
-
-    Each write is labelled like the last write to the replica that it includes.
-    """
+    """Add the changed lines to the sums per order, so that no fact has to scan all the lines."""
     totals = warehouse.table("silver/order_line_totals", "order_id")
     lines = warehouse.replica(schema.ORDER_ITEMS)
     until = lines.table.last_label()
@@ -181,7 +178,7 @@ def refresh_stock_position(warehouse: Warehouse, run: Run) -> Table:
         position,
         added.withColumnRenamed("qty_change", "current_qty"),
         {**described, "current_qty": F.sum},
-        run.label,
+        journal.last_label(),
         stock_value_usd=value_of("current_qty", "unit_cost"),
     )
     return position

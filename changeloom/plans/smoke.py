@@ -16,7 +16,8 @@ from changeloom.audit import ERROR_ACTION, audit_log, failures_logged
 from changeloom.functions.sql import number_series, register_functions
 from changeloom.marts import listings
 from changeloom.marts.documents import CustomerDocuments, order_json
-from changeloom.marts.orders import OPEN, open_orders
+from changeloom.marts.orders import CLOSED, OPEN, open_orders
+from changeloom.operators.joins import union_all
 from changeloom.operators.pivot import pivot_sums
 from changeloom.procedures.catalog import PROCEDURES
 from changeloom.procedures.effects import Effect
@@ -33,6 +34,7 @@ PROBED_TABLES = tuple(table for table in schema.SOURCE_TABLES if table not in UN
 UNKNOWN_ID = -(2**62)
 UNKNOWN_CODE = "SMOKE TEST: no such code"
 
+CALL_SCHEMA = schema.FEED_SCHEMAS[schema.CALLS]
 RESULT_SCHEMA = "check_name string, expected string, observed string, passed boolean"
 
 
@@ -67,6 +69,7 @@ def run_smoke_checks(tables: Tables, run: Run) -> DataFrame:
     register_functions(tables.current(schema.ORDER_ITEMS))
     probes = [
         *_procedure_probes(tables),
+        *_guard_probes(tables),
         *_listing_probes(tables, run),
         *_utility_probes(tables, run),
     ]
@@ -83,8 +86,7 @@ def require_passed(report: DataFrame) -> None:
 def _procedure_probes(tables: Tables) -> Iterator[Probe]:
     def call(procedure: str, **arguments: object) -> Effect:
         request = {"call_id": 1, "proc_name": procedure, **arguments}
-        calls = small_frame(tables.spark, [request], schema.FEED_SCHEMAS[schema.CALLS])
-        return PROCEDURES[procedure](tables, calls)
+        return PROCEDURES[procedure](tables, small_frame(tables.spark, [request], CALL_SCHEMA))
 
     def refusal(procedure: str, reason: str, **arguments: object) -> Probe:
         name = f"{procedure} refuses a call as {reason}"
@@ -92,8 +94,12 @@ def _procedure_probes(tables: Tables) -> Iterator[Probe]:
 
     yield refusal("update_order", "not_found", order_id=UNKNOWN_ID, new_status=OPEN)
     yield refusal("delete_order", "not_found", order_id=UNKNOWN_ID)
+    yield refusal("append_lines", "not_found", order_id=UNKNOWN_ID, json_arg="[{}]")
     yield refusal("update_stage", "not_found", opp_id=UNKNOWN_ID, new_status="Prospect")
+    yield refusal("update_price", "not_found", product_id=UNKNOWN_ID, amount=1)
+    yield refusal("reprice_category", "invalid", category_id=UNKNOWN_ID)
     yield refusal("update_cost", "negative", sku_id=UNKNOWN_ID, amount=-1)
+    yield refusal("insert_movement", "invalid", sku_id=UNKNOWN_ID)
     yield Probe(
         "close_run reports an unknown run",
         "Not found",
@@ -112,6 +118,21 @@ def _procedure_probes(tables: Tables) -> Iterator[Probe]:
     )
 
 
+def _guard_probes(tables: Tables) -> Iterator[Probe]:
+    """Requests to alter every protected row, of which none may get through."""
+
+    def altered(procedure: str, table: schema.SourceTable, protected: str, *arguments: str) -> int:
+        rows = tables.current(table).where(protected)
+        requests = rows.selectExpr(f"{table.key} AS call_id", table.key, *arguments)
+        calls = union_all([small_frame(tables.spark, [], CALL_SCHEMA), requests])
+        return PROCEDURES[procedure](tables, calls).changes[table].count()
+
+    closed = ("delete_order", schema.ORDERS, f"status = '{CLOSED}'")
+    won = ("update_stage", schema.CRM_OPPORTUNITIES, "stage = 'Won'", "'Lost' AS new_status")
+    yield Probe("delete_order deletes no closed order", 0, lambda: altered(*closed))
+    yield Probe("update_stage moves no won opportunity", 0, lambda: altered(*won))
+
+
 def _listing_probes(tables: Tables, run: Run) -> Iterator[Probe]:
     def holds(name: str, rows: Callable[[], DataFrame], condition: str) -> Probe:
         verdict = f"({condition}) IS NOT FALSE"
@@ -162,7 +183,7 @@ def _utility_probes(tables: Tables, run: Run) -> Iterator[Probe]:
     spark = tables.spark
 
     def select(expression: str) -> Callable[[], object]:
-        return lambda: spark.sql(f"SELECT {expression}").first()[0]
+        return lambda: spark.range(UNKNOWN_ID, UNKNOWN_ID + 1).selectExpr(expression).first()[0]
 
     def captured_failure() -> str:
         sandbox = Warehouse.scratch(spark)
@@ -174,7 +195,7 @@ def _utility_probes(tables: Tables, run: Run) -> Iterator[Probe]:
         return "The error was not raised again."
 
     yield Probe("format_money writes dollars and cents", "$9,750.00", select("format_money(9750)"))
-    yield Probe("an unknown order has no lines", 0, select(f"order_line_count({UNKNOWN_ID})"))
+    yield Probe("an unknown order has no lines", 0, select("order_line_count(id)"))
     series = number_series(spark, 10)
     yield Probe("number series counts and sums", (10, 55), lambda: tuple(series.first()))
     yield Probe("a failure is logged and raised again", ERROR_ACTION, captured_failure)

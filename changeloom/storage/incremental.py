@@ -71,7 +71,8 @@ def accumulate(
 ) -> None:
     """Fold contributions into the stored rows, once per label, each measure by its aggregate.
 
-    `derived` columns are computed from the folded measures.
+    Use the label of the last write that the steps come from. The table's own last label then says
+    where to go on, so nothing is added twice. `derived` columns follow from the folded measures.
     """
     if label in table.labels():
         return

@@ -26,12 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving time, since no result may depend on the zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            # Even a few rows take the paths for large data.
-            **dict.fromkeys(THRESHOLDS, "0"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -53,6 +52,16 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Fe
     return folder
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Makes even a few rows take the paths for large data."""
+    for setting in THRESHOLDS:
+        spark.conf.set(setting, 0)
+    yield
+    for setting in THRESHOLDS:
+        spark.conf.unset(setting)
+
+
 @pytest.fixture
 def inbox(spark: SparkSession, tmp_path: Path) -> FeedFolder:
     """Empty feeds, for a test to deliver its own rows to."""

@@ -44,6 +44,15 @@ def test_a_domain_job_takes_new_loads_once_despite_a_stop(seeded, warehouse, sto
     assert INVENTORY_DOMAIN.first_pending_load(warehouse, run_at(3)) == hour(1)
 
 
+def test_an_old_run_that_is_finished_late_counts_nothing_twice(seeded, warehouse, stopping_at):
+    with stopping_at(INVENTORY_DOMAIN.main_mart):
+        INVENTORY_DOMAIN.run(seeded.feeds, warehouse, run_at(1))
+    seeded.put(MOVES, 2, at=1, qty_change=5)
+    for at in (2, 1, 3):
+        INVENTORY_DOMAIN.run(seeded.feeds, warehouse, run_at(at))
+        assert stock(warehouse) == [("x", 6)]
+
+
 def test_a_domain_job_names_every_empty_replica(inbox, warehouse):
     inbox.put(schema.CRM_CONTACTS, 1)
     with pytest.raises(TooFewRows, match="CRM_ACCOUNTS has 0 .* CRM_OPPORTUNITIES has 0"):
@@ -81,7 +90,7 @@ def test_a_failing_step_is_retried_logged_and_made_good(seeded, warehouse, stopp
 
 def test_all_smoke_checks_pass_on_awkward_feeds(spark, awkward):
     report = operations_smoke_run(spark, awkward.root)
-    assert report.count() >= 19
+    assert report.count() >= 25
     assert rows_of(report.where("NOT passed"), "check_name", "observed") == []
 
 

@@ -11,7 +11,7 @@ from changeloom.bronze.loading import backfill
 from changeloom.marts import gold, listings
 from changeloom.marts.calendar import calendar
 from changeloom.marts.documents import CustomerDocuments, order_json, warehouse_moves
-from changeloom.marts.exports import write_customer_json, write_warehouse_xml
+from changeloom.marts.exports import write_customer_json, write_in_parts, write_warehouse_xml
 from changeloom.marts.orders import first_orders, line_totals, order_fact
 from changeloom.runs import Run
 from tests.builders import assert_same_rows, change, hour, rows_of
@@ -37,6 +37,7 @@ def test_the_merged_order_fact_equals_a_rebuild(awkward, warehouse):
     assert_same_rows(fact.read(), rebuilt)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_an_order_that_moves_alters_the_repeat_flags_of_both_customers(inbox, warehouse):
     def order(row_id, customer_id, day, at=0, **values):
         placed = {"customer_id": customer_id, "order_date": date(2025, 1, day), **values}
@@ -102,6 +103,7 @@ def test_order_json_can_keep_null_members(inbox):
         assert ("line_total" in line) == keep_nulls
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_large_customers_are_streamed_into_the_same_documents(awkward, tmp_path):
     documents = CustomerDocuments.of(awkward.feeds).materialized()
 
@@ -121,6 +123,13 @@ def test_large_customers_are_streamed_into_the_same_documents(awkward, tmp_path)
     assert sizes == rows_of(profiles, "customer_id", "size(order_list)", "size(item_list)")
 
 
+def test_pieces_are_written_in_order_however_they_arrive(spark, tmp_path):
+    numbers = spark.range(4999, -1, -1)
+    pieces = numbers.selectExpr("id % 2 AS key", "id DIV 2 AS piece_no", "hex(id) AS text")
+    write_in_parts(pieces, "key", str(tmp_path / "out"), " ", 1000)
+    assert joined_parts(tmp_path / "out/key=1").split() == [f"{n:X}" for n in range(1, 5000, 2)]
+
+
 @pytest.mark.parametrize("pieces_per_file", [2, 1000])
 def test_every_warehouse_gets_one_well_formed_document(inbox, tmp_path, pieces_per_file):
     reasons = ["a > b", "", "two\nlines", "<&>", "last"]

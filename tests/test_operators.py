@@ -26,6 +26,8 @@ from changeloom.operators.ordered import (
 from changeloom.operators.pivot import pivot_cells, pivot_sums
 from tests.builders import frame, hour, rows_of
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 SKEWED = "id bigint, key bigint, rank int, value int"
 
 

@@ -54,6 +54,7 @@ def test_reports_force_no_broadcast(inbox, plan_of):
     assert not re.search("strategy=broadcast|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_small_batch_finds_its_rows_without_shuffling_the_table(spark, warehouse, plan_of):
     table = warehouse.table("bronze/things", "id")
     table.merge(spark.range(1000), run_at(1).label)

@@ -24,9 +24,9 @@ def comparisons(request, spark, sample_dir, awkward):
 
     def compare(feeds, name):
         query, folder, session = QUERIES[name], folders[feeds], spark.newSession()
-        if feeds == "sample":
-            for setting, default in THRESHOLDS.items():
-                session.conf.set(setting, default)
+        if feeds == "awkward":
+            for setting in THRESHOLDS:
+                session.conf.set(setting, 0)
         assert_result_of(query, query(session, folder), folder)
 
     selected = [

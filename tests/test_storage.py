@@ -12,6 +12,8 @@ from changeloom.storage.incremental import accumulate, append_absent, merge_chan
 from changeloom.storage.table import Table
 from tests.builders import frame, hour, rows_of, run_at
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 @pytest.fixture
 def table(warehouse):
