@@ -15,54 +15,63 @@ from changeloom.sources.envelopes import route, valid_changes
 from changeloom.sources.feeds import Feeds
 from changeloom.warehouse import Warehouse
 
-# The scheduled jobs take a customer change only if it carries an email address.
-REQUIRE_EMAIL = {CUSTOMERS: "email IS NOT NULL"}
+Changes = Mapping[SourceTable, DataFrame]
+
+# The conditions that a change must meet for the scheduled jobs to take it.
+ADMISSION = {CUSTOMERS: "email IS NOT NULL"}
 
 
 def merge_tables(
-    feeds: Feeds,
-    warehouse: Warehouse,
-    tables: Sequence[SourceTable],
-    run: Run,
-    admit: Mapping[SourceTable, str] | None = None,
+    feeds: Feeds, warehouse: Warehouse, tables: Sequence[SourceTable], run: Run
 ) -> None:
-    """Merge the feeds into the given replicas.
+    """Merge the admitted changes in the feeds into the given replicas, parents before children."""
+    changes = typed_changes(feeds, warehouse, tables, run)
+    admitted = {table: rows.where(ADMISSION.get(table, "true")) for table, rows in changes.items()}
+    merge_in_order(admitted, warehouse, run)
 
-    `admit` gives conditions, by table, that a change must meet to be merged.
-    """
+
+def typed_changes(
+    feeds: Feeds, warehouse: Warehouse, tables: Sequence[SourceTable], run: Run
+) -> Changes:
+    """Each table's changes in the feeds, with the envelopes routed through the warehouse."""
     changes = {table: feeds.changes(table) for table in tables if not table.is_enveloped}
     if enveloped := [table for table in tables if table.is_enveloped]:
         changes |= routed_changes(feeds.read(ENVELOPES), warehouse, enveloped, run)
-    for table, condition in (admit or {}).items():
-        if table in changes:
-            changes[table] = changes[table].where(condition)
-    merge_changes(changes, warehouse, run)
+    return changes
 
 
 def routed_changes(
     envelopes: DataFrame, warehouse: Warehouse, tables: Sequence[SourceTable], run: Run
-) -> dict[SourceTable, DataFrame]:
+) -> Changes:
     """Parse envelopes once for all the given tables, and put the invalid ones in quarantine."""
     store = warehouse.routed_envelopes(*(table.domain for table in tables))
     routed = store.store(route(envelopes, tables), run)
     return {table: valid_changes(routed, table) for table in tables}
 
 
-def merge_changes(changes: Mapping[SourceTable, DataFrame], warehouse: Warehouse, run: Run) -> None:
-    """Merge each table's changes into its replica, parents before children."""
+def merge_in_order(changes: Changes, warehouse: Warehouse, run: Run) -> None:
+    """Merge so that a reader never finds a row ahead of its parent. Domains go side by side."""
+
+    def merge_domain(domain: str) -> None:
+        for wave in parents_first(table for table in changes if table.domain == domain):
+            merge_at_once({table: changes[table] for table in wave}, warehouse, run)
+
+    domains = dict.fromkeys(table.domain for table in changes)
+    concurrently(warehouse.spark, (partial(merge_domain, domain) for domain in domains))
+
+
+def merge_at_once(changes: Changes, warehouse: Warehouse, run: Run) -> None:
+    """Merge each table's changes into its replica, side by side."""
 
     def merge(table: SourceTable) -> None:
         replica = warehouse.replica(table)
         apply = replica.mirror if table.is_lookup else replica.merge
         apply(changes[table], run)
 
-    for wave in parents_first(changes):
-        concurrently(warehouse.spark, (partial(merge, table) for table in wave))
+    concurrently(warehouse.spark, (partial(merge, table) for table in changes))
 
 
-def load_windows(
-    feeds: Feeds, times: Sequence[datetime] = REPLAY_TIMES
-) -> list[tuple[Run, Feeds]]:
+def load_windows(feeds: Feeds, times: Sequence[datetime] = REPLAY_TIMES) -> list[tuple[Run, Feeds]]:
     """Scheduled runs, each with the rows loaded since the one before. The last takes the rest."""
     cuts = [None, *times[:-1], None]
     return [
@@ -77,9 +86,12 @@ def backfill(
     tables: Sequence[SourceTable],
     times: Sequence[datetime] = REPLAY_TIMES,
 ) -> Iterator[Run]:
-    """Replay the feeds into bronze run by run, yielding each run for the layers above to follow."""
+    """Replay all changes into bronze run by run, yielding each run for the layers above to follow.
+
+    Nobody reads a warehouse halfway through a backfill, so children do not wait for their parents.
+    """
     for run, arrived in load_windows(feeds, times):
-        merge_tables(arrived, warehouse, tables, run)
+        merge_at_once(typed_changes(arrived, warehouse, tables, run), warehouse, run)
         yield run
 
 

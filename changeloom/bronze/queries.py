@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.bronze.lateness import late_changes
-from changeloom.bronze.loading import (
-    REQUIRE_EMAIL,
-    backfill,
-    load_windows,
-    merge_tables,
-    routed_changes,
-)
+from changeloom.bronze.loading import backfill, load_windows, merge_tables, typed_changes
 from changeloom.bronze.replica import merge_above_watermark
 from changeloom.bronze.staging import stage, stage_payroll_lines
 from changeloom.operators.joins import union_all
@@ -20,8 +14,6 @@ from changeloom.runs import REPLAY_TIMES, REPORT_RUN, REPORT_TIME, Run
 from changeloom.schema import (
     CRM_CONTACTS,
     CUSTOMERS,
-    ENVELOPED_TABLES,
-    ENVELOPES,
     ERP_PAYROLL_LINES,
     ERP_PAYROLL_RUNS,
     ORDER_ITEMS,
@@ -37,7 +29,7 @@ def bronze_merge_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all 15 replicas in two runs, and return the change behind every stored row."""
     warehouse = Warehouse.scratch(spark)
     for run, arrived in load_windows(Feeds(spark, data_dir), REPLAY_TIMES[-2:]):
-        merge_tables(arrived, warehouse, SOURCE_TABLES, run, admit=REQUIRE_EMAIL)
+        merge_tables(arrived, warehouse, SOURCE_TABLES, run)
     stored = warehouse.stacked(SOURCE_TABLES)
     return stored.select("source_table", "row_id", "seqno", "op", "commit_ts")
 
@@ -103,8 +95,6 @@ def stg_payroll_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change that each of the 15 staging views picks per id, and when it took effect."""
     feeds = Feeds(spark, data_dir)
-    scratch = Warehouse.scratch(spark)
-    changes = routed_changes(feeds.read(ENVELOPES), scratch, ENVELOPED_TABLES, REPORT_RUN)
-    changes |= {table: feeds.changes(table) for table in SOURCE_TABLES if not table.is_enveloped}
+    changes = typed_changes(feeds, Warehouse.scratch(spark), SOURCE_TABLES, REPORT_RUN)
     columns = ("source_table", "row_id", "seqno", "effective_ts")
     return union_all(labelled(stage(rows, t), t).select(*columns) for t, rows in changes.items())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,8 +21,10 @@ from changeloom.session import LARGE_WINDOW_ROWS, materialize, threshold
 
 # MAX_SLICES bounds the sample, the list of cuts and the broadcast table of carried values.
 MAX_SLICES = 8192
-SLICES_PER_TASK = 2
+SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 32
+# A key is long, and gets cut, once it has filled half a task.
+SAMPLES_OF_LONG_KEY = SLICES_PER_TASK * SAMPLES_PER_SLICE // 2
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,10 @@ class Ordering:
     """Rows grouped by `key` and sorted by `order`, ascending with nulls first.
 
     Without a key, all rows form one sequence. Build it with `Ordering.of`.
+
+    Attributes:
+        is_cut: Whether a row's key is cut into slices; None if no key is.
+        slice_no: The slice of its key in which a row lies, rising with the order.
     """
 
     key: str | None
@@ -105,20 +111,7 @@ class Ordering:
             return cls(key, tuple(order))
         wanted = _slice_count(rows.sparkSession) * SAMPLES_PER_SLICE
         sample = places.sample(wanted / max(count, wanted), seed=0)
-
-        is_cut = f"i > 0 AND i % {SAMPLES_PER_SLICE} = 0"
-        if key:
-            is_cut += f" AND get(sorted, i - {SAMPLES_PER_SLICE}).{key} <=> place.{key}"
-        plan = (
-            sample.selectExpr("sort_array(collect_list(place)) AS sorted")
-            .selectExpr(f"filter(sorted, (place, i) -> {is_cut}) AS cuts")
-            .select(
-                F.to_json("cuts", LOSSLESS).alias("text"),
-                F.expr("size(cuts) AS size"),
-                F.expr(f"array_distinct(cuts.{key}) AS long_keys" if key else "NULL"),
-            )
-            .first()
-        )
+        plan = _choose_cuts(sample, key)
         if key and not plan.size:
             return cls(key, tuple(order))
 
@@ -181,6 +174,24 @@ def _slice_count(spark: SparkSession) -> int:
     return min(SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism), MAX_SLICES)
 
 
+def _choose_cuts(sample: DataFrame, key: str | None) -> Row:
+    """Evenly spaced places within the long keys: as JSON `text`, their number, and those keys."""
+    is_cut = f"i > 0 AND i % {SAMPLES_PER_SLICE} = 0"
+    if key:
+        is_cut += f" AND i >= {SAMPLES_OF_LONG_KEY}"
+        is_cut += f" AND get(sorted, i - {SAMPLES_OF_LONG_KEY}).{key} <=> place.{key}"
+    return (
+        sample.selectExpr("sort_array(collect_list(place)) AS sorted")
+        .selectExpr(f"filter(sorted, (place, i) -> {is_cut}) AS cuts")
+        .select(
+            F.to_json("cuts", LOSSLESS).alias("text"),
+            F.expr("size(cuts) AS size"),
+            F.expr(f"array_distinct(cuts.{key}) AS long_keys" if key else "NULL"),
+        )
+        .first()
+    )
+
+
 def _is_among(column: str, values: Sequence[object]) -> Column:
     listed = F.col(column).isin([value for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed

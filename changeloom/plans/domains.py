@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.bronze.loading import REQUIRE_EMAIL, merge_tables
+from changeloom.bronze.loading import merge_tables
 from changeloom.marts import gold
 from changeloom.operators.joins import union_all
 from changeloom.quality.counts import require_minimums, row_counts
@@ -101,7 +101,7 @@ class Domain:
 
     def load_bronze(self, feeds: Feeds, warehouse: Warehouse, run: Run) -> None:
         """Merge the feeds into the domain's replicas, parents first."""
-        merge_tables(feeds, warehouse, self.sources, run, admit=REQUIRE_EMAIL)
+        merge_tables(feeds, warehouse, self.sources, run)
 
     def load_silver(self, warehouse: Warehouse, run: Run) -> None:
         """Let the domain's history tables catch up with their replicas."""

@@ -51,7 +51,7 @@ class SourceTable:
     Attributes:
         feed: The feed that carries its rows.
         is_lookup: The feed is a full listing of current rows, not a log of changes.
-        parents: Foreign-key columns and the tables they point to.
+        parents: Foreign-key columns and the tables they point to, all in the same domain.
         code: The business code that the source keeps unique.
         checks: Conditions, by column, that the source enforces.
         tracked: Columns whose change opens a history version; empty if it keeps no history.

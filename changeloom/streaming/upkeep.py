@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom import schema
-from changeloom.bronze.loading import merge_changes, routed_changes
+from changeloom.bronze.loading import merge_in_order, routed_changes
 from changeloom.bronze.replica import Replica
 from changeloom.functions.money import WIDE_MONEY
 from changeloom.marts.orders import line_contributions
@@ -44,7 +44,7 @@ def apply_changes(
 def apply_envelopes(warehouse: Warehouse, envelopes: DataFrame, run: Run) -> None:
     """Merge a batch of envelopes into their seven replicas, and quarantine the invalid ones."""
     changes = routed_changes(envelopes, warehouse, schema.ENVELOPED_TABLES, run)
-    merge_changes(changes, warehouse, run)
+    merge_in_order(changes, warehouse, run)
 
 
 def recalculate_totals(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:

@@ -35,6 +35,7 @@ def test_parents_come_before_their_children():
     wave_of = {table: no for no, wave in enumerate(parents_first(SOURCE_TABLES)) for table in wave}
     assert len(wave_of) == 15
     assert all(wave_of[p] < wave_of[t] for t in SOURCE_TABLES for p in t.parents.values())
+    assert all(p.domain == t.domain for t in SOURCE_TABLES for p in t.parents.values())
 
 
 def test_a_late_update_revives_nothing_but_a_newer_insert_does(warehouse, log):

@@ -4,6 +4,7 @@ The sample feeds run with default settings, and the awkward ones as if they were
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -51,3 +52,8 @@ def test_only_estimates_and_the_smoke_run_lack_sql():
         "load_lag_percentiles",
         "operations_smoke_run",
     }
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []
