@@ -225,8 +225,5 @@ def _new_rows(
 def _parents(
     warehouse: Warehouse, source: schema.SourceTable, children: DataFrame, target: Table
 ) -> DataFrame:
-    """A table's rows; of a large one only the children's parents, once `target` is loaded."""
-    replica = warehouse.replica(source)
-    if target.exists() and replica.table.is_large():
-        return replica.current(among=children.select(source.key).distinct())
-    return replica.current()
+    """The rows to enrich children from. The first load of `target` needs about all of them."""
+    return warehouse.current(source, wanted=children if target.exists() else None)

@@ -30,7 +30,7 @@ def update_costs(tables: Tables, calls: DataFrame) -> Effect:
         WHEN unit_cost IS NULL THEN NULL
         WHEN amount >= 0 THEN amount
         ELSE coalesce(granted.amount, unit_cost) END"""
-    skus = tables.current(INV_SKU)
+    skus = tables.current(INV_SKU, wanted=calls)
     report = materialize(
         lookup(in_turn, skus.select("sku_id", "unit_cost"), "sku_id").selectExpr(
             "call_id", "sku_id", f"{outcome} AS outcome", f"{cost_after} AS cost_after"

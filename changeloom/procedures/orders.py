@@ -10,7 +10,7 @@ from changeloom.marts.orders import CLOSED, line_totals, with_line_totals
 from changeloom.operators.joins import children_of, lookup, matching, named_by, union_all
 from changeloom.operators.ordered import number_rows
 from changeloom.procedures.effects import Effect, inserted, rejected, updated
-from changeloom.procedures.requests import ELEMENT_ORDER, elements, last_given
+from changeloom.procedures.requests import ELEMENT_ORDER, elements, last_given, with_targets
 from changeloom.schema import ID, INT, MONEY, ORDER_ITEMS, ORDERS, Field
 from changeloom.session import materialize
 from changeloom.sources.feeds import Tables
@@ -31,7 +31,7 @@ def refresh_totals(
 
     An order without lines gets a total of 0, or keeps its own if `zero_without_lines` is off.
     """
-    orders, lines = tables.current(ORDERS), tables.current(ORDER_ITEMS)
+    orders, lines = tables.current(ORDERS, wanted=order_ids), tables.current(ORDER_ITEMS)
     if order_ids is not None:
         orders, lines = (named_by(rows, order_ids, "order_id") for rows in (orders, lines))
     fallback = "0" if zero_without_lines else "total_amount"
@@ -50,7 +50,7 @@ def refresh_totals(
 
 def append_lines(tables: Tables, calls: DataFrame) -> Effect:
     """Add the lines in each call's JSON array under new ids, and refresh their orders' totals."""
-    orders = tables.current(ORDERS)
+    orders = tables.current(ORDERS, wanted=calls)
     requested = elements(calls, LINE_FIELDS, keep=["order_id"])
     fault = """CASE
         WHEN element_no IS NULL THEN 'malformed_json'
@@ -88,7 +88,7 @@ def update_orders(tables: Tables, calls: DataFrame) -> Effect:
         last_given("amount").alias("new_total"),
         F.count("*").alias("call_count"),
     )
-    targets = materialize(tables.current(ORDERS).join(wishes, "order_id"))
+    targets = with_targets(wishes, tables, ORDERS)
     changes = updated(
         targets,
         ORDERS,
@@ -109,7 +109,7 @@ def delete_orders(tables: Tables, calls: DataFrame) -> Effect:
     firsts = calls.groupBy("order_id").agg(
         F.min("call_id").alias("archive_id"), F.min_by("called_at", "call_id").alias("archived_at")
     )
-    targets = materialize(tables.current(ORDERS).join(firsts, "order_id"))
+    targets = with_targets(firsts, tables, ORDERS)
     doomed = targets.where(F.col("status") != CLOSED)
 
     outcome = f"""CASE
@@ -137,7 +137,7 @@ def delete_orders(tables: Tables, calls: DataFrame) -> Effect:
 def stamp_notes(tables: Tables, calls: DataFrame) -> Effect:
     """Append the chain of stamps to an order's notes, once per call."""
     counts = calls.groupBy("order_id").agg(F.count("*").alias("call_count"))
-    targets = materialize(tables.current(ORDERS).join(counts, "order_id"))
+    targets = with_targets(counts, tables, ORDERS)
     stamps = f"repeat('{''.join(NOTE_STAMPS)}', CAST(call_count AS int))"
     changes = updated(targets, ORDERS, notes=f"concat(coalesce(notes, ''), {stamps})")
     return Effect(targets.select("order_id", "call_count"), {ORDERS: changes})

@@ -10,7 +10,7 @@ from changeloom.operators.joins import lookup
 from changeloom.operators.latest import last_per_key
 from changeloom.operators.ordered import Ordering, previous
 from changeloom.procedures.effects import Effect, rejected, updated
-from changeloom.procedures.requests import ELEMENT_ORDER, elements, last_given
+from changeloom.procedures.requests import ELEMENT_ORDER, elements, last_given, with_targets
 from changeloom.schema import FLAG, ID, MONEY, PRODUCTS, Field
 from changeloom.session import materialize
 from changeloom.sources.feeds import Tables
@@ -47,7 +47,7 @@ def update_prices(tables: Tables, calls: DataFrame) -> Effect:
     """Set list prices, and journal the old and new price of every accepted call."""
     priced = calls.select("call_id", "product_id", "amount", "called_at").dropna(subset="amount")
     finals = priced.groupBy("product_id").agg(last_given("amount").alias("final_price"))
-    targets = materialize(tables.current(PRODUCTS).join(finals, "product_id"))
+    targets = with_targets(finals, tables, PRODUCTS)
 
     by_call = Ordering.of(priced, "product_id", ["call_id"])
     in_turn = by_call.annotate(priced, prior=previous("amount"))
@@ -80,7 +80,7 @@ def patch_products(tables: Tables, calls: DataFrame) -> Effect:
             F.count("*").alias("patch_count"),
         )
     )
-    targets = materialize(tables.current(PRODUCTS).join(patches, "product_id"))
+    targets = with_targets(patches, tables, PRODUCTS)
     changes = updated(
         targets,
         PRODUCTS,

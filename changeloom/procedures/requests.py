@@ -1,4 +1,4 @@
-"""Reading the arguments of calls."""
+"""Reading the arguments of calls, and finding the rows that they name."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.json import object_shape, read_fields, with_parsed
-from changeloom.schema import Field
+from changeloom.schema import Field, SourceTable
+from changeloom.session import materialize
+from changeloom.sources.feeds import Tables
 
 # Elements take effect in this order.
 ELEMENT_ORDER = ("call_id", "element_no")
@@ -33,3 +35,8 @@ def last_given(argument: str, order: Sequence[str] = ("call_id",)) -> Column:
     """An aggregate: the last non-null value of an argument. It combines before the shuffle."""
     place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     return F.expr(f"max_by({argument}, if({argument} IS NOT NULL, {place}, NULL))")
+
+
+def with_targets(wishes: DataFrame, tables: Tables, table: SourceTable) -> DataFrame:
+    """Wishes, one row per id, together with the row that each is for. Unknown ids drop out."""
+    return materialize(tables.current(table, wanted=wishes).join(wishes, table.key))

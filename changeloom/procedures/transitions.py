@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.operators.joins import lookup
 from changeloom.operators.ordered import Ordering, max_before
 from changeloom.procedures.effects import Effect, rejected, updated
-from changeloom.procedures.requests import last_given
+from changeloom.procedures.requests import last_given, with_targets
 from changeloom.schema import CRM_OPPORTUNITIES, ERP_PAYROLL_RUNS
 from changeloom.session import materialize
 from changeloom.sources.feeds import Tables
@@ -17,7 +17,7 @@ from changeloom.sources.feeds import Tables
 def close_runs(tables: Tables, calls: DataFrame) -> Effect:
     """Close payroll runs, reporting the status that each call found."""
     firsts = calls.groupBy("run_id").agg(F.min("call_id").alias("first_call"))
-    targets = materialize(tables.current(ERP_PAYROLL_RUNS).join(firsts, "run_id"))
+    targets = with_targets(firsts, tables, ERP_PAYROLL_RUNS)
     report = lookup(calls.select("call_id", "run_id"), targets, "run_id").selectExpr(
         "call_id",
         "run_id",
@@ -48,7 +48,7 @@ def update_stages(tables: Tables, calls: DataFrame) -> Effect:
         WHEN new_status IS NULL THEN 'invalid'
         WHEN stage_before = 'Won' AND new_status != 'Won' THEN 'won_is_final'
         ELSE 'updated' END"""
-    opportunities = tables.current(CRM_OPPORTUNITIES)
+    opportunities = tables.current(CRM_OPPORTUNITIES, wanted=calls)
     report = materialize(
         lookup(in_turn, opportunities.select("opp_id", "stage"), "opp_id")
         .selectExpr("*", f"{stage_before} AS stage_before")

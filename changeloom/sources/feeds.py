@@ -24,8 +24,11 @@ class Tables(Protocol):
 
     spark: SparkSession
 
-    def current(self, table: SourceTable) -> DataFrame:
-        """A table's existing rows, each with the metadata of its last change."""
+    def current(self, table: SourceTable, wanted: DataFrame | None = None) -> DataFrame:
+        """A table's existing rows, each with the metadata of its last change.
+
+        Rows whose id does not occur in `wanted` may be left out, where that saves work.
+        """
 
     def stacked(self, tables: Sequence[SourceTable]) -> DataFrame:
         """Several tables' existing rows in one frame, with `source_table` and `row_id`."""
@@ -55,6 +58,7 @@ class Feeds:
     loaded_before: datetime | None = None
 
     def path(self, feed: str) -> str:
+        """The file or folder that holds a feed."""
         return f"{self.root}/{feed}.parquet"
 
     def loaded_between(self, start: datetime | None, end: datetime | None) -> Feeds:
@@ -89,7 +93,7 @@ class Feeds:
             logs.append(valid.drop("payload", "outcome", "bad_field"))
         return union_all(logs)
 
-    def current(self, table: SourceTable) -> DataFrame:
+    def current(self, table: SourceTable, wanted: DataFrame | None = None) -> DataFrame:
         changes = self.changes(table)
         return changes if table.is_lookup else current_rows(changes, table.key)
 
@@ -131,7 +135,7 @@ class Snapshot:
     feeds: Feeds
     rows: Mapping[SourceTable, DataFrame]
 
-    def current(self, table: SourceTable) -> DataFrame:
+    def current(self, table: SourceTable, wanted: DataFrame | None = None) -> DataFrame:
         return self.rows[table]
 
     def stacked(self, tables: Sequence[SourceTable]) -> DataFrame:

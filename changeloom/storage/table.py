@@ -96,7 +96,7 @@ class Table:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table's rows.
 
-        With `among`, a frame of distinct keys, only the rows that have one of those keys. That is
+        With `among`, distinct values of some key columns, only the rows that have them. That is
         how a batch finds its rows in a large table without shuffling or even reading most of it.
         """
         rows = self._resolve(self._writes(), among)
@@ -201,21 +201,26 @@ class Table:
         return json.loads(files.read_text(self.spark, f"{self.path}/_writes/{write.marker}"))
 
     def _resolve(self, writes: list[Write], among: DataFrame | None = None) -> DataFrame | None:
-        rows = self._overlay(*_needed(writes))
-        if rows is None or among is None:
-            return rows
-        near = rows.where(self.around(among, among.columns[0]))
-        return matching(near, among, *among.columns, nulls_match=self.nulls_match)
-
-    def _overlay(self, base: list[Write], merges: list[Write]) -> DataFrame | None:
-        stored = self._scan(base).drop("write_id", "_deleted") if base else None
+        if not writes:
+            return None
+        base, merges = _needed(writes)
+        near = None if among is None else self.around(among, among.columns[0])
+
+        # Narrowed before the anti join, which would shuffle the table if the merges are large.
+        def scan(part: list[Write]) -> DataFrame:
+            if among is None:
+                return self._scan(part)
+            rows = self._scan(part).where(near)
+            return matching(rows, among, *among.columns, nulls_match=self.nulls_match)
+
         if not merges:
-            return stored
-        layout, changes = self._layout(merges[-1])["table"], self._scan(merges)
+            return scan(base).drop("write_id", "_deleted")
+        layout, changes = self._layout(merges[-1])["table"], scan(merges)
         keys = layout["keys"]
         merged = _kept(last_per_key(changes, keys, ["write_id"]) if merges[1:] else changes)
-        if stored is None:
+        if not base:
             return merged
+        stored = scan(base).drop("write_id", "_deleted")
         untouched = join_on(stored, changes.select(*keys), keys, "left_anti", layout["nulls_match"])
         return merged.unionByName(untouched)
 

@@ -71,8 +71,10 @@ class Warehouse:
         """The folder in which a stream remembers its progress."""
         return f"{self.root}/state/streams/{stream}"
 
-    def current(self, table: SourceTable) -> DataFrame:
-        return self._last_changes(table).where(IS_WRITE).drop("merged_at")
+    def current(self, table: SourceTable, wanted: DataFrame | None = None) -> DataFrame:
+        narrowed = wanted is not None and self.replica(table).table.is_large()
+        ids = wanted.select(table.key).distinct() if narrowed else None
+        return self._last_changes(table, ids).where(IS_WRITE).drop("merged_at")
 
     def stacked(self, tables: Sequence[SourceTable]) -> DataFrame:
         return union_all(labelled(self.current(table), table) for table in tables)
@@ -108,8 +110,8 @@ class Warehouse:
     def _finished(self, job: str) -> str:
         return f"{self.root}/state/finished/{job}"
 
-    def _last_changes(self, table: SourceTable) -> DataFrame:
+    def _last_changes(self, table: SourceTable, among: DataFrame | None = None) -> DataFrame:
         stored = self.replica(table).table
         if self.rewound_to in stored.labels():
-            return stored.before(self.rewound_to)
-        return stored.read()
+            return stored.before(self.rewound_to, among)
+        return stored.read(among)
