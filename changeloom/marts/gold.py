@@ -198,7 +198,8 @@ def _stale_orders(warehouse: Warehouse, fact: Table, totals: Table) -> tuple[Dat
     """
     since = fact.last_label()
     touched = _touched_orders(warehouse, totals, since)
-    changed_customers = warehouse.replica(schema.CUSTOMERS).changed_since(since)
+    customer_versions = warehouse.history(schema.CUSTOMERS).table.written_after(since)
+    changed_customers = customer_versions.select("customer_id").distinct()
     history = warehouse.history(schema.ORDERS)
     owners = (history.open_versions(among=touched), fact.read(among=touched), changed_customers)
     concerned = materialize(union_all(rows.select("customer_id") for rows in owners).distinct())

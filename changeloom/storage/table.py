@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegralType, StructType
 from changeloom.operators.joins import join_on, matching
 from changeloom.operators.key_ranges import covering
 from changeloom.operators.latest import last_per_key
-from changeloom.session import LARGE_TABLE_BYTES, threshold
+from changeloom.session import LARGE_TABLE_BYTES, materialize, threshold
 from changeloom.storage import files
 
 REPLACE, APPEND, MERGE = "replace", "append", "merge"
@@ -204,15 +204,8 @@ class Table:
         if not writes:
             return None
         base, merges = _needed(writes)
-        near = None if among is None else self.around(among, among.columns[0])
-
         # Narrowed before the anti join, which would shuffle the table if the merges are large.
-        def scan(part: list[Write]) -> DataFrame:
-            if among is None:
-                return self._scan(part)
-            rows = self._scan(part).where(near)
-            return matching(rows, among, *among.columns, nulls_match=self.nulls_match)
-
+        scan = self._scan if among is None else self._scan_among(among)
         if not merges:
             return scan(base).drop("write_id", "_deleted")
         layout, changes = self._layout(merges[-1])["table"], scan(merges)
@@ -224,6 +217,15 @@ class Table:
         untouched = join_on(stored, changes.select(*keys), keys, "left_anti", layout["nulls_match"])
         return merged.unionByName(untouched)
 
+    def _scan_among(self, among: DataFrame) -> Callable[[list[Write]], DataFrame]:
+        if self.is_large():
+            # Spark then knows the keys' true size, and broadcasts them if they are few.
+            among = materialize(among.hint("rebalance"))
+        near, columns = self.around(among, among.columns[0]), among.columns
+        return lambda writes: matching(
+            self._scan(writes).where(near), among, *columns, nulls_match=self.nulls_match
+        )
+
     def _scan(self, writes: list[Write]) -> DataFrame:
         schema = StructType.fromJson(self._layout(writes[-1])["schema"])
         schema = schema.add("_deleted", "boolean").add("write_id", "string")

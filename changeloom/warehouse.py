@@ -15,7 +15,7 @@ from changeloom.operators.joins import union_all
 from changeloom.operators.latest import IS_WRITE
 from changeloom.runs import REPORT_RUN, Run
 from changeloom.schema import SourceTable
-from changeloom.session import concurrently, scratch_folder
+from changeloom.session import concurrently, scratch_folder, scratch_scope
 from changeloom.sources.envelopes import RoutedEnvelopes
 from changeloom.sources.feeds import Feeds, Tables, labelled
 from changeloom.storage import files
@@ -86,7 +86,8 @@ class Warehouse:
         """Let those of the tables that keep history catch up with their replicas."""
         tracked = (table for table in tables if table.tracked)
         jobs = (partial(self.history(table).follow, self.replica(table), run) for table in tracked)
-        concurrently(self.spark, jobs)
+        with scratch_scope(self.spark):
+            concurrently(self.spark, jobs)
 
     def finished_runs(self, job: str) -> list[str]:
         """The labels of a job's finished runs, oldest first."""

@@ -1,5 +1,6 @@
 """The commands, as a scheduler or a user would give them."""
 
+import runpy
 import shlex
 from datetime import datetime
 from pathlib import Path
@@ -164,3 +165,13 @@ def test_a_bulk_load_can_be_extracted_again(run, spark, feeds, tmp_path):
         run(f"extract --source {tmp_path}/db --table orders {target} {AT}")
         rows = Table(spark, f"{tmp_path}/{name}/rows").read()
         assert rows_of(rows, "order_id", "ingest_date") == [(1, "2025-01-02")]
+
+
+def test_the_library_example_in_the_readme_runs(spark, feeds, tmp_path, monkeypatch):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    example = readme.split("```python")[1].split("```")[0]
+    script = tmp_path / "example.py"
+    script.write_text(example.replace("/data/feeds", feeds).replace("/data/wh", f"{tmp_path}/wh"))
+    monkeypatch.setattr("changeloom.session.build_session", lambda: spark)
+    names = runpy.run_path(str(script))
+    assert names["failed_tests"] == [] and names["orders"].count() == 1

@@ -59,7 +59,9 @@ def test_a_small_batch_finds_its_rows_without_shuffling_the_table(spark, warehou
     table = warehouse.table("bronze/things", "id")
     table.merge(spark.range(1000), run_at(1).label)
     table.merge(spark.range(10), run_at(2).label)
-    assert "Exchange hashpartitioning" not in plan_of(table.read(among=spark.range(5)))
+    # Spark cannot tell from the plan that these keys are few.
+    keys = spark.range(5_000_000).where("id % 1000000 = 0")
+    assert "Exchange hashpartitioning" not in plan_of(table.read(among=keys))
 
 
 @pytest.mark.parametrize("join", [lookup, children_of])
