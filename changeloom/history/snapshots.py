@@ -45,6 +45,7 @@ class History:
     """All versions of a source table's rows, each valid from one run's time to another's.
 
     Open and closed versions lie in separate folders, so runs and marts skip the closed ones.
+    History only moves forward: a run that a later one has overtaken leaves its changes to the next.
     """
 
     source: SourceTable
@@ -71,6 +72,8 @@ class History:
         self._record(latest, self.table.candidates(run.label, changed.select(key)), "left", run)
 
     def _record(self, latest: DataFrame, stored: DataFrame | None, how: str, run: Run) -> None:
+        if run.precedes(self.table.last_label()):
+            return
         if stored is None:
             changes = latest.where("new IS NOT NULL").select("new.*")
         else:

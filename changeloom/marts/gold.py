@@ -92,10 +92,10 @@ def refresh_order_totals_fact(warehouse: Warehouse, run: Run) -> Table:
     A deleted order keeps its last row.
     """
     fact = warehouse.table("gold/fct_order_totals", "order_id")
-    totals = refresh_line_totals(warehouse)
-    touched = _touched_orders(warehouse, totals, fact.last_label()) if fact.exists() else None
+    headers, totals = warehouse.replica(schema.ORDERS), refresh_line_totals(warehouse)
+    touched = _touched_orders(fact, headers.table, totals) if fact.exists() else None
     columns = ("order_id", "status", "total_amount", year_month("order_date").alias("order_month"))
-    orders = warehouse.replica(schema.ORDERS).current(among=touched).select(*columns)
+    orders = headers.current(among=touched).select(*columns)
     merge_changed(fact, with_line_totals(orders, totals.read(among=touched)), run)
     return fact
 
@@ -184,9 +184,9 @@ def refresh_stock_position(warehouse: Warehouse, run: Run) -> Table:
     return position
 
 
-def _touched_orders(warehouse: Warehouse, totals: Table, since: str | None) -> DataFrame:
-    """The orders whose header changed, or that gained, lost or altered a line."""
-    changed = (warehouse.replica(schema.ORDERS).changed_since(since), totals.written_after(since))
+def _touched_orders(fact: Table, headers: Table, totals: Table) -> DataFrame:
+    """The orders whose header or line totals have been written since a fact's last run."""
+    changed = (table.written_after(fact.last_label()) for table in (headers, totals))
     return batch_for(totals, union_all(rows.select("order_id") for rows in changed).distinct())
 
 
@@ -196,11 +196,10 @@ def _stale_orders(warehouse: Warehouse, fact: Table, totals: Table) -> tuple[Dat
     A touched order can also alter the repeat flag of its customer's old and new first order. It
     alters no other, so one order of a very large customer does not refresh all the rest.
     """
-    since = fact.last_label()
-    touched = _touched_orders(warehouse, totals, since)
-    customer_versions = warehouse.history(schema.CUSTOMERS).table.written_after(since)
-    changed_customers = customer_versions.select("customer_id").distinct()
     history = warehouse.history(schema.ORDERS)
+    touched = _touched_orders(fact, history.table, totals)
+    customer_versions = warehouse.history(schema.CUSTOMERS).table.written_after(fact.last_label())
+    changed_customers = customer_versions.select("customer_id").distinct()
     owners = (history.open_versions(among=touched), fact.read(among=touched), changed_customers)
     concerned = materialize(union_all(rows.select("customer_id") for rows in owners).distinct())
 

@@ -18,13 +18,15 @@ from changeloom.marts.orders import open_orders, order_line_detail
 from changeloom.storage import files
 from changeloom.warehouse import Warehouse
 
+VIEW_PREFIXES = {"raw": "raw_", "silver": "silver_", "gold": "", "audit": "audit_"}
+
 
 def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
     """Register what the warehouse holds so far as views of the session, and return their names.
 
-    `bronze_*` and `stg_*` show the replicas, `silver_*` history and journals, `int_*` the open
-    versions, and `audit_*` the logs. Gold tables go by their own names. The views show the tables
-    as they are now; publish them again after a run. The SQL functions are registered too.
+    `raw_*` shows what has landed, `bronze_*` and `stg_*` the replicas, `silver_*` history and
+    journals, `int_*` the open versions, and `audit_*` the logs. Gold tables go by their own names.
+    The SQL functions are registered too. Publish the views again to see a later run.
     """
     views = {}
     for name, build in _definitions(warehouse, as_of).items():
@@ -38,7 +40,7 @@ def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
 
 def _definitions(warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     views = {}
-    for layer, prefix in {"silver": "silver_", "gold": "", "audit": "audit_"}.items():
+    for layer, prefix in VIEW_PREFIXES.items():
         for name in files.list_names(warehouse.spark, f"{warehouse.root}/{layer}"):
             views[prefix + name] = warehouse.table(f"{layer}/{name}").read
     for table in schema.SOURCE_TABLES:

@@ -13,6 +13,8 @@ from changeloom.functions.time import timestamp
 REPORT_TIME = datetime(2025, 7, 1)
 REPLAY_TIMES = (datetime(2025, 3, 1), datetime(2025, 5, 1), REPORT_TIME)
 
+SCHEDULED = "run-"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -27,14 +29,19 @@ class Run:
     @classmethod
     def scheduled(cls, at: datetime) -> Run:
         """The run for a point in the schedule. Labels of such runs sort by time."""
-        return cls(at, f"run-{at:%Y%m%dT%H%M%S}")
+        return cls(at, f"{SCHEDULED}{at:%Y%m%dT%H%M%S}")
 
     def step(self, name: str) -> Run:
         """A part of this run with a label of its own, for writing to a table a second time."""
         return Run(self.at, f"{self.label}-{name}")
 
+    def precedes(self, label: str | None) -> bool:
+        """Whether a label is that of a scheduled run with a later time."""
+        return (label or "").startswith(SCHEDULED) and Run.scheduled(self.at).label < label
+
     @property
     def time(self) -> Column:
+        """The run's time as a literal."""
         return timestamp(self.at)
 
 

@@ -93,9 +93,9 @@ class RoutedEnvelopes:
         return self.table.written_by(run.label)
 
     def quarantine(self) -> DataFrame:
-        """The invalid and unrouted envelopes of all runs."""
-        rejected = self.table.read().where(f"outcome != '{VALID}'")
-        return rejected.select(*CHANGE_COLUMNS, "source_table", "outcome", "bad_field", "payload")
+        """The invalid and unrouted envelopes of all runs, each once."""
+        columns = (*CHANGE_COLUMNS, "source_table", "outcome", "bad_field", "payload")
+        return self.table.read().where(f"outcome != '{VALID}'").select(*columns).distinct()
 
 
 def _might_belong(tables: Sequence[SourceTable]) -> str:

@@ -7,14 +7,14 @@ from xml.etree import ElementTree
 import pytest
 
 from changeloom import schema
-from changeloom.bronze.loading import backfill
+from changeloom.bronze.loading import backfill, merge_tables
 from changeloom.marts import gold, listings
 from changeloom.marts.calendar import calendar
 from changeloom.marts.documents import CustomerDocuments, order_json, warehouse_moves
 from changeloom.marts.exports import write_customer_json, write_in_parts, write_warehouse_xml
 from changeloom.marts.orders import first_orders, line_totals, order_fact
 from changeloom.runs import Run
-from tests.builders import assert_same_rows, change, hour, rows_of
+from tests.builders import assert_same_rows, change, hour, rows_of, run_at
 
 ORDER_SOURCES = [schema.CUSTOMERS, schema.ORDERS, schema.ORDER_ITEMS]
 
@@ -52,6 +52,18 @@ def test_an_order_that_moves_alters_the_repeat_flags_of_both_customers(inbox, wa
     assert rewritten == [(1, False), (2, False), (4, True)]
 
 
+def test_an_overtaken_run_leaves_its_changes_to_the_next(inbox, warehouse):
+    for amount, at in enumerate((2, 1, 3)):
+        if at < 3:
+            inbox.put(schema.ORDERS, 1, "U", amount, total_amount=amount)
+        merge_tables(inbox.feeds, warehouse, ORDER_SOURCES, run_at(at))
+        warehouse.update_history(ORDER_SOURCES, run_at(at))
+        fact = gold.refresh_order_fact(warehouse, run_at(at))
+    versions = warehouse.history(schema.ORDERS).versions()
+    assert rows_of(versions, "hour(valid_from)", "hour(valid_to)") == [(2, 3), (3, None)]
+    assert rows_of(fact.read(), "total_amount") == [(1,)]
+
+
 def test_a_fact_catches_up_on_a_missed_run_and_rewrites_only_changed_orders(inbox, warehouse):
     inbox.add(schema.ORDERS, *(change(schema.ORDERS, row_id) for row_id in (1, 2, 3)))
     inbox.put(schema.ORDER_ITEMS, 1, order_id=1)
