@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from changeloom.marts.documents import CustomerDocuments
 from changeloom.operators.joins import union_all
-from changeloom.operators.ordered import Ordering, count_before, previous
+from changeloom.operators.ordered import Ordering, previous, sum_before
 from changeloom.session import materialize
 
-PIECES_PER_FILE = 1_000_000
+ENTRIES_PER_FILE = 1_000_000
 
 
 def write_in_parts(
-    pieces: DataFrame, key: str, path: str, separator: str, pieces_per_file: int
+    pieces: DataFrame, key: str, path: str, separator: str, entries_per_file: int
 ) -> None:
-    """Write each key's `text` pieces, by `piece_no` from 0, to `<key>=N/part=000000`.
+    """Write each key's `text` pieces to `<key>=N/part=000000`, ending each with `separator`.
 
-    A longer document goes on in further parts, which separate tasks write. Joined in name order,
-    they are the document. Spark's text writer ends every piece with `separator`.
+    A piece's `place` is the number of entries before it. A long document goes on in further parts,
+    which separate tasks write. Joined in name order, they are the document.
     """
     (
-        pieces.withColumn("part", F.expr(f"format_string('%06d', piece_no DIV {pieces_per_file})"))
+        pieces.withColumn("part", F.expr(f"format_string('%06d', place DIV {entries_per_file})"))
         .repartition(key, "part")
-        .sortWithinPartitions(key, "part", "piece_no")
+        .sortWithinPartitions(key, "part", "place")
         .select(key, "part", "text")
         .write.partitionBy(key, "part")
         .text(path, lineSep=separator)
@@ -32,35 +32,36 @@ def write_in_parts(
 
 
 def write_warehouse_xml(
-    moves: DataFrame, warehouses: DataFrame, path: str, pieces_per_file: int = PIECES_PER_FILE
+    moves: DataFrame, warehouses: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE
 ) -> None:
     """Write one document per warehouse from `warehouse_moves`, also where there are none."""
     counts = moves.groupBy("wh_id").agg(F.count("*").alias("moves"))
     tags = warehouses.join(counts, "wh_id", "left").selectExpr(
         "wh_id",
-        "stack(2, 0L, '<Warehouse>', coalesce(moves, 0) + 1, '</Warehouse>') AS (piece_no, xml)",
+        "stack(2, 0L, '<Warehouse>', coalesce(moves, 0) + 1, '</Warehouse>') AS (place, xml)",
     )
-    pieces = moves.selectExpr("wh_id", "move_no AS piece_no", "move_xml AS xml").unionByName(tags)
+    pieces = moves.selectExpr("wh_id", "move_no AS place", "move_xml AS xml").unionByName(tags)
     # No white space may lie between elements, so each piece's final '>' serves as the separator.
     unended = pieces.withColumn("text", F.expr("left(xml, length(xml) - 1)"))
-    write_in_parts(unended, "wh_id", path, ">", pieces_per_file)
+    write_in_parts(unended, "wh_id", path, ">", entries_per_file)
 
 
 def write_customer_json(
-    documents: CustomerDocuments, path: str, pieces_per_file: int = PIECES_PER_FILE
+    documents: CustomerDocuments, path: str, entries_per_file: int = ENTRIES_PER_FILE
 ) -> None:
     """Write one JSON document per customer, with members `customer`, `orders` and `items`.
 
-    They become JSON lines under `lines`, except those with more than `pieces_per_file` orders and
+    They become JSON lines under `lines`, except those with more than `entries_per_file` orders and
     items, which go under `large` in parts. The documents are read twice, so materialize them.
     """
     lists = (documents.orders, documents.items)
     sizes = union_all(blocks.select("customer_id", "entry_count") for blocks in lists)
     totals = sizes.groupBy("customer_id").agg(F.sum("entry_count").alias("entries"))
-    large = materialize(totals.where(F.col("entries") > pieces_per_file).select("customer_id"))
+    oversized = totals.where(F.col("entries") > entries_per_file)
+    large = materialize(documents.customers.join(oversized, "customer_id").select("customer_id"))
     if not large.isEmpty():
         pieces = _json_pieces(documents.restricted(large, "left_semi"))
-        write_in_parts(pieces, "customer_id", f"{path}/large", "\n", pieces_per_file)
+        write_in_parts(pieces, "customer_id", f"{path}/large", "\n", entries_per_file)
         documents = documents.restricted(large, "left_anti")
     documents.profiles().select(
         F.struct(*documents.customers.columns).alias("customer"),
@@ -70,23 +71,25 @@ def write_customer_json(
 
 
 def _json_pieces(documents: CustomerDocuments) -> DataFrame:
-    """Documents as five sections: opening, orders, the text between the lists, items, closing."""
+    """Documents in five sections: opening, orders, the text between the lists, items, closing."""
     customer = f"to_json(struct({', '.join(documents.customers.columns)}))"
     opening = f"""concat('{{"customer":', {customer}, ',"orders":[')"""
     frames = documents.customers.selectExpr(
-        "customer_id", f"""stack(3, 0, {opening}, 2, '],"items":[', 4, ']}}') AS (section, text)"""
+        "customer_id",
+        f"""stack(3, 0, {opening}, 2, '],"items":[', 4, ']}}') AS (section, text)""",
+        "1L AS entry_count",
+        "array(0L) AS block",
     )
-    lists = (
-        blocks.selectExpr("customer_id", f"{block} AS block", "posexplode(entries)").selectExpr(
-            "customer_id", f"{section} AS section", "block", "pos", "to_json(col) AS text"
-        )
-        for section, blocks, block in (
-            (1, documents.orders, "block"),
-            (3, documents.items, "array(block)"),
-        )
-    )
-    pieces = materialize(union_all([frames, *lists]))
-    in_order = Ordering.of(pieces, "customer_id", ["section", "block", "pos"])
-    return in_order.annotate(pieces, piece_no=count_before(), prior=previous("section")).selectExpr(
-        "customer_id", "piece_no", "if(section = prior.section, concat(',', text), text) AS text"
+    listed = ("customer_id", "trim(BOTH '[]' FROM to_json(entries)) AS text", "entry_count")
+    orders = documents.orders.selectExpr(*listed, "1 AS section", "block")
+    items = documents.items.selectExpr(*listed, "3 AS section", "array(block) AS block")
+    pieces = union_all([frames, orders, items])
+
+    # Only the pieces' sizes are put in order, so their text never gathers in one task.
+    sizes = pieces.drop("text")
+    places = Ordering.of(sizes, "customer_id", ["section", "block"]).annotate(
+        sizes, place=sum_before("entry_count"), prior=previous("section")
     )
+    placed = pieces.join(places, ["customer_id", "section", "block"])
+    text = "if(section = prior.section, concat(',', text), text) AS text"
+    return placed.selectExpr("customer_id", "place", text)

@@ -67,9 +67,14 @@ def following(*columns: str) -> Measure:
     return Measure("neighbour", f"struct({', '.join(columns)})", ahead=True)
 
 
+def sum_before(value: str) -> Measure:
+    """The sum of a value over earlier rows; 0 for a key's first row."""
+    return Measure("sum", value)
+
+
 def count_before(condition: str = "true") -> Measure:
     """How many earlier rows meet a condition."""
-    return Measure("sum", f"if({condition}, 1L, 0L)")
+    return sum_before(f"if({condition}, 1L, 0L)")
 
 
 def count_after(condition: str = "true") -> Measure:

@@ -119,8 +119,8 @@ def test_order_json_can_keep_null_members(inbox):
 def test_large_customers_are_streamed_into_the_same_documents(awkward, tmp_path):
     documents = CustomerDocuments.of(awkward.feeds).materialized()
 
-    def exported(folder, pieces_per_file):
-        write_customer_json(documents, str(folder), pieces_per_file)
+    def exported(folder, entries_per_file):
+        write_customer_json(documents, str(folder), entries_per_file)
         lines = [line for f in folder.glob("lines/*.json") for line in f.read_bytes().splitlines()]
         large = [joined_parts(each) for each in folder.glob("large/customer_id=*")]
         found = sorted(map(json.loads, lines + large), key=lambda d: d["customer"]["customer_id"])
@@ -135,15 +135,22 @@ def test_large_customers_are_streamed_into_the_same_documents(awkward, tmp_path)
     assert sizes == rows_of(profiles, "customer_id", "size(order_list)", "size(item_list)")
 
 
+def test_a_deleted_customer_gets_no_document_however_many_orders_are_left(inbox, tmp_path):
+    inbox.put(schema.CUSTOMERS, 1, "D")
+    inbox.add(schema.ORDERS, *(change(schema.ORDERS, row_id) for row_id in range(5)))
+    write_customer_json(CustomerDocuments.of(inbox.feeds), str(tmp_path / "out"), 2)
+    assert not any(file.stat().st_size for file in (tmp_path / "out").rglob("part-*"))
+
+
 def test_pieces_are_written_in_order_however_they_arrive(spark, tmp_path):
     numbers = spark.range(4999, -1, -1)
-    pieces = numbers.selectExpr("id % 2 AS key", "id DIV 2 AS piece_no", "hex(id) AS text")
+    pieces = numbers.selectExpr("id % 2 AS key", "id DIV 2 AS place", "hex(id) AS text")
     write_in_parts(pieces, "key", str(tmp_path / "out"), " ", 1000)
     assert joined_parts(tmp_path / "out/key=1").split() == [f"{n:X}" for n in range(1, 5000, 2)]
 
 
-@pytest.mark.parametrize("pieces_per_file", [2, 1000])
-def test_every_warehouse_gets_one_well_formed_document(inbox, tmp_path, pieces_per_file):
+@pytest.mark.parametrize("entries_per_file", [2, 1000])
+def test_every_warehouse_gets_one_well_formed_document(inbox, tmp_path, entries_per_file):
     reasons = ["a > b", "", "two\nlines", "<&>", "last"]
     sites, moves = schema.INV_WAREHOUSES, schema.INV_STOCK_MOVEMENTS
     inbox.add(sites, change(sites, 1), change(sites, 2))
@@ -151,7 +158,7 @@ def test_every_warehouse_gets_one_well_formed_document(inbox, tmp_path, pieces_p
     inbox.add(moves, *(change(moves, no, reason=text) for no, text in enumerate(reasons)))
     target = tmp_path / "xml"
     elements = warehouse_moves(inbox.feeds)
-    write_warehouse_xml(elements, inbox.feeds.current(sites), str(target), pieces_per_file)
+    write_warehouse_xml(elements, inbox.feeds.current(sites), str(target), entries_per_file)
 
     busy = ElementTree.fromstring(joined_parts(target / "wh_id=1"))
     assert [move.findtext("Reason") for move in busy] == reasons
