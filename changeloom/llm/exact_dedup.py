@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.llm.corpus import Steps, flag_possible, identified, text_or_empty, with_ids
+from changeloom.operators.joins import children_of, lookup
 from changeloom.session import materialize
 
 PREFIX_CHARS = 128
@@ -46,7 +47,7 @@ def exact_duplicates(
     )
     with Steps(docs.sparkSession) as steps:
         keys = steps.store("keys", keyed.select("length", "prefix"))
-        same_length = keys.join(_shared(keys, "length"), "length", "semi")
+        same_length = children_of(keys, _shared(keys, "length"), "length")
         flagged = flag_possible(keyed, _shared(same_length, "length", "prefix"), "survives")
         digest = F.when(F.col("survives"), F.unhex(F.sha2(normalised(F.col("text")), 256)))
         hashed = materialize(flagged.select("doc_id", digest.alias("digest"), "carried"))
@@ -58,7 +59,7 @@ def exact_duplicates(
     alone = hashed.where("digest IS NULL").selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
     carried = [F.col("carried")[name].alias(name) for name in docs.select(*carry).columns]
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-    grouped = survivors.join(groups, "digest").unionByName(alone)
+    grouped = lookup(survivors, groups, "digest").unionByName(alone)
     return grouped.select("doc_id", "keep_id", "group_size", kept, *carried)
 
 
