@@ -54,6 +54,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+def codes_of(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values from 0, in the order of their first appearance."""
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
+def is_first(codes: np.ndarray) -> np.ndarray:
+    """Whether each result of `codes_of` is the first of its value."""
+    return changes(np.maximum.accumulate(codes))
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
@@ -93,8 +103,18 @@ def scatter(keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"key": keys[order[starts]].astype(np.int64), **packed})
 
 
-def gather(rows: pa.Table, **types: type) -> list[np.ndarray]:
-    """The entries that `scatter` packed into the named columns."""
+def packed_row(**columns: np.ndarray | float) -> pa.RecordBatch:
+    """A single row, in which each array is packed as binary and each number stays as it is."""
+    return pa.record_batch(
+        {
+            name: [value.tobytes() if isinstance(value, np.ndarray) else value]
+            for name, value in columns.items()
+        }
+    )
+
+
+def gather(rows: pa.Table | pa.RecordBatch, **types: type) -> list[np.ndarray]:
+    """The entries that `scatter` or `packed_row` put into the named columns."""
     return [bytes_of(rows[name])[0].view(kind) for name, kind in types.items()]
 
 

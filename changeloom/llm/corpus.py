@@ -1,12 +1,13 @@
-"""DataFrame steps that the corpus operators share. None of them runs Python on the executors."""
+"""DataFrame steps that the corpus operators share. Only `by_key` runs Python on executors."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,15 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return packed.join(ids.select("doc_id"), "doc_id", "semi").select("row.*")
 
 
+def stored_order(rows: DataFrame) -> Column:
+    """The order in which rows were written, which a scan of several files does not keep."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.struct(origin["file_name"], origin["row_index"])
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out the rows of one small file, which a scan would leave to a single core."""
     spark, paths = rows.sparkSession, rows.inputFiles()
@@ -107,6 +117,17 @@ def join_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return flagged.where("_possible").drop("_possible").join(others, list(keys))
 
 
+def by_key(work: Callable, schema: str, rows: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Hand `work` the rows of each `key` as an Arrow table, and those of `others` as a second.
+
+    A whole key is held in memory, so keys must be made to have a bounded size.
+    """
+    grouped = rows.groupBy("key")
+    if others is None:
+        return grouped.applyInArrow(lambda own: work(own), schema)
+    return grouped.cogroup(others.groupBy("key")).applyInArrow(lambda a, b: work(a, b), schema)
+
+
 class Steps(AbstractContextManager):
     """The intermediate tables of one operator run, in a new folder under the checkpoint folder.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.llm.corpus import identified, text_or_empty
-from changeloom.operators.joins import join_on
+from changeloom.operators.joins import join_on, lookup
 from changeloom.operators.ordered import Ordering, number_rows, sum_before
 from changeloom.session import materialize
 
@@ -63,9 +63,11 @@ def plan_curriculum(
         lambda epoch: epoch * F.col("source_size") + F.col("before") + F.col("size") / 2,
     )
     drawn = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
-    planned = join_on(queued, targets, ["source"], "inner", nulls_match=True).withColumn(
-        "positions", F.transform(drawn, lambda middle: _moment_of(middle / F.col("target")))
-    )
+    positions = F.transform(drawn, lambda middle: _moment_of(middle / F.col("target")))
+    # Inside a struct, a null source matches itself.
+    boxed = {"boxed": F.struct("source")}
+    planned = lookup(queued.withColumns(boxed), targets.withColumns(boxed).drop("source"), "boxed")
+    planned = planned.withColumn("positions", positions)
     taken = (F.col("size") * F.size("positions")).alias("taken")
     plan = planned.select("doc_id", "size", "source_size", "target", taken, "source", "positions")
     return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")

@@ -103,6 +103,11 @@ def _is_ssn(value: str) -> bool:
     return bool(re.fullmatch(r"(?!000|666|9)...-(?!00)..-(?!0000)....", value))
 
 
+def _unless_unknown(prefixes: tuple[str, ...]) -> Callable[[str], bool | None]:
+    """Many numbers have a listed prefix by chance, so only an unlisted one is evidence."""
+    return lambda value: None if digits_of(value).startswith(prefixes) else False
+
+
 def _is_listed_name(value: str) -> bool:
     given, family = words_of(value)
     return given in GIVEN_NAMES or (family in FAMILY_NAMES and given not in NAME_CUES)
@@ -117,7 +122,7 @@ class Kind:
         find: The candidates in a text.
         cues: Words that speak for a candidate if they come just before it.
         well_formed: The strict format or checksum, if the kind has one.
-        listed: Whether the gazetteers know the value, if they cover the kind.
+        listed: Whether the gazetteers know the value; None where they cannot tell.
     """
 
     name: str
@@ -125,7 +130,7 @@ class Kind:
     find: Callable[[str], Iterator[tuple[int, int]]]
     cues: frozenset[str]
     well_formed: Callable[[str], bool] | None = None
-    listed: Callable[[str], bool] | None = None
+    listed: Callable[[str], bool | None] | None = None
 
 
 # Well-formed candidates of these kinds are reported whatever the classifier says.
@@ -145,7 +150,7 @@ BASE_KINDS = (
         _matches(r"[0-9](?:[ -]?[0-9]){11,}+"),
         CARD_CUES,
         _is_card,
-        lambda value: digits_of(value).startswith(ISSUERS),
+        _unless_unknown(ISSUERS),
     ),
     Kind(
         "phone",
@@ -153,7 +158,7 @@ BASE_KINDS = (
         _matches(r"\+[0-9][ ().0-9-]+[0-9]"),
         PHONE_CUES,
         lambda value: 9 <= len(digits_of(value)) <= 15,
-        lambda value: digits_of(value).startswith(CALLING_CODES),
+        _unless_unknown(CALLING_CODES),
     ),
 )
 KINDS = (
@@ -224,8 +229,8 @@ def candidates_in(text: str, kind: Kind) -> Iterator[Candidate]:
         yield Candidate(kind, start, end, text[start:end], before, after)
 
 
-def _verdict(test: Callable[[str], bool] | None, value: str) -> int:
-    return ABSTAIN if test is None else YES if test(value) else NO
+def _verdict(test: Callable[[str], bool | None] | None, value: str) -> int:
+    return {True: YES, None: ABSTAIN, False: NO}[test and test(value)]
 
 
 def by_format(candidate: Candidate) -> int:

@@ -22,7 +22,9 @@ from changeloom.llm.arrays import (
     GOLDEN,
     Words,
     changes,
+    codes_of,
     distinct,
+    is_first,
     list_column,
     mix,
     sigmoid,
@@ -75,12 +77,11 @@ def _shapes(words: Words, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     phrases = mix(hashes + rows)
     for back in range(1, ECHO_WORDS):
         phrases[back:] = phrases[back:] * GOLDEN + hashes[:-back] * (rows[back:] == rows[:-back])
-    codes = pa.array(phrases).dictionary_encode().indices.to_numpy()
     ends_line = (data[ends % max(len(data), 1)] == ord("\n")) | changes(rows[::-1])[::-1]
     shapes = np.zeros(len(starts), np.uint64)
     for place in (starts, np.maximum(ends - 2, starts), ends - 1):
         shapes = shapes << np.uint64(8) | BYTE_CLASSES[data[place]]
-    for flag in (ends_line, ~changes(hashes, rows), ~changes(np.maximum.accumulate(codes))):
+    for flag in (ends_line, ~changes(hashes, rows), ~is_first(codes_of(phrases))):
         shapes = shapes << np.uint64(1) | flag
     return mix(shapes)
 

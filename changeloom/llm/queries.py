@@ -11,10 +11,15 @@ from changeloom.llm import curriculum, spans
 from changeloom.llm.corpus import read_table, text_or_empty
 from changeloom.llm.exact_dedup import exact_duplicates, normalised
 from changeloom.llm.language import LanguageModel
+from changeloom.llm.near_dedup import JaccardJoin
+from changeloom.llm.packing import Packer
 from changeloom.llm.pii import PiiModel
 from changeloom.llm.pii_labelers import BASE_KINDS
+from changeloom.llm.pivot_search import PivotIndex, quantised
 from changeloom.llm.quality import QualityModel
 from changeloom.llm.secret_scan import BASE_RULES, BlobLedger
+from changeloom.llm.suffix_dedup import remove_repeats
+from changeloom.llm.tokens import tokenizer_definition
 from changeloom.session import scratch_folder
 
 # Weights at the start, middle and end of training. They average 5, 2 and 1: the heavy sources
@@ -34,6 +39,11 @@ def source_curriculum(docs: DataFrame) -> DataFrame:
     return curriculum.plan_curriculum(docs, schedules, share=1.0, max_epochs=3)
 
 
+def word_packer() -> Packer:
+    """Packs the ids of the word-level tokenizer into sequences of 256, 1,024 and 4,096."""
+    return Packer(tokenizer_definition("word_bpe_49k.json"), end_id=2, tiers=(256, 1024, 4096))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good, and whether its label was held out from training."""
     docs = read_table(spark, data_dir, "documents")
@@ -41,6 +51,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(5, 0), "score", "predicted")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many documents it is a near copy of."""
+    return JaccardJoin(words=5, threshold=0.8).classes(read_table(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, the one that stays, and the digest of its text."""
     digest = F.sha2(normalised(text_or_empty()), 256).alias("text_sha256")
@@ -53,6 +68,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(PiiModel.fit(docs).find(docs), [kind.name for kind in BASE_KINDS])
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one already has, and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "CAST(size(spans) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, and at which moments of training."""
     return source_curriculum(read_table(spark, data_dir, "documents"))
@@ -72,6 +98,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(scan.findings, [rule.kind for rule in BASE_RULES])
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum."""
+    pieces = word_packer().pack(read_table(spark, data_dir, "documents"))
+    place = ["sequence_id", "offset", "tier", "step_id"]
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others of highest inner product."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), scale=256)
+    return PivotIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold).alias("held_out")

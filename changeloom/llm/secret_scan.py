@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.corpus import Steps, join_few, text_or_empty
 from changeloom.llm.spans import ARROW_SPANS, SPANS, of_kinds, triggered
+from changeloom.operators.joins import lookup
 from changeloom.session import materialize, small_frame
 from changeloom.storage import files
 
@@ -125,7 +126,7 @@ class BlobLedger:
 
         spans = F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
         blob = F.lower(F.hex("blob")).alias("blob_sha256")
-        found = paths.join(self._spans_by_blob(rules), "blob", "left")
+        found = lookup(paths, self._spans_by_blob(rules), "blob")
         return Scan(found.select("path.*", blob, spans), scanned)
 
     def _scan_unseen(self, addressed: DataFrame, paths: DataFrame, rules: Sequence[Rule]) -> int:
