@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from changeloom.functions.json import LOSSLESS
 from changeloom.operators.joins import join_on
-from changeloom.session import LARGE_WINDOW_ROWS, materialize, threshold
+from changeloom.session import materialize
 
 # MAX_SLICES bounds the sample, the list of cuts and the broadcast table of carried values.
 MAX_SLICES = 8192
@@ -111,11 +111,8 @@ class Ordering:
         """
         columns = [key, *order] if key else list(order)
         places = rows.select(F.struct(*columns).alias("place"))
-        count = places.count()
-        if key and count <= threshold(rows.sparkSession, LARGE_WINDOW_ROWS):
-            return cls(key, tuple(order))
         wanted = _slice_count(rows.sparkSession) * SAMPLES_PER_SLICE
-        sample = places.sample(wanted / max(count, wanted), seed=0)
+        sample = places.sample(wanted / max(places.count(), wanted), seed=0)
         plan = _choose_cuts(sample, key)
         if key and not plan.size:
             return cls(key, tuple(order))
@@ -123,7 +120,7 @@ class Ordering:
         cut_type = ArrayType(places.schema["place"].dataType)
         cuts = F.sort_array(F.from_json(F.lit(plan.text), cut_type, LOSSLESS))
         is_long = _is_among(key, plan.long_keys) if key else F.lit(True)
-        slice_no = F.when(is_long, _cuts_up_to(F.struct(*columns), cuts, plan.size)).otherwise(0)
+        slice_no = F.when(is_long, cuts_up_to(F.struct(*columns), cuts, plan.size)).otherwise(0)
         return cls(key, tuple(order), is_long, slice_no)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
@@ -166,9 +163,13 @@ def number_rows(
     key: str | None = None,
     start: int = 1,
     descending: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
-    """Number rows without gaps in the given order, over the whole frame or within each key."""
-    rows = materialize(rows)
+    """Number rows without gaps in the given order, over the whole frame or within each key.
+
+    The rows are read several times, so they are written out first unless already `stored`.
+    """
+    rows = rows if stored else materialize(rows)
     passed = count_after() if descending else count_before()
     numbered = Ordering.of(rows, key, order).annotate(rows, _passed=passed)
     return numbered.selectExpr(*rows.columns, f"_passed + {int(start)} AS {name}")
@@ -202,7 +203,7 @@ def _is_among(column: str, values: Sequence[object]) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
-def _cuts_up_to(place: Column, cuts: Column, size: int) -> Column:
+def cuts_up_to(place: Column, cuts: Column, size: int) -> Column:
     """How many of the sorted cuts are at or before a place, by binary search."""
     strides = F.lit([2**power for power in reversed(range(max(size, 1).bit_length()))])
 
