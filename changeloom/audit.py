@@ -34,8 +34,8 @@ def audit_log(warehouse: Warehouse) -> Table:
 def log_changes(warehouse: Warehouse, task: str, entries: DataFrame, run: Run) -> None:
     """Append the entries, in the shape of ENTRY_SCHEMA, that this task has not logged yet."""
     log = audit_log(warehouse)
-    stamped = _stamped(entries.distinct(), task, run)
-    log.append(absent_from(log, stamped, run, scope=F.col("task_name") == task), run.label)
+    offered = stamped(entries.distinct(), task, run)
+    log.append(absent_from(log, offered, run, scope=F.col("task_name") == task), run.label)
 
 
 def log_field_changes(
@@ -63,11 +63,11 @@ def failures_logged(warehouse: Warehouse, step: str, run: Run) -> Iterator[None]
         }
         try:
             row = small_frame(warehouse.spark, [entry], ENTRY_SCHEMA)
-            audit_log(warehouse).append(_stamped(row, step, run))
+            audit_log(warehouse).append(stamped(row, step, run))
         except Exception as logging_error:
             error.add_note(f"It could not be written to the audit table: {logging_error}")
         raise
 
 
-def _stamped(entries: DataFrame, task: str, run: Run) -> DataFrame:
+def stamped(entries: DataFrame, task: str, run: Run) -> DataFrame:
     return entries.withColumns({"logged_at": run.time, "task_name": F.lit(task)})

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from changeloom.operators.joins import union_all
 from changeloom.runs import REPLAY_TIMES, Run
 from changeloom.schema import CUSTOMERS, ENVELOPES, SourceTable, parents_first
 from changeloom.session import concurrently, scratch_scope
-from changeloom.sources.envelopes import route, valid_changes
+from changeloom.sources.envelopes import own_and_unrouted, route, valid_changes
 from changeloom.sources.feeds import Feeds
+from changeloom.sources.lake import list_files
+from changeloom.storage.incremental import append_absent
 from changeloom.warehouse import Warehouse
 
 Changes = Mapping[SourceTable, DataFrame]
@@ -21,6 +27,28 @@ Changes = Mapping[SourceTable, DataFrame]
 ADMISSION = {CUSTOMERS: "email IS NOT NULL"}
 
 
+def unmerged(
+    feeds: Feeds, warehouse: Warehouse, tables: Sequence[SourceTable], job: str, run: Run
+) -> Feeds:
+    """The feeds without most of the files that a job's finished runs have merged.
+
+    Each run notes the files that it is the first to see, and reads on from the oldest of them. So
+    a file counts however late it comes, and whatever its rows' `loaded_at`. Reading some files
+    again does no harm. A caller who gives a load window has chosen the rows already.
+    """
+    if feeds.loaded_from or feeds.loaded_before:
+        return feeds
+    seen = warehouse.table(f"state/seen_files/{job}", "path", "modified_ms")
+    logs = {table.feed for table in tables if not table.is_lookup}
+    listed = union_all(list_files(feeds.spark, feeds.path(feed)) for feed in logs)
+    append_absent(seen, listed.select(*seen.keys), run)
+    last_run = warehouse.finished_before(job, run)
+    if last_run is None:
+        return feeds
+    oldest = seen.written_after(last_run).agg(F.min("modified_ms")).first()[0]
+    return replace(feeds, modified_from=sys.maxsize if oldest is None else oldest)
+
+
 def merge_tables(
     feeds: Feeds, warehouse: Warehouse, tables: Sequence[SourceTable], run: Run
 ) -> None:
@@ -43,9 +71,12 @@ def typed_changes(
 def routed_changes(
     envelopes: DataFrame, warehouse: Warehouse, tables: Sequence[SourceTable], run: Run
 ) -> Changes:
-    """Parse envelopes once for all the given tables, and put the invalid ones in quarantine."""
+    """Parse envelopes once for all the given tables, and quarantine the bad ones.
+
+    Those are the tables' invalid envelopes, and all that belong to no source.
+    """
     store = warehouse.routed_envelopes(*(table.domain for table in tables))
-    routed = store.store(route(envelopes, tables), run)
+    routed = store.store(own_and_unrouted(route(envelopes), tables), run)
     return {table: valid_changes(routed, table) for table in tables}
 
 

@@ -40,7 +40,7 @@ def bronze_merge_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Warehouse.scratch(spark).table("bronze/orders", ORDERS.key)
     for run, arrived in load_windows(feeds):
         seen = feeds.loaded_between(None, arrived.loaded_before)
-        merge_above_watermark(target, seen.changes(ORDERS), run)
+        merge_above_watermark(target, seen, ORDERS, run)
     return target.read().select(*ORDERS.columns, "seqno", "op", "commit_ts", "merged_at")
 
 

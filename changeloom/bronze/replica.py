@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,13 @@ from changeloom.operators.latest import IS_DELETE, IS_WRITE, POSITION, last_chan
 from changeloom.operators.net_changes import changed_images, net_changes
 from changeloom.runs import Run
 from changeloom.schema import CHANGE_COLUMNS, SourceTable
+from changeloom.sources.feeds import Feeds
+from changeloom.storage.incremental import signed_changes
 from changeloom.storage.table import Table
 
+# A change is taken to be delivered no earlier than this before its commit, by the two clocks.
+CLOCK_SKEW = timedelta(days=1)
+
 
 @dataclass(frozen=True)
 class Replica:
@@ -21,10 +27,15 @@ class Replica:
 
     Deletes stay as tombstones, hidden from `current`. They keep a late update from reviving a
     deleted row, and let the layers above find the deletes among the recent writes.
+
+    Attributes:
+        collisions: The log of rows that a procedure added, and that the source then displaced by
+            using the same id. It exists from the first time that a procedure allocates ids.
     """
 
     source: SourceTable
     table: Table
+    collisions: Table | None = None
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
         """The rows that exist, optionally only those among some distinct ids."""
@@ -34,8 +45,9 @@ class Replica:
         """Apply a batch of changes. Late, repeated and replayed ones never undo a newer change."""
         key = self.source.key
         winners = last_changes(changes, key)
-        stored = self.table.candidates(run.label, changes.select(key).distinct())
+        stored = self.table.candidates(run.label, changes)
         if stored is not None:
+            self._log_collisions(stored, winners, run)
             held = stored.selectExpr(key, f"{POSITION} AS held")
             winners = winners.join(held, key, "left").where(f"held IS NULL OR {POSITION} > held")
         self.write(winners, run)
@@ -61,36 +73,49 @@ class Replica:
         return self.table.written_after(label)
 
     def signed_changes(self, after: str | None, until: str | None = None) -> DataFrame:
-        """What to add to a sum over the replica to take it from one labelled write to another.
-
-        The rows written in between have `sign` 1, and the rows that they replaced have -1.
-        """
-        changed = self.table.written_after(after, until)
-        signed = changed.selectExpr("*", "1L AS sign")
-        if after is not None:
-            replaced = self.table.as_of(after, among=changed.select(self.source.key))
-            signed = signed.unionByName(replaced.selectExpr("*", "-1L AS sign"))
-        return signed.where(IS_WRITE)
+        """The existing rows written between two labels with `sign` 1, and the replaced with -1."""
+        return signed_changes(self.table, after, until).where(IS_WRITE)
 
     def net_changes_since(self, label: str | None) -> DataFrame:
         """The change feed for a consumer that last read the replica after a labelled run.
 
         Only the ids written since then are compared, not the two whole states.
         """
-        signed = self.signed_changes(label)
-        after = signed.where("sign > 0").select(*self.source.columns)
-        return net_changes(signed.where("sign < 0"), after, self.source.key)
+        return net_changes(*self._sides(label, None), self.source.key)
+
+    def changed_images(self, after: str, until: str) -> DataFrame:
+        """The `old` and `new` source columns of each id that differs between two labels."""
+        return changed_images(*self._sides(after, until), self.source.key)
+
+    def watch_for_collisions(self, run: Run) -> None:
+        """Start the collision log, before the first rows with ids of our own are written."""
+        if not self.collisions.exists():
+            nothing = self.table.read().limit(0)
+            self.collisions.append(self._displaced(nothing, nothing, run))
+
+    def _log_collisions(self, stored: DataFrame, winners: DataFrame, run: Run) -> None:
+        if self.collisions and self.collisions.exists():
+            self.collisions.append(self._displaced(stored, winners, run), run.label)
+
+    def _displaced(self, stored: DataFrame, winners: DataFrame, run: Run) -> DataFrame:
+        own = stored.where(f"seqno IS NULL AND {IS_WRITE}").select(*self.source.columns)
+        claims = winners.selectExpr(self.source.key, "seqno AS displaced_by")
+        return own.join(claims, self.source.key).withColumn("displaced_at", run.time)
+
+    def _sides(self, after: str | None, until: str | None) -> list[DataFrame]:
+        signed = self.signed_changes(after, until)
+        return [signed.where(f"sign = {sign}").select(*self.source.columns) for sign in (-1, 1)]
 
 
-def merge_above_watermark(target: Table, changes: DataFrame, run: Run) -> None:
+def merge_above_watermark(target: Table, feeds: Feeds, source: SourceTable, run: Run) -> None:
     """Merge only the changes committed after the target's newest commit; deletes remove rows.
 
-    The watermark reaches the scan as a literal, so old files are skipped, and the target is never
-    joined. The price is that late changes are lost: `late_changes` shows which, and `Replica`
-    loses none.
+    Dated feed folders from before the watermark are not opened. The price is that late changes
+    are lost: `late_changes` shows which, and `Replica` loses none.
     """
     stored = target.before(run.label)
-    newest = None if stored is None else stored.agg(F.max("commit_ts")).first()[0]
-    taken = changes.where(F.col("commit_ts") > timestamp(newest or EPOCH))
+    newest = (None if stored is None else stored.agg(F.max("commit_ts")).first()[0]) or EPOCH
+    changes = feeds.from_folders_since((newest - CLOCK_SKEW).date()).changes(source)
+    taken = changes.where(F.col("commit_ts") > timestamp(newest))
     deciding = last_changes(taken, *target.keys).withColumn("merged_at", run.time)
     target.merge(deciding, run.label, delete_when=IS_DELETE)

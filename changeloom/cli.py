@@ -52,6 +52,9 @@ OPTIONS = {
     "range_column": {"help": "the column whose ranges are read in parallel"},
     "range_count": {"type": int, "help": "the number of ranges, and so of connections"},
     "mark_column": {"help": "the rising column that holds the high-water mark"},
+    "ids": {"nargs": "+", "type": int, "help": "the ids to write documents for; by default all"},
+    "column": {"help": "the new column's name in the change files"},
+    "column_type": {"help": "its Spark SQL type, such as string or decimal(18,4)"},
     "minimum": {"type": int, "help": "the fewest rows that a replica may have"},
 }
 

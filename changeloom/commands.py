@@ -16,21 +16,27 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom import schema
+from changeloom.bronze.loading import unmerged
+from changeloom.bronze.new_columns import backfill_column, with_column
 from changeloom.marts import documents, exports
 from changeloom.plans.domains import DOMAINS
 from changeloom.plans.hourly import RETRY_WAIT_SECONDS, HourlyRun, landed_feeds, run_metadata
 from changeloom.plans.lake import Lake
+from changeloom.plans.models import verify_models
 from changeloom.plans.shared_reports import build_shared_reports
 from changeloom.plans.smoke import require_passed, run_smoke_checks
 from changeloom.plans.views import publish_views
+from changeloom.plans.write_back import SOURCES, WRITE_BACK, merge_and_write_back
 from changeloom.procedures.catalog import apply_calls
+from changeloom.procedures.change_tasks import AUDITS, run_tasks
 from changeloom.quality import counts, monitoring, reconcile
 from changeloom.quality.constraints import broken_constraints
 from changeloom.quality.data_tests import DataTestsFailed
 from changeloom.queries import ready_made
 from changeloom.runs import Run
+from changeloom.session import small_frame
 from changeloom.sources.database import Database, Extract, KeyRanges
-from changeloom.sources.feeds import Feeds
+from changeloom.sources.feeds import Chosen, Feeds
 from changeloom.sources.lake import read_combined
 from changeloom.sources.landing import land_new_files, raw_table
 from changeloom.sources.sync import load_syncs
@@ -40,7 +46,13 @@ from changeloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-EXPORTS = ("order-json", "order-xml", "customer-json", "warehouse-xml")
+# The kinds of export, and the id that each writes a document for.
+EXPORTS = {
+    "order-json": "order_id",
+    "order-xml": "order_id",
+    "customer-json": "customer_id",
+    "warehouse-xml": "wh_id",
+}
 
 
 def hourly(
@@ -96,11 +108,32 @@ def stream(
 def call(
     spark: SparkSession, procedure: str, feeds: str, warehouse: str, at: datetime
 ) -> DataFrame:
-    """Apply a procedure's calls to the replicas, and show what happened."""
+    """Apply a procedure's new calls to the replicas, and show what happened."""
     calls = Feeds(spark, feeds).read(schema.CALLS)
     return apply_calls(procedure, Warehouse(spark, warehouse), calls, Run.scheduled(at)).report
 
 
+def write_back(spark: SparkSession, feeds: str, warehouse: str, at: datetime) -> None:
+    """Merge orders and payroll, and write totals and statuses that agree with the lines back."""
+    stored, run = Warehouse(spark, warehouse), Run.scheduled(at)
+    arrived = unmerged(Feeds(spark, feeds), stored, SOURCES, WRITE_BACK, run)
+    merge_and_write_back(arrived, stored, run)
+
+
+def audit_changes(spark: SparkSession, warehouse: str, at: datetime) -> None:
+    """Log how orders and list prices have changed since the last call, whatever changed them."""
+    run_tasks(AUDITS, Warehouse(spark, warehouse), Run.scheduled(at))
+
+
+def add_column(
+    spark: SparkSession, source: str, warehouse: str, table: str, column: str, column_type: str
+) -> None:
+    """Fill a newly declared column into a replica, from the raw table at `source`."""
+    declared = {each.name: each for each in schema.TYPED_TABLES}[table.upper()]
+    replica = Warehouse(spark, warehouse).replica(with_column(declared, column, column_type))
+    backfill_column(replica, raw_table(spark, source), column)
+
+
 def sync(spark: SparkSession, feeds: str, target: str) -> None:
     """Append the second ingest path's new syncs to history, and publish the latest records."""
     load_syncs(Feeds(spark, feeds).read(schema.SYNC_RECORDS), target)
@@ -154,17 +187,32 @@ def lake_catalog(spark: SparkSession, source: str, lake: str, database: str = "l
     Lake(spark, lake).run_catalogued(source, database)
 
 
-def export(spark: SparkSession, kind: str, warehouse: str, target: str) -> None:
-    """Write documents per order, customer or warehouse to a new folder."""
-    tables = Warehouse(spark, warehouse)
+def export(
+    spark: SparkSession, kind: str, warehouse: str, target: str, ids: Sequence[int] | None = None
+) -> None:
+    """Write the documents of all orders, customers or warehouses, or of some, to a new folder."""
+    tables, key = Warehouse(spark, warehouse), EXPORTS[kind]
+    if ids:
+        tables = Chosen(tables, small_frame(spark, [{key: each} for each in ids], f"{key} bigint"))
     if kind == "customer-json":
         exports.write_customer_json(documents.CustomerDocuments.of(tables).materialized(), target)
     elif kind == "warehouse-xml":
         sites = tables.current(schema.INV_WAREHOUSES)
         exports.write_warehouse_xml(documents.warehouse_moves(tables), sites, target)
+    elif kind == "order-json":
+        exports.write_order_json(tables, target)
     else:
-        build = {"order-json": documents.order_json, "order-xml": documents.order_xml}[kind]
-        build(tables).write.parquet(target)
+        exports.write_order_xml(tables, target)
+
+
+def check_models(
+    spark: SparkSession, warehouse: str, at: datetime, strict: bool = False
+) -> DataFrame:
+    """Test the keys and references of the staging, intermediate and report models."""
+    report = verify_models(Warehouse(spark, warehouse), Run.scheduled(at))
+    if strict and (failed := report.where("outcome != 'PASS'").collect()):
+        raise DataTestsFailed("; ".join(f"{row.layer} {row.source_table}" for row in failed))
+    return report
 
 
 def validate(spark: SparkSession, warehouse: str, minimum: int = 1) -> DataFrame:
@@ -219,7 +267,7 @@ def query(spark: SparkSession, name: str, feeds: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, target: str) -> None:
-    """Rewrite a table that no job is writing into one folder, and name the superseded folders."""
+    """Rewrite a table that no job is writing into even ranges, and name the superseded folders."""
     table = Table.stored_at(spark, target)
     table.compact()
     for folder in table.superseded():

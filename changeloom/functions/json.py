@@ -1,8 +1,9 @@
 """Strictly typed reading of untrusted JSON, and lossless writing.
 
 Text is parsed once into a VARIANT, which remembers each value's JSON form. A value is readable
-only if it has the form of its declared type and fits it; numbers may also come in quotes. The
-expressions are built as SQL text, because a payload needs hundreds of them.
+only if it has the form of its declared type and fits it; numbers may also come in quotes. An
+amount fits if its whole digits do: further decimals are rounded, halves away from zero, as in any
+cast. The expressions are built as SQL text, because a payload needs hundreds of them.
 """
 
 from __future__ import annotations
@@ -35,7 +36,11 @@ def with_parsed(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first of two array elements, and counts only if the second, its own hash, is reached. The
     one-element `explode` keeps Catalyst from repeating the parse in every later filter.
+
+    Of repeated member names the last counts. Spark has only a session setting for that, which is
+    turned on here; without it, a repeat in any nested member would make the whole text unreadable.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64({text}) AS string), ']'))"
     is_whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
     value = f"if({is_whole}, try_variant_get(_sealed, '$[0]', '{shape}'), NULL)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.functions.money import money_text_sql
 
-DEFAULT_SERIES, LONGEST_SERIES = 1000, 5000
+DEFAULT_SERIES = 1000
 
 
 def register_functions(order_lines: DataFrame) -> None:
@@ -27,6 +27,6 @@ def register_functions(order_lines: DataFrame) -> None:
 
 def number_series(spark: SparkSession, length: int | None = None) -> DataFrame:
     """The count and sum of the numbers from 1 to `length`: a tiny job with a known answer."""
-    last = min(DEFAULT_SERIES if length is None else length, LONGEST_SERIES)
+    last = DEFAULT_SERIES if length is None else length
     numbers = spark.range(1, last + 1)
     return numbers.selectExpr("count(*) AS num_rows", "coalesce(sum(id), 0) AS sum_n")

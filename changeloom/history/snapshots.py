@@ -69,7 +69,7 @@ class History:
         key, changed = self.source.key, replica.changed_since(self.table.last_label())
         unless_deleted = F.when(F.expr(IS_WRITE), new_version(self.source, run))
         latest = changed.select(key, unless_deleted.alias("new"))
-        self._record(latest, self.table.candidates(run.label, changed.select(key)), "left", run)
+        self._record(latest, self.table.candidates(run.label, changed), "left", run)
 
     def _record(self, latest: DataFrame, stored: DataFrame | None, how: str, run: Run) -> None:
         if run.precedes(self.table.last_label()):

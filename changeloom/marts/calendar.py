@@ -12,7 +12,7 @@ FIRST_DAY, LAST_DAY = date(2020, 1, 1), date(2034, 12, 31)
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One row per day. Weeks are ISO weeks, Sunday is day 0, and fiscal years start in January."""
     days = spark.range((last - first).days + 1, numPartitions=1).selectExpr(
-        f"date_add(DATE '{first:%Y-%m-%d}', CAST(id AS int)) AS d"
+        f"date_add(DATE '{first.isoformat()}', CAST(id AS int)) AS d"
     )
     return days.selectExpr(
         "d AS calendar_date",
@@ -40,3 +40,10 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
         "trunc(d, 'quarter') AS first_day_of_quarter",
         "trunc(d, 'year') AS first_day_of_year",
     )
+
+
+def calendar_around(rows: DataFrame, column: str) -> DataFrame:
+    """The calendar, extended where needed to hold every date in a column."""
+    span = rows.selectExpr(f"min({column})", f"max({column})").first()
+    days = [FIRST_DAY, LAST_DAY, *filter(None, span)]
+    return calendar(rows.sparkSession, min(days), max(days))

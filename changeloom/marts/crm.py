@@ -24,15 +24,6 @@ def enrich_opportunities(opportunities: DataFrame, accounts: DataFrame) -> DataF
     return lookup(opportunities, owners, "account_id")
 
 
-def opportunity_summary(enriched: DataFrame) -> DataFrame:
-    """Number, total and mean amount of opportunities per region and stage."""
-    totals = enriched.groupBy("region", "stage").agg(
-        F.count("*").alias("opp_count"),
-        F.sum(F.col("amount_usd").cast(WIDE_DOLLARS)).alias("total_amount_usd"),
-    )
-    return totals.selectExpr("*", "CAST(total_amount_usd AS double) / opp_count AS avg_amount_usd")
-
-
 def activity_then_and_now(activities: DataFrame, moment: datetime) -> DataFrame:
     """Daily activity as the log stood at a moment, beside the same figures today.
 

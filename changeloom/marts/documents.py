@@ -1,4 +1,7 @@
-"""JSON and XML documents per order, customer and warehouse."""
+"""JSON and XML documents per order, customer and warehouse.
+
+For the documents of some ids only, pass `Chosen(tables, ids)`.
+"""
 
 from __future__ import annotations
 
@@ -11,22 +14,28 @@ from changeloom.functions.money import line_total
 from changeloom.functions.xml import element, text_element
 from changeloom.marts.inventory import stock_orders
 from changeloom.operators.joins import lookup
-from changeloom.operators.lists import joined_text, list_blocks, whole_lists
+from changeloom.operators.lists import joined_text, list_blocks, text_blocks, whole_lists
 from changeloom.operators.ordered import number_rows
 from changeloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from changeloom.session import concurrently, materialize
 from changeloom.sources.feeds import Tables
 
 
-def order_json(tables: Tables, keep_nulls: bool = False) -> DataFrame:
-    """Each order's lines with an existing product as one JSON array, by ascending line id."""
+def json_line_blocks(tables: Tables, keep_nulls: bool = False) -> DataFrame:
+    """The lines with an existing product as JSON objects, in `text_blocks` per order."""
     products = tables.current(PRODUCTS).select("product_id", "sku")
     lines = lookup(tables.current(ORDER_ITEMS), products, "product_id", how="inner")
     members = "struct(order_item_id, product_id, quantity, unit_price, line_total, sku)"
     line = f"to_json({members}, map('ignoreNullFields', '{not keep_nulls}'))"
+    return text_blocks(lines, "order_id", "order_item_id", line, ",")
+
+
+def order_json(tables: Tables, keep_nulls: bool = False) -> DataFrame:
+    """Each order's lines with an existing product as one JSON array, by ascending line id."""
+    lines = joined_text(json_line_blocks(tables, keep_nulls), "order_id", ",")
     return (
         tables.current(ORDERS)
-        .join(joined_text(lines, "order_id", "order_item_id", line, ","), "order_id", "left")
+        .join(lines, "order_id", "left")
         .selectExpr(
             "order_id",
             "coalesce(entry_count, 0) AS line_count",
@@ -35,8 +44,8 @@ def order_json(tables: Tables, keep_nulls: bool = False) -> DataFrame:
     )
 
 
-def order_xml(tables: Tables) -> DataFrame:
-    """Each order with its customer and lines as XML; an empty bundle if it has no customer."""
+def xml_line_blocks(tables: Tables) -> DataFrame:
+    """The lines with an existing product as Line elements, in `text_blocks` per order."""
     line = element(
         "Line",
         element("OrderItemId", "order_item_id"),
@@ -46,33 +55,46 @@ def order_xml(tables: Tables) -> DataFrame:
         text_element("SKU", "sku"),
         text_element("ProductName", "product_name"),
     )
+    products = tables.current(PRODUCTS).select("product_id", "sku", "product_name")
+    priced = tables.current(ORDER_ITEMS).withColumn("line_total", line_total())
+    lines = lookup(priced, products, "product_id", how="inner")
+    return text_blocks(lines, "order_id", "order_item_id", line)
+
+
+def xml_order_frames(tables: Tables) -> DataFrame:
+    """The `opening` and `closing` around each order's lines; an empty bundle without a customer."""
     customer = element(
         "Customer",
         text_element("CustomerCode", "customer_code"),
         text_element("FullName", "full_name"),
         text_element("Country", "country"),
     )
-    order = element(
-        "Order",
+    header = (
+        "'<OrderBundle><Order>'",
         element("OrderId", "order_id"),
         element("OrderDate", "order_date"),
         text_element("Status", "status"),
         element("TotalAmount", "total_amount"),
         "customer_xml",
-        "coalesce(text, '')",
     )
-    products = tables.current(PRODUCTS).select("product_id", "sku", "product_name")
-    priced = tables.current(ORDER_ITEMS).withColumn("line_total", line_total())
-    lines = lookup(priced, products, "product_id", how="inner")
     customers = tables.current(CUSTOMERS).selectExpr("customer_id", f"{customer} AS customer_xml")
-    bundle = element("OrderBundle", order)
+    return lookup(tables.current(ORDERS), customers, "customer_id").selectExpr(
+        "order_id",
+        "customer_xml IS NOT NULL AS has_customer",
+        f"nvl2(customer_xml, concat({', '.join(header)}), '<OrderBundle/>') AS opening",
+        "nvl2(customer_xml, '</Order></OrderBundle>', '') AS closing",
+    )
+
+
+def order_xml(tables: Tables) -> DataFrame:
+    """Each order with its customer and lines as XML; an empty bundle if it has no customer."""
     return (
-        lookup(tables.current(ORDERS), customers, "customer_id")
-        .join(joined_text(lines, "order_id", "order_item_id", line), "order_id", "left")
+        xml_order_frames(tables)
+        .join(joined_text(xml_line_blocks(tables), "order_id"), "order_id", "left")
         .selectExpr(
             "order_id",
-            "if(customer_xml IS NULL, 0, coalesce(entry_count, 0)) AS line_count",
-            f"if(customer_xml IS NULL, '<OrderBundle/>', {bundle}) AS order_xml",
+            "if(has_customer, coalesce(entry_count, 0), 0) AS line_count",
+            "concat_ws('', opening, if(has_customer, text, NULL), closing) AS order_xml",
         )
     )
 
@@ -110,11 +132,6 @@ class CustomerDocuments:
         jobs = (partial(materialize, part) for part in (self.customers, self.orders, self.items))
         return CustomerDocuments(*concurrently(self.customers.sparkSession, jobs))
 
-    def restricted(self, customer_ids: DataFrame, how: str) -> CustomerDocuments:
-        """The parts of some distinct customers ('left_semi'), or of all others ('left_anti')."""
-        parts = (self.customers, self.orders, self.items)
-        return CustomerDocuments(*(lookup(p, customer_ids, "customer_id", how=how) for p in parts))
-
     def profiles(self) -> DataFrame:
         """One nested row per customer, with `order_list` and `item_list`."""
         orders = whole_lists(self.orders, "customer_id", "orders")

@@ -1,95 +1,85 @@
-"""Write documents to files. A document of any size is streamed, and never held in memory."""
+"""Write documents to files, in one layout whatever their size.
+
+Separate tasks render blocks of a bounded number of entries. The task that owns a document only
+puts the finished blocks in order and streams them into its file, so no document is ever in memory.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.marts.documents import CustomerDocuments
-from changeloom.operators.joins import union_all
-from changeloom.operators.ordered import Ordering, previous, sum_before
-from changeloom.session import materialize
-
-ENTRIES_PER_FILE = 1_000_000
-
-
-def write_in_parts(
-    pieces: DataFrame, key: str, path: str, separator: str, entries_per_file: int
-) -> None:
-    """Write each key's `text` pieces to `<key>=N/part=000000`, ending each with `separator`.
-
-    A piece's `place` is the number of entries before it. A long document goes on in further parts,
-    which separate tasks write. Joined in name order, they are the document.
-    """
-    (
-        pieces.withColumn("part", F.expr(f"format_string('%06d', place DIV {entries_per_file})"))
-        .repartition(key, "part")
-        .sortWithinPartitions(key, "part", "place")
-        .select(key, "part", "text")
-        .write.partitionBy(key, "part")
-        .text(path, lineSep=separator)
-    )
-
-
-def write_warehouse_xml(
-    moves: DataFrame, warehouses: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE
-) -> None:
-    """Write one document per warehouse from `warehouse_moves`, also where there are none."""
-    counts = moves.groupBy("wh_id").agg(F.count("*").alias("moves"))
-    tags = warehouses.join(counts, "wh_id", "left").selectExpr(
-        "wh_id",
-        "stack(2, 0L, '<Warehouse>', coalesce(moves, 0) + 1, '</Warehouse>') AS (place, xml)",
-    )
-    pieces = moves.selectExpr("wh_id", "move_no AS place", "move_xml AS xml").unionByName(tags)
-    # No white space may lie between elements, so each piece's final '>' serves as the separator.
-    unended = pieces.withColumn("text", F.expr("left(xml, length(xml) - 1)"))
-    write_in_parts(unended, "wh_id", path, ">", entries_per_file)
-
-
-def write_customer_json(
-    documents: CustomerDocuments, path: str, entries_per_file: int = ENTRIES_PER_FILE
-) -> None:
-    """Write one JSON document per customer, with members `customer`, `orders` and `items`.
-
-    They become JSON lines under `lines`, except those with more than `entries_per_file` orders and
-    items, which go under `large` in parts. The documents are read twice, so materialize them.
-    """
-    lists = (documents.orders, documents.items)
-    sizes = union_all(blocks.select("customer_id", "entry_count") for blocks in lists)
-    totals = sizes.groupBy("customer_id").agg(F.sum("entry_count").alias("entries"))
-    oversized = totals.where(F.col("entries") > entries_per_file)
-    large = materialize(documents.customers.join(oversized, "customer_id").select("customer_id"))
-    if not large.isEmpty():
-        pieces = _json_pieces(documents.restricted(large, "left_semi"))
-        write_in_parts(pieces, "customer_id", f"{path}/large", "\n", entries_per_file)
-        documents = documents.restricted(large, "left_anti")
-    documents.profiles().select(
-        F.struct(*documents.customers.columns).alias("customer"),
-        F.col("order_list").alias("orders"),
-        F.col("item_list").alias("items"),
-    ).write.json(f"{path}/lines")
-
-
-def _json_pieces(documents: CustomerDocuments) -> DataFrame:
-    """Documents in five sections: opening, orders, the text between the lists, items, closing."""
-    customer = f"to_json(struct({', '.join(documents.customers.columns)}))"
+from changeloom.marts import documents
+from changeloom.operators.joins import children_of, lookup, union_all
+from changeloom.operators.lists import text_blocks
+from changeloom.schema import ORDERS
+from changeloom.sources.feeds import Tables
+
+# Whether a row is the first of its partition, and so of its file.
+STARTS_FILE = f"monotonically_increasing_id() % {2**33} = 0"
+
+
+def write_customer_json(parts: documents.CustomerDocuments, path: str) -> None:
+    """Write a JSON line per customer, with members `customer`, `orders` and `items`."""
+    customer = f"to_json(struct({', '.join(parts.customers.columns)}))"
     opening = f"""concat('{{"customer":', {customer}, ',"orders":[')"""
-    frames = documents.customers.selectExpr(
-        "customer_id",
-        f"""stack(3, 0, {opening}, 2, '],"items":[', 4, ']}}') AS (section, text)""",
-        "1L AS entry_count",
-        "array(0L) AS block",
-    )
-    listed = ("customer_id", "trim(BOTH '[]' FROM to_json(entries)) AS text", "entry_count")
-    orders = documents.orders.selectExpr(*listed, "1 AS section", "block")
-    items = documents.items.selectExpr(*listed, "3 AS section", "array(block) AS block")
-    pieces = union_all([frames, orders, items])
-
-    # Only the pieces' sizes are put in order, so their text never gathers in one task.
-    sizes = pieces.drop("text")
-    places = Ordering.of(sizes, "customer_id", ["section", "block"]).annotate(
-        sizes, place=sum_before("entry_count"), prior=previous("section")
-    )
-    placed = pieces.join(places, ["customer_id", "section", "block"])
-    text = "if(section = prior.section, concat(',', text), text) AS text"
-    return placed.selectExpr("customer_id", "place", text)
+    frames = (opening, """'],"items":['""", "']}'")
+    listed = ("customer_id", "trim(BOTH '[]' FROM to_json(entries)) AS text", "block")
+    rendered = (blocks.selectExpr(*listed) for blocks in (parts.orders, parts.items))
+    lists = [_with_commas(blocks, "customer_id") for blocks in rendered]
+    _write_lines(_pieces(parts.customers, "customer_id", frames, lists), path, " ")
+
+
+def write_order_json(tables: Tables, path: str) -> None:
+    """Write a JSON line per order, with members `order_id` and `lines`."""
+    frames = ("""concat('{"order_id":', order_id, ',"lines":[')""", "']}'")
+    lines = _with_commas(documents.json_line_blocks(tables), "order_id")
+    _write_lines(_pieces(tables.current(ORDERS), "order_id", frames, [lines]), path, " ")
+
+
+def write_order_xml(tables: Tables, path: str) -> None:
+    """Write each order's XML document on a line, with line breaks in its text as references."""
+    orders = documents.xml_order_frames(tables)
+    lines = children_of(documents.xml_line_blocks(tables), orders.where("has_customer"), "order_id")
+    pieces = _pieces(orders, "order_id", ("opening", "nullif(closing, '')"), [lines])
+    one_line = F.expr(r"replace(replace(text, '\n', '&#10;'), '\r', '&#13;')")
+    _write_lines(_unended(pieces.dropna(subset="text").withColumn("text", one_line)), path, ">")
+
+
+def write_warehouse_xml(moves: DataFrame, warehouses: DataFrame, path: str) -> None:
+    """Write each warehouse's document from `warehouse_moves`, as the one file in `wh_id=N`."""
+    blocks = text_blocks(moves, "wh_id", "move_no", "move_xml")
+    pieces = _pieces(warehouses, "wh_id", ("'<Warehouse>'", "'</Warehouse>'"), [blocks])
+    ordered = _unended(pieces).withColumnRenamed("key", "wh_id").repartition("wh_id")
+    texts = ordered.sortWithinPartitions("wh_id", "section", "block").select("wh_id", "text")
+    texts.write.option("maxRecordsPerFile", 0).partitionBy("wh_id").text(path, lineSep=">")
+
+
+def _pieces(
+    owners: DataFrame, key: str, frames: tuple[str, ...], lists: list[DataFrame]
+) -> DataFrame:
+    """Each owner's texts of `frames`, with the blocks of one of `lists` between each two."""
+    stacked = ", ".join(f"{2 * number}, {text}" for number, text in enumerate(frames))
+    pieces = [owners.selectExpr(key, f"stack({len(frames)}, {stacked}) AS (section, text)")]
+    for number, blocks in enumerate(lists):
+        owned = children_of(blocks, owners, key)
+        pieces.append(owned.selectExpr(key, f"{2 * number + 1} AS section", "block", "text"))
+    return union_all(pieces).withColumnRenamed(key, "key")
+
+
+def _with_commas(blocks: DataFrame, key: str) -> DataFrame:
+    firsts = blocks.groupBy(key).agg(F.min("block").alias("first_block"))
+    text = F.expr("if(block = first_block, text, concat(',', text))")
+    return lookup(blocks, firsts, key).withColumn("text", text)
+
+
+def _unended(pieces: DataFrame) -> DataFrame:
+    """Spark ends each row with a separator. In XML, a piece's own final '>' must serve as that."""
+    return pieces.withColumn("text", F.expr("left(text, length(text) - 1)"))
+
+
+def _write_lines(pieces: DataFrame, path: str, separator: str) -> None:
+    ordered = pieces.repartition("key").sortWithinPartitions("key", "section", "block")
+    marked = ordered.withColumn("starts_file", F.expr(STARTS_FILE))
+    texts = marked.selectExpr(r"if(section = 0 AND NOT starts_file, concat('\n', text), text)")
+    texts.write.option("maxRecordsPerFile", 0).text(path, lineSep=separator)

@@ -7,14 +7,20 @@ function returns the table that it maintains.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom import schema
-from changeloom.functions.money import value_of
 from changeloom.functions.time import year_month
-from changeloom.marts.crm import enrich_opportunities, opportunity_summary
-from changeloom.marts.inventory import enrich_movements
+from changeloom.marts.crm import WIDE_DOLLARS, enrich_opportunities
+from changeloom.marts.inventory import (
+    STOCK_MEASURES,
+    enrich_movements,
+    stock_contributions,
+    stock_position,
+)
 from changeloom.marts.orders import (
     LINE_MEASURES,
     customer_dimension,
@@ -26,20 +32,24 @@ from changeloom.marts.orders import (
     with_line_totals,
 )
 from changeloom.marts.payroll import enrich_payroll_lines, payroll_summary
-from changeloom.operators.joins import children_of, matching, union_all
+from changeloom.operators.joins import children_of, matching, named_by, union_all
 from changeloom.operators.latest import IS_WRITE
 from changeloom.runs import Run
-from changeloom.session import materialize
+from changeloom.session import concurrently, materialize
 from changeloom.storage.incremental import (
     absent_from,
     accumulate,
-    batch_for,
     merge_changed,
     refresh_groups,
+    signed_changes,
 )
 from changeloom.storage.table import Table
 from changeloom.warehouse import Warehouse
 
+OPPORTUNITY_MEASURES = ("opp_count", "total_amount_usd")
+# A month is free text, so its hash names its partition.
+MONTH_SLOTS = 32
+
 
 def rebuild_customer_dimension(warehouse: Warehouse, run: Run) -> Table:
     """Replace `dim_customers` with the open customer versions."""
@@ -67,22 +77,58 @@ def refresh_line_totals(warehouse: Warehouse) -> Table:
     return totals
 
 
-def refresh_order_fact(warehouse: Warehouse, run: Run) -> Table:
-    """Merge `fct_orders` for the orders whose header, lines, customer or repeat flag changed."""
-    fact, totals = warehouse.table("gold/fct_orders", "order_id"), refresh_line_totals(warehouse)
+def refresh_first_orders(warehouse: Warehouse) -> Table:
+    """Keep each customer's first order, so that the repeat flag needs no scan of all orders.
+
+    A new version is compared with the stored first order only. A customer's orders are searched
+    again just where that first order has itself moved to another customer or date.
+    """
+    firsts = warehouse.table("silver/first_orders", "customer_id")
+    history = warehouse.history(schema.ORDERS)
+    since, until = firsts.last_label(), history.table.last_label()
+    if since is None:
+        firsts.merge(first_orders(history.open_versions()), until)
+    elif since != until:
+        versions = history.table.written_after(since, until)
+        opened, customers = versions.where("is_open"), versions.select("customer_id").distinct()
+        held = firsts.read(among=customers).selectExpr(
+            "customer_id", "first_order_id AS order_id", "first_order_date AS order_date"
+        )
+        renewed = matching(held, opened, "order_id")
+        moved = materialize(renewed.join(opened, held.columns, "left_anti"))
+        standing = [opened, held.dropna().join(moved, "order_id", "left_anti")]
+        if not moved.isEmpty():
+            standing.append(children_of(history.open_versions(), moved, "customer_id"))
+        found = first_orders(union_all(rows.select(*held.columns) for rows in standing))
+        firsts.merge(customers.join(found, "customer_id", "left"), until)
+    return firsts
+
+
+def refresh_order_fact(warehouse: Warehouse, run: Run, restate: bool = False) -> Table:
+    """Merge `fct_orders` for the existing orders that have a new version or other line figures.
+
+    Any other row stays as it was last written. With `restate`, rows also follow their customer,
+    their repeat flag and the lines of deleted orders, so that the fact always equals a rebuild.
+    """
+    fact = warehouse.table("gold/fct_orders", "order_id")
+    inputs = [partial(refresh_line_totals, warehouse), partial(refresh_first_orders, warehouse)]
+    totals, firsts = concurrently(warehouse.spark, inputs)
     orders, customers = map(warehouse.history, (schema.ORDERS, schema.CUSTOMERS))
-    if fact.exists():
-        stale, firsts = _stale_orders(warehouse, fact, totals)
-        buyers = firsts.select("customer_id")
-    else:
-        stale, firsts, buyers = None, first_orders(orders.open_versions()), None
-    rows = order_fact(
-        orders.open_versions(among=stale),
-        firsts,
-        customers.open_versions(among=buyers),
-        totals.read(among=stale),
-    )
-    merge_changed(fact, rows, run)
+
+    def rows_for(versions: DataFrame, ids: DataFrame | None) -> DataFrame:
+        buyers = None if ids is None else versions.select("customer_id").distinct()
+        known = (firsts.read(buyers), customers.open_versions(buyers), totals.read(ids))
+        return order_fact(versions, *known)
+
+    if not fact.exists():
+        merge_changed(fact, rows_for(orders.open_versions(), None), run)
+    elif restate:
+        stale = _orders_to_restate(warehouse, fact, totals, firsts)
+        merge_changed(fact, rows_for(orders.open_versions(stale), stale), run)
+    elif not fact.has(run.label):
+        due = _due_versions(warehouse, fact, totals)
+        rows = rows_for(due, due.select("order_id"))
+        fact.merge(rows.withColumn("updated_at", run.time), run.label)
     return fact
 
 
@@ -125,93 +171,143 @@ def append_line_fact(warehouse: Warehouse, run: Run) -> Table:
     return fact
 
 
-def refresh_payroll_summary(warehouse: Warehouse, run: Run) -> Table:
-    """Append new payroll lines to their journal, and merge the groups of `fct_payroll_summary`."""
-    journal = warehouse.table("silver/payroll_journal", "line_id")
+def append_payroll_journal(warehouse: Warehouse, run: Run) -> Table:
+    """Append the new payroll lines to their journal, in which each month lies in one partition."""
+    journal = warehouse.table("silver/payroll_journal", "line_id", partition_by=["month_slot"])
     lines = _new_rows(warehouse, schema.ERP_PAYROLL_LINES, journal, run)
     runs = _parents(warehouse, schema.ERP_PAYROLL_RUNS, lines, journal)
     employees = _parents(warehouse, schema.ERP_EMPLOYEES, lines, journal)
     departments = warehouse.current(schema.ERP_DEPARTMENTS)
-    journal.append(enrich_payroll_lines(lines, runs, employees, departments), run.label)
+    enriched = enrich_payroll_lines(lines, runs, employees, departments)
+    slotted = enriched.withColumn("month_slot", F.pmod(F.hash("run_month"), F.lit(MONTH_SLOTS)))
+    journal.append(slotted.hint("rebalance", "month_slot"), run.label)
+    return journal
 
+
+def refresh_payroll_summary(warehouse: Warehouse, run: Run) -> Table:
+    """Merge the groups of `fct_payroll_summary` to which the journal has added lines."""
     keys = ("run_month", "dept_code")
     summary = warehouse.table("gold/fct_payroll_summary", *keys, nulls_match=True)
-    refresh_groups(summary, journal, payroll_summary, run)
+    refresh_groups(summary, append_payroll_journal(warehouse, run), payroll_summary, run)
     return summary
 
 
 def refresh_opportunity_summary(warehouse: Warehouse, run: Run) -> Table:
-    """Merge the changed groups of `fct_opportunity_summary`, and remove the emptied ones.
+    """Add the differences to `fct_opportunity_summary`, and remove the emptied groups.
 
     Deleted opportunities go on counting with their last values, as their history stays open.
     """
-    known = warehouse.table("silver/known_opportunities", "opp_id")
-    since = known.last_label()
-    columns = schema.CRM_OPPORTUNITIES.columns
-    changed = warehouse.replica(schema.CRM_OPPORTUNITIES).changed_since(since)
-    stale = changed.where(IS_WRITE).select(*columns)
-    if known.exists():
-        moved = warehouse.replica(schema.CRM_ACCOUNTS).changed_since(since)
-        regrouped = children_of(known.read(), moved, "account_id").select(*columns)
-        stale = batch_for(known, stale.unionByName(regrouped.join(stale, "opp_id", "left_anti")))
-    accounts = _parents(warehouse, schema.CRM_ACCOUNTS, stale, known)
-    known.merge(enrich_opportunities(stale, accounts), run.label)
-
+    sums = _refresh_account_sums(warehouse, run)
     summary = warehouse.table("gold/fct_opportunity_summary", "region", "stage", nulls_match=True)
-    merge_changed(summary, opportunity_summary(known.read()), run, complete=True)
+    until = sums.last_label()
+    signed = signed_changes(sums, summary.last_label(), until)
+    accumulate(
+        summary,
+        _signed_sums(signed, *summary.keys).where("opp_count != 0 OR total_amount_usd != 0"),
+        dict.fromkeys(OPPORTUNITY_MEASURES, F.sum),
+        until,
+        delete_when="opp_count = 0",
+        avg_amount_usd=F.expr("try_divide(CAST(total_amount_usd AS double), opp_count)"),
+        updated_at=run.time,
+    )
     return summary
 
 
-def refresh_stock_position(warehouse: Warehouse, run: Run) -> Table:
-    """Append new movements to their journal, and add them to `fct_inventory_position`."""
+def append_movement_journal(warehouse: Warehouse, run: Run) -> Table:
+    """Append the new stock movements to their journal, each enriched once and never again."""
     journal = warehouse.table("silver/movement_journal", "mov_id")
     movements = _new_rows(warehouse, schema.INV_STOCK_MOVEMENTS, journal, run)
     sites = warehouse.current(schema.INV_WAREHOUSES)
     skus = _parents(warehouse, schema.INV_SKU, movements, journal)
     journal.append(enrich_movements(movements, sites, skus), run.label)
+    return journal
+
 
-    keys = ("wh_code", "sku_code")
+def refresh_stock_position(warehouse: Warehouse, run: Run) -> Table:
+    """Merge the changed groups of `fct_inventory_position`, and remove the emptied ones.
+
+    Quantities are kept per pair of ids, by adding new movements and taking back corrected and
+    deleted ones. Codes and costs are attached afterwards, so that they can change in any way.
+    """
+    stock = warehouse.table("silver/stock_by_id", "sku_id", "wh_id")
+    movements = warehouse.replica(schema.INV_STOCK_MOVEMENTS)
+    until = movements.table.last_label()
+    steps = stock_contributions(movements.signed_changes(stock.last_label(), until))
+    accumulate(stock, steps, STOCK_MEASURES, until, delete_when="movement_count = 0")
+
+    keys = ("sku_code", "wh_code")
     position = warehouse.table("gold/fct_inventory_position", *keys, nulls_match=True)
-    added = journal.written_after(position.last_label())
-    described = dict.fromkeys(("wh_location", "sku_description", "unit_cost"), F.max)
-    accumulate(
-        position,
-        added.withColumnRenamed("qty_change", "current_qty"),
-        {**described, "current_qty": F.sum},
-        journal.last_label(),
-        stock_value_usd=value_of("current_qty", "unit_cost"),
-    )
+    skus = warehouse.history(schema.INV_SKU).open_versions()
+    rows = stock_position(stock.read(), warehouse.current(schema.INV_WAREHOUSES), skus)
+    merge_changed(position, rows, run, complete=True)
     return position
 
 
-def _touched_orders(fact: Table, headers: Table, totals: Table) -> DataFrame:
-    """The orders whose header or line totals have been written since a fact's last run."""
-    changed = (table.written_after(fact.last_label()) for table in (headers, totals))
-    return batch_for(totals, union_all(rows.select("order_id") for rows in changed).distinct())
+def _refresh_account_sums(warehouse: Warehouse, run: Run) -> Table:
+    """Opportunities summed per account and stage, so that an account changes region in few rows."""
+    known = warehouse.table("silver/known_opportunities", "opp_id")
+    changed = warehouse.replica(schema.CRM_OPPORTUNITIES).changed_since(known.last_label())
+    known.merge(changed.where(IS_WRITE).select(*schema.CRM_OPPORTUNITIES.columns), run.label)
+
+    sums = warehouse.table("silver/opportunities_by_account", "account_id", "stage")
+    since, until = sums.last_label(), known.last_label()
+    amount = f"CAST(amount_usd AS {WIDE_DOLLARS}) AS total_amount_usd"
+    signed = signed_changes(known, since, until)
+    steps = signed.selectExpr(*sums.keys, "sign", "1L AS opp_count", amount)
+    concerned = None
+    if since:
+        moved = warehouse.replica(schema.CRM_ACCOUNTS).changed_since(since)
+        concerned = _ids("account_id", steps, moved)
+        steps = union_all([steps, sums.read(among=concerned).withColumn("sign", F.lit(1))])
+    accounts = warehouse.current(schema.CRM_ACCOUNTS, wanted=concerned)
+    sums.merge(enrich_opportunities(_signed_sums(steps, *sums.keys), accounts), until)
+    return sums
+
+
+def _signed_sums(signed: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.expr(f"sum(if(sign > 0, {m}, -{m})) AS {m}") for m in OPPORTUNITY_MEASURES)
+    return signed.groupBy(*keys).agg(*sums)
+
+
+def _ids(key: str, *frames: DataFrame) -> DataFrame:
+    return materialize(union_all(rows.select(key) for rows in frames).distinct())
+
+
+def _touched_orders(fact: Table, *tables: Table) -> DataFrame:
+    """The orders that any of the tables has written since a fact's last run."""
+    return _ids("order_id", *(table.written_after(fact.last_label()) for table in tables))
 
 
-def _stale_orders(warehouse: Warehouse, fact: Table, totals: Table) -> tuple[DataFrame, DataFrame]:
-    """The ids whose row in the order fact may be out of date, and their customers' first orders.
+def _due_versions(warehouse: Warehouse, fact: Table, totals: Table) -> DataFrame:
+    """The open versions of existing orders whose fact row is older, or has other line figures."""
+    history, headers = warehouse.history(schema.ORDERS), warehouse.replica(schema.ORDERS)
+    touched = _touched_orders(fact, history.table, headers.table, totals)
+    versions = matching(history.open_versions(touched), headers.current(touched), "order_id")
+    figures = f"struct({', '.join(LINE_MEASURES)})"
+    held = fact.read(touched).selectExpr("order_id", "updated_at", f"{figures} AS figures")
+    compared = with_line_totals(versions, totals.read(touched)).join(held, "order_id", "left")
+    due = compared.where(f"valid_from > updated_at OR NOT {figures} <=> figures")
+    return materialize(due.select(*versions.columns))
+
+
+def _orders_to_restate(
+    warehouse: Warehouse, fact: Table, totals: Table, firsts: Table
+) -> DataFrame:
+    """The ids whose row in the order fact may differ from a rebuild.
 
     A touched order can also alter the repeat flag of its customer's old and new first order. It
     alters no other, so one order of a very large customer does not refresh all the rest.
     """
-    history = warehouse.history(schema.ORDERS)
-    touched = _touched_orders(fact, history.table, totals)
-    customer_versions = warehouse.history(schema.CUSTOMERS).table.written_after(fact.last_label())
-    changed_customers = customer_versions.select("customer_id").distinct()
-    owners = (history.open_versions(among=touched), fact.read(among=touched), changed_customers)
-    concerned = materialize(union_all(rows.select("customer_id") for rows in owners).distinct())
-
-    orders = history.open_versions()
-    firsts = materialize(first_orders(children_of(orders, concerned, "customer_id")))
-    stale = (
-        touched,
-        firsts.withColumnRenamed("first_order_id", "order_id"),
-        matching(fact.read().where("NOT is_repeat_customer"), concerned, "customer_id"),
-        children_of(orders, changed_customers, "customer_id"),
+    history, since = warehouse.history(schema.ORDERS), fact.last_label()
+    customers = warehouse.history(schema.CUSTOMERS).table.written_after(since)
+    if not firsts.has(since):
+        return _ids("order_id", history.open_versions())
+    return _ids(
+        "order_id",
+        *(table.written_after(since) for table in (history.table, totals)),
+        signed_changes(firsts, since).withColumnRenamed("first_order_id", "order_id"),
+        named_by(history.open_versions(), customers, "customer_id"),
     )
-    return materialize(union_all(rows.select("order_id") for rows in stale).distinct()), firsts
 
 
 def _new_rows(
@@ -219,7 +315,7 @@ def _new_rows(
 ) -> DataFrame:
     """The existing rows of a source table that an append-only table lacks."""
     changed = warehouse.replica(source).changed_since(journal.last_label()).where(IS_WRITE)
-    return batch_for(journal, absent_from(journal, changed, run))
+    return materialize(absent_from(journal, changed, run)) if journal.exists() else changed
 
 
 def _parents(

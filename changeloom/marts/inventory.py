@@ -12,18 +12,35 @@ from changeloom.operators.latest import IS_WRITE, current_rows
 from changeloom.schema import INV_SKU, INV_STOCK_MOVEMENTS, INV_WAREHOUSES
 from changeloom.sources.feeds import Tables
 
+STOCK_MEASURES = {"current_qty": F.sum, "movement_count": F.sum}
+
 
 def enrich_movements(
     movements: DataFrame, warehouses: DataFrame, skus: DataFrame, how: str = "left"
 ) -> DataFrame:
     """Movements with their warehouse and SKU, valued at the SKU's cost."""
-    sites = warehouses.select("wh_id", "wh_code", "wh_location")
-    items = skus.selectExpr("sku_id", "sku_code", "descr AS sku_description", "unit_cost")
-    placed = lookup(movements.select(*INV_STOCK_MOVEMENTS.columns), sites, "wh_id", how=how)
-    enriched = lookup(placed, items, "sku_id", how=how)
+    enriched = _described(movements.select(*INV_STOCK_MOVEMENTS.columns), warehouses, skus, how)
     return enriched.withColumn("movement_value_usd", value_of("qty_change", "unit_cost"))
 
 
+def stock_contributions(signed_movements: DataFrame) -> DataFrame:
+    """What each movement adds to STOCK_MEASURES, or takes back if its `sign` is -1."""
+    return signed_movements.selectExpr(
+        "wh_id", "sku_id", "sign * qty_change AS current_qty", "sign AS movement_count"
+    )
+
+
+def stock_position(stock: DataFrame, warehouses: DataFrame, skus: DataFrame) -> DataFrame:
+    """Quantities per warehouse id and SKU id, summed by their codes and valued at today's cost."""
+    greatest = (F.max(name).alias(name) for name in ("wh_location", "sku_description", "unit_cost"))
+    return (
+        _described(stock, warehouses, skus, "left")
+        .groupBy("wh_code", "sku_code")
+        .agg(*greatest, F.sum("current_qty").alias("current_qty"))
+        .withColumn("stock_value_usd", value_of("current_qty", "unit_cost"))
+    )
+
+
 def stock_orders(tables: Tables) -> DataFrame:
     """The movements of existing SKUs at known warehouses, valued at today's cost."""
     parts = map(tables.current, (INV_STOCK_MOVEMENTS, INV_WAREHOUSES, INV_SKU))
@@ -50,3 +67,9 @@ def value_at_period_cost(movements: DataFrame, sku_changes: DataFrame) -> DataFr
         "current_cost",
         value_of("qty_change", "current_cost").alias("current_value"),
     )
+
+
+def _described(rows: DataFrame, warehouses: DataFrame, skus: DataFrame, how: str) -> DataFrame:
+    sites = warehouses.select("wh_id", "wh_code", "wh_location")
+    items = skus.selectExpr("sku_id", "sku_code", "descr AS sku_description", "unit_cost")
+    return lookup(lookup(rows, sites, "wh_id", how=how), items, "sku_id", how=how)

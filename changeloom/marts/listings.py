@@ -25,6 +25,7 @@ from changeloom.schema import (
     INV_WAREHOUSES,
     ORDERS,
 )
+from changeloom.session import materialize
 from changeloom.sources.feeds import Tables
 
 # The columns that a caller may sort by. The first stands in for any other name.
@@ -33,12 +34,11 @@ SALARY_SORTS = ("salary", "hire_date", "emp_code")
 
 
 def searchable_orders(tables: Tables) -> DataFrame:
-    """The orders of existing customers, as `find_orders` takes them."""
+    """The orders of existing customers, stored for any number of `find_orders`."""
     buyers = tables.current(CUSTOMERS).select("customer_id", "customer_code", "country")
     orders = lookup(tables.current(ORDERS), buyers, "customer_id", how="inner")
-    return orders.select(
-        "order_id", "order_date", "status", "total_amount", "customer_code", "country"
-    )
+    columns = ("order_id", "order_date", "status", "total_amount", "customer_code", "country")
+    return materialize(orders.select(*columns))
 
 
 def find_orders(
@@ -56,10 +56,11 @@ def find_orders(
 
 
 def salaried_staff(tables: Tables) -> DataFrame:
-    """The employees of existing departments, as `salary_listing` takes them."""
+    """The employees of existing departments, stored for any number of `salary_listing`."""
     employees, departments = tables.current(ERP_EMPLOYEES), tables.current(ERP_DEPARTMENTS)
     staff = enrich_employees(employees, departments, how="inner")
-    return staff.select("employee_id", "emp_code", "full_name", "dept_code", "salary", "hire_date")
+    columns = ("employee_id", "emp_code", "full_name", "dept_code", "salary", "hire_date")
+    return materialize(staff.select(*columns))
 
 
 def salary_listing(
@@ -72,10 +73,11 @@ def salary_listing(
 
 
 def owned_opportunities(tables: Tables) -> DataFrame:
-    """The opportunities of existing accounts, as `opportunity_listing` takes them."""
+    """The opportunities of existing accounts, stored for any number of `opportunity_listing`."""
     owners = tables.current(CRM_ACCOUNTS).select("account_id", "account_code", "region")
     owned = lookup(tables.current(CRM_OPPORTUNITIES), owners, "account_id", how="inner")
-    return owned.select("opp_id", "account_code", "title", "stage", "amount_usd", "region")
+    columns = ("opp_id", "account_code", "title", "stage", "amount_usd", "region")
+    return materialize(owned.select(*columns))
 
 
 def opportunity_listing(opportunities: DataFrame, region: str | None = None) -> DataFrame:
@@ -111,5 +113,5 @@ def _sort_column(requested: str | None, allowed: tuple[str, ...]) -> str:
 def _numbered(rows: DataFrame, column: str, row_id: str, descending: bool) -> DataFrame:
     """Ties go by ascending id in either direction, so a descending sort inverts the id."""
     tied = rows.selectExpr("*", f"{'~' if descending else ''}{row_id} AS _tie")
-    numbered = number_rows(tied, [column, "_tie"], "row_no", descending=descending)
+    numbered = number_rows(tied, [column, "_tie"], "row_no", descending=descending, stored=True)
     return numbered.select("row_no", *rows.columns)

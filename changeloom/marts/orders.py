@@ -87,8 +87,10 @@ def with_prior_orders(orders: DataFrame) -> DataFrame:
 
 def first_orders(orders: DataFrame) -> DataFrame:
     """Each customer's `first_order_id`, which tells the repeat orders without sorting them."""
-    first = "min(struct(order_date, order_id)).order_id AS first_order_id"
-    return orders.groupBy("customer_id").agg(F.expr(first))
+    firsts = orders.groupBy("customer_id").agg(F.expr("min(struct(order_date, order_id)) AS first"))
+    return firsts.selectExpr(
+        "customer_id", "first.order_id AS first_order_id", "first.order_date AS first_order_date"
+    )
 
 
 def order_fact(

@@ -24,7 +24,7 @@ from changeloom.marts import (
     orders,
     payroll,
 )
-from changeloom.marts.calendar import calendar
+from changeloom.marts.calendar import calendar_around
 from changeloom.marts.categories import MAX_DEPTH, rule_closure
 from changeloom.operators.closure import ancestry
 from changeloom.operators.joins import union_all
@@ -112,6 +112,16 @@ def crm_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("avg_amount_usd")
 
 
+def inventory_position_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valued stock position after three runs, while movements and costs keep changing."""
+
+    def refresh(warehouse: Warehouse, run: Run) -> Table:
+        warehouse.update_history([schema.INV_SKU], run)
+        return gold.refresh_stock_position(warehouse, run)
+
+    return _maintained(Feeds(spark, data_dir), schema.tables_of("inventory"), refresh)
+
+
 def payroll_lines_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payroll journal with net pay filled in, and run, employee and department attached."""
     tables = Feeds(spark, data_dir).snapshot(schema.tables_of("erp"))
@@ -137,7 +147,8 @@ def opportunities_with_accounts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def orders_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the calendar with its attributes, and the number and total of its orders."""
-    return orders.daily_orders(Feeds(spark, data_dir).current(schema.ORDERS), calendar(spark))
+    placed = Feeds(spark, data_dir).current(schema.ORDERS)
+    return orders.daily_orders(placed, calendar_around(placed, "order_date"))
 
 
 def order_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +290,6 @@ def _listed(
     rows: DataFrame, listing: Callable[..., DataFrame], requests: Sequence[tuple], counter: str
 ) -> DataFrame:
     """Several listings of the same rows, told apart by column `counter`."""
-    rows = materialize(rows)
     results = concurrently(rows.sparkSession, (partial(listing, rows, *each) for each in requests))
     return union_all(
         result.selectExpr(f"{number} AS {counter}", "*")

@@ -9,7 +9,11 @@ SELECT d AS calendar_date, strftime(d, '%Y%m%d')::INT AS date_sk, year(d)::INT A
     last_day(d) AS last_day_of_month, date_trunc('quarter', d)::DATE AS first_day_of_quarter,
     date_trunc('year', d)::DATE AS first_day_of_year, coalesce(n, 0) AS order_count,
     coalesce(total, 0) AS order_total
-FROM (SELECT DATE '2020-01-01' + i::INT AS d FROM range(5479) days (i))
+FROM (
+    SELECT unnest(generate_series(least(min(order_date), DATE '2020-01-01'),
+        greatest(max(order_date), DATE '2034-12-31'), INTERVAL 1 DAY))::DATE AS d
+    FROM current_orders
+)
 LEFT JOIN (
     SELECT order_date AS d, count(*) AS n, sum(total_amount) AS total
     FROM current_orders GROUP BY ALL

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
@@ -32,25 +32,27 @@ def whole_lists(blocks: DataFrame, key: str, name: str) -> DataFrame:
     return blocks.groupBy(key).agg(F.expr(lined_up).alias(name))
 
 
-def joined_text(rows: DataFrame, key: str, row_id: str, text: str, between: str = "") -> DataFrame:
-    """Each key's `text` joined by ascending id, with the `entry_count`."""
+def text_blocks(rows: DataFrame, key: str, row_id: str, text: str, between: str = "") -> DataFrame:
+    """Each key's `text` joined by ascending id, in pieces of `entry_count` ordered by `block`."""
+    blocks = _by_block(rows, key, [row_id], text)
+    return blocks.agg(F.count("*").alias("entry_count"), _joined("entry", "place", between))
 
-    def joined(value: str, place: str) -> str:
-        pieces = f"sort_array(collect_list(struct({place}, {value}))).{value}"
-        return f"array_join({pieces}, '{between}') AS text"
 
-    blocks = _by_block(rows, key, [row_id], text).agg(
-        F.count("*").alias("entry_count"), F.expr(joined("entry", "place"))
-    )
-    return blocks.groupBy(key).agg(
-        F.sum("entry_count").alias("entry_count"), F.expr(joined("text", "block"))
-    )
+def joined_text(blocks: DataFrame, key: str, between: str = "") -> DataFrame:
+    """Line up the result of `text_blocks` into one `text` per key."""
+    count = F.sum("entry_count").alias("entry_count")
+    return blocks.groupBy(key).agg(count, _joined("text", "block", between))
+
+
+def _joined(value: str, place: str, between: str) -> Column:
+    pieces = f"sort_array(collect_list(struct({place}, {value}))).{value}"
+    return F.expr(f"array_join({pieces}, '{between}') AS text")
 
 
 def _by_block(rows: DataFrame, key: str, order: Sequence[str], entry: str) -> GroupedData:
     *leading, row_id = order
     id_block = f"shiftright({row_id}, {BLOCK_BITS})"
-    block = F.expr(f"array({', '.join(leading)}, {id_block})" if leading else id_block)
+    block = F.expr(f"array({', '.join([*leading, id_block])})")
     # Entries are rendered after the shuffle, as the columns that they are made of are smaller.
     moved = rows.withColumn("block", block).repartition(key, "block")
     rendered = moved.selectExpr(key, "block", f"{row_id} AS place", f"{entry} AS entry")

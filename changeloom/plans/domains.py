@@ -5,16 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from changeloom.bronze.loading import merge_tables
+from changeloom.bronze.loading import merge_tables, unmerged
 from changeloom.marts import gold
-from changeloom.operators.joins import union_all
-from changeloom.quality.counts import require_minimums, row_counts
+from changeloom.quality.counts import require_minimums
 from changeloom.quality.data_tests import (
     WARN,
     DataTest,
@@ -53,8 +50,8 @@ class Domain:
     """A business domain's job. Every step can be repeated with the same run and changes nothing.
 
     Attributes:
-        marts: Its gold tables, the main one first, and the functions that maintain them.
-        tests: Its data tests, besides the key tests that every replica gets.
+        marts: Its gold tables and journals, the main one first, and the functions that maintain them.
+        tests: Its data tests, besides the key tests of every replica and its open versions.
     """
 
     name: str
@@ -70,35 +67,14 @@ class Domain:
         return next(iter(self.marts))
 
     def run(self, feeds: Feeds, warehouse: Warehouse, run: Run) -> list[str]:
-        """Do all steps for the loads not yet merged, and return the data tests' errors."""
-        start = self.first_pending_load(warehouse, run)
-        self.load_bronze(feeds.loaded_between(start, feeds.loaded_before), warehouse, run)
+        """Do all steps for the files not yet merged, and return the data tests' errors."""
+        self.load_bronze(unmerged(feeds, warehouse, self.sources, self.name, run), warehouse, run)
         self.load_silver(warehouse, run)
         self.load_gold(warehouse, run)
         errors = self.verify(warehouse, run)
-        warehouse.mark_finished(self.name, run, start.isoformat() if start else "")
+        warehouse.mark_finished(self.name, run)
         return errors
 
-    def first_pending_load(self, warehouse: Warehouse, run: Run) -> datetime | None:
-        """The newest load that the last finished run reached in all feeds; None to take them all.
-
-        That load is merged again, in case it was incomplete, which does no harm.
-        """
-        last_run = warehouse.finished_before(self.name, run)
-        if last_run is None:
-            return None
-        recorded = warehouse.position(self.name, last_run)
-        last_start = datetime.fromisoformat(recorded) if recorded else None
-
-        logs = [table for table in self.sources if not table.is_lookup]
-        merged = union_all(
-            warehouse.replica(t).table.written_by(last_run).withColumn("feed", F.lit(t.feed))
-            for t in logs
-        )
-        newest = dict(merged.groupBy("feed").agg(F.max("loaded_at")).collect())
-        reached = [newest.get(table.feed, last_start) for table in logs]
-        return None if None in reached else min(reached)
-
     def load_bronze(self, feeds: Feeds, warehouse: Warehouse, run: Run) -> None:
         """Merge the feeds into the domain's replicas, parents first."""
         merge_tables(feeds, warehouse, self.sources, run)
@@ -115,17 +91,22 @@ class Domain:
 
     def verify(self, warehouse: Warehouse, run: Run) -> list[str]:
         """Report the data tests' errors, and fail if any replica is empty."""
-        replicas = {f"bronze/{table.name.lower()}": table for table in self.sources}
-        tables = {name: warehouse.current(table) for name, table in replicas.items()}
-        tables |= {name: warehouse.table(name).read() for name in self.marts}
-        keys = [test for name, table in replicas.items() for test in primary_key(name, table.key)]
-        errors, _ = concurrently(
-            warehouse.spark,
-            [
-                lambda: record_tests(warehouse, tables, [*keys, *self.tests], run.step(self.name)),
-                lambda: require_minimums(row_counts(warehouse, self.sources)),
-            ],
-        )
+        tables, tests = {name: warehouse.table(name).read() for name in self.marts}, [*self.tests]
+        for source in self.sources:
+            layers = {"bronze": warehouse.current(source)}
+            if source.tracked:
+                layers["silver"] = warehouse.history(source).open_versions()
+            for layer, rows in layers.items():
+                tables[name := f"{layer}/{source.name.lower()}"] = rows
+                tests += primary_key(name, source.key)
+        step = run.step(self.name)
+        errors = record_tests(warehouse, tables, tests, step)
+
+        # The key tests have counted each replica's rows.
+        results = warehouse.table(TEST_RESULTS).written_by(step.label)
+        counted = results.where("test_kind = 'unique' AND source_table LIKE 'bronze/%'")
+        source = "upper(substring_index(source_table, '/', -1)) AS source_table"
+        require_minimums(counted.selectExpr(source, "rows_seen AS row_count", "1 AS minimum"))
         return errors
 
 
@@ -158,18 +139,24 @@ ERP_DOMAIN = Domain(
     marts={"gold/fct_payroll_summary": gold.refresh_payroll_summary},
     tests=(
         *not_null("bronze/erp_payroll_lines", "employee_id"),
-        *not_null("gold/fct_payroll_summary", "run_month", "dept_code"),
+        *primary_key("gold/fct_payroll_summary", "run_month", "dept_code"),
     ),
 )
 CRM_DOMAIN = Domain(
     "crm",
     marts={"gold/fct_opportunity_summary": gold.refresh_opportunity_summary},
-    tests=not_null("gold/fct_opportunity_summary", "region", "stage"),
+    tests=primary_key("gold/fct_opportunity_summary", "region", "stage"),
 )
 INVENTORY_DOMAIN = Domain(
     "inventory",
-    marts={"gold/fct_inventory_position": gold.refresh_stock_position},
-    tests=not_null("gold/fct_inventory_position", "wh_code", "sku_code"),
+    marts={
+        "gold/fct_inventory_position": gold.refresh_stock_position,
+        "silver/movement_journal": gold.append_movement_journal,
+    },
+    tests=(
+        *primary_key("gold/fct_inventory_position", "wh_code", "sku_code"),
+        *primary_key("silver/movement_journal", "mov_id"),
+    ),
 )
 
 DOMAINS = {job.name: job for job in (ORDERS_DOMAIN, ERP_DOMAIN, CRM_DOMAIN, INVENTORY_DOMAIN)}

@@ -64,7 +64,7 @@ class HourlyRun:
 
     def _land(self) -> None:
         # A restart must not land more: bronze may have merged this run already, and would skip it.
-        if self.run.label in self.warehouse.finished_runs(LANDING):
+        if self.warehouse.has_finished(LANDING, self.run.label):
             return
         raw = landed_feeds(self.feeds, self.warehouse).raw
         sources = {feed: self.feeds.path(feed) for feed in CHANGE_FEEDS}
@@ -127,5 +127,5 @@ class HourlyRun:
         return [
             table.written_by(label).where(kept).selectExpr(f"'{layer}' AS layer")
             for layer, table, kept in targets
-            if label in table.labels()
+            if table.has(label)
         ]

@@ -18,7 +18,7 @@ from changeloom.schema import CUSTOMERS, FEED_SCHEMAS, ORDER_ITEMS, ORDERS, PROD
 from changeloom.session import concurrently
 from changeloom.sources.lake import CONTROL_PREFIX, copy_to_lake, read_combined
 from changeloom.storage import files
-from changeloom.storage.table import Table
+from changeloom.storage.folder import Folder
 
 LAKE_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
@@ -40,9 +40,9 @@ class Lake:
     spark: SparkSession
     root: str
 
-    def table(self, name: str) -> Table:
-        """The table called `layer/name`."""
-        return Table(self.spark, f"{self.root}/{name}")
+    def table(self, name: str) -> Folder:
+        """The plain Parquet folder called `layer/name`."""
+        return Folder(self.spark, f"{self.root}/{name}")
 
     def ingest(self, source: str) -> int:
         """Copy the new change files from the replication area, and return their number."""
@@ -122,13 +122,12 @@ class Lake:
             table = self.table(f"{layer}/{name}")
             table.replace(contents[name])
             if database:
-                (folder,) = table.folders()
-                self._register(f"{database}.{layer}_{name}", folder, contents[name].schema)
+                self._register(f"{database}.{layer}_{name}", table.path, contents[name].schema)
 
         concurrently(self.spark, (partial(replace, name) for name in contents))
 
     def _register(self, name: str, folder: str, schema: StructType) -> None:
-        """Create an external table, or point it at a new folder and add the columns it lacks."""
+        """Create an external table, or point it at the folder and add the columns that it lacks."""
         spark, location = self.spark, files.qualified(self.spark, folder)
         if not spark.catalog.tableExists(name):
             spark.catalog.createTable(name, location, "parquet", schema, recursiveFileLookup="true")

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom.bronze.loading import load_windows, merge_tables
 from changeloom.functions.money import WIDE_MONEY
+from changeloom.marts import gold
 from changeloom.operators.joins import union_all
 from changeloom.plans.domains import CRM_DOMAIN, ERP_DOMAIN, INVENTORY_DOMAIN, ORDERS_DOMAIN, Domain
 from changeloom.plans.hourly import HourlyRun, run_metadata
 from changeloom.plans.lake import LAKE_TABLES, Lake, staged_name
+from changeloom.plans.models import MODEL_TESTS, verify_models
 from changeloom.plans.shared_reports import build_shared_reports
 from changeloom.plans.smoke import PROBED_TABLES, run_smoke_checks
-from changeloom.runs import REPORT_RUN
-from changeloom.session import scratch_folder
+from changeloom.plans.views import view_definitions
+from changeloom.plans.write_back import merge_and_write_back
+from changeloom.runs import REPLAY_TIMES, REPORT_RUN
+from changeloom.schema import SOURCE_TABLES
+from changeloom.session import concurrently, scratch_folder
 from changeloom.sources.feeds import Feeds
 from changeloom.warehouse import Warehouse
 
@@ -29,6 +37,38 @@ def orders_domain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _main_mart(ORDERS_DOMAIN, Feeds(spark, data_dir))
 
 
+def orders_domain_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the orders job twice on the same tables; return the order fact as last written."""
+    warehouse = Warehouse.scratch(spark)
+    for run, arrived in load_windows(Feeds(spark, data_dir), REPLAY_TIMES[-2:]):
+        ORDERS_DOMAIN.run(arrived, warehouse, run)
+    return warehouse.table(ORDERS_DOMAIN.main_mart).read()
+
+
+def recalc_write_back_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact and staged payroll lines after three merges, each with its write-back."""
+    warehouse = Warehouse.scratch(spark)
+    for run, arrived in load_windows(Feeds(spark, data_dir)):
+        fact = merge_and_write_back(arrived, warehouse, run)
+    lines = view_definitions(warehouse, REPORT_RUN.at.date())["stg_erp_payroll_lines"]()
+    orders = fact.read().selectExpr("'fct_orders'", "order_id", "status", "total_amount")
+    pay = lines.selectExpr("'stg_payroll_lines'", "line_id", "run_status", "gross_pay")
+    both = orders.union(pay).toDF("model", "row_id", "status", "amount")
+    return both.withColumn("amount", both.amount.cast(WIDE_MONEY))
+
+
+def model_tests_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tests of all staging, intermediate and report models, after each of two runs."""
+    warehouse = Warehouse.scratch(spark)
+    journals = (gold.append_line_fact, gold.append_payroll_journal, gold.append_movement_journal)
+    for run, arrived in load_windows(Feeds(spark, data_dir), REPLAY_TIMES[-2:]):
+        merge_tables(arrived, warehouse, SOURCE_TABLES, run)
+        history = partial(warehouse.update_history, SOURCE_TABLES, run)
+        concurrently(spark, [history, *(partial(append, warehouse, run) for append in journals)])
+        verify_models(warehouse, run)
+    return warehouse.table(MODEL_TESTS).read()
+
+
 def erp_domain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the payroll job from raw envelopes; return the summary by month and department."""
     return _main_mart(ERP_DOMAIN, Feeds(spark, data_dir))

@@ -35,7 +35,7 @@ REPORT_TESTS = (
     *accepted_values("rpt_open_orders", "status", [OPEN]),
     *primary_key("rpt_customer_order_totals", "customer_id"),
     *not_null("rpt_customer_order_totals", "order_count", "sum_order_totals"),
-    *not_null("rpt_category_closure", "ancestor_id", "descendant_id", "depth"),
+    *primary_key("rpt_category_closure", "ancestor_id", "descendant_id", "depth"),
 )
 
 
@@ -56,7 +56,7 @@ def publish_report_views(warehouse: Warehouse, as_of: date) -> dict[str, DataFra
 
 def build_shared_reports(warehouse: Warehouse, run: Run) -> dict[str, DataFrame]:
     """Rebuild the report tables, publish the views, test all five, and return them by name."""
-    if run.label not in warehouse.finished_runs(ORDERS_DOMAIN.name):
+    if not warehouse.has_finished(ORDERS_DOMAIN.name, run.label):
         raise OrdersNotFinished(f"The orders job has not finished {run.label}.")
 
     def rebuild(name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changeloom import schema
 from changeloom.audit import ERROR_ACTION, audit_log, failures_logged
@@ -17,14 +18,14 @@ from changeloom.functions.sql import number_series, register_functions
 from changeloom.marts import listings
 from changeloom.marts.documents import CustomerDocuments, order_json
 from changeloom.marts.orders import CLOSED, OPEN, open_orders
-from changeloom.operators.joins import union_all
+from changeloom.operators.joins import children_of, union_all
 from changeloom.operators.pivot import pivot_sums
 from changeloom.procedures.catalog import PROCEDURES
 from changeloom.procedures.effects import Effect
 from changeloom.procedures.orders import refresh_totals
 from changeloom.runs import Run
-from changeloom.session import concurrently, small_frame
-from changeloom.sources.feeds import Tables
+from changeloom.session import concurrently, materialize, small_frame
+from changeloom.sources.feeds import Chosen, Tables
 from changeloom.warehouse import Warehouse
 
 UNPROBED_TABLES = (schema.CATEGORIES, schema.ERP_PAYROLL_LINES, schema.CRM_CONTACTS)
@@ -34,6 +35,9 @@ PROBED_TABLES = tuple(table for table in schema.SOURCE_TABLES if table not in UN
 UNKNOWN_ID = -(2**62)
 UNKNOWN_CODE = "SMOKE TEST: no such code"
 
+# The documents of this many ids are built.
+PROBED_IDS = 10
+
 CALL_SCHEMA = schema.FEED_SCHEMAS[schema.CALLS]
 RESULT_SCHEMA = "check_name string, expected string, observed string, passed boolean"
 
@@ -44,7 +48,7 @@ class SmokeChecksFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Probe:
-    """A call with a known answer."""
+    """A call with a known answer, or with a function that works the answer out another way."""
 
     name: str
     expected: object
@@ -52,15 +56,17 @@ class Probe:
 
     def result(self) -> dict[str, object]:
         """The probe's report row. An error fails this probe and no other."""
+        expected = self.expected
         try:
+            expected = expected() if callable(expected) else expected
             observed = self.observe()
         except Exception as error:
             observed = f"{type(error).__name__}: {error}"
         return {
             "check_name": self.name,
-            "expected": str(self.expected),
+            "expected": str(expected),
             "observed": str(observed),
-            "passed": observed == self.expected,
+            "passed": observed == expected,
         }
 
 
@@ -97,7 +103,7 @@ def _procedure_probes(tables: Tables) -> Iterator[Probe]:
     yield refusal("append_lines", "not_found", order_id=UNKNOWN_ID, json_arg="[{}]")
     yield refusal("update_stage", "not_found", opp_id=UNKNOWN_ID, new_status="Prospect")
     yield refusal("update_price", "not_found", product_id=UNKNOWN_ID, amount=1)
-    yield refusal("reprice_category", "invalid", category_id=UNKNOWN_ID)
+    yield refusal("patch_products", "malformed", json_arg="[")
     yield refusal("update_cost", "negative", sku_id=UNKNOWN_ID, amount=-1)
     yield refusal("insert_movement", "invalid", sku_id=UNKNOWN_ID)
     yield Probe(
@@ -134,48 +140,76 @@ def _guard_probes(tables: Tables) -> Iterator[Probe]:
 
 
 def _listing_probes(tables: Tables, run: Run) -> Iterator[Probe]:
-    def holds(name: str, rows: Callable[[], DataFrame], condition: str) -> Probe:
-        verdict = f"({condition}) IS NOT FALSE"
-        return Probe(name, True, lambda: rows().selectExpr(verdict).first()[0])
-
-    gapless = "max(row_no) = count(*)"
-    all_open = f"every(status = '{OPEN}')"
-    yield holds("open orders are all open", lambda: open_orders(tables, run.at.date()), all_open)
-    yield holds(
+    """Each listing must have as many sound rows as a plain count over its tables finds."""
+
+    def lists(name: str, rows: Callable[[], DataFrame], sound: str, source: DataFrame) -> Probe:
+        return Probe(name, source.count, lambda: rows().selectExpr(sound).first()[0])
+
+    def having(child: schema.SourceTable, *parents: schema.SourceTable) -> DataFrame:
+        rows = tables.current(child)
+        for parent in parents:
+            rows = children_of(rows, tables.current(parent), parent.key)
+        return rows
+
+    def some(rows: DataFrame, key: str) -> Chosen:
+        return Chosen(tables, materialize(rows.select(key).orderBy(F.desc(key)).limit(PROBED_IDS)))
+
+    orders = tables.current(schema.ORDERS)
+    numbered = "if(max(row_no) > count(*), -1, count(DISTINCT row_no))"
+    still_open = having(schema.ORDERS, schema.CUSTOMERS).where(F.col("status") == OPEN)
+    yield Probe("there are open orders to list", False, still_open.isEmpty)
+    yield lists(
+        "open orders are all listed",
+        lambda: open_orders(tables, run.at.date()),
+        f"sum(if(status = '{OPEN}', 1, -1))",
+        still_open,
+    )
+    yield lists(
         "order search filters and numbers its rows",
         lambda: listings.find_orders(listings.searchable_orders(tables), status=OPEN),
-        f"{all_open} AND {gapless}",
+        numbered,
+        still_open,
     )
-    yield holds(
+    yield lists(
         "salary report numbers its rows",
         lambda: listings.salary_listing(listings.salaried_staff(tables)),
-        gapless,
+        numbered,
+        having(schema.ERP_EMPLOYEES, schema.ERP_DEPARTMENTS),
     )
-    yield holds(
+    yield lists(
         "opportunity listing numbers its rows",
         lambda: listings.opportunity_listing(listings.owned_opportunities(tables)),
-        gapless,
+        numbered,
+        having(schema.CRM_OPPORTUNITIES, schema.CRM_ACCOUNTS),
     )
-    yield holds(
-        "an unknown warehouse has no movements",
-        lambda: listings.movements_at(tables, UNKNOWN_CODE),
-        "count(*) = 0",
+    sites = tables.current(schema.INV_WAREHOUSES)
+    code = sites.agg(F.min("wh_code")).first()[0]
+    movements = having(schema.INV_STOCK_MOVEMENTS, schema.INV_SKU)
+    yield lists(
+        "a warehouse's movements are all listed",
+        lambda: listings.movements_at(tables, code),
+        "count(*)",
+        children_of(movements, sites.where(F.col("wh_code") == F.lit(code)), "wh_id"),
     )
-    yield holds(
+    newest = some(orders, "order_id")
+    yield lists(
         "order JSON holds every line",
-        lambda: order_json(tables),
-        "every(json_array_length(lines_json) <=> line_count)",
+        lambda: order_json(newest),
+        "coalesce(sum(json_array_length(lines_json)), 0)",
+        children_of(having(schema.ORDER_ITEMS, schema.PRODUCTS), newest.ids, "order_id"),
     )
-    yield holds(
-        "an unknown customer has no profile",
-        lambda: CustomerDocuments.of(tables).profiles().where(f"customer_id = {UNKNOWN_ID}"),
-        "count(*) = 0",
+    buyers = some(still_open, "customer_id")
+    yield lists(
+        "a customer's profile holds every order",
+        lambda: CustomerDocuments.of(buyers).profiles(),
+        "coalesce(sum(size(order_list)), 0)",
+        buyers.current(schema.ORDERS),
     )
-    orders = tables.current(schema.ORDERS)
-    yield holds(
+    yield lists(
         "status pivot has one row per customer",
         lambda: pivot_sums(orders, "customer_id", "status", "total_amount", OPEN),
-        "count(*) = count(DISTINCT customer_id)",
+        "count(*)",
+        orders.select("customer_id").distinct(),
     )
 
 

@@ -29,7 +29,7 @@ def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
     The SQL functions are registered too. Publish the views again to see a later run.
     """
     views = {}
-    for name, build in _definitions(warehouse, as_of).items():
+    for name, build in view_definitions(warehouse, as_of).items():
         with suppress(FileNotFoundError):
             views[name] = build()
             views[name].createOrReplaceTempView(name)
@@ -38,7 +38,8 @@ def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
     return sorted(views)
 
 
-def _definitions(warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+def view_definitions(warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each view, by name."""
     views = {}
     for layer, prefix in VIEW_PREFIXES.items():
         for name in files.list_names(warehouse.spark, f"{warehouse.root}/{layer}"):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.procedures import inventory, orders, products, transitions, upserts
 from changeloom.procedures.effects import Effect, Procedure, execute
 from changeloom.runs import Run
+from changeloom.storage.incremental import append_absent
 from changeloom.warehouse import Warehouse
 
 PROCEDURES: dict[str, Procedure] = {
@@ -16,19 +17,43 @@ PROCEDURES: dict[str, Procedure] = {
     "update_order": orders.update_orders,
     "delete_order": orders.delete_orders,
     "stamp_notes": orders.stamp_notes,
+    "order_calls": orders.process_order_calls,
     "upsert_customers": upserts.upsert_customers,
     "merge_accounts": upserts.merge_accounts,
     "reprice_category": products.reprice,
     "update_price": products.update_prices,
     "patch_products": products.patch_products,
+    "product_calls": products.process_product_calls,
     "close_run": transitions.close_runs,
     "update_stage": transitions.update_stages,
     "update_cost": inventory.update_costs,
     "insert_movement": inventory.insert_movements,
 }
+# Procedures that take the calls of several names together, in their common order.
+MIXES = {"order_calls": orders.ORDER_CALLS, "product_calls": products.PRODUCT_CALLS}
+
+TAKEN_CALLS, CALLS_JOB = "state/taken_calls", "calls"
+
+
+def calls_of(name: str, calls: DataFrame) -> DataFrame:
+    return calls.where(F.col("proc_name").isin(*MIXES.get(name, [name])))
 
 
 def apply_calls(name: str, warehouse: Warehouse, calls: DataFrame, run: Run) -> Effect:
-    """Execute those of the calls that name a procedure. Several procedures may share a run."""
-    own = calls.where(F.col("proc_name") == name)
-    return execute(PROCEDURES[name], warehouse, own, run.step(name))
+    """Execute a procedure's calls that no run has taken yet. Several procedures may share a run.
+
+    A batch is stored before it is executed. If the one before it was stopped, that is finished
+    first, so every call takes effect exactly once, at whichever time the next run starts.
+    """
+    taken, step = warehouse.table(TAKEN_CALLS, "call_id"), run.step(name)
+
+    def finish(procedure: str, batch: Run) -> Effect:
+        effect = execute(PROCEDURES[procedure], warehouse, taken.written_by(batch.label), batch)
+        warehouse.mark_finished(CALLS_JOB, batch)
+        return effect
+
+    last = taken.last_label()
+    if last not in (None, step.label) and not warehouse.has_finished(CALLS_JOB, last):
+        finish(last.rpartition("-")[2], Run(run.at, last))
+    append_absent(taken, calls_of(name, calls), step)
+    return finish(name, step)

@@ -6,7 +6,7 @@ itself, so it can be tried out on live data. `execute` stores the effect.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -30,12 +30,14 @@ class Effect:
         changes: The new image of every altered row, by table; see `updated` and `inserted`.
         journals: Rows to append, by the name of a warehouse table.
         rejects: The refused calls and elements; see `rejected`.
+        allocates: The tables in which it hands out new ids, which the source may come to use too.
     """
 
     report: DataFrame
     changes: Mapping[SourceTable, DataFrame]
     journals: Mapping[str, DataFrame] = field(default_factory=dict)
     rejects: DataFrame | None = None
+    allocates: Sequence[SourceTable] = ()
 
 
 Procedure = Callable[[Tables, DataFrame], Effect]
@@ -54,6 +56,8 @@ def execute(procedure: Procedure, warehouse: Warehouse, calls: DataFrame, run: R
         journals[REJECTED_CALLS] = effect.rejects
     appends = (partial(warehouse.table(n).append, rows, run.label) for n, rows in journals.items())
     concurrently(warehouse.spark, appends)
+    for table in effect.allocates:
+        warehouse.replica(table).watch_for_collisions(run)
     merges = (partial(warehouse.replica(t).write, rows, run) for t, rows in effect.changes.items())
     concurrently(warehouse.spark, merges)
     return effect

@@ -62,4 +62,5 @@ def insert_movements(tables: Tables, calls: DataFrame) -> Effect:
         added.select("call_id", *INV_STOCK_MOVEMENTS.columns),
         {INV_STOCK_MOVEMENTS: inserted(added, INV_STOCK_MOVEMENTS)},
         rejects=rejected(calls.where(f"NOT ({complete})"), "'invalid'"),
+        allocates=[INV_STOCK_MOVEMENTS],
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.json import with_parsed
 from changeloom.functions.money import value_of
 from changeloom.marts.orders import CLOSED, line_totals, with_line_totals
 from changeloom.operators.joins import children_of, lookup, matching, named_by, union_all
-from changeloom.operators.ordered import number_rows
+from changeloom.operators.ordered import Ordering, count_before, max_before, number_rows
 from changeloom.procedures.effects import Effect, inserted, rejected, updated
 from changeloom.procedures.requests import ELEMENT_ORDER, elements, last_given, with_targets
 from changeloom.schema import ID, INT, MONEY, ORDER_ITEMS, ORDERS, Field
@@ -21,6 +22,10 @@ ARCHIVE_REASON = "soft delete"
 # What the three chained stamping steps append, in the order in which they run.
 NOTE_STAMPS = (" [C]", " [B]", " [A]")
 
+ORDER_CALLS = ("update_order", "stamp_notes", "append_lines", "delete_order")
+# Later than any call.
+NEVER = 2**63 - 1
+
 LINE_FIELDS = (Field("ProductId", ID), Field("Quantity", INT), Field("UnitPrice", MONEY))
 
 
@@ -45,38 +50,24 @@ def refresh_totals(
         "new_total",
         "total_amount != new_total AS changed",
     )
-    return Effect(report, {ORDERS: _retotalled(totals, "new_total")})
+    return Effect(report, {ORDERS: retotalled(totals, "new_total")})
 
 
 def append_lines(tables: Tables, calls: DataFrame) -> Effect:
     """Add the lines in each call's JSON array under new ids, and refresh their orders' totals."""
     orders = tables.current(ORDERS, wanted=calls)
-    requested = elements(calls, LINE_FIELDS, keep=["order_id"])
-    fault = """CASE
-        WHEN element_no IS NULL THEN 'malformed_json'
-        WHEN found IS NULL THEN 'not_found'
-        WHEN product_id IS NULL OR unit_price IS NULL OR quantity IS NULL THEN 'invalid'
-        WHEN quantity <= 0 THEN 'quantity_not_positive' END"""
-    known = orders.selectExpr("order_id", "true AS found")
-    judged = materialize(lookup(requested, known, "order_id").selectExpr("*", f"{fault} AS fault"))
-
-    priced = judged.withColumn("line_total", value_of("quantity", "unit_price"))
-    accepted = priced.where("fault IS NULL")
-    first_id = tables.highest_id(ORDER_ITEMS) + 1
-    added = number_rows(accepted, ELEMENT_ORDER, "order_item_id", start=first_id)
-    new_lines = inserted(added, ORDER_ITEMS, line_total=f"try_cast(line_total AS {MONEY})")
-
-    touched = accepted.select("order_id").distinct()
-    lines = union_all([children_of(tables.current(ORDER_ITEMS), touched, "order_id"), accepted])
+    added, refused = _new_lines(tables, calls, orders.selectExpr("order_id", f"{NEVER} AS gone_at"))
+    touched = added.select("order_id").distinct()
     headers = matching(orders, touched, "order_id")
-    totals = materialize(with_line_totals(headers, line_totals(lines)))
+    totals = materialize(with_line_totals(headers, _line_totals_with(tables, added, touched)))
     order_totals = totals.selectExpr("order_id", "gross_revenue AS order_total")
     return Effect(
         lookup(added, order_totals, "order_id").select(
             *ELEMENT_ORDER, *ORDER_ITEMS.columns, "order_total"
         ),
-        {ORDER_ITEMS: new_lines, ORDERS: _retotalled(totals, "gross_revenue")},
-        rejects=rejected(judged.where("fault IS NOT NULL"), "fault"),
+        {ORDER_ITEMS: inserted(added, ORDER_ITEMS), ORDERS: retotalled(totals, "gross_revenue")},
+        rejects=refused,
+        allocates=[ORDER_ITEMS],
     )
 
 
@@ -123,13 +114,10 @@ def delete_orders(tables: Tables, calls: DataFrame) -> Effect:
         "order_id",
         *(f"if(outcome = 'archived', {name}, NULL) AS {name}" for name in ORDERS.columns[1:]),
     )
-    archive = doomed.select(
-        "archive_id", *ORDERS.columns, "archived_at", F.lit(ARCHIVE_REASON).alias("archive_reason")
-    )
     return Effect(
         report,
         {ORDERS: updated(doomed, ORDERS, op="D")},
-        journals={ORDERS_ARCHIVE: archive},
+        journals={ORDERS_ARCHIVE: _archived(doomed)},
         rejects=rejected(report.where("outcome != 'archived'"), "outcome"),
     )
 
@@ -138,12 +126,109 @@ def stamp_notes(tables: Tables, calls: DataFrame) -> Effect:
     """Append the chain of stamps to an order's notes, once per call."""
     counts = calls.groupBy("order_id").agg(F.count("*").alias("call_count"))
     targets = with_targets(counts, tables, ORDERS)
-    stamps = f"repeat('{''.join(NOTE_STAMPS)}', CAST(call_count AS int))"
-    changes = updated(targets, ORDERS, notes=f"concat(coalesce(notes, ''), {stamps})")
+    changes = updated(targets, ORDERS, notes=_stamped("notes", "CAST(call_count AS int)"))
     return Effect(targets.select("order_id", "call_count"), {ORDERS: changes})
 
 
-def _retotalled(orders: DataFrame, total: str) -> DataFrame:
-    """The orders whose total differs. One too large for the column is reported but not stored."""
-    fitting = f"try_cast({total} AS {MONEY})"
-    return updated(orders.where(f"{fitting} != total_amount"), ORDERS, total_amount=fitting)
+def process_order_calls(tables: Tables, calls: DataFrame) -> Effect:
+    """Apply a mix of ORDER_CALLS as if one by one in call order, and report the touched orders.
+
+    An order's calls count up to the first delete that finds it not closed. Of those, only the last
+    status, the last notes with the stamps after them, and the last change of the total matter. So
+    no loop is needed. Here an array without any acceptable line still refreshes the total.
+    """
+    is_update, is_stamp, is_append, is_delete = (f"proc_name = '{name}'" for name in ORDER_CALLS)
+    arguments = ("new_status", "notes", "amount")
+    given = {name: F.expr(f"if({is_update}, {name}, NULL)") for name in arguments}
+    in_turn = Ordering.of(calls, "order_id", ["call_id"]).annotate(
+        calls.withColumns(given).select("call_id", "proc_name", "called_at", "order_id", *given),
+        asked=max_before("if(new_status IS NOT NULL, struct(call_id, new_status), NULL)"),
+        stamps_before=count_before(is_stamp),
+    )
+    orders = with_targets(calls.select("order_id").distinct(), tables, ORDERS)
+    is_closed = F.expr(f"coalesce(asked.new_status, status) = '{CLOSED}'")
+    found = lookup(in_turn, orders.select("order_id", "status"), "order_id")
+    judged = materialize(found.withColumn("is_closed", is_closed))
+
+    first_delete = F.expr(f"min(if({is_delete} AND NOT is_closed, call_id, {NEVER})) AS gone_at")
+    lives = materialize(judged.where("status IS NOT NULL").groupBy("order_id").agg(first_delete))
+    timed = lookup(judged, lives, "order_id")
+    appends = calls.where(is_append)
+    added, refused_lines = _new_lines(tables, appends, lives)
+    arrays = with_parsed(appends, "json_arg", "array<variant>", "array").where("array IS NOT NULL")
+
+    wishes = (
+        timed.where("call_id <= gone_at")
+        .join(arrays.selectExpr("call_id", "true AS recounts"), "call_id", "left")
+        .groupBy("order_id")
+        .agg(
+            last_given("new_status").alias("new_status"),
+            last_given("nvl2(notes, struct(notes, stamps_before), NULL)").alias("noted"),
+            F.expr(f"count_if({is_stamp}) AS stamps"),
+            last_given("amount").alias("amount"),
+            last_given("nvl2(amount, false, recounts)").alias("recounts"),
+            F.expr("max(if(call_id = gone_at, call_id, NULL)) AS archive_id"),
+            F.expr("max(if(call_id = gone_at, called_at, NULL)) AS archived_at"),
+        )
+    )
+    sums = _line_totals_with(tables, added, appends.select("order_id").distinct())
+    late_stamps = "CAST(stamps - coalesce(noted.stamps_before, 0) AS int)"
+    notes = "coalesce(noted.notes, notes)"
+    finals = {
+        "op": "nvl2(archive_id, 'D', 'U')",
+        "status": "coalesce(new_status, status)",
+        "notes": f"if({late_stamps} = 0, {notes}, {_stamped(notes, late_stamps)})",
+        "total_amount": "if(recounts, gross_revenue, coalesce(amount, total_amount))",
+    }
+    summed = with_line_totals(orders.join(wishes, "order_id"), sums)
+    final = materialize(summed.withColumns({name: F.expr(sql) for name, sql in finals.items()}))
+
+    reason = f"""CASE
+        WHEN gone_at IS NULL OR call_id > gone_at THEN 'not_found'
+        WHEN {is_delete} AND is_closed THEN 'closed' END"""
+    refused = rejected(timed.where(f"{is_update} OR {is_delete}"), reason).dropna(subset="reason")
+    return Effect(
+        final.selectExpr(*ORDERS.columns, "archive_id AS archived_by"),
+        {ORDER_ITEMS: inserted(added, ORDER_ITEMS), ORDERS: final},
+        journals={ORDERS_ARCHIVE: _archived(final.where("op = 'D'"))},
+        rejects=refused.unionByName(refused_lines),
+        allocates=[ORDER_ITEMS],
+    )
+
+
+def retotalled(orders: DataFrame, total: str) -> DataFrame:
+    """The orders whose total differs. The stored total is widened, so every sum fits."""
+    return updated(orders.where(f"{total} != total_amount"), ORDERS, total_amount=total)
+
+
+def _new_lines(tables: Tables, calls: DataFrame, lives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The calls' acceptable lines under new ids, and the rejects.
+
+    `lives` has a row per existing order, with the `gone_at` call from which on it exists no more.
+    """
+    fault = """CASE
+        WHEN element_no IS NULL THEN 'malformed'
+        WHEN gone_at IS NULL OR call_id > gone_at THEN 'not_found'
+        WHEN product_id IS NULL OR unit_price IS NULL OR quantity IS NULL THEN 'invalid'
+        WHEN quantity <= 0 THEN 'bad_quantity' END"""
+    requested = elements(calls, LINE_FIELDS, keep=["order_id"])
+    judged = materialize(lookup(requested, lives, "order_id").selectExpr("*", f"{fault} AS fault"))
+    accepted = judged.where("fault IS NULL")
+    priced = accepted.withColumn("line_total", value_of("quantity", "unit_price"))
+    first_id = tables.highest_id(ORDER_ITEMS) + 1
+    added = number_rows(priced, ELEMENT_ORDER, "order_item_id", start=first_id, stored=True)
+    return added, rejected(judged.where("fault IS NOT NULL"), "fault")
+
+
+def _line_totals_with(tables: Tables, added: DataFrame, order_ids: DataFrame) -> DataFrame:
+    stored = children_of(tables.current(ORDER_ITEMS), order_ids, "order_id")
+    return line_totals(union_all([stored, added]))
+
+
+def _stamped(notes: str, count: str) -> str:
+    return f"concat(coalesce({notes}, ''), repeat('{''.join(NOTE_STAMPS)}', {count}))"
+
+
+def _archived(orders: DataFrame) -> DataFrame:
+    reason = F.lit(ARCHIVE_REASON).alias("archive_reason")
+    return orders.select("archive_id", *ORDERS.columns, "archived_at", reason)

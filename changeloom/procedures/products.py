@@ -17,29 +17,21 @@ from changeloom.sources.feeds import Tables
 
 PRICE_HISTORY = "audit/price_updates"
 
+PRODUCT_CALLS = ("patch_products", "reprice_category")
 PATCH_FIELDS = (Field("ProductId", ID), Field("NewPrice", MONEY), Field("IsActive", FLAG))
 
 
 def reprice(tables: Tables, calls: DataFrame) -> Effect:
     """Change the prices of a category's active products by the percentage of its last call.
 
-    The report has a row per repriced product. A price too large for the column is not stored, and
-    its call is listed among the rejects.
+    The report has a row per repriced product. The stored price is widened, so every result fits.
     """
-    complete = "category_id IS NOT NULL AND pct_bump IS NOT NULL"
-    bumps = calls.where(complete).select("call_id", "category_id", "pct_bump")
-    bumps = last_per_key(bumps, ["category_id"], ["call_id"])
     active = tables.current(PRODUCTS).where("is_active")
-    targets = materialize(
-        lookup(active, bumps, "category_id", how="inner")
-        .selectExpr("*", f"CAST(list_price * (1 + pct_bump) AS {WIDE_MONEY}) AS new_price")
-        .selectExpr("*", f"try_cast(new_price AS {MONEY}) AS fitting")
-    )
-    too_large = rejected(targets.where("fitting IS NULL"), "'price_out_of_range'").distinct()
+    bumped = lookup(active, _last_bumps(calls), "category_id", how="inner")
+    targets = materialize(bumped.withColumn("new_price", F.expr(_bumped("list_price"))))
     return Effect(
         targets.selectExpr("product_id", "list_price AS old_price", "new_price"),
-        {PRODUCTS: updated(targets.where("fitting IS NOT NULL"), PRODUCTS, list_price="fitting")},
-        rejects=rejected(calls.where(f"NOT ({complete})"), "'invalid'").unionByName(too_large),
+        {PRODUCTS: updated(targets, PRODUCTS, list_price="new_price")},
     )
 
 
@@ -71,14 +63,11 @@ def update_prices(tables: Tables, calls: DataFrame) -> Effect:
 
 def patch_products(tables: Tables, calls: DataFrame) -> Effect:
     """Apply sparse JSON patches: price and active flag each end at their last non-null value."""
-    patches = (
-        elements(calls, PATCH_FIELDS)
-        .groupBy("product_id")
-        .agg(
-            last_given("new_price", ELEMENT_ORDER).alias("new_price"),
-            last_given("is_active", ELEMENT_ORDER).alias("new_flag"),
-            F.count("*").alias("patch_count"),
-        )
+    requested = elements(calls, PATCH_FIELDS)
+    patches = requested.groupBy("product_id").agg(
+        last_given("new_price", ELEMENT_ORDER).alias("new_price"),
+        last_given("is_active", ELEMENT_ORDER).alias("new_flag"),
+        F.count("*").alias("patch_count"),
     )
     targets = with_targets(patches, tables, PRODUCTS)
     changes = updated(
@@ -87,4 +76,51 @@ def patch_products(tables: Tables, calls: DataFrame) -> Effect:
         list_price="coalesce(new_price, list_price)",
         is_active="coalesce(new_flag, is_active)",
     )
-    return Effect(targets.select("product_id", "patch_count"), {PRODUCTS: changes})
+    return Effect(
+        targets.select("product_id", "patch_count"),
+        {PRODUCTS: changes},
+        rejects=rejected(requested.where("element_no IS NULL"), "'malformed'"),
+    )
+
+
+def process_product_calls(tables: Tables, calls: DataFrame) -> Effect:
+    """Apply a mix of PRODUCT_CALLS in call order, and report the touched products.
+
+    Only a category's last repricing counts, so a product's patches fall into those before and
+    those after that one call.
+    """
+    patch_calls, reprice_calls = (calls.where(F.col("proc_name") == name) for name in PRODUCT_CALLS)
+    requested = materialize(elements(patch_calls, PATCH_FIELDS))
+    products = lookup(tables.current(PRODUCTS), _last_bumps(reprice_calls), "category_id")
+    timed = lookup(requested, products.select("product_id", "bumped_by"), "product_id", how="inner")
+    sides = {"early": "call_id < bumped_by", "late": "bumped_by IS NULL OR call_id > bumped_by"}
+    patches = timed.groupBy("product_id").agg(
+        *(
+            last_given(f"if({when}, {column}, NULL)", ELEMENT_ORDER).alias(f"{side}_{name}")
+            for side, when in sides.items()
+            for name, column in (("price", "new_price"), ("flag", "is_active"))
+        ),
+        F.count("*").alias("patch_count"),
+    )
+    price, flag = "coalesce(early_price, list_price)", "coalesce(early_flag, is_active)"
+    changes = updated(
+        products.join(patches, "product_id", "left").where("patch_count > 0 OR pct_bump != 0"),
+        PRODUCTS,
+        list_price=f"coalesce(late_price, if({flag}, {_bumped(price)}, NULL), {price})",
+        is_active=f"coalesce(late_flag, {flag})",
+    )
+    return Effect(
+        changes.select("product_id", "list_price", "is_active"),
+        {PRODUCTS: changes},
+        rejects=rejected(requested.where("element_no IS NULL"), "'malformed'"),
+    )
+
+
+def _last_bumps(calls: DataFrame) -> DataFrame:
+    complete = calls.selectExpr("call_id AS bumped_by", "category_id", "pct_bump").dropna()
+    return last_per_key(complete, ["category_id"], ["bumped_by"])
+
+
+def _bumped(price: str) -> str:
+    """From more digits than 27, Spark would round the product twice."""
+    return f"CAST(CAST({price} AS decimal(27,4)) * (1 + pct_bump) AS {WIDE_MONEY})"

@@ -3,19 +3,32 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeloom import schema
-from changeloom.procedures.catalog import apply_calls
+from changeloom.audit import audit_log
+from changeloom.functions.money import WIDE_MONEY
+from changeloom.marts.orders import line_totals, with_line_totals
+from changeloom.operators.joins import union_all
+from changeloom.procedures import change_tasks
+from changeloom.procedures.catalog import PROCEDURES, apply_calls, calls_of
 from changeloom.procedures.effects import Effect, execute
-from changeloom.procedures.orders import refresh_totals
-from changeloom.runs import REPORT_RUN
+from changeloom.procedures.orders import ORDER_CALLS, ORDERS_ARCHIVE, refresh_totals
+from changeloom.procedures.products import PRODUCT_CALLS
+from changeloom.runs import REPORT_RUN, REPORT_TIME, Run
+from changeloom.session import concurrently
 from changeloom.sources.feeds import Feeds
 from changeloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The runs over the day's calls. The first sees only the calls made before it.
+NOON, NIGHT, NEXT_NOON = (Run.scheduled(REPORT_TIME + timedelta(hours=n)) for n in (12, 24, 36))
+
 
 def refresh_order_totals(
     spark: SparkSession, data_dir: str, order_ids: DataFrame | None = None
@@ -71,7 +84,7 @@ def reprice_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_report(warehouse, schema.PRODUCTS, effect).selectExpr(
         "product_id",
         "category_id",
-        "coalesce(old_price, list_price) AS old_price",
+        f"coalesce(old_price, CAST(list_price AS {schema.MONEY})) AS old_price",
         "coalesce(new_price, list_price) AS new_price",
         "new_price IS NOT NULL AS repriced",
     )
@@ -114,6 +127,67 @@ def insert_stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return effect.report
 
 
+def order_calls_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order, archived or not, after three runs over the day's mixed order calls."""
+    feeds = Feeds(spark, data_dir)
+    warehouse = Warehouse.loaded(feeds, [schema.ORDERS, schema.ORDER_ITEMS])
+    for run in (NOON, NIGHT, NEXT_NOON):
+        apply_calls("order_calls", warehouse, _calls_seen_by(run, feeds), run)
+    archived = warehouse.table(ORDERS_ARCHIVE).read().withColumnRenamed("archive_id", "archived_by")
+    orders = union_all([warehouse.current(schema.ORDERS), archived])
+    counted = with_line_totals(orders, line_totals(warehouse.current(schema.ORDER_ITEMS)))
+    return counted.select(*schema.ORDERS.columns, "line_count", "archived_by")
+
+
+def procedure_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order audit and price history that the morning's calls, and then the rest, cause."""
+    feeds = Feeds(spark, data_dir)
+    warehouse = Warehouse.loaded(feeds, [schema.ORDERS, schema.PRODUCTS])
+    change_tasks.run_tasks(change_tasks.AUDITS, warehouse, REPORT_RUN)
+    for run in (NOON, NIGHT):
+        for procedure in ("update_order", "product_calls"):
+            apply_calls(procedure, warehouse, _calls_seen_by(run, feeds), run)
+        change_tasks.run_tasks(change_tasks.AUDITS, warehouse, run)
+
+    shape = f"STATUS string, TOTAL_AMOUNT {WIDE_MONEY}, NOTES string"
+    members = {"status": "STATUS", "amount": "TOTAL_AMOUNT", "notes": "NOTES"}
+    orders = audit_log(warehouse).read().selectExpr(
+        "logged_at AS changed_at",
+        "table_name AS source_table",
+        "CAST(row_pk AS bigint) AS row_id",
+        *(
+            f"from_json({side}_payload, '{shape}').{member} AS {side}_{name}"
+            for name, member in members.items()
+            for side in ("old", "new")
+        ),
+    )
+    prices = warehouse.table(change_tasks.LIST_PRICE_HISTORY).read().selectExpr(
+        "changed_at",
+        f"'{schema.PRODUCTS.name}' AS source_table",
+        "product_id AS row_id",
+        "old_price AS old_amount",
+        "new_price AS new_amount",
+    )
+    round_no = F.when(F.col("changed_at") == NOON.time, 1).otherwise(2).alias("round_no")
+    return union_all([orders, prices]).select(round_no, "*").drop("changed_at")
+
+
+def rejected_calls_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call and array element of the day that its procedure refuses, with the reason."""
+    feeds = Feeds(spark, data_dir)
+    calls = feeds.read(schema.CALLS)
+    names = [n for n in PROCEDURES if n not in (*ORDER_CALLS, *PRODUCT_CALLS, "refresh_totals")]
+    trials = (partial(PROCEDURES[name], feeds, calls_of(name, calls)) for name in names)
+    effects = concurrently(spark, trials)
+    rejects = union_all(effect.rejects for effect in effects).join(calls, "call_id")
+    return rejects.select("call_id", "element_no", "proc_name", "reason")
+
+
+def _calls_seen_by(run: Run, feeds: Feeds) -> DataFrame:
+    calls = feeds.read(schema.CALLS)
+    return calls.where(F.col("called_at") < run.time) if run == NOON else calls
+
+
 def _apply(
     spark: SparkSession, data_dir: str, procedure: str, *tables: schema.SourceTable
 ) -> tuple[Warehouse, Effect]:

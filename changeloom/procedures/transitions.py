@@ -24,7 +24,11 @@ def close_runs(tables: Tables, calls: DataFrame) -> Effect:
         "if(status IS NULL, 'Not found', 'Closed') AS outcome",
         "if(call_id > first_call, 'Closed', status) AS old_status",
     )
-    return Effect(report, {ERP_PAYROLL_RUNS: updated(targets, ERP_PAYROLL_RUNS, status="'Closed'")})
+    return Effect(
+        report,
+        {ERP_PAYROLL_RUNS: updated(targets, ERP_PAYROLL_RUNS, status="'Closed'")},
+        rejects=rejected(report.where("outcome != 'Closed'"), "'not_found'"),
+    )
 
 
 def update_stages(tables: Tables, calls: DataFrame) -> Effect:

@@ -57,9 +57,10 @@ def upsert_by_code(
 
     additions = inserted(new, table, created_at="called_at", **on_insert)
     changes = materialize(updated(matched, table).unionByName(additions))
-    fault = "if(element_no IS NULL, 'malformed_json', 'invalid')"
+    fault = "if(element_no IS NULL, 'malformed', 'invalid')"
     return Effect(
         changes.selectExpr(table.key, "if(op = 'I', 'INSERT', 'UPDATE') AS merge_action"),
         {table: changes},
         rejects=rejected(requested.where(f"NOT ({complete})"), fault),
+        allocates=[table],
     )

@@ -27,7 +27,7 @@ class DataTestsFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class DataTest:
-    """One test of one column. Declare it with the functions below."""
+    """One test of one column, or of several that are listed with commas. Declare it as below."""
 
     table: str
     column: str
@@ -36,6 +36,11 @@ class DataTest:
     parent: tuple[str, str] | None = None
     values: tuple[object, ...] = ()
 
+    @property
+    def value(self) -> str:
+        """SQL for what is tested. Of several columns, a null counts like any other value."""
+        return f"to_json(struct({self.column}))" if "," in self.column else self.column
+
     @property
     def names(self) -> dict[str, str]:
         """How reports identify the test."""
@@ -52,9 +57,9 @@ def unique(table: str, *columns: str, severity: str = ERROR) -> list[DataTest]:
     return [DataTest(table, column, "unique", severity) for column in columns]
 
 
-def primary_key(table: str, column: str) -> list[DataTest]:
-    """Both not null and unique."""
-    return not_null(table, column) + unique(table, column)
+def primary_key(table: str, *columns: str) -> list[DataTest]:
+    """Each column is not null, and together they are unique."""
+    return not_null(table, *columns) + unique(table, ", ".join(columns))
 
 
 def relationship(
@@ -75,6 +80,7 @@ def accepted_values(
 def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row per test, with its `failures` and an `outcome` of 'PASS', 'WARN' or 'ERROR'.
 
+    `rows_seen` counts the rows that bear on the test, so a key's tests add up to its table's rows.
     Each table is scanned once for all its tests, and all tests share one aggregation by value.
     No two tables are joined, and a hot value collapses to a count before the shuffle.
     """
@@ -87,6 +93,7 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
             F.expr("count(*) AS distinct_values"),
             F.expr("count_if(uses > 1) AS repeated_values"),
             F.expr("sum(if(has_parent, 0, uses)) AS unmatched_rows"),
+            F.expr("sum(uses) AS rows_seen"),
         )
     )
     declared = [{"test_no": no, **t.names, "severity": t.severity} for no, t in enumerate(tests)]
@@ -97,7 +104,8 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
     return (
         small_frame(tallies.sparkSession, declared, DECLARATION_SCHEMA)
         .join(tallies, "test_no", "left")
-        .selectExpr(*tests[0].names, "severity", f"coalesce({failures}, 0) AS failures")
+        .fillna(0)
+        .selectExpr(*tests[0].names, "severity", "rows_seen", f"{failures} AS failures")
         .selectExpr("*", "if(failures = 0, 'PASS', upper(severity)) AS outcome")
     )
 
@@ -106,7 +114,8 @@ def failing_rows(tables: Mapping[str, DataFrame], test: DataTest) -> DataFrame:
     """The rows behind a test's failures, for whoever has to repair them."""
     suspects = tables[test.table].where(_is_evidence(test))
     if test.kind == "unique":
-        return sharing_a_value(suspects, test.column)
+        valued = suspects.withColumn("_value", F.expr(test.value))
+        return sharing_a_value(valued, "_value").drop("_value")
     if test.parent:
         parent, column = test.parent
         known = tables[parent].select(F.col(column).alias(test.column)).distinct()
@@ -131,7 +140,7 @@ def raise_on_errors(report: DataFrame) -> None:
 def _is_evidence(test: DataTest) -> Column:
     if test.kind == "accepted_values":
         return F.col(test.column).isNotNull() & ~F.col(test.column).isin(*test.values)
-    return F.expr(f"{test.column} IS {'NULL' if test.kind == 'not_null' else 'NOT NULL'}")
+    return F.expr(f"{test.value} IS {'NULL' if test.kind == 'not_null' else 'NOT NULL'}")
 
 
 def _evidence(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
@@ -139,9 +148,9 @@ def _evidence(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
     flags, probes = defaultdict(dict), defaultdict(list)
     for no, test in enumerate(tests):
         sides = [(test.table, test.column), *([test.parent] if test.parent else [])]
-        as_number = all(isinstance(tables[t].schema[c].dataType, IntegralType) for t, c in sides)
+        as_number = all(_is_integer(tables[table], column) for table, column in sides)
         flags[test.table][f"_counts_{no}"] = _is_evidence(test)
-        probes[test.table].append(f"{no}, _counts_{no}, false, {_slots(test.column, as_number)}")
+        probes[test.table].append(f"{no}, _counts_{no}, false, {_slots(test.value, as_number)}")
         if test.parent:
             parent, column = test.parent
             probes[parent].append(f"{no}, true, true, {_slots(column, as_number)}")
@@ -155,6 +164,10 @@ def _evidence(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
     )
 
 
+def _is_integer(rows: DataFrame, column: str) -> bool:
+    return column in rows.columns and isinstance(rows.schema[column].dataType, IntegralType)
+
+
 def _slots(column: str, as_number: bool) -> str:
     number, text = (column, "NULL") if as_number else ("NULL", column)
     return f"CAST({number} AS bigint), CAST({text} AS string)"

@@ -11,7 +11,7 @@ from changeloom.runs import Run
 from changeloom.schema import CHANGE_COLUMNS, CHANGE_FEEDS, ENVELOPED_TABLES, TYPED_TABLES
 from changeloom.sources.envelopes import VALID, route
 from changeloom.sources.feeds import Feeds
-from changeloom.storage.incremental import absent_from
+from changeloom.storage.incremental import merge_changed
 from changeloom.storage.table import Table
 from changeloom.warehouse import Warehouse
 
@@ -59,10 +59,12 @@ def load_events(envelopes: DataFrame) -> DataFrame:
 
 
 def log_loads(warehouse: Warehouse, envelopes: DataFrame, run: Run) -> Table:
-    """Append the loads that the date-partitioned load log lacks, and return the log."""
+    """Append the loads that the date-partitioned load log lacks, and return the log.
+
+    A load of which more has arrived since it was logged gets its row replaced.
+    """
     log = warehouse.table("audit/load_events", "event_id", partition_by=["event_date"])
-    unlogged = absent_from(log, load_events(envelopes), run)
-    log.append(unlogged.hint("rebalance", "event_date"), run.label)
+    merge_changed(log, load_events(envelopes).hint("rebalance", "event_date"), run)
     return log
 
 

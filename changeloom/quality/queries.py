@@ -42,7 +42,7 @@ def data_tests_report(spark: SparkSession, data_dir: str, enforce: bool = False)
     feeds = Feeds(spark, data_dir)
     tables = {table.name: feeds.current(table) for table in schema.tables_of("orders")}
     results = Warehouse.scratch(spark).table("audit/test_results")
-    results.append(data_tests.run_tests(tables, REPLICA_TESTS))
+    results.append(data_tests.run_tests(tables, REPLICA_TESTS).drop("rows_seen"))
     log.info("The test report is in %s.", results.path)
     if enforce:
         data_tests.raise_on_errors(results.read())
@@ -127,7 +127,7 @@ def load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each envelope load per source table, with rows, bytes and errors, and return the log."""
     warehouse = Warehouse.scratch(spark)
     envelopes = Feeds(spark, data_dir).read(schema.ENVELOPES)
-    return monitoring.log_loads(warehouse, envelopes, REPORT_RUN).read()
+    return monitoring.log_loads(warehouse, envelopes, REPORT_RUN).read().drop("updated_at")
 
 
 def recent_landed_events(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:

@@ -34,10 +34,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Session settings for the sizes from which the precautions for large data pay off.
-LARGE_TABLE_BYTES = "spark.changeloom.largeTableBytes"
-LARGE_WINDOW_ROWS = "spark.changeloom.largeWindowRows"
-THRESHOLDS = {LARGE_TABLE_BYTES: 256 * 2**20, LARGE_WINDOW_ROWS: 100_000}
+# The session setting for the size at which a stored table's key range is split, and its default.
+RANGE_BYTES, DEFAULT_RANGE_BYTES = "spark.changeloom.rangeBytes", 256 * 2**20
 
 _work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
 
@@ -50,9 +48,8 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def threshold(spark: SparkSession, name: str) -> int:
-    """The session's value for one of THRESHOLDS."""
-    return int(spark.conf.get(name, str(THRESHOLDS[name])))
+def range_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(RANGE_BYTES, str(DEFAULT_RANGE_BYTES)))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.json import LOSSLESS
-from changeloom.operators.joins import union_all
+from changeloom.storage.folder import Folder
 from changeloom.storage.table import Table
 
 JDBC_BATCH_ROWS = "10000"
@@ -76,8 +76,7 @@ class Database:
             options = {"batchsize": JDBC_BATCH_ROWS, **self._jdbc(table)}
             rows.write.save(format="jdbc", mode="append", **options)
             return
-        stored = self._files(table)
-        stored.append(union_all([stored.read().limit(0), rows]) if stored.exists() else rows)
+        self._files(table).append(rows)
 
     def _jdbc(self, table: str) -> dict[str, str]:
         defaults = {"url": self.location, "dbtable": table, "preferTimestampNTZ": "true"}
@@ -89,13 +88,20 @@ class Database:
 
 @dataclass(frozen=True)
 class Extract:
-    """The copy of one source table in the lake, partitioned by `ingest_date`."""
+    """The copy of one source table in the lake, partitioned by `ingest_date`.
+
+    A full extract is the plain folder `whole`. Incremental ones add up in the table `rows`.
+    """
 
     source: Database
     table: str
     target: str
     ranges: KeyRanges | None = None
 
+    @property
+    def whole(self) -> Folder:
+        return Folder(self.source.spark, f"{self.target}/whole", partition_by=["ingest_date"])
+
     @property
     def rows(self) -> Table:
         return Table(self.source.spark, f"{self.target}/rows", partition_by=["ingest_date"])
@@ -106,7 +112,7 @@ class Extract:
 
     def full(self, day: date) -> None:
         """Replace the extract with the whole source table."""
-        self.rows.replace(_dated(self.source.read(self.table, self.ranges), day))
+        self.whole.replace(_dated(self.source.read(self.table, self.ranges), day))
 
     def incremental(self, column: str, day: date) -> None:
         """Append the rows whose `column` is above the stored mark, and then move the mark.
@@ -121,7 +127,7 @@ class Extract:
             kind = self.source.read(self.table).select(column).schema[0].dataType
             above = F.col(column) > F.lit(mark).cast(kind)
         fresh = self.source.read(self.table, self.ranges, above)
-        self.rows.append(_dated(fresh, day), f"extract-{len(self.rows.labels()) + 1}")
+        self.rows.append(_dated(fresh, day), f"extract-{self.rows.versions.count() + 1}")
         self._store_mark(column)
 
     def mark(self) -> str | None:
@@ -130,9 +136,8 @@ class Extract:
 
     def land(self, raw: Table) -> None:
         """Append each incremental extract once to a raw table, as JSON payloads."""
-        landed = set(raw.labels())
         for label in self.rows.labels():
-            if f"{self.table}-{label}" in landed:
+            if raw.has(f"{self.table}-{label}"):
                 continue
             rows = self.rows.written_by(label)
             payload = F.to_json(F.struct(*rows.drop("ingest_date").columns), LOSSLESS)

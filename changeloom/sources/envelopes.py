@@ -55,6 +55,14 @@ def route(envelopes: DataFrame, only: Sequence[SourceTable] | None = None) -> Da
     )
 
 
+def own_and_unrouted(routed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """Routed envelopes without the rows and columns that only other sources have."""
+    own = {column for table in tables for column in table.columns}
+    foreign = {column for table in ENVELOPED_TABLES for column in table.columns} - own
+    is_kept = F.col("source_table").isin(NO_SOURCE, *(table.name for table in tables))
+    return routed.where(is_kept).drop(*foreign)
+
+
 def by_source(values: Mapping[SourceTable, str]) -> str:
     """SQL that picks one of several SQL expressions by a row's `source_table`."""
     branches = " ".join(f"WHEN '{table.name}' THEN {value}" for table, value in values.items())

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from typing import Protocol
 
@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.time import timestamp
-from changeloom.operators.joins import union_all
+from changeloom.operators.joins import named_by, union_all
 from changeloom.operators.latest import current_rows
 from changeloom.schema import CHANGE_COLUMNS, CHANGE_TYPES, ENVELOPES, FEED_SCHEMAS, SourceTable
 from changeloom.session import concurrently, materialize
 from changeloom.sources.envelopes import VALID, changes_in, route
 
+# The first folders below a feed may name the day of their load: 2025/01/31 or load_date=2025-01-31.
+DATED_FOLDER = r"[.]parquet/(?:load_date=)?(\d{4}[-/]\d\d[-/]\d\d)/"
+
 
 class Tables(Protocol):
     """The state of the source tables: worked out from `Feeds`, or stored in a `Warehouse`."""
@@ -50,12 +53,18 @@ def unstacked(stacked: DataFrame, table: SourceTable) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feeds:
-    """A folder with one Parquet file or folder per feed, optionally seen through a load window."""
+    """A folder with one Parquet file or folder per feed, optionally seen through a load window.
+
+    Parquet statistics do not prune by `loaded_at`, so whole files are skipped instead: by the date
+    in their folder's name, if there is one, and by their modification time in milliseconds.
+    """
 
     spark: SparkSession
     root: str
     loaded_from: datetime | None = None
     loaded_before: datetime | None = None
+    first_folder: date | None = None
+    modified_from: int | None = None
 
     def path(self, feed: str) -> str:
         """The file or folder that holds a feed."""
@@ -65,18 +74,33 @@ class Feeds:
         """Only the rows loaded at or after `start` and before `end`. None leaves a side open."""
         return replace(self, loaded_from=start, loaded_before=end)
 
+    def from_folders_since(self, day: date) -> Feeds:
+        """Without the folders that are dated before a day."""
+        return replace(self, first_folder=day)
+
     def read(self, feed: str) -> DataFrame:
         """A feed as it was delivered."""
         reader = self.spark.read.schema(FEED_SCHEMAS[feed])
         rows = reader.parquet(self.path(feed), recursiveFileLookup=True)
         if "loaded_at" not in rows.columns:
             return rows
+        if wanted_files := " AND ".join(self._file_conditions(feed)):
+            rows = rows.where(wanted_files)
         if self.loaded_from:
             rows = rows.where(F.col("loaded_at") >= timestamp(self.loaded_from))
         if self.loaded_before:
             rows = rows.where(F.col("loaded_at") < timestamp(self.loaded_before))
         return rows
 
+    def _file_conditions(self, feed: str) -> Iterator[str]:
+        day = f"replace(regexp_extract(_metadata.file_path, r'/{feed}{DATED_FOLDER}'), '/', '-')"
+        for first in filter(None, (self.loaded_from, self.first_folder)):
+            yield f"({day} = '' OR {day} >= '{first:%Y-%m-%d}')"
+        if self.loaded_before:
+            yield f"{day} <= '{self.loaded_before - timedelta.resolution:%Y-%m-%d}'"
+        if self.modified_from is not None:
+            yield f"unix_millis(_metadata.file_modification_time) >= {self.modified_from}"
+
     def changes(self, table: SourceTable) -> DataFrame:
         """A table's typed change log. The rows of a lookup table come with null metadata."""
         rows = self.read(table.feed)
@@ -143,3 +167,26 @@ class Snapshot:
 
     def highest_id(self, table: SourceTable) -> int:
         return self.feeds.highest_id(table)
+
+
+@dataclass(frozen=True)
+class Chosen:
+    """Source tables without the rows of other ids, in every table that has the column of `ids`."""
+
+    tables: Tables
+    ids: DataFrame
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.tables.spark
+
+    def current(self, table: SourceTable, wanted: DataFrame | None = None) -> DataFrame:
+        (key,) = self.ids.columns
+        rows = self.tables.current(table, self.ids if key == table.key else wanted)
+        return named_by(rows, self.ids, key) if key in table.columns else rows
+
+    def stacked(self, tables: Sequence[SourceTable]) -> DataFrame:
+        return union_all(labelled(self.current(table), table) for table in tables)
+
+    def highest_id(self, table: SourceTable) -> int:
+        return self.tables.highest_id(table)

@@ -2,45 +2,50 @@
 
 from __future__ import annotations
 
-import posixpath
-import re
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
-from urllib.parse import quote, unquote
+from collections.abc import Sequence
+from functools import partial
+from itertools import islice
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem, copy_files
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from changeloom.session import concurrently
 from changeloom.storage import files
 
 # The replication service names its own bookkeeping files and folders with this prefix.
 CONTROL_PREFIX = "awsdms_"
+# A glob for every other name: those that part from the prefix at some letter.
+DATA_FILES = "{%s}" % ",".join(f"{CONTROL_PREFIX[:n]}[^{c}]*" for n, c in enumerate(CONTROL_PREFIX))
 
 # The tables that the lake takes, and the source schema folder that some of them lie under.
 LAKE_FOLDERS = ("customers", "products", "orders", "order_items")
 SCHEMA_FOLDER = "sales/"
 
-# What one copying task takes on.
-FILES_PER_TASK, BYTES_PER_TASK = 100, 128 * 2**20
+# The most files that one copying job takes, and so the most names that the driver holds.
+FILES_PER_COPY = 10_000
 
 
 def read_combined(spark: SparkSession, root: str) -> DataFrame:
-    """All Parquet files under a folder as one table, leaving out control files.
+    """All Parquet files under a folder as one table, leaving out control files and folders.
 
     Columns match by name, whatever their case or position, and are null where a file lacks them.
     """
     reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-    return reader.parquet(*map(files.literal_glob, _data_subtrees(spark, root)))
+    subtrees = map(files.literal_glob, _data_subtrees(spark, root))
+    return reader.parquet(*subtrees, pathGlobFilter=DATA_FILES)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `path`, its `relative` part and the `length` of each file anywhere under a folder."""
+    """Each file under a folder: `path`, its `relative` part, `file_id` and `modified_ms`."""
     listing = spark.read.load(files.literal_glob(root), "binaryFile", recursiveFileLookup=True)
     skip = len(files.qualified(spark, root).rstrip("/")) + 1
-    return listing.selectExpr("path", f"substring(path, {skip + 1}) AS relative", "length")
+    return listing.selectExpr(
+        "path",
+        f"substring(path, {skip + 1}) AS relative",
+        "md5(_metadata.file_path) AS file_id",
+        "unix_millis(modificationTime) AS modified_ms",
+    )
 
 
 def copy_to_lake(
@@ -48,72 +53,68 @@ def copy_to_lake(
 ) -> int:
     """Copy the allowed tables' new files into the lake, and return how many there were.
 
-    Executors copy the files byte for byte to the same path below the table's folder. Files that
-    are there already are skipped, so a rerun or a restart adds no copies.
+    Spark reads their rows and writes each file anew, under the same path below the table's folder.
+    Files that are there already are skipped, so a rerun or a restart adds no copies.
     """
     wanted = (
         list_files(spark, source)
         .withColumn("relative", F.regexp_replace("relative", f"^{SCHEMA_FOLDER}", ""))
-        .where(F.regexp_extract("relative", "^([^/]+)/", 1).isin(*folders))
+        .withColumn("folder", F.regexp_extract("relative", "^([^/]+)/", 1))
+        .where(F.col("folder").isin(*folders) & ~F.col("relative").contains(f"/{CONTROL_PREFIX}"))
     )
     commonest = wanted.groupBy("relative").count().orderBy(F.desc("count")).first()
     if commonest is None:
         raise FileNotFoundError(f"No files of {', '.join(folders)} under {source}.")
     if commonest["count"] > 1:
         raise FileExistsError(f"Two source files would both become {commonest.relative}.")
-
     if files.list_names(spark, target):
         wanted = wanted.join(list_files(spark, target), "relative", "left_anti")
-    count, size = wanted.agg(F.count("*"), F.sum("length")).first()
-    if not count:
-        return 0
-    tasks = min(count, 1 + count // FILES_PER_TASK + size // BYTES_PER_TASK)
-    destination = F.concat(F.lit(f"{files.qualified(spark, target)}/"), "relative")
-    pending = wanted.select("path", destination.alias("destination"))
-    return _copy_files(pending.repartition(tasks, "path"))
-
-
-def _copy_files(pending: DataFrame) -> int:
-    """Copy each `path` to its `destination`, where it appears whole or not at all."""
-
-    # Nested, so that it travels to the executors without this package being installed there.
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def locate(uri: str) -> tuple[FileSystem, str]:
-            return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
-
-        for batch in batches:
-            for file in batch.to_pylist():
-                origin, path = locate(file["path"])
-                lake, final = locate(file["destination"])
-                draft = f"{posixpath.dirname(final)}/.draft-{uuid.uuid4().hex}"
-                lake.create_dir(posixpath.dirname(final))
-                copy_files(path, draft, source_filesystem=origin, destination_filesystem=lake)
-                lake.move(draft, final)
-            yield batch
 
-    return pending.mapInArrow(copy, pending.schema).count()
+    def copy_table(folder: str) -> int:
+        pending, copied = wanted.where(F.col("folder") == folder).sort("path").toLocalIterator(), 0
+        while batch := list(islice(pending, FILES_PER_COPY)):
+            _copy_files(spark, batch, target)
+            copied += len(batch)
+        return copied
+
+    return sum(concurrently(spark, (partial(copy_table, folder) for folder in folders)))
+
+
+def _copy_files(spark: SparkSession, batch: Sequence[Row], target: str) -> None:
+    """Write the files of one table side by side, and move each to its place once it is whole."""
+    staging = f"{target}/.staged-{uuid.uuid4().hex}"
+    rows = spark.read.parquet(*(files.literal_glob(file.path) for file in batch), mergeSchema=True)
+    by_file = rows.withColumn("_file", F.md5("_metadata.file_path")).repartition("_file")
+    by_file.write.option("maxRecordsPerFile", 0).partitionBy("_file").parquet(staging)
+    for file in batch:
+        folder = f"{staging}/_file={file.file_id}"
+        if not files.exists(spark, folder):
+            # A file without rows gets no folder above, but still carries its table's columns.
+            spark.read.parquet(files.literal_glob(file.path)).coalesce(1).write.parquet(folder)
+        (name,) = (name for name in files.list_names(spark, folder) if name.endswith(".parquet"))
+        files.move(spark, f"{folder}/{name}", f"{target}/{file.relative}")
+    system, own_folder = files.locate(spark, staging)
+    system.delete(own_folder, True)
 
 
 def _data_subtrees(spark: SparkSession, root: str) -> list[str]:
-    """The fewest paths that cover all data files and no control file.
+    """The fewest paths that cover all data files and no control folder; often just the root.
 
-    Control files must be left out before the read, or their columns would join the schema.
+    Control folders must be left out before the read, or their columns would join the schema.
     """
-    listing = spark.read.load(files.literal_glob(root), "binaryFile", recursiveFileLookup=True)
-    top = files.qualified(spark, root)
-    depth = len(_segments(top))
-    paths = [_segments(unquote(file))[depth:] for file in listing.inputFiles()]
-
-    def lineage(parts: list[str]) -> list[str]:
-        return list(accumulate(parts, posixpath.join, initial=top))
-
-    control = (p for p in paths if any(part.startswith(CONTROL_PREFIX) for part in p))
-    mixed = {folder for parts in control for folder in lineage(parts)}
-    subtrees = {next((f for f in lineage(parts) if f not in mixed), None) for parts in paths}
-    if not subtrees - {None}:
+    steps = "split(concat('/', relative), '/')"
+    lineage = f"transform({steps}, (step, n) -> array_join(slice({steps}, 1, n + 1), '/'))"
+    control = f"relative RLIKE '(^|/){CONTROL_PREFIX}[^/]*/'"
+    nodes = (
+        list_files(spark, root)
+        .selectExpr(f"explode({lineage}) AS node", f"{control} AS is_control")
+        .groupBy("node")
+        .agg(F.bool_or("is_control").alias("is_mixed"))
+    )
+    mixed = nodes.where("is_mixed").selectExpr("node AS parent", "true AS in_mixed")
+    parent = F.regexp_replace("node", "/[^/]*$", "")
+    clean = nodes.where("NOT is_mixed").withColumn("parent", parent)
+    tops = clean.join(mixed, "parent", "left").where("in_mixed OR node = ''").collect()
+    if not tops:
         raise FileNotFoundError(f"No data files under {root}.")
-    return sorted(subtrees - {None})
-
-
-def _segments(location: str) -> list[str]:
-    return [part for part in location.split("/") if part]
+    return sorted(root.rstrip("/") + row.node for row in tops)

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from changeloom.functions.json import LOSSLESS, json_object
-from changeloom.schema import CHANGE_COLUMNS, CHANGE_FEEDS, CHANGE_SCHEMA, ENVELOPES, TYPED_TABLES
+from pyspark.sql.types import StructType
+
+from changeloom.functions.json import LOSSLESS
+from changeloom.runs import Run
+from changeloom.schema import (
+    CHANGE_COLUMNS,
+    CHANGE_FEEDS,
+    CHANGE_SCHEMA,
+    ENVELOPES,
+    TYPED_TABLES,
+    SourceTable,
+)
 from changeloom.session import concurrently, small_frame
 from changeloom.sources.feeds import Feeds
+from changeloom.storage.files import literal_glob
 from changeloom.storage.table import Table
 from changeloom.streaming.runner import read_stream, run_stream
 
@@ -21,7 +32,10 @@ UNROUTED_SOURCE = "ENVELOPES"
 
 RAW_SCHEMA = f"{CHANGE_SCHEMA}, payload string, source_table string"
 
-_TABLE_OF_FEED = {table.feed: table for table in TYPED_TABLES}
+# The most file names that one batch brings to the driver.
+FILES_PER_BATCH = 10_000
+
+Declared = Sequence[SourceTable]
 
 
 def raw_table(spark: SparkSession, path: str) -> Table:
@@ -29,22 +43,29 @@ def raw_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=["source_table"])
 
 
-def to_raw(changes: DataFrame, feed: str) -> DataFrame:
-    """Pack a feed's business columns into a JSON payload, under their source names."""
+def source_name(column: str) -> str:
+    """How the sources would spell a column that is not declared: `ship_date` as `ShipDate`."""
+    return "".join(word[:1].upper() + word[1:] for word in column.split("_"))
+
+
+def to_raw(changes: DataFrame, feed: str, tables: Declared = TYPED_TABLES) -> DataFrame:
+    """Pack all business columns, declared or not, into a JSON payload under their source names."""
     if feed == ENVELOPES:
         return changes.withColumn("source_table", F.lit(UNROUTED_SOURCE))
-    table = _TABLE_OF_FEED[feed]
-    payload = json_object({field.source_name: field.name for field in table.fields})
-    return changes.select(
-        *CHANGE_COLUMNS, payload.alias("payload"), F.lit(table.name).alias("source_table")
-    )
+    table = _table_of(feed, tables)
+    known = {*CHANGE_COLUMNS, *table.columns}
+    others = [name for name in changes.columns if name.lower() not in known]
+    members = [changes[field.name].alias(field.source_name) for field in table.fields]
+    members += [changes[f"`{name}`"].alias(source_name(name)) for name in others]
+    payload = F.to_json(F.struct(*members), LOSSLESS).alias("payload")
+    return changes.select(*CHANGE_COLUMNS, payload, F.lit(table.name).alias("source_table"))
 
 
-def from_raw(raw: DataFrame, feed: str) -> DataFrame:
-    """A feed's rows out of the raw table, exactly as they were delivered."""
+def from_raw(raw: DataFrame, feed: str, tables: Declared = TYPED_TABLES) -> DataFrame:
+    """A feed's declared columns out of the raw table, exactly as they were delivered."""
     if feed == ENVELOPES:
-        return raw.where(f"source_table = '{UNROUTED_SOURCE}'").drop("source_table")
-    table = _TABLE_OF_FEED[feed]
+        return raw.where(f"source_table = '{UNROUTED_SOURCE}'").select(*CHANGE_COLUMNS, "payload")
+    table = _table_of(feed, tables)
     shape = ", ".join(f"{field.source_name} {field.type}" for field in table.fields)
     columns = (f"row.{field.source_name} AS {field.name}" for field in table.fields)
     return (
@@ -54,24 +75,44 @@ def from_raw(raw: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def land_new_files(sources: Mapping[str, str], raw: Table, state: str) -> None:
+def land_new_files(
+    sources: Mapping[str, str], raw: Table, state: str, tables: Declared = TYPED_TABLES
+) -> None:
     """Append the files that no earlier call has loaded, from a folder per feed.
 
-    Spark's file source remembers the loaded files under `state`.
+    Spark's file source remembers the loaded files under `state`. It only names each batch's files,
+    because its schema is fixed, and a file may have columns that nobody has declared yet.
     """
 
+    def land_batch(feed: str, names: DataFrame, run: Run) -> None:
+        if paths := [literal_glob(unquote(path)) for (path,) in names.distinct().collect()]:
+            columns = "payload string" if feed == ENVELOPES else _table_of(feed, tables).schema
+            changes = _with_all_columns(raw.spark, paths, f"{CHANGE_SCHEMA}, {columns}")
+            raw.append(to_raw(changes, feed, tables), run.label)
+
     def land(feed: str) -> None:
-        run_stream(
-            read_stream(raw.spark, feed, sources[feed]),
-            f"{state}/{feed}",
-            lambda batch, run: raw.append(to_raw(batch, feed), run.label),
-        )
+        stream = read_stream(raw.spark, feed, sources[feed], FILES_PER_BATCH)
+        names = stream.select("_metadata.file_path")
+        run_stream(names, f"{state}/{feed}", partial(land_batch, feed))
 
     concurrently(raw.spark, (partial(land, feed) for feed in sources))
     if not raw.exists():
         raw.append(small_frame(raw.spark, [], RAW_SCHEMA))
 
 
+def _table_of(feed: str, tables: Declared) -> SourceTable:
+    return next(table for table in tables if table.feed == feed)
+
+
+def _with_all_columns(spark: SparkSession, paths: Sequence[str], declared: str) -> DataFrame:
+    """Files with their declared columns in the declared types, and the others as they are."""
+    fields = list(StructType.fromDDL(declared))
+    known = {field.name for field in fields}
+    found = spark.read.parquet(*paths, mergeSchema=True).schema
+    fields += [field for field in found if field.name.lower() not in known]
+    return spark.read.schema(StructType(fields)).parquet(*paths)
+
+
 @dataclass(frozen=True, kw_only=True)
 class LandedFeeds(Feeds):
     """The changes that reached the raw table after the write labelled `after`; all if None.

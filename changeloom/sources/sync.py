@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.json import object_shape, read_as, read_fields, with_parsed
-from changeloom.operators.joins import lookup
 from changeloom.operators.latest import last_per_key
 from changeloom.schema import CRM_ACCOUNTS, CUSTOMERS, ERP_EMPLOYEES, ORDERS, PRODUCTS, SourceTable
 from changeloom.sources.envelopes import by_source
@@ -18,7 +17,7 @@ RECORD_ORDER = ("sync_id", "emitted_at", "record_id")
 
 
 def load_syncs(records: DataFrame, root: str) -> DataFrame:
-    """Append the new syncs to `history` under a folder, and fold them into `latest` beside it.
+    """Append the new records to `history` under a folder, and fold them into `latest` beside it.
 
     Returns the last record per source table and row, with its numbers of records and syncs.
     """
@@ -27,7 +26,7 @@ def load_syncs(records: DataFrame, root: str) -> DataFrame:
     latest = Table(spark, f"{root}/latest", keys=["row_id", "source_table"])
     append_syncs(history, records)
     unfolded = _per_sync(history.written_after(latest.last_label()))
-    measures = {"last": F.max, "record_count": F.sum, "sync_count": F.sum}
+    measures = {"last": F.max, "record_count": F.sum, "syncs": _union}
     accumulate(latest, unfolded, measures, history.last_label())
     return latest.read().select(
         "source_table",
@@ -36,23 +35,21 @@ def load_syncs(records: DataFrame, root: str) -> DataFrame:
         "last.sync_id",
         "last.payload",
         "record_count",
-        "sync_count",
+        F.size("syncs").cast("long").alias("sync_count"),
     )
 
 
 def sync_history(spark: SparkSession, path: str) -> Table:
     """Every record ever synced, in a folder per source table and sync."""
-    return Table(spark, path, partition_by=["source_table", "sync_id"])
+    return Table(spark, path, ["record_id"], partition_by=["source_table", "sync_id"])
 
 
 def append_syncs(history: Table, records: DataFrame) -> None:
-    """Append each offered sync that the history lacks, whole and without deduplication."""
+    """Append the records that the history lacks, also where their sync came in several files."""
     if history.exists():
-        sync = "concat_ws('/', sync_id, nullif(source_table, '')) AS sync"
-        loaded = history.read().selectExpr(sync).distinct()
-        offered = records.selectExpr("*", sync)
-        records = lookup(offered, loaded, "sync", how="left_anti").drop("sync")
-    label = f"load-{len(history.labels()) + 1}"
+        loaded = history.read(among=records.select("record_id"))
+        records = records.join(loaded, "record_id", "left_anti")
+    label = f"load-{history.versions.count() + 1}"
     history.append(records.hint("rebalance", *history.partition_by), label)
 
 
@@ -76,5 +73,10 @@ def _per_sync(records: DataFrame) -> DataFrame:
         .withColumn("row_id", F.expr(by_source(own_id)))
         .where("row_id IS NOT NULL")
         .groupBy("row_id", "source_table", "sync_id")
-        .agg(last.alias("last"), F.count("*").alias("record_count"), F.lit(1).alias("sync_count"))
+        .agg(last.alias("last"), F.count("*").alias("record_count"))
+        .withColumn("syncs", F.array("sync_id"))
     )
+
+
+def _union(arrays: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(arrays)))

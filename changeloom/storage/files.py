@@ -27,6 +27,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, path = locate(spark, target)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(locate(spark, source)[1], path):
+        failure = FileExistsError if system.exists(path) else OSError
+        raise failure(f"Could not move {source} to {target}.")
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     system, path = locate(spark, file)
     stream = system.open(path)
@@ -37,16 +51,15 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def publish_text(spark: SparkSession, file: str, text: str) -> None:
-    """Create a file that readers see either whole or not at all."""
-    system, path = locate(spark, file)
-    _, draft = locate(spark, f"{posixpath.dirname(file)}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    """Create a file that readers see either whole or not at all. It must not exist yet."""
+    draft = f"{posixpath.dirname(file)}/.draft-{uuid.uuid4().hex}"
+    system, path = locate(spark, draft)
+    stream = system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, path):
-        raise OSError(f"Could not publish {file}.")
+    move(spark, draft, file)
 
 
 def size_of(spark: SparkSession, folder: str) -> int:

@@ -1,4 +1,4 @@
-"""Ways to keep a stored table up to date while writing only what is new."""
+"""Ways to keep a stored table up to date while reading and writing only what a batch concerns."""
 
 from __future__ import annotations
 
@@ -9,22 +9,15 @@ from pyspark.sql import functions as F
 
 from changeloom.operators.joins import join_on, named_by, union_all
 from changeloom.runs import Run
-from changeloom.session import materialize
 from changeloom.storage.table import Table
 
 
-def batch_for(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows, computed once if the table is large, since narrowing it reads them several times."""
-    return materialize(rows) if table.is_large() else rows
-
-
 def absent_from(table: Table, rows: DataFrame, run: Run, scope: Column | str = "true") -> DataFrame:
     """Those of the rows, one per key, whose key the table lacked before this run.
 
     `scope` is a condition that every possible match meets, given to skip stored partitions.
     """
-    rows = batch_for(table, rows)
-    stored = table.candidates(run.label, rows.select(*table.keys))
+    stored = table.before(run.label, among=rows.select(*table.keys))
     if stored is None:
         return rows
     held = stored.where(scope).select(*table.keys)
@@ -36,27 +29,40 @@ def append_absent(table: Table, rows: DataFrame, run: Run) -> None:
     table.append(absent_from(table, rows, run), run.label)
 
 
+def signed_changes(table: Table, after: str | None, until: str | None = None) -> DataFrame:
+    """What to add to a sum over a table to take it from one labelled write to another.
+
+    The rows written in between have `sign` 1, and the rows that they replaced have -1. The table
+    must mark its deleted rows instead of removing them.
+    """
+    changed = table.written_after(after, until)
+    signed = changed.selectExpr("*", "1L AS sign")
+    if after is None:
+        return signed
+    replaced = table.as_of(after, among=changed.select(*table.keys))
+    return union_all([signed, replaced.selectExpr("*", "-1L AS sign")])
+
+
 def merge_changed(table: Table, rows: DataFrame, run: Run, *, complete: bool = False) -> None:
     """Merge the rows that are new or differ from the stored ones, stamping `updated_at`.
 
     If `rows` is the `complete` table, stored keys that it lacks are deleted.
     """
-    if run.label in table.labels():
+    if table.has(run.label):
         return
-    if not table.exists():
-        table.merge(rows.withColumn("updated_at", run.time), run.label)
+    stamped = rows.withColumn("updated_at", run.time)
+    stored = table.before(run.label) if complete else table.candidates(run.label, rows)
+    if stored is None:
+        table.merge(stamped, run.label)
         return
 
     keys, nulls_match = table.keys, table.nulls_match
-    image = f"struct({', '.join(rows.columns)})"
-    stamped = batch_for(table, rows).withColumn("updated_at", run.time)
-    offered = stamped.select(*keys)
-    stored = table.read() if complete else table.candidates(run.label, offered)
-    held = stored.selectExpr(*keys, f"{image} AS _held")
-    changed = join_on(stamped, held, keys, "left", nulls_match).where(f"NOT {image} <=> _held")
+    held = stored.selectExpr(*keys, "struct(*) AS _held")
+    same = " AND ".join(["_held IS NOT NULL", *(f"{c} <=> _held.{c}" for c in rows.columns)])
+    changed = join_on(stamped, held, keys, "left", nulls_match).where(f"NOT ({same})")
     changed = changed.select(*stamped.columns)
     if complete:
-        gone = join_on(stored.select(*keys), offered, keys, "left_anti", nulls_match)
+        gone = join_on(stored.select(*keys), rows.select(*keys), keys, "left_anti", nulls_match)
         changed = union_all([changed, gone])
     table.merge(changed, run.label, delete_when="updated_at IS NULL")
 
@@ -74,16 +80,13 @@ def accumulate(
     Use the label of the last write that the steps come from. The table's own last label then says
     where to go on, so nothing is added twice. `derived` columns follow from the folded measures.
     """
-    if label in table.labels():
+    if table.has(label):
         return
-    aggregates = [fold(name).alias(name) for name, fold in measures.items()]
-    if table.is_large():
-        steps = materialize(steps.groupBy(*table.keys).agg(*aggregates))
-
     parts = steps.selectExpr(*table.keys, *measures, "true AS _is_new")
-    stored = table.candidates(label, steps.select(*table.keys))
+    stored = table.candidates(label, steps)
     if stored is not None:
         parts = parts.unionByName(stored.selectExpr(*table.keys, *measures, "false AS _is_new"))
+    aggregates = [fold(name).alias(name) for name, fold in measures.items()]
     folded = parts.groupBy(*table.keys).agg(*aggregates, F.max("_is_new").alias("_is_new"))
     table.merge(folded.where("_is_new").drop("_is_new").withColumns(derived), label, delete_when)
 
@@ -93,11 +96,14 @@ def refresh_groups(
 ) -> None:
     """Recompute, each one whole, the summary groups to which the journal has added rows.
 
-    Whole groups are needed for measures such as distinct counts, which cannot be added to.
+    Whole groups are needed for measures such as distinct counts, which cannot be added to. No
+    group may span the journal's partitions, because only those with added rows are read.
     """
     rows = journal.read()
     if summary.exists():
+        added = journal.written_after(summary.last_label())
+        for column in journal.partition_by:
+            rows = rows.where(F.col(column).isin(added.agg(F.collect_set(column)).first()[0]))
         group = f"struct({', '.join(summary.keys)}) AS summary_group"
-        added = journal.written_after(summary.last_label()).selectExpr(group)
-        rows = named_by(rows.selectExpr("*", group), added, "summary_group")
+        rows = named_by(rows.selectExpr("*", group), added.selectExpr(group), "summary_group")
     summary.merge(summarize(rows).withColumn("updated_at", run.time), run.label)

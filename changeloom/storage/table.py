@@ -1,65 +1,47 @@
-"""A table as a series of immutable Parquet folders.
+"""A table as a set of immutable Parquet folders, which is always read by a plain scan.
 
-Plain Parquet has no MERGE and no safe overwrite. So every write goes to a new folder and counts
+Plain Parquet has no MERGE and no safe overwrite. So every write goes to new folders and counts
 only once its marker exists: a stopped job leaves the earlier table readable, and a repeated write
-is recognised by its label and skipped. A merge writes only the rows that it changes, and reading
-lays them over the earlier rows with an anti join. Nothing is ever deleted here.
+is recognised by its label and skipped. Folders hold ranges of the first key, and are split when
+they outgrow their size. A merge rewrites only the ranges that it touches. Nothing is deleted here.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import takewhile
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from changeloom.operators.joins import join_on, matching
-from changeloom.operators.key_ranges import covering
+from changeloom.operators.joins import join_on, matching, union_all
 from changeloom.operators.latest import last_per_key
-from changeloom.session import LARGE_TABLE_BYTES, materialize, threshold
-from changeloom.storage import files
+from changeloom.session import range_bytes, small_frame
+from changeloom.storage import files, ranges
+from changeloom.storage.ranges import Part
+from changeloom.storage.versions import Version, Versions
 
-REPLACE, APPEND, MERGE = "replace", "append", "merge"
-# Compactions, which change no row: all rows in one folder, or all merged rows in one folder.
-REWRITE, FOLD = "rewrite", "fold"
+REPLACE, APPEND, MERGE, COMPACT = "replace", "append", "merge", "compact"
 
-MERGES_BEFORE_COMPACTION = 16
-REWRITE_AT_SHARE = 0.25
-
-
-class Write(NamedTuple):
-    """One finished write, as named by its marker file."""
-
-    id: str
-    kind: str
-    size: int
-    label: str
-
-    @classmethod
-    def named(cls, marker: str) -> Write:
-        write_id, kind, size, label = marker.split(".", 3)
-        return cls(write_id, kind, int(size), unquote(label))
-
-    @property
-    def marker(self) -> str:
-        return f"{self.id}.{self.kind}.{self.size}.{quote(self.label, safe='')}"
+# Appends are folded together once more than this many of them are smaller than a range.
+SMALL_APPENDS = 8
+FILES_PER_RANGE = 4
+RANGES_PER_SPLIT = 4096
+BOOKKEEPING = {"_deleted": "boolean", "write_id": "string", "key_range": "integer"}
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. It has one writer at a time, except that appends may overlap.
 
+    Appends and merges may add columns and widen numbers. Earlier rows read as null in a new column.
+
     Attributes:
-        keys: The columns that identify a row in merges. Files are sorted by the first.
+        keys: The columns that identify a row in merges. The first decides the row's folder.
         nulls_match: Whether keys may be null and then match each other.
-        partition_by: Columns that become subfolders of every write.
+        partition_by: Columns that become subfolders of every folder.
     """
 
     spark: SparkSession
@@ -71,196 +53,228 @@ class Table:
     @classmethod
     def stored_at(cls, spark: SparkSession, path: str) -> Table:
         """An existing table, with the keys and partitions that its last write recorded."""
-        found = cls(spark, path)
-        if not found.exists():
-            raise FileNotFoundError(f"Nothing has been written to {path}.")
-        return cls(spark, path, **found._layout(found._writes()[-1])["table"])
+        return cls(spark, path, **cls(spark, path)._newest().settings)
+
+    @property
+    def versions(self) -> Versions:
+        return Versions(self.spark, f"{self.path}/_writes")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return self.versions.count() > 0
 
-    def is_large(self) -> bool:
-        """Whether narrowing the table down to a batch's keys saves more work than it takes."""
-        base, merges = _needed(self._writes())
-        return _size(base + merges) > threshold(self.spark, LARGE_TABLE_BYTES)
-
-    def labels(self) -> list[str]:
-        """The labels of all writes so far, oldest first."""
-        return [write.label for write in self._writes() if write.label]
+    def has(self, label: str | None) -> bool:
+        """Whether a write with this label has finished."""
+        return self.versions.labelled(label) is not None
 
     def last_label(self) -> str | None:
         """The label of the newest labelled write; None if there is none."""
-        return next(reversed(self.labels()), None)
+        newest = self.versions.newest()
+        return newest.last_label if newest else None
+
+    def labels(self) -> list[str]:
+        """The labels of all writes so far, oldest first. This reads every marker."""
+        return [version.label for version in self._after(0, self.versions.count()) if version.label]
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table's rows.
 
-        With `among`, distinct values of some key columns, only the rows that have them. That is
-        how a batch finds its rows in a large table without shuffling or even reading most of it.
+        With `among`, distinct values of the leading keys, only the rows that have them. Other
+        ranges are not opened. Pass stored keys, so that Spark can tell when to broadcast them.
         """
-        rows = self._resolve(self._writes(), among)
-        if rows is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return rows
+        return self._rows(self._newest(), among)
 
     def before(self, label: str, among: DataFrame | None = None) -> DataFrame | None:
         """The rows that a labelled write found, or will find; None if there was no table."""
-        earlier = takewhile(lambda write: write.label != label, self._writes())
-        return self._resolve(list(earlier), among)
+        version = self._before(label)
+        return self._rows(version, among) if version else None
 
-    def candidates(self, label: str, keys: DataFrame) -> DataFrame | None:
-        """`before`, to be joined with a batch: a large table only `among` its distinct keys."""
-        return self.before(label, keys if self.is_large() else None)
+    def candidates(self, label: str, batch: DataFrame) -> DataFrame | None:
+        """`before`, but only the ranges that merging a batch is going to rewrite anyway."""
+        version = self._before(label)
+        return self._rows(self._near(version, batch)) if version else None
 
     def as_of(self, label: str, among: DataFrame | None = None) -> DataFrame:
         """The rows as a labelled write left them."""
-        writes = self._writes()
-        return self._resolve(writes[: self._position(writes, label) + 1], among)
-
-    def around(self, batch: DataFrame, key: str) -> Column:
-        """A condition that skips stored pages without a batch's ids, if the table is large."""
-        is_id = isinstance(batch.schema[key].dataType, IntegralType)
-        return covering(batch, key) if is_id and self.is_large() else F.lit(True)
+        return self._rows(self._labelled(label), among)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that a labelled write added or updated."""
-        writes = self._writes()
-        return _kept(self._scan([writes[self._position(writes, label)]]))
+        version = self._labelled(label)
+        return _kept(self._scan([version.written], version.schema))
 
     def written_after(self, label: str | None, until: str | None = None) -> DataFrame:
         """The rows added or updated since a labelled write; all rows if there is no such write.
 
         `until` labels the last write to take into account.
         """
-        if label not in self.labels():
-            return self.as_of(until) if until else self.read()
-        writes = self._writes()
-        end = self._position(writes, until) + 1 if until else None
-        later = writes[self._position(writes, label) + 1 : end]
-        later = [write for write in later if write.kind not in (REWRITE, FOLD)]
-        return self._resolve(later) if later else self.read().limit(0)
+        start = self.versions.labelled(label)
+        end = self._labelled(until) if until else self._newest()
+        later = self._after(start.number, end.number) if start else []
+        kinds = [version.kind for version in later]
+        if start is None or REPLACE in kinds:
+            return self._rows(end)
+        rows = self._scan([each.written for each in later if each.kind != COMPACT], end.schema)
+        may_repeat = MERGE in kinds and len(kinds) > 1
+        return _kept(last_per_key(rows, self.keys, ["write_id"]) if may_repeat else rows)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
-        self._write(rows, REPLACE, label)
+        if not self.has(label):
+            self._commit(REPLACE, label, rows.schema, written := self._put(rows), [written])
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows without touching the stored ones."""
-        self._write(rows, APPEND, label)
+        if self.has(label):
+            return
+        self._commit(APPEND, label, rows.schema, written := self._put(rows), [written])
+        newest, limit = self._newest(), range_bytes(self.spark)
+        small = [p for p in newest.parts if p.size < limit and p == Part(p.folder, p.size)]
+        if len(small) > SMALL_APPENDS:
+            self._fold(newest._replace(parts=small))
 
     def merge(self, rows: DataFrame, label: str = "", delete_when: str = "false") -> None:
         """Insert or overwrite one row per key; delete the key where `delete_when` holds."""
-        if not self.exists():
+        newest = self.versions.newest()
+        if newest is None:
             self.replace(rows.where(f"({delete_when}) IS NOT TRUE"), label)
-            return
-        self._write(rows.selectExpr("*", f"{delete_when} AS _deleted"), MERGE, label)
-        base, merges = _needed(self._writes())
-        if len(merges) < MERGES_BEFORE_COMPACTION:
-            return
-        if _size(merges) < REWRITE_AT_SHARE * _size(base):
-            newest = last_per_key(self._scan(merges), self.keys, ["write_id"])
-            self._write(newest.drop("write_id"), FOLD, "")
-        else:
-            self.compact()
+        elif not self.has(label):
+            written = self._put(rows.selectExpr("*", f"{delete_when} AS _deleted"))
+            schema = self._widest(newest.schema, rows.schema)
+            changes = self._scan([written.folder], schema)
+            touched = self._near(newest, changes)
+            stored, changed = self._rows(touched), changes.select(*self.keys)
+            others = join_on(stored, changed, self.keys, "left_anti", self.nulls_match)
+            merged = union_all([_kept(changes), others])
+            parts = self._put_ranges(merged, ranges.cuts_between(newest.parts))
+            self._commit(MERGE, label, schema, written, parts, touched.parts)
 
     def compact(self) -> None:
-        """Rewrite all rows into one folder."""
-        self._write(self.read().hint("rebalance", *self.partition_by), REWRITE, "")
+        """Rewrite all rows, into evenly filled ranges."""
+        self._fold(self._newest())
 
     def folders(self) -> list[str]:
-        """The folders that a read needs. After a `replace` this is a single plain folder."""
-        base, merges = _needed(self._writes())
-        return [self._folder(write) for write in base + merges]
+        """The folders that a read scans."""
+        return [f"{self.path}/{part.folder}" for part in self._newest().parts]
 
     def superseded(self) -> list[str]:
         """The folders that only serve reads of the past, for a retention policy to expire."""
-        needed = set(self.folders())
-        return [folder for folder in map(self._folder, self._writes()) if folder not in needed]
-
-    def _writes(self) -> list[Write]:
-        return [Write.named(name) for name in files.list_names(self.spark, f"{self.path}/_writes")]
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        writes = self._writes()
-        if label and any(write.label == label for write in writes):
-            return
-        write = Write(f"{len(writes) + 1:08d}-{uuid.uuid4().hex[:12]}", kind, 0, label)
-        if self.keys:
-            rows = rows.sortWithinPartitions(*self.partition_by, self.keys[0])
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(write))
-
-        write = write._replace(size=files.size_of(self.spark, self._folder(write)))
-        schema = StructType([field for field in rows.schema if field.name != "_deleted"])
-        settings = {name: getattr(self, name) for name in ("keys", "nulls_match", "partition_by")}
-        layout = {"schema": schema.jsonValue(), "table": settings}
-        files.publish_text(self.spark, f"{self.path}/_writes/{write.marker}", json.dumps(layout))
-
-    def _layout(self, write: Write) -> dict:
-        """What a write recorded about the table, so that a reader needs only the path."""
-        return json.loads(files.read_text(self.spark, f"{self.path}/_writes/{write.marker}"))
-
-    def _resolve(self, writes: list[Write], among: DataFrame | None = None) -> DataFrame | None:
-        if not writes:
-            return None
-        base, merges = _needed(writes)
-        # Narrowed before the anti join, which would shuffle the table if the merges are large.
-        scan = self._scan if among is None else self._scan_among(among)
-        if not merges:
-            return scan(base).drop("write_id", "_deleted")
-        layout, changes = self._layout(merges[-1])["table"], scan(merges)
-        keys = layout["keys"]
-        merged = _kept(last_per_key(changes, keys, ["write_id"]) if merges[1:] else changes)
-        if not base:
-            return merged
-        stored = scan(base).drop("write_id", "_deleted")
-        untouched = join_on(stored, changes.select(*keys), keys, "left_anti", layout["nulls_match"])
-        return merged.unionByName(untouched)
-
-    def _scan_among(self, among: DataFrame) -> Callable[[list[Write]], DataFrame]:
-        if self.is_large():
-            # Spark then knows the keys' true size, and broadcasts them if they are few.
-            among = materialize(among.hint("rebalance"))
-        near, columns = self.around(among, among.columns[0]), among.columns
-        return lambda writes: matching(
-            self._scan(writes).where(near), among, *columns, nulls_match=self.nulls_match
-        )
-
-    def _scan(self, writes: list[Write]) -> DataFrame:
-        schema = StructType.fromJson(self._layout(writes[-1])["schema"])
-        schema = schema.add("_deleted", "boolean").add("write_id", "string")
-        folders = [files.literal_glob(self._folder(write)) for write in writes]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
-
-    def _folder(self, write: Write) -> str:
-        return f"{self.path}/write_id={write.id}"
-
-    def _position(self, writes: list[Write], label: str) -> int:
-        for position, write in enumerate(writes):
-            if write.label == label:
-                return position
+        history = self._after(0, self.versions.count())
+        ever = {name for v in history for name in (v.written, *(part.folder for part in v.parts))}
+        return sorted({f"{self.path}/{name}" for name in ever} - set(self.folders()))
+
+    def _newest(self) -> Version:
+        if version := self.versions.newest():
+            return version
+        raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+
+    def _labelled(self, label: str) -> Version:
+        if version := self.versions.labelled(label):
+            return version
         raise KeyError(f"{self.path} has no write labelled {label!r}.")
 
+    def _before(self, label: str) -> Version | None:
+        own = self.versions.labelled(label)
+        return self.versions.numbered(own.number - 1) if own else self.versions.newest()
+
+    def _after(self, start: int, end: int) -> list[Version]:
+        return [self.versions.numbered(number) for number in range(start + 1, end + 1)]
+
+    def _near(self, version: Version, batch: DataFrame) -> Version:
+        return version._replace(parts=ranges.touched(version.parts, batch, self.keys[0]))
+
+    def _rows(self, version: Version, among: DataFrame | None = None) -> DataFrame:
+        if among is None:
+            folders = [part.folder for part in version.parts]
+            return self._scan(folders, version.schema).drop(*BOOKKEEPING)
+        rows = self._rows(self._near(version, among))
+        return matching(rows, among, *among.columns, nulls_match=self.nulls_match)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        schema = StructType(list(schema))
+        for name, kind in BOOKKEEPING.items():
+            schema.add(name, kind)
+        if not folders:
+            return small_frame(self.spark, [], schema.toNullable().toDDL())
+        paths = [files.literal_glob(f"{self.path}/{folder}") for folder in folders]
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-def _needed(writes: list[Write]) -> tuple[list[Write], list[Write]]:
-    """The writes that make up the table: plain rows, and the merges laid over them."""
-    base, merges = [], []
-    for write in writes:
-        if write.kind in (REPLACE, REWRITE):
-            base, merges = [write], []
-        elif write.kind == FOLD:
-            merges = [write]
-        elif write.kind == APPEND and not merges:
-            base.append(write)
-        else:
-            merges.append(write)
-    return base, merges
+    def _new_folder(self) -> str:
+        return f"write_id={self.versions.count() + 1:09d}-{uuid.uuid4().hex[:12]}"
+
+    def _part(self, folder: str, *bounds: int) -> Part:
+        return Part(folder, files.size_of(self.spark, f"{self.path}/{folder}"), *bounds)
+
+    def _put(self, rows: DataFrame) -> Part:
+        """Write rows as they come, into one folder that may hold any key."""
+        folder = f"{self._new_folder()}/key_range=0"
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        return self._part(folder)
+
+    def _put_ranges(self, rows: DataFrame, cuts: Sequence[int]) -> list[Part]:
+        """Write rows into a folder for each range between the cuts that has some."""
+        folder, key, levels = self._new_folder(), self.keys[0], ["key_range", *self.partition_by]
+        file_no = F.expr(f"pmod(hash({key}), {FILES_PER_RANGE})")
+        placed = rows.withColumn("key_range", ranges.range_number(rows, key, cuts))
+        dealt = placed.withColumn("_file", file_no).hint("rebalance", *levels, "_file")
+        dealt.drop("_file").write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
+
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        numbers = [int(name.partition("=")[2]) for name in names if "=" in name]
+        highs = [*(cut - 1 for cut in cuts[1:]), ranges.HIGHEST]
+        return [self._part(f"{folder}/key_range={n}", cuts[n], highs[n]) for n in numbers]
+
+    def _split(self, parts: list[Part], schema: StructType) -> list[Part]:
+        """Cut the parts that have outgrown a range into ranges that are half full."""
+        limit = range_bytes(self.spark)
+        full = [part for part in parts if self.keys and part.size > limit and part.low < part.high]
+        if not full:
+            return parts
+        rows = self._scan([part.folder for part in full], schema).drop(*BOOKKEEPING)
+        count = min(2 * sum(part.size for part in full) // limit, RANGES_PER_SPLIT)
+        cuts = ranges.cuts_between(full, *ranges.even_cuts(rows, self.keys[0], count))
+        return [*sorted(set(parts) - set(full)), *self._put_ranges(rows, cuts)]
+
+    def _fold(self, some: Version) -> None:
+        written = self._put(self._rows(some).hint("rebalance", *self.partition_by))
+        self._commit(COMPACT, "", some.schema, written, [written], some.parts)
+
+    def _widest(self, stored: StructType, offered: StructType) -> StructType:
+        if stored.toNullable() == offered.toNullable():
+            return stored
+        both = union_all(self._scan([], schema) for schema in (stored, offered))
+        return both.drop(*BOOKKEEPING).schema
+
+    def _commit(
+        self,
+        kind: str,
+        label: str,
+        schema: StructType,
+        written: Part,
+        added: list[Part],
+        removed: Sequence[Part] = (),
+    ) -> None:
+        added, removed = self._split(added, schema), set(removed)
+        settings = {name: getattr(self, name) for name in ("keys", "nulls_match", "partition_by")}
+        first = Version(1, kind, label, label or None, written.folder, added, schema, settings)
 
+        def following(newest: Version | None) -> Version | None:
+            if newest is None:
+                return first
+            if not removed <= set(newest.parts):
+                if kind == COMPACT:
+                    return None
+                raise RuntimeError(f"Another job has written to {self.path} during a merge.")
+            last_label = label or newest.last_label
+            version = first._replace(number=newest.number + 1, last_label=last_label)
+            if kind == REPLACE:
+                return version
+            kept = [part for part in newest.parts if part not in removed]
+            return version._replace(parts=kept + added, schema=self._widest(newest.schema, schema))
 
-def _size(writes: list[Write]) -> int:
-    return sum(write.size for write in writes)
+        self.versions.add(following)
 
 
 def _kept(rows: DataFrame) -> DataFrame:
-    return rows.where("_deleted IS NOT TRUE").drop("write_id", "_deleted")
+    return rows.where("_deleted IS NOT TRUE").drop(*BOOKKEEPING)

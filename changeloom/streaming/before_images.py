@@ -92,10 +92,10 @@ def _logged_neighbours(log: Table, batch: DataFrame, key: str, run: Run) -> Data
 
     For changes that arrive in time, that is a single row, however long the id's log has grown.
     """
-    logged = log.before(run.label)
+    logged = log.candidates(run.label, batch)
     if logged is None:
         return None
     starts = batch.groupBy(key).agg(F.expr(f"min({POSITION}) AS start"))
-    placed = lookup(logged.where(log.around(batch, key)), starts, key, how="inner")
+    placed = lookup(logged, starts, key, how="inner")
     slotted = placed.selectExpr(*logged.columns, f"if({POSITION} >= start, seqno, NULL) AS slot")
     return materialize(last_changes(slotted, key, "slot").drop("slot"))

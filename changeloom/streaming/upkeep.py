@@ -16,6 +16,7 @@ from changeloom import schema
 from changeloom.bronze.loading import merge_in_order, routed_changes
 from changeloom.bronze.replica import Replica
 from changeloom.functions.money import WIDE_MONEY
+from changeloom.marts.inventory import STOCK_MEASURES, stock_contributions
 from changeloom.marts.orders import line_contributions
 from changeloom.operators.joins import named_by, union_all
 from changeloom.operators.latest import IS_WRITE
@@ -63,8 +64,12 @@ def recalculate_totals(warehouse: Warehouse, changes: DataFrame, run: Run) -> No
     steps = amounts.unionByName(touched.selectExpr("order_id", "0 AS line_sum", "true AS touched"))
     accumulate(totals, steps, {"line_sum": F.sum, "touched": F.max}, run.label)
 
-    recalculated = totals.written_by(run.label).where("touched")
-    events = recalculated.select(
+    queue_line_events(warehouse, totals.written_by(run.label).where("touched"), run)
+
+
+def queue_line_events(warehouse: Warehouse, orders: DataFrame, run: Run) -> None:
+    """Queue an unprocessed event for each of some distinct orders whose lines have changed."""
+    events = orders.select(
         F.md5(F.concat_ws("/", F.lit(run.label), "order_id")).alias("event_id"),
         "order_id",
         F.lit(LINES_CHANGED).alias("event_type"),
@@ -114,11 +119,8 @@ def track_stock(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
     movements.merge(changes, run)
 
     positions = warehouse.table(STOCK_POSITIONS, "wh_id", "sku_id")
-    steps = movements.signed_changes(positions.last_label(), run.label).selectExpr(
-        "wh_id", "sku_id", "sign * qty_change AS current_qty", "sign AS movement_count"
-    )
-    sums = {"current_qty": F.sum, "movement_count": F.sum}
-    accumulate(positions, steps, sums, run.label, delete_when="movement_count = 0")
+    steps = stock_contributions(movements.signed_changes(positions.last_label(), run.label))
+    accumulate(positions, steps, STOCK_MEASURES, run.label, delete_when="movement_count = 0")
 
 
 def _touched_orders(links: Table, changes: DataFrame, run: Run) -> DataFrame:

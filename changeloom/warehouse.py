@@ -60,7 +60,9 @@ class Warehouse:
 
     def replica(self, source: SourceTable) -> Replica:
         """A source table in the bronze layer."""
-        return Replica(source, self.table(f"bronze/{source.name.lower()}", source.key))
+        name = source.name.lower()
+        collisions = self.table(f"audit/{name}_id_collisions")
+        return Replica(source, self.table(f"bronze/{name}", source.key), collisions)
 
     def history(self, source: SourceTable) -> History:
         """A source table in the silver layer."""
@@ -72,8 +74,7 @@ class Warehouse:
         return f"{self.root}/state/streams/{stream}"
 
     def current(self, table: SourceTable, wanted: DataFrame | None = None) -> DataFrame:
-        narrowed = wanted is not None and self.replica(table).table.is_large()
-        ids = wanted.select(table.key).distinct() if narrowed else None
+        ids = None if wanted is None else wanted.select(table.key).distinct()
         return self._last_changes(table, ids).where(IS_WRITE).drop("merged_at")
 
     def stacked(self, tables: Sequence[SourceTable]) -> DataFrame:
@@ -93,18 +94,21 @@ class Warehouse:
         """The labels of a job's finished runs, oldest first."""
         return files.list_names(self.spark, self._finished(job))
 
+    def has_finished(self, job: str, label: str | None) -> bool:
+        return bool(label) and files.exists(self.spark, f"{self._finished(job)}/{label}")
+
     def finished_before(self, job: str, run: Run) -> str | None:
         """The label of the job's last finished run other than this one; None if there is none."""
         return max((label for label in self.finished_runs(job) if label != run.label), default=None)
 
     def mark_finished(self, job: str, run: Run, position: str = "") -> None:
         """Record that a job has finished a run, and how far into its input it got."""
-        if run.label not in self.finished_runs(job):
+        if not self.has_finished(job, run.label):
             files.publish_text(self.spark, f"{self._finished(job)}/{run.label}", position)
 
     def position(self, job: str, label: str | None) -> str | None:
         """How far a job got in a labelled run; None if it recorded nothing."""
-        if label not in self.finished_runs(job):
+        if not self.has_finished(job, label):
             return None
         return files.read_text(self.spark, f"{self._finished(job)}/{label}") or None
 
@@ -113,6 +117,6 @@ class Warehouse:
 
     def _last_changes(self, table: SourceTable, among: DataFrame | None = None) -> DataFrame:
         stored = self.replica(table).table
-        if self.rewound_to in stored.labels():
+        if stored.has(self.rewound_to):
             return stored.before(self.rewound_to, among)
         return stored.read(among)

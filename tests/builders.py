@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -12,6 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ from changeloom.runs import Run
 from changeloom.sources.feeds import Feeds
 
 START = datetime(2025, 1, 1)
+SMALL_RANGE_BYTES = 5000
 DEFAULTS = {
     schema.ID: 1,
     schema.INT: 1,
@@ -35,6 +38,12 @@ DEFAULTS = {
 _seqnos = itertools.count(1)
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def hour(number: float) -> datetime:
     return START + timedelta(hours=number)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
@@ -10,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from changeloom.session import THRESHOLDS, build_session
+from changeloom.session import RANGE_BYTES, build_session
 from changeloom.storage import files
 from changeloom.warehouse import Warehouse
 from tests.awkward import awkward_rows
-from tests.builders import FeedFolder
+from tests.builders import SMALL_RANGE_BYTES, FeedFolder, sample_folder
 
 STOP_MESSAGE = "stopped on purpose"
 
@@ -40,7 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample feeds."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -53,13 +52,11 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Fe
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes even a few rows take the paths for large data."""
-    for setting in THRESHOLDS:
-        spark.conf.set(setting, 0)
+def small_ranges(spark: SparkSession) -> Iterator[None]:
+    """Makes even a table of a hundred rows fall into several key ranges."""
+    spark.conf.set(RANGE_BYTES, SMALL_RANGE_BYTES)
     yield
-    for setting in THRESHOLDS:
-        spark.conf.unset(setting)
+    spark.conf.unset(RANGE_BYTES)
 
 
 @pytest.fixture

@@ -73,12 +73,13 @@ def test_a_lookup_table_is_mirrored_by_its_differences(warehouse, spark):
     ]
 
 
-def test_a_watermark_merge_loses_what_the_late_report_lists(warehouse, log):
+def test_a_watermark_merge_loses_what_the_late_report_lists(inbox, warehouse, log):
     early = [change(ORDERS, 1, "I", 5), change(ORDERS, 2, None, None)]
     tied, newer = change(ORDERS, 3, "I", 5, loaded=9), change(ORDERS, 4, "I", 6, loaded=9)
     target = warehouse.table("bronze/orders", "order_id")
-    merge_above_watermark(target, log(ORDERS, *early), run_at(1))
-    merge_above_watermark(target, log(ORDERS, *early, tied, newer), run_at(2))
+    for at, delivery in enumerate((early, [tied, newer])):
+        inbox.add(ORDERS, *delivery)
+        merge_above_watermark(target, inbox.feeds, ORDERS, run_at(at))
     assert rows_of(target.read(), "order_id") == [(1,), (4,)]
 
     late = late_changes(log(ORDERS, *early, tied, tied, newer), "order_id")

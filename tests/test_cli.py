@@ -12,7 +12,7 @@ from changeloom.quality.counts import TooFewRows
 from changeloom.quality.data_tests import DataTestsFailed
 from changeloom.storage.table import Table
 from changeloom.warehouse import Warehouse
-from tests.builders import FeedFolder, call, change, rows_of, write_parquet
+from tests.builders import FeedFolder, call, change, rows_of, run_at, write_parquet
 
 AT = "--at 2025-01-02T03:00"
 
@@ -111,10 +111,30 @@ def test_calls_are_applied_to_the_warehouse(result, feeds, loaded):
 
 @pytest.mark.parametrize("kind", ["order-json", "order-xml", "customer-json", "warehouse-xml"])
 def test_documents_are_exported(run, loaded, tmp_path, kind):
-    run(f"export {kind} --warehouse {loaded} --target {tmp_path}/out")
+    run(f"export {kind} --warehouse {loaded} --target {tmp_path}/out --ids 1 2")
     assert any(file.stat().st_size for file in tmp_path.rglob("part-*"))
 
 
+def test_models_are_tested_and_changes_written_back_and_audited(run, result, feeds, loaded):
+    report = result(f"check-models --warehouse {loaded} {AT} --strict")
+    assert rows_of(report, "row_count", "outcome") == [(1, "PASS")] * 23
+    run(f"write-back --feeds {feeds} --warehouse {loaded} {AT}")
+    run(f"audit-changes --warehouse {loaded} {AT}")
+    assert len(list(loaded.glob("state/tasks/*"))) == 4
+
+
+def test_an_undeclared_column_is_landed_and_can_be_added_later(run, inbox, warehouse):
+    file = Path(inbox.feeds.path(schema.INV_SKU.feed), "new.parquet")
+    rows = [change(schema.INV_SKU, row_id, op, shelf_no=4) for row_id, op in ((1, "I"), (2, "D"))]
+    write_parquet(file, rows, f"{schema.FEED_SCHEMAS[schema.INV_SKU.feed]}, shelf_no int")
+    root = warehouse.root
+    run(f"land --feeds {inbox.root} --target {root}/raw --state {root}/state")
+    warehouse.replica(schema.INV_SKU).merge(inbox.feeds.changes(schema.INV_SKU), run_at(1))
+    column = "--table inv_sku --column shelf_no --column-type int"
+    run(f"add-column --source {root}/raw --warehouse {root} {column}")
+    assert rows_of(warehouse.current(schema.INV_SKU), "sku_id", "shelf_no") == [(1, 4)]
+
+
 def test_a_strict_run_fails_after_writing_its_tables(run, inbox, warehouse):
     for table in schema.tables_of("inventory"):
         inbox.put(table, 2)
@@ -144,7 +164,7 @@ def test_the_lake_path_from_source_files_to_gold(run, spark, tmp_path):
         run(f"lake-ingest --source {source} --lake {lake}")
         run(f"lake-silver --lake {lake} {AT}")
         run(f"lake-gold --lake {lake}")
-    fact = Table(spark, f"{lake}/gold/fct_orders").read()
+    fact = spark.read.parquet(f"{lake}/gold/fct_orders")
     assert rows_of(fact, "order_id", "total_items", "gross_revenue") == [(1, 1, 10)]
 
 
@@ -163,8 +183,9 @@ def test_a_bulk_load_can_be_extracted_again(run, spark, feeds, tmp_path):
     for name, option in (("full", "--range-column"), ("incremental", "--mark-column")):
         target = f"--target {tmp_path}/{name} {option} order_id"
         run(f"extract --source {tmp_path}/db --table orders {target} {AT}")
-        rows = Table(spark, f"{tmp_path}/{name}/rows").read()
-        assert rows_of(rows, "order_id", "ingest_date") == [(1, "2025-01-02")]
+    whole = spark.read.parquet(f"{tmp_path}/full/whole")
+    for rows in (whole, Table(spark, f"{tmp_path}/incremental/rows").read()):
+        assert rows_of(rows, "order_id", "CAST(ingest_date AS string)") == [(1, "2025-01-02")]
 
 
 def test_the_library_example_in_the_readme_runs(spark, feeds, tmp_path, monkeypatch):

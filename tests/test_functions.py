@@ -114,7 +114,7 @@ def test_sql_functions(spark):
 
 @pytest.mark.parametrize(
     ("length", "expected"),
-    [(10, (10, 55)), (0, (0, 0)), (None, (1000, 500_500)), (10**9, (5000, 12_502_500))],
+    [(10, (10, 55)), (0, (0, 0)), (None, (1000, 500_500)), (10**4, (10**4, 50_005_000))],
 )
 def test_number_series(spark, length, expected):
     assert rows_of(number_series(spark, length)) == [expected]

@@ -1,16 +1,24 @@
 """Whole jobs: later runs, reruns, stops, retries and failure capture."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from changeloom import schema
 from changeloom.audit import audit_log
+from changeloom.bronze.loading import unmerged
 from changeloom.plans import smoke
 from changeloom.plans.domains import CRM_DOMAIN, INVENTORY_DOMAIN, TEST_RESULTS
 from changeloom.plans.hourly import HourlyRun, run_metadata
+from changeloom.plans.models import MODELS, verify_models
 from changeloom.plans.queries import operations_smoke_run
 from changeloom.plans.shared_reports import OrdersNotFinished, build_shared_reports
+from changeloom.plans.write_back import merge_and_write_back
+from changeloom.procedures.change_tasks import AUDITS, run_tasks
 from changeloom.quality.counts import TooFewRows
-from tests.builders import hour, rows_of, run_at
+from changeloom.streaming.upkeep import ORDER_EVENTS
+from tests.builders import change, hour, rows_of, run_at
 
 MOVES = schema.INV_STOCK_MOVEMENTS
 
@@ -41,7 +49,58 @@ def test_a_domain_job_takes_new_loads_once_despite_a_stop(seeded, warehouse, sto
         assert errors == ["not_null on gold/fct_inventory_position.sku_code: 1"]
         assert stock(warehouse) == [(None, 1), ("x", 6)]
     assert len(warehouse.table(TEST_RESULTS).labels()) == 2
-    assert INVENTORY_DOMAIN.first_pending_load(warehouse, run_at(3)) == hour(1)
+    rest = unmerged(seeded.feeds, warehouse, INVENTORY_DOMAIN.sources, "inventory", run_at(3))
+    assert rest.changes(MOVES).isEmpty()
+
+
+def test_the_position_follows_corrections_and_cost_cuts_in_late_files(inbox, warehouse):
+    inbox.put(schema.INV_WAREHOUSES, 1)
+    inbox.put(schema.INV_SKU, 1, loaded=9, unit_cost=10)
+    for row_id, quantity in ((1, 100), (2, 7)):
+        inbox.put(MOVES, row_id, loaded=9, qty_change=quantity)
+    INVENTORY_DOMAIN.run(inbox.feeds, warehouse, run_at(10))
+
+    inbox.put(schema.INV_SKU, 1, "U", 1, unit_cost=2)
+    inbox.put(MOVES, 3)
+    inbox.add(MOVES, change(MOVES, 1, "D", 1), change(MOVES, 2, "U", 1, qty_change=3))
+    os.utime(max(Path(inbox.feeds.path(MOVES.feed)).iterdir()), (86_400, 86_400))
+    INVENTORY_DOMAIN.run(inbox.feeds, warehouse, run_at(11))
+    position = warehouse.table(INVENTORY_DOMAIN.main_mart).read()
+    assert rows_of(position, "current_qty", "unit_cost", "stock_value_usd") == [(4, 2, 8)]
+
+
+def test_a_job_quarantines_broken_envelopes_and_reports_a_second_open_version(seeded, warehouse):
+    # The cut-off payload is made up for the test.
+    seeded.deliver(schema.ENVELOPES, [{"seqno": 0, "loaded_at": hour(0), "payload": '{"Dept'}])
+    assert CRM_DOMAIN.run(seeded.feeds, warehouse, run_at(1)) == []
+    quarantine = warehouse.routed_envelopes("crm").quarantine()
+    assert rows_of(quarantine, "outcome", "payload") == [("unrouted", '{"Dept')]
+
+    history = warehouse.history(schema.CRM_ACCOUNTS).table
+    history.append(history.read())
+    errors = CRM_DOMAIN.verify(warehouse, run_at(2))
+    assert errors == ["unique on silver/crm_accounts.account_id: 1"]
+    models = [model for model in MODELS if model.source is schema.CRM_ACCOUNTS]
+    report = rows_of(verify_models(warehouse, run_at(2), models), "layer", "row_count", "outcome")
+    assert report == [("intermediate", 2, "ERROR"), ("staging", 1, "PASS")]
+
+
+@pytest.mark.parametrize("stop", [ORDER_EVENTS, "finished/recalculate_totals"])
+def test_a_stopped_write_back_is_finished_and_audited_once(seeded, warehouse, stopping_at, stop):
+    merge_and_write_back(seeded.feeds, warehouse, run_at(1))
+    run_tasks(AUDITS[:1], warehouse, run_at(1))
+    seeded.put(schema.ORDER_ITEMS, 2, at=1, quantity=4)
+    with stopping_at(stop):
+        merge_and_write_back(seeded.feeds, warehouse, run_at(2))
+    fact = merge_and_write_back(seeded.feeds, warehouse, run_at(2))
+    assert rows_of(fact.read(), "total_amount") == [(50,)]
+    assert rows_of(warehouse.table(ORDER_EVENTS).read(), "order_id", "processed") == [(1, False)]
+
+    with stopping_at("audit/log"):
+        run_tasks(AUDITS[:1], warehouse, run_at(2))
+    for at in (3, 4):
+        run_tasks(AUDITS[:1], warehouse, run_at(at))
+    assert rows_of(audit_log(warehouse).read(), "row_pk", "dml_action") == [("1", "UPDATE")]
 
 
 def test_an_old_run_that_is_finished_late_counts_nothing_twice(seeded, warehouse, stopping_at):
@@ -94,6 +153,13 @@ def test_all_smoke_checks_pass_on_awkward_feeds(spark, awkward):
     assert rows_of(report.where("NOT passed"), "check_name", "observed") == []
 
 
+def test_a_listing_that_wrongly_returns_nothing_fails_the_smoke_run(seeded, monkeypatch):
+    listing = smoke.open_orders
+    monkeypatch.setattr(smoke, "open_orders", lambda *given: listing(*given).limit(0))
+    report = smoke.run_smoke_checks(seeded.feeds, run_at(1))
+    assert rows_of(report.where("NOT passed"), "check_name") == [("open orders are all listed",)]
+
+
 def test_a_broken_probe_fails_alone():
     result = smoke.Probe("division", 1, lambda: 1 / 0).result()
     assert not result["passed"] and result["observed"].startswith("ZeroDivisionError")

@@ -8,25 +8,32 @@ import pytest
 
 from changeloom import schema
 from changeloom.bronze.loading import backfill, merge_tables
-from changeloom.marts import gold, listings
+from changeloom.marts import gold, listings, queries
 from changeloom.marts.calendar import calendar
-from changeloom.marts.documents import CustomerDocuments, order_json, warehouse_moves
-from changeloom.marts.exports import write_customer_json, write_in_parts, write_warehouse_xml
+from changeloom.marts.documents import CustomerDocuments, order_json, order_xml, warehouse_moves
+from changeloom.marts.exports import (
+    write_customer_json,
+    write_order_json,
+    write_order_xml,
+    write_warehouse_xml,
+)
 from changeloom.marts.orders import first_orders, line_totals, order_fact
+from changeloom.operators import lists
 from changeloom.runs import Run
+from changeloom.sources.feeds import Chosen
 from tests.builders import assert_same_rows, change, hour, rows_of, run_at
 
 ORDER_SOURCES = [schema.CUSTOMERS, schema.ORDERS, schema.ORDER_ITEMS]
 
 
-def joined_parts(folder):
-    return "".join(f.read_bytes().decode() for f in sorted(folder.glob("part=*/part-*")))
+def written_lines(folder):
+    return [line for file in folder.glob("part-*") for line in file.read_bytes().splitlines()]
 
 
-def test_the_merged_order_fact_equals_a_rebuild(awkward, warehouse):
+def test_the_restated_order_fact_equals_a_rebuild(awkward, warehouse):
     for run in backfill(awkward.feeds, warehouse, ORDER_SOURCES):
         warehouse.update_history(ORDER_SOURCES, run)
-        fact = gold.refresh_order_fact(warehouse, run)
+        fact = gold.refresh_order_fact(warehouse, run, restate=True)
     orders = warehouse.history(schema.ORDERS).open_versions()
     rebuilt = order_fact(
         orders,
@@ -37,7 +44,6 @@ def test_the_merged_order_fact_equals_a_rebuild(awkward, warehouse):
     assert_same_rows(fact.read(), rebuilt)
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_an_order_that_moves_alters_the_repeat_flags_of_both_customers(inbox, warehouse):
     def order(row_id, customer_id, day, at=0, **values):
         placed = {"customer_id": customer_id, "order_date": date(2025, 1, day), **values}
@@ -47,7 +53,7 @@ def test_an_order_that_moves_alters_the_repeat_flags_of_both_customers(inbox, wa
     inbox.add(schema.ORDERS, order(1, 20, 1, at=1.5, notes="moved"))
     for run in backfill(inbox.feeds, warehouse, ORDER_SOURCES, [hour(1), hour(2)]):
         warehouse.update_history(ORDER_SOURCES, run)
-        fact = gold.refresh_order_fact(warehouse, run)
+        fact = gold.refresh_order_fact(warehouse, run, restate=True)
     rewritten = rows_of(fact.written_by(run.label), "order_id", "is_repeat_customer")
     assert rewritten == [(1, False), (2, False), (4, True)]
 
@@ -96,6 +102,12 @@ def test_the_calendar_uses_iso_weeks_and_counts_days_from_sunday(spark):
     ]
 
 
+def test_no_order_falls_off_the_calendar(spark, inbox):
+    for row_id, year in enumerate((2019, 2025, 2036)):
+        inbox.put(schema.ORDERS, row_id, order_date=date(year, 6, 1))
+    assert rows_of(queries.orders_by_calendar_day(spark, inbox.root), "sum(order_count)") == [(3,)]
+
+
 def test_search_parameters_are_never_query_text(inbox):
     # The injection attempts are made up for the test.
     status, sort = "x' OR '1'='1", "order_id; DROP TABLE orders"
@@ -115,51 +127,64 @@ def test_order_json_can_keep_null_members(inbox):
         assert ("line_total" in line) == keep_nulls
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_large_customers_are_streamed_into_the_same_documents(awkward, tmp_path):
-    documents = CustomerDocuments.of(awkward.feeds).materialized()
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Makes a document of a few entries consist of several blocks, as a very large one does."""
+    monkeypatch.setattr(lists, "BLOCK_BITS", 1)
 
-    def exported(folder, entries_per_file):
-        write_customer_json(documents, str(folder), entries_per_file)
-        lines = [line for f in folder.glob("lines/*.json") for line in f.read_bytes().splitlines()]
-        large = [joined_parts(each) for each in folder.glob("large/customer_id=*")]
-        found = sorted(map(json.loads, lines + large), key=lambda d: d["customer"]["customer_id"])
-        return found, len(large)
 
-    whole, none_large = exported(tmp_path / "whole", 1000)
-    streamed, some_large = exported(tmp_path / "streamed", 2)
-    assert none_large == 0 < some_large < len(whole)
-    assert streamed == whole
-    sizes = [(d["customer"]["customer_id"], len(d["orders"]), len(d["items"])) for d in whole]
-    profiles = documents.profiles()
-    assert sizes == rows_of(profiles, "customer_id", "size(order_list)", "size(item_list)")
+@pytest.mark.usefixtures("tiny_blocks")
+def test_every_customer_is_one_json_line_with_whole_lists(awkward, tmp_path):
+    documents = CustomerDocuments.of(awkward.feeds).materialized()
+    write_customer_json(documents, str(tmp_path / "out"))
+    found = [
+        (
+            each["customer"]["customer_id"],
+            [order["order_id"] for order in each["orders"]],
+            [item["order_item_id"] for item in each["items"]],
+        )
+        for each in map(json.loads, written_lines(tmp_path / "out"))
+    ]
+    listed = ("customer_id", "order_list.order_id", "item_list.order_item_id")
+    assert sorted(found) == rows_of(documents.profiles(), *listed)
 
 
 def test_a_deleted_customer_gets_no_document_however_many_orders_are_left(inbox, tmp_path):
     inbox.put(schema.CUSTOMERS, 1, "D")
     inbox.add(schema.ORDERS, *(change(schema.ORDERS, row_id) for row_id in range(5)))
-    write_customer_json(CustomerDocuments.of(inbox.feeds), str(tmp_path / "out"), 2)
-    assert not any(file.stat().st_size for file in (tmp_path / "out").rglob("part-*"))
+    write_customer_json(CustomerDocuments.of(inbox.feeds), str(tmp_path / "out"))
+    assert written_lines(tmp_path / "out") == []
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+def test_exported_orders_are_the_documents_that_the_queries_return(awkward, tmp_path):
+    write_order_json(awkward.feeds, str(tmp_path / "json"))
+    found = map(json.loads, written_lines(tmp_path / "json"))
+    rows = order_json(awkward.feeds).collect()
+    assert {d["order_id"]: d["lines"] for d in found} == {r[0]: json.loads(r[2]) for r in rows}
+
+    write_order_xml(awkward.feeds, str(tmp_path / "xml"))
+    written = map(ElementTree.canonicalize, written_lines(tmp_path / "xml"))
+    rows = order_xml(awkward.feeds).collect()
+    assert sorted(written) == sorted(ElementTree.canonicalize(row.order_xml) for row in rows)
 
 
-def test_pieces_are_written_in_order_however_they_arrive(spark, tmp_path):
-    numbers = spark.range(4999, -1, -1)
-    pieces = numbers.selectExpr("id % 2 AS key", "id DIV 2 AS place", "hex(id) AS text")
-    write_in_parts(pieces, "key", str(tmp_path / "out"), " ", 1000)
-    assert joined_parts(tmp_path / "out/key=1").split() == [f"{n:X}" for n in range(1, 5000, 2)]
+def test_documents_can_be_built_for_chosen_ids(spark, awkward):
+    every = rows_of(order_json(awkward.feeds).where("line_count > 0"))
+    ids = spark.createDataFrame([every[0][:1]] * 2, "order_id bigint")
+    assert rows_of(order_json(Chosen(awkward.feeds, ids))) == every[:1]
 
 
-@pytest.mark.parametrize("entries_per_file", [2, 1000])
-def test_every_warehouse_gets_one_well_formed_document(inbox, tmp_path, entries_per_file):
-    reasons = ["a > b", "", "two\nlines", "<&>", "last"]
+@pytest.mark.usefixtures("tiny_blocks")
+def test_every_warehouse_gets_one_well_formed_document(inbox, tmp_path):
+    reasons = ["a > b", "", "two\nlines", "<&>", *map(str, range(300))]
     sites, moves = schema.INV_WAREHOUSES, schema.INV_STOCK_MOVEMENTS
     inbox.add(sites, change(sites, 1), change(sites, 2))
     inbox.put(schema.INV_SKU, 1)
     inbox.add(moves, *(change(moves, no, reason=text) for no, text in enumerate(reasons)))
     target = tmp_path / "xml"
-    elements = warehouse_moves(inbox.feeds)
-    write_warehouse_xml(elements, inbox.feeds.current(sites), str(target), entries_per_file)
+    write_warehouse_xml(warehouse_moves(inbox.feeds), inbox.feeds.current(sites), str(target))
 
-    busy = ElementTree.fromstring(joined_parts(target / "wh_id=1"))
-    assert [move.findtext("Reason") for move in busy] == reasons
-    assert joined_parts(target / "wh_id=2") == "<Warehouse></Warehouse>"
+    (busy,), (quiet,) = (target.glob(f"wh_id={wh_id}/part-*") for wh_id in (1, 2))
+    assert [move.findtext("Reason") for move in ElementTree.parse(busy).getroot()] == reasons
+    assert quiet.read_text() == "<Warehouse></Warehouse>"

@@ -10,9 +10,14 @@ from changeloom.marts.categories import rule_closure
 from changeloom.operators.as_of import join_as_of
 from changeloom.operators.closure import ancestry
 from changeloom.operators.joins import join_on, lookup, named_by
-from changeloom.operators.key_ranges import covering
 from changeloom.operators.latest import current_rows
-from changeloom.operators.lists import BLOCK_BITS, joined_text, list_blocks, whole_lists
+from changeloom.operators.lists import (
+    BLOCK_BITS,
+    joined_text,
+    list_blocks,
+    text_blocks,
+    whole_lists,
+)
 from changeloom.operators.net_changes import net_changes
 from changeloom.operators.ordered import (
     Ordering,
@@ -26,8 +31,6 @@ from changeloom.operators.ordered import (
 from changeloom.operators.pivot import pivot_cells, pivot_sums
 from tests.builders import frame, hour, rows_of
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
-
 SKEWED = "id bigint, key bigint, rank int, value int"
 
 
@@ -131,7 +134,7 @@ def test_lists_are_whole_and_ordered_across_blocks(spark, skewed):
     lists = dict(whole_lists(blocks, "key", "ids").collect())
     assert lists == {key: [row[0] for row in group] for key, group in in_order(skewed).items()}
 
-    texts = joined_text(rows, "key", "id", "CAST(id AS string)", ",")
+    texts = joined_text(text_blocks(rows, "key", "id", "CAST(id AS string)", ","), "key", ",")
     expected = {(key, len(ids), ",".join(map(str, sorted(ids)))) for key, ids in lists.items()}
     assert set(rows_of(texts)) == expected
 
@@ -141,15 +144,6 @@ def test_no_block_outgrows_its_bound(spark):
     assert rows_of(list_blocks(rows, "key", ["id"], "id"), "entry_count") == [(2**BLOCK_BITS,)] * 3
 
 
-def test_ranges_cover_every_id_and_leave_out_wide_gaps(spark):
-    ids = [None, -(2**63), -5, 0, 2**63 - 1, *range(900_000, 901_000), *range(7, 50_000, 997)]
-    batch = frame(spark, [[row_id] for row_id in ids], "id bigint")
-    condition = covering(batch, "id")
-    assert batch.where(condition).count() == len(ids)
-    assert spark.range(1_000_000).where(condition).count() < 51_000
-    assert spark.range(10).where(covering(batch.limit(0), "id")).isEmpty()
-
-
 def test_null_keys_match_only_on_request(spark):
     left = frame(spark, [(1, "a"), (1, "b"), (None, "c"), (2, "d")], "key int, name string")
     right = frame(spark, [(1, "x"), (None, "y")], "key int, tag string")

@@ -8,7 +8,9 @@ from changeloom import schema
 from changeloom.marts import orders
 from changeloom.operators.joins import children_of, lookup
 from changeloom.operators.latest import last_per_key
+from changeloom.session import materialize
 from changeloom.sources.envelopes import route
+from changeloom.warehouse import Warehouse
 from tests.builders import hour, run_at
 
 EAGER_SKEW_SPLITS = {
@@ -54,13 +56,22 @@ def test_reports_force_no_broadcast(inbox, plan_of):
     assert not re.search("strategy=broadcast|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.usefixtures("as_if_large")
+def test_a_merged_table_is_read_by_a_plain_scan(spark, inbox, warehouse, plan_of):
+    for at in (1, 2, 3):
+        inbox.put(schema.ORDERS, 1, "U", at)
+        warehouse.replica(schema.ORDERS).merge(inbox.feeds.changes(schema.ORDERS), run_at(at))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(Warehouse(session, warehouse.root).current(schema.ORDERS))
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Join", plan)
+
+
 def test_a_small_batch_finds_its_rows_without_shuffling_the_table(spark, warehouse, plan_of):
     table = warehouse.table("bronze/things", "id")
     table.merge(spark.range(1000), run_at(1).label)
     table.merge(spark.range(10), run_at(2).label)
-    # Spark cannot tell from the plan that these keys are few.
-    keys = spark.range(5_000_000).where("id % 1000000 = 0")
+    # Only once they are stored can Spark tell that these keys are few.
+    keys = materialize(spark.range(5_000_000).where("id % 1000000 = 0"))
     assert "Exchange hashpartitioning" not in plan_of(table.read(among=keys))
 
 

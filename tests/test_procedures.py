@@ -6,7 +6,7 @@ import pytest
 
 from changeloom import schema
 from changeloom.procedures.catalog import apply_calls
-from changeloom.procedures.effects import REJECTED_CALLS
+from changeloom.procedures.effects import REJECTED_CALLS, execute
 from changeloom.procedures.orders import ORDERS_ARCHIVE, refresh_totals
 from changeloom.procedures.products import PRICE_HISTORY
 from changeloom.warehouse import Warehouse
@@ -119,9 +119,9 @@ def test_lines_get_fresh_ids_and_refresh_their_order_despite_a_stop(inbox, stopp
     assert rows_of(warehouse.current(schema.ORDER_ITEMS), "order_item_id") == [(5,), (10,), (11,)]
     assert rows_of(warehouse.current(schema.ORDERS), "total_amount") == [(22,)]
     assert rejects(warehouse) == [
-        (1, 2, "quantity_not_positive"),
+        (1, 2, "bad_quantity"),
         (1, 3, "invalid"),
-        (2, None, "malformed_json"),
+        (2, None, "malformed"),
         (3, 1, "not_found"),
     ]
 
@@ -150,12 +150,47 @@ def test_procedures_of_one_run_build_on_each_other_until_the_source_overrides_th
     assert rows_of(warehouse.current(schema.PRODUCTS), "list_price") == [(7,)]
 
 
-def test_a_price_too_large_for_its_column_is_rejected(inbox):
+def test_a_price_too_large_for_its_column_widens_the_column(inbox):
     inbox.put(schema.PRODUCTS, 1, list_price=9 * 10**13)
     warehouse = Warehouse.loaded(inbox.feeds, [schema.PRODUCTS])
+    warehouse.update_history([schema.PRODUCTS], run_at(0))
     apply(warehouse, call(1, "reprice_category", category_id=1, pct_bump=1))
-    assert rows_of(warehouse.current(schema.PRODUCTS), "list_price") == [(9 * 10**13,)]
-    assert rejects(warehouse) == [(1, None, "price_out_of_range")]
+    warehouse.update_history([schema.PRODUCTS], run_at(2))
+    history = warehouse.history(schema.PRODUCTS)
+    for rows in (warehouse.current(schema.PRODUCTS), history.open_versions()):
+        assert rows_of(rows, "list_price") == [(18 * 10**13,)]
+
+
+def test_an_oversized_total_is_stored_so_that_a_second_refresh_changes_nothing(inbox):
+    inbox.put(schema.ORDERS, 1)
+    inbox.put(schema.ORDER_ITEMS, 1, quantity=10, unit_price=9 * 10**13)
+    warehouse = Warehouse.loaded(inbox.feeds, [schema.ORDERS, schema.ORDER_ITEMS])
+    for at, changed in ((1, True), (2, False)):
+        report = execute(refresh_totals, warehouse, None, run_at(at)).report
+        assert rows_of(report, "new_total", "changed") == [(9 * 10**14, changed)]
+
+
+def test_each_call_applies_once_across_run_times_and_a_stop(inbox, stopping_at):
+    inbox.put(schema.PRODUCTS, 1, list_price=100)
+    warehouse = Warehouse.loaded(inbox.feeds, [schema.PRODUCTS])
+    doubling, tripling = (call(n, "reprice_category", category_id=1, pct_bump=n) for n in (1, 2))
+    with stopping_at("bronze/products"):
+        apply(warehouse, doubling, at=1)
+    for at in (2, 3):
+        apply(warehouse, doubling, tripling, at=at)
+        assert rows_of(warehouse.current(schema.PRODUCTS), "list_price") == [(600,)]
+
+
+def test_a_row_that_the_source_displaces_by_taking_its_id_is_logged(inbox):
+    moves = schema.INV_STOCK_MOVEMENTS
+    inbox.put(moves, 1)
+    warehouse = Warehouse.loaded(inbox.feeds, [moves])
+    apply(warehouse, call(1, "insert_movement", wh_id=1, sku_id=1, qty_change=77))
+    inbox.add(moves, change(moves, 1, "U", 1), change(moves, 2, at=1, seqno=900))
+    for at in (2, 3):
+        warehouse.replica(moves).merge(inbox.feeds.changes(moves), run_at(at))
+    lost = warehouse.replica(moves).collisions.read()
+    assert rows_of(lost, "mov_id", "qty_change", "displaced_by") == [(2, 77, 900)]
 
 
 def test_totals_are_refreshed_for_chosen_orders_only(spark, inbox):

@@ -1,7 +1,6 @@
 """Data tests, gates, the load log, and the accuracy of the estimates."""
 
 import math
-import os
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
@@ -10,12 +9,12 @@ import pytest
 from changeloom import schema
 from changeloom.quality import counts, data_tests, monitoring, queries
 from changeloom.sources.feeds import Feeds
-from tests.builders import frame, rows_of, run_at
+from tests.builders import frame, rows_of, run_at, sample_folder
 
 
 @pytest.fixture(params=["sample", "awkward"])
 def feeds(request, spark, awkward):
-    sample = Feeds(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    sample = Feeds(spark, sample_folder("sf0.01"))
     return sample if request.param == "sample" else awkward.feeds
 
 
@@ -40,6 +39,15 @@ def test_each_kind_of_test_counts_and_lists_its_failures(spark):
     assert [data_tests.failing_rows(tables, test).count() for test in tests] == [3, 2, 2, 4]
 
 
+def test_a_key_of_several_columns_is_unique_as_a_whole(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (2, None), (2, None)]
+    tables = {"t": frame(spark, rows, "a int, b string")}
+    tests = data_tests.primary_key("t", "a", "b")
+    report = data_tests.run_tests(tables, tests)
+    assert rows_of(report, "column_name", "failures") == [("a", 0), ("a, b", 1), ("b", 2)]
+    assert rows_of(data_tests.failing_rows(tables, tests[-1])) == rows[-2:]
+
+
 def test_errors_are_raised_but_warnings_are_not(spark, inbox):
     inbox.put(schema.CUSTOMERS, 1, email=None)
     report = queries.data_tests_report(spark, inbox.root, enforce=True)
@@ -66,6 +74,13 @@ def test_no_load_is_logged_twice(inbox, warehouse):
     assert rows_of(log.read(), "day(event_date)", "status") == [(1, "SUCCESS"), (2, "FAILED")]
 
 
+def test_a_load_that_comes_in_two_files_is_logged_whole(inbox, warehouse):
+    for at in (1, 2):
+        inbox.put(schema.ERP_EMPLOYEES, at, loaded=0)
+        log = monitoring.log_loads(warehouse, inbox.feeds.read(schema.ENVELOPES), run_at(at))
+    assert rows_of(log.read(), "row_count") == [(2,)]
+
+
 def test_a_profile_tells_null_from_empty_text(spark):
     rows = frame(spark, [(1, "", None), (1, None, None), (2, " ", None)], "a int, b string, c int")
     profile = rows_of(monitoring.column_profile(rows))

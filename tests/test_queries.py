@@ -1,6 +1,6 @@
 """Every ready-made query returns what its SQL statement says.
 
-The sample feeds run with default settings, and the awkward ones as if they were large.
+The sample feeds run with default settings, and the awkward ones with small key ranges.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +10,8 @@ import pytest
 
 from changeloom.expected import expected_sql
 from changeloom.queries import ready_made
-from changeloom.session import THRESHOLDS
+from changeloom.session import RANGE_BYTES
+from tests.builders import SMALL_RANGE_BYTES
 from tests.comparing import assert_result_of
 
 QUERIES = ready_made()
@@ -26,8 +27,7 @@ def comparisons(request, spark, sample_dir, awkward):
     def compare(feeds, name):
         query, folder, session = QUERIES[name], folders[feeds], spark.newSession()
         if feeds == "awkward":
-            for setting in THRESHOLDS:
-                session.conf.set(setting, 0)
+            session.conf.set(RANGE_BYTES, SMALL_RANGE_BYTES)
         assert_result_of(query, query(session, folder), folder)
 
     selected = [

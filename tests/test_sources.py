@@ -3,8 +3,10 @@
 import json
 import os
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
@@ -56,6 +58,28 @@ def test_an_escaped_field_name_still_marks_its_source(spark):
     assert rows_of(changes_in(escaped, schema.ERP_PAYROLL_RUNS), "run_id") == [(5,)]
 
 
+def test_repeated_names_in_unlisted_fields_do_not_matter_and_amounts_are_rounded(spark):
+    payload = '{"DeptId":1,"DeptCode":"d","DeptName":"n","BudgetUsd":1.235,"X":{"a":1,"a":2}}'
+    changes = changes_in(envelopes(spark, payload), schema.ERP_DEPARTMENTS)
+    assert rows_of(changes, "budget_usd") == [(Decimal("1.24"),)]
+
+
+@pytest.mark.parametrize("layout", ["2025/01/{:02d}", "load_date=2025-01-{:02d}"])
+def test_a_load_window_opens_no_file_of_other_days(inbox, layout):
+    def file_of(day):
+        return Path(inbox.feeds.path(ORDERS_FEED), layout.format(day), "a.parquet")
+
+    for day in range(1, 5):
+        rows = [change(schema.ORDERS, day, at=24 * day - 20)]
+        write_parquet(file_of(day), rows, schema.FEED_SCHEMAS[ORDERS_FEED])
+    inbox.put(schema.ORDERS, 9, at=30)
+    # These files are corrupted for the test, so that a scan which opens one fails.
+    for day in (1, 4):
+        file_of(day).write_bytes(b"unreadable")
+    window = inbox.feeds.loaded_between(hour(25), hour(72))
+    assert rows_of(window.changes(schema.ORDERS), "order_id") == [(2,), (3,), (9,)]
+
+
 @pytest.mark.parametrize("feed", schema.CHANGE_FEEDS)
 def test_the_raw_form_loses_nothing(awkward, feed):
     delivered = awkward.feeds.read(feed)
@@ -93,6 +117,7 @@ def test_drifting_files_are_read_as_one_table(spark, tmp_path):
     write_parquet(tmp_path / "old [1]/a.parquet", [(1, "x")], "id bigint, name string")
     write_parquet(tmp_path / "new/deep/a.parquet", [(True, 2)], "flag boolean, ID bigint")
     write_parquet(tmp_path / "new/awsdms_status/a.parquet", [["text"]], "id string")
+    write_parquet(tmp_path / "old [1]/awsdms_log.parquet", [["text"]], "id string")
     combined = read_combined(spark, str(tmp_path))
     assert rows_of(combined, "id", "name", "flag") == [(1, "x", None), (2, None, True)]
 
@@ -101,11 +126,16 @@ def test_only_new_files_of_allowed_tables_reach_the_lake(spark, tmp_path):
     source, lake = tmp_path / "source", tmp_path / "lake"
     for folder in ("sales/orders/2025/01 a%", "customers", "sales/skus", "orders_old"):
         write_parquet(source / folder / "a.parquet", [[1]], "id bigint")
-    assert [copy_to_lake(spark, str(source), str(lake)) for _ in range(2)] == [2, 0]
+    write_parquet(source / "customers/empty.parquet", [], "id bigint")
+    assert [copy_to_lake(spark, str(source), str(lake)) for _ in range(2)] == [3, 0]
 
-    copied = {str(file.relative_to(lake)): file.read_bytes() for file in lake.rglob("*.parquet")}
-    content = (source / "customers/a.parquet").read_bytes()
-    assert copied == {"customers/a.parquet": content, "orders/2025/01 a%/a.parquet": content}
+    found = lake.rglob("*.parquet")
+    copied = {str(file.relative_to(lake)): pq.read_table(file).to_pydict() for file in found}
+    assert copied == {
+        "customers/a.parquet": {"id": [1]},
+        "customers/empty.parquet": {"id": []},
+        "orders/2025/01 a%/a.parquet": {"id": [1]},
+    }
 
 
 def test_a_lake_copy_refuses_an_empty_source_and_colliding_files(spark, tmp_path):
@@ -133,7 +163,8 @@ def test_a_full_extract_replaces_the_last(extract):
     for day, ids in ((1, [1, 2]), (2, [2, 10**12])):
         set_source(extract, ids)
         extract.full(date(2025, 1, day))
-    assert rows_of(extract.rows.read()) == [(2, "2025-01-02"), (10**12, "2025-01-02")]
+    assert rows_of(extract.whole.read()) == [(2, "2025-01-02"), (10**12, "2025-01-02")]
+    assert rows_of(extract.source.spark.read.parquet(extract.whole.path), "id") == [(2,), (10**12,)]
 
 
 @pytest.mark.parametrize("stop", ["lake/rows", "lake/marks", "landed"])
@@ -190,13 +221,13 @@ def test_a_table_of_files_gains_new_columns(spark, tmp_path):
     assert rows_of(target.read("wide")) == [(1, "x", None), (2, None, True)]
 
 
-def test_each_sync_is_appended_once_and_whole(inbox, tmp_path):
+def test_each_sync_is_appended_once_and_whole_even_if_it_comes_in_parts(inbox, tmp_path):
     def record(record_id, sync_id, payload):
         return record_id, sync_id, "ORDERS", hour(sync_id), payload
 
     root = str(tmp_path / "sync")
     first = [record(1, 1, '{"OrderId":7}'), record(2, 1, '{"OrderId":7}'), record(3, 1, "{")]
-    for records in (first, [record(4, 2, '{"OrderId":"7"}')], []):
+    for records in (first[:1], [record(4, 2, '{"OrderId":"7"}')], first[1:], []):
         inbox.deliver(schema.SYNC_RECORDS, records)
         latest = load_syncs(inbox.feeds.read(schema.SYNC_RECORDS), root)
     assert sync_history(latest.sparkSession, f"{root}/history").read().count() == 4

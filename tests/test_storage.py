@@ -1,19 +1,18 @@
 """Stored tables survive stops and repeats, and scratch space is cleaned up."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from changeloom.session import concurrently, materialize, scratch_folder, scratch_scope
+from changeloom.session import RANGE_BYTES, concurrently, materialize, scratch_folder, scratch_scope
 from changeloom.storage import files
-from changeloom.storage import table as table_module
+from changeloom.storage.folder import Folder
 from changeloom.storage.incremental import accumulate, append_absent, merge_changed
-from changeloom.storage.table import Table
+from changeloom.storage.table import SMALL_APPENDS, Table
 from tests.builders import frame, hour, rows_of, run_at
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
-
 
 @pytest.fixture
 def table(warehouse):
@@ -57,18 +56,51 @@ def test_an_unwritten_table_is_an_error(table):
         table.read()
 
 
-@pytest.mark.parametrize(("share", "folders"), [(0, 1), (100, 2)])
-def test_compaction_changes_no_row(table, things, monkeypatch, share, folders):
-    monkeypatch.setattr(table_module, "MERGES_BEFORE_COMPACTION", 2)
-    monkeypatch.setattr(table_module, "REWRITE_AT_SHARE", share)
+def test_compaction_changes_no_row(table, things):
     table.merge(things((1, 1), (2, 2), (3, 3)), "a")
     table.merge(things((1, None), (2, 20)), "b", delete_when="value IS NULL")
     table.merge(things((2, 200)), "c")
+    table.compact()
 
-    assert len(table.folders()) == folders
+    assert len(table.folders()) == 1 and table.last_label() == "c"
     assert rows_of(table.read()) == [(2, 200), (3, 3)]
     assert rows_of(table.written_after("b")) == [(2, 200)]
-    assert all(Path(folder).exists() for folder in table.superseded())
+    assert table.superseded() and all(Path(folder).exists() for folder in table.superseded())
+
+
+def test_folders_and_marker_reads_stay_bounded_over_overlapping_appends(spark, table, monkeypatch):
+    appends = (partial(table.append, spark.range(n, n + 1, 1, 1), f"load {n}") for n in range(50))
+    concurrently(spark, appends)
+    calls = []
+    for name in ("list_names", "read_text"):
+        plain = getattr(files, name)
+        monkeypatch.setattr(files, name, lambda *given, f=plain: calls.append(f) or f(*given))
+    table.append(spark.range(50, 51), "last")
+    table.append(spark.range(99), "load 0")
+
+    assert len(calls) <= 10 and {call.__name__ for call in calls} == {"read_text"}
+    assert len(table.folders()) <= SMALL_APPENDS
+    assert rows_of(table.read()) == [(n,) for n in range(51)]
+    assert rows_of(table.written_by("load 7")) == [(7,)]
+
+
+def test_a_write_may_add_columns_and_widen_numbers(spark, table):
+    narrow, wide = "id bigint, amount decimal(18,4)", "id bigint, amount decimal(38,4), tag string"
+    table.append(frame(spark, [(1, 5)], narrow), "a")
+    table.append(frame(spark, [(2, 10**20, "x")], wide), "b")
+    table.merge(frame(spark, [(3, 7)], narrow), "c")
+    assert rows_of(table.read()) == [(1, 5, None), (2, 10**20, "x"), (3, 7, None)]
+    assert rows_of(table.written_after("a")) == rows_of(table.read())[1:]
+
+
+def test_a_plain_folder_holds_only_its_last_finished_write(spark, tmp_path, things, stopping_at):
+    folder = Folder(spark, str(tmp_path / "out"))
+    for rows in (things((1, 1)), things((2, 2))):
+        folder.replace(rows)
+    with stopping_at("_staged"):
+        folder.replace(things((3, 3)))
+    assert rows_of(spark.read.parquet(folder.path)) == [(2, 2)]
+    assert rows_of(spark.read.parquet(*map(str, tmp_path.glob("_earlier/*")))) == [(1, 1)]
 
 
 def test_a_table_remembers_its_partitions(spark, warehouse, things):
@@ -81,13 +113,25 @@ def test_a_table_remembers_its_partitions(spark, warehouse, things):
     assert rows_of(found.read()) == [(1, 7), (2, None)]
 
 
-def test_a_large_table_is_searched_by_id_ranges(spark, table, things, capsys):
-    table.merge(spark.range(50_000).selectExpr("id", "id AS value"), "a")
-    table.merge(things((None, -1), (40_000, -2)), "b")
-    found = table.read(among=things((None, 0), (7, 0), (40_000, 0), (60_000, 0)).select("id"))
-    assert rows_of(found) == [(None, -1), (7, 7), (40_000, -2)]
-    found.explain("formatted")
-    assert "GreaterThanOrEqual(id,40000)" in capsys.readouterr().out
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_batch_reads_and_rewrites_only_its_key_ranges(spark, tmp_path, kind):
+    session = spark.newSession()
+    session.conf.set(RANGE_BYTES, 60_000)
+    table = Table(session, str(tmp_path / "things"), ["id"], nulls_match=True)
+
+    def batch(*ids):
+        rows = frame(session, [[row_id] for row_id in ids], "id bigint")
+        return rows.selectExpr(f"CAST(id AS {kind}) AS id", "-1L AS value")
+
+    table.merge(session.range(50_000).selectExpr(f"CAST(id AS {kind}) AS id", "id AS value"), "a")
+    ranges = set(table.folders())
+    table.merge(batch(None, -(2**63), 40_000, 2**63 - 1), "b")
+    assert len(ranges) >= 10 and 1 <= len(ranges - set(table.folders())) <= 4
+    assert rows_of(table.read(), "count(*)", "count_if(value < 0)") == [(50_003, 4)]
+
+    found = table.read(among=batch(None, 7, 40_000, 60_000).select("id"))
+    assert rows_of(found, "CAST(id AS bigint)", "value") == [(None, -1), (7, 7), (40_000, -1)]
+    assert len({Path(file).parent for file in found.inputFiles()}) <= 4
 
 
 def test_absent_rows_are_appended_without_touching_stored_files(table, things):

@@ -29,7 +29,7 @@ JOBS = [
 ]
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("small_ranges")
 @pytest.mark.parametrize(("name", "query", "table"), JOBS, ids=[job[0] for job in JOBS])
 def test_three_shuffled_batches_and_a_stop_give_the_stated_result(
     inbox, warehouse, stopping_at, monkeypatch, name, query, table
