@@ -156,12 +156,13 @@ def _listing_probes(tables: Tables, run: Run) -> Iterator[Probe]:
 
     orders = tables.current(schema.ORDERS)
     numbered = "if(max(row_no) > count(*), -1, count(DISTINCT row_no))"
-    still_open = having(schema.ORDERS, schema.CUSTOMERS).where(F.col("status") == OPEN)
-    yield Probe("there are open orders to list", False, still_open.isEmpty)
+    placed = having(schema.ORDERS, schema.CUSTOMERS)
+    still_open = placed.where(F.col("status") == OPEN)
+    yield Probe("there are orders to list", False, placed.isEmpty)
     yield lists(
         "open orders are all listed",
         lambda: open_orders(tables, run.at.date()),
-        f"sum(if(status = '{OPEN}', 1, -1))",
+        f"coalesce(sum(if(status = '{OPEN}', 1, -1)), 0)",
         still_open,
     )
     yield lists(
@@ -198,7 +199,7 @@ def _listing_probes(tables: Tables, run: Run) -> Iterator[Probe]:
         "coalesce(sum(json_array_length(lines_json)), 0)",
         children_of(having(schema.ORDER_ITEMS, schema.PRODUCTS), newest.ids, "order_id"),
     )
-    buyers = some(still_open, "customer_id")
+    buyers = some(placed, "customer_id")
     yield lists(
         "a customer's profile holds every order",
         lambda: CustomerDocuments.of(buyers).profiles(),

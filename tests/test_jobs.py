@@ -154,6 +154,7 @@ def test_all_smoke_checks_pass_on_awkward_feeds(spark, awkward):
 
 
 def test_a_listing_that_wrongly_returns_nothing_fails_the_smoke_run(seeded, monkeypatch):
+    seeded.put(schema.ORDERS, 2, status="Open")
     listing = smoke.open_orders
     monkeypatch.setattr(smoke, "open_orders", lambda *given: listing(*given).limit(0))
     report = smoke.run_smoke_checks(seeded.feeds, run_at(1))
