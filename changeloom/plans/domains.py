@@ -50,7 +50,7 @@ class Domain:
     """A business domain's job. Every step can be repeated with the same run and changes nothing.
 
     Attributes:
-        marts: Its gold tables and journals, the main one first, and the functions that maintain them.
+        marts: The functions that maintain its gold tables and journals, the main one first.
         tests: Its data tests, besides the key tests of every replica and its open versions.
     """
 
