@@ -77,10 +77,10 @@ class Forest:
             raise ValueError(f"{self} cannot reach its recall at {threshold}: lower min_depth.")
         return spare
 
-    def candidate_edges(self, signed: DataFrame, threshold: float, steps: Steps) -> DataFrame:
-        """Edges `a`, `b` that connect the `doc_id` of all texts whose `signature` is proposed.
+    def proposals(self, signed: DataFrame, threshold: float, steps: Steps) -> DataFrame:
+        """From `doc_id` and `signature`, the nodes whose texts are to be compared with each other.
 
-        A node gives one edge per text, to its first text, and never all its pairs.
+        A `node` gives a row per `doc_id`, with the id of its `first` text, and never all its pairs.
         """
         spare = self.spare_trees(threshold)
         members = steps.store("members", self._node_members(signed, list(spare), steps))
@@ -97,7 +97,7 @@ class Forest:
         crowds = visits.where(crowded & in_crowd).select("node", "doc_id")
         leaders = crowds.groupBy("node").agg(F.min("doc_id").alias("first"))
         linked = opened.unionByName(lookup(crowds, leaders, "node"), allowMissingColumns=True)
-        return linked.selectExpr("doc_id AS a", "first AS b")
+        return linked.select("node", "doc_id", "first")
 
     def _node_members(self, signed: DataFrame, depths: list[int], steps: Steps) -> DataFrame:
         """Each text's nodes that hold other texts too, with their `depth`, `size` and `first`."""
@@ -113,7 +113,9 @@ class Forest:
         prefix = F.substring("path", 1, 1 + LABEL_BYTES * F.col("depth")).alias("node")
         levels = branching.select("*", F.explode(F.lit(depths)).alias("depth"))
         filed = levels.select(prefix, "depth", "doc_id")
-        nodes = filed.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+        nodes = filed.groupBy("node").agg(
+            F.count("*").alias("size"), F.min("doc_id").alias("first")
+        )
         return lookup(filed, nodes.where("size > 1"), "node", how="inner")
 
     def _prune(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

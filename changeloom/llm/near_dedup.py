@@ -2,9 +2,12 @@
 
 Documents with the same set of shingles are copies, and the smallest id represents them. An LSH
 forest connects the representatives that may be similar into candidate groups. Inside each group,
-similarities are then computed exactly, from the texts. A large group is cut into parts of bounded
-size, and each two parts form a tile for a task of its own. A tile returns a row per text and not
-its pairs, so that a crowd of near copies costs arithmetic but few rows.
+similarities are then computed exactly, from the texts.
+
+A large group is cut into parts of bounded size, and two parts meet in a tile, a task of its own.
+A text travels only to the parts in which the forest proposed a partner for it. Texts so close to
+their group's centre that any two must be linked form its core, and are counted without meeting.
+A tile returns a row per text and not its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.arrays import binary_column, mix, text_slices
+from changeloom.llm.arrays import binary_column, gather, mix, text_slices
 from changeloom.llm.components import smallest_reachable
 from changeloom.llm.corpus import (
     Steps,
@@ -61,9 +64,16 @@ class JaccardJoin:
         documents that reach the threshold with this one, copies included.
         """
         with Steps(docs.sparkSession) as steps:
-            members, tiles = self._tiles(docs, steps)
-            schema = "doc_id long, links long, root long"
-            verified = steps.store("verified", by_key(self._tally, schema, tiles))
+            members, proposed, candidates = self._candidates(docs, steps)
+            cores = steps.store("cores", self._cores(candidates.where("parts > 1")))
+            totals = cores.groupBy("group_id").agg(
+                F.sum("copies").alias("total"), F.min("doc_id").alias("root")
+            )
+            sure = lookup(cores, totals, "group_id").selectExpr("doc_id", "total - copies", "root")
+            tiles = _tiles(candidates, proposed, cores)
+            tallies = by_key(self._tally, "doc_id long, links long, root long", tiles)
+            verified = steps.store("verified", tallies.union(sure))
+
             edges = verified.selectExpr("doc_id AS a", "root AS b")
             links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
             linked = links.join(smallest_reachable(edges, steps, "class_id"), "doc_id", "left")
@@ -82,7 +92,8 @@ class JaccardJoin:
         document's `representative_id`. Prefer `classes` where near copies come in crowds.
         """
         with Steps(docs.sparkSession) as steps:
-            members, tiles = self._tiles(docs, steps)
+            members, proposed, candidates = self._candidates(docs, steps)
+            tiles = _tiles(candidates, proposed, candidates.limit(0))
             schema = "left_id long, right_id long, jaccard double"
             links = materialize(by_key(self._links, schema, tiles))
             return links, materialize(members.select("doc_id", "representative_id"))
@@ -91,8 +102,8 @@ class JaccardJoin:
         """The document with the smallest id of each class, with all its columns."""
         return with_ids(identified(docs), self.classes(docs).where("doc_id = class_id"))
 
-    def _tiles(self, docs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
-        """Every document's representative, and the representatives' texts keyed by tile."""
+    def _candidates(self, docs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Each document's representative, the forest's proposals, and their texts by group."""
         corpus = texts(identified(docs))
         schema = "doc_id long, shingles long, fingerprint binary, signature binary"
         signed = steps.store("signed", spread(corpus).mapInArrow(self._sign, schema))
@@ -104,7 +115,8 @@ class JaccardJoin:
         known = distinct.selectExpr("fingerprint", "doc_id AS representative_id", "copies")
         members = lookup(signed.select("doc_id", "fingerprint"), known, "fingerprint")
 
-        edges = self.forest.candidate_edges(distinct, self.threshold, steps)
+        proposed = steps.store("proposed", self.forest.proposals(distinct, self.threshold, steps))
+        edges = proposed.selectExpr("doc_id AS a", "first AS b")
         followers = smallest_reachable(edges, steps, "group_id")
         leaders = followers.selectExpr("group_id AS doc_id", "group_id").distinct()
         sizes = distinct.select("doc_id", "shingles", "copies")
@@ -115,13 +127,38 @@ class JaccardJoin:
         dealt = lookup(grouped, parts, "group_id").selectExpr(
             "doc_id", "copies", "group_id", "parts", "pmod(xxhash64(doc_id), parts) AS part"
         )
-        met = join_few(corpus, steps.store("dealt", dealt), ["doc_id"]).selectExpr(
-            "*", "explode(sequence(0, parts - 1)) AS other"
-        )
-        tile = "concat_ws(':', group_id, least(part, other), greatest(part, other)) AS key"
-        sides = ["part <= other AS is_left", "part >= other AS is_right"]
-        tiled = met.selectExpr(tile, *sides, "doc_id", "copies", "text")
-        return members, tiled.repartition(task_count(docs.sparkSession), "key")
+        with_texts = join_few(corpus, steps.store("grouped", dealt), ["doc_id"])
+        return members, proposed, steps.store("candidates", with_texts)
+
+    def _cores(self, large: DataFrame) -> DataFrame:
+        """The `doc_id`, `group_id` and `copies` of the texts in the cores of large groups."""
+        key = F.concat_ws(":", "group_id", "part")
+        by_part = large.withColumn("key", key)
+        schema = "group_id long, parts long, centre binary"
+        centres = by_key(self._centre, schema, by_part.where("part = 0"))
+        sent = centres.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        schema = "doc_id long, group_id long, copies long"
+        return by_key(self._core, schema, by_part, sent.withColumn("key", key))
+
+    def _centre(self, part: pa.Table) -> pa.Table:
+        """The shingles that most texts of one part have."""
+        shingles = Shingles.of(part["text"].combine_chunks(), self.words)
+        hashes, holders = np.unique(shingles.hashes, return_counts=True)
+        centre = pa.array([hashes[2 * holders > len(part)].tobytes()])
+        return part.select(["group_id", "parts"]).slice(0, 1).append_column("centre", centre)
+
+    def _core(self, part: pa.Table, centres: pa.Table) -> pa.Table:
+        """The texts of which any two reach the threshold, whichever set serves as the centre.
+
+        Two texts share at least the centre without what either lacks, out of at most the centre
+        with what either adds. Each may use up half of the slack that the threshold leaves.
+        """
+        (centre,) = gather(centres, centre=np.uint64)
+        shingles = Shingles.of(part["text"].combine_chunks(), self.words)
+        held = shingles.reduce(np.add, np.isin(shingles.hashes, centre).astype(np.int64))
+        used = len(centre) - held + self.threshold * (shingles.sizes - held)
+        is_close = 2 * used < (1 - self.threshold) * len(centre)
+        return part.select(["doc_id", "group_id", "copies"]).filter(is_close)
 
     def _sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def per_text(matrix: np.ndarray) -> pa.Array:
@@ -166,6 +203,33 @@ class JaccardJoin:
         return pa.table({"doc_id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
+def _tiles(candidates: DataFrame, proposed: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each text once for every tile that needs it. Parts of the core get negative numbers."""
+    in_core = cores.selectExpr("doc_id", "true AS in_core")
+    placed = candidates.where("parts > 1").join(in_core, "doc_id", "left")
+    numbered = placed.selectExpr("doc_id", "if(in_core, -1 - part, part) AS own")
+    filed = numbered.join(proposed, "doc_id")
+    by_node = filed.groupBy("node").agg(F.collect_set("own").alias("mates"))
+    others = F.array_distinct(F.flatten(F.collect_list("mates"))).alias("others")
+    routes = lookup(filed, by_node, "node").groupBy("doc_id", "own").agg(others)
+
+    whole = candidates.where("parts = 1").selectExpr("*", "part AS own", "array(part) AS others")
+    routed = candidates.where("parts > 1").join(routes, "doc_id").unionByName(whole)
+    tiles = (
+        routed.withColumn("other", F.explode("others"))
+        .where("own >= 0 OR other >= 0")
+        .selectExpr(
+            "concat_ws(':', group_id, least(own, other), greatest(own, other)) AS key",
+            "own <= other AS is_left",
+            "own >= other AS is_right",
+            "doc_id",
+            "copies",
+            "text",
+        )
+    )
+    return tiles.repartition(task_count(tiles.sparkSession), "key")
+
+
 def _first_connected(linked: np.ndarray, count: int) -> np.ndarray:
     """For links between the first and the last of `count` rows, the first row that each reaches."""
     (left, right), first = linked.shape, np.arange(count, dtype=np.int32)

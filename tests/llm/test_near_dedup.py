@@ -58,6 +58,13 @@ def test_classes_match_brute_force_when_groups_are_cut_into_tiles(spark):
     assert tuples(JaccardJoin(part_texts=25).classes(documents(spark, ROWS))) == expected
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_texts(spark, monkeypatch):
+    monkeypatch.setattr(JaccardJoin, "_tally", staticmethod(lambda tile: 1 / 0))
+    docs = documents(spark, [(seed, edited(BASE, seed, 1)) for seed in range(300)])
+    found = JaccardJoin(part_texts=50).classes(docs)
+    assert tuples(found) == [(doc_id, 0, 299, doc_id) for doc_id in range(300)]
+
+
 def test_pairs_link_all_representatives_once(spark):
     links, classes = brute_force(ROWS)
     chosen = {row[3] for row in classes}
@@ -83,7 +90,8 @@ def test_a_text_in_a_crowded_node_shortens_its_prefixes_instead_of_joining_the_c
     rows = [(doc_id, own.tobytes()) for doc_id, own in enumerate(labels)]
     signed = spark.createDataFrame(rows, "doc_id long, signature binary")
     with Steps(spark) as steps:
-        assert tuples(forest.candidate_edges(signed, 0.8, steps).where("a != b")) == [(1, 0)]
+        proposed = forest.proposals(signed, 0.8, steps)
+        assert tuples(proposed.select("doc_id", "first")) == [(0, 0), (1, 0)]
 
 
 def test_labels_agree_as_often_as_the_texts_are_similar():
