@@ -57,7 +57,9 @@ class Presence:
     scale: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray, grams: np.ndarray, count: int, vocabulary: np.ndarray) -> Presence:
+    def of(
+        cls, rows: np.ndarray, grams: np.ndarray, count: int, vocabulary: np.ndarray
+    ) -> Presence:
         """N-grams outside the vocabulary match no landmark, but still count in a text's norm."""
         places = pc.index_in(pa.array(grams), pa.array(vocabulary)).fill_null(-1).to_numpy()
         scale = np.maximum(np.bincount(rows, minlength=count), 1) ** -0.5
@@ -103,7 +105,7 @@ class LanguageModel:
         labelled = docs.select(text_or_empty(), "lang").where(usable)
         with Steps(docs.sparkSession) as steps:
             sample = steps.store("sample", bounded_sample(labelled, max_rows, ["lang"]))
-            languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
+            languages = tuple(sorted(sample.agg(F.collect_set("lang")).first()[0]))
             if not languages:
                 return cls((UNDETERMINED,), np.zeros(1, np.uint32), np.zeros((1, 1), np.float32))
             vocabulary, marks = _landmarks(bounded_sample(sample, landmarks, ["lang"]))
@@ -162,7 +164,8 @@ def _landmarks(chosen: DataFrame) -> tuple[np.ndarray, Presence]:
     keyed = chosen.select(F.xxhash64("text").alias("lot"), "text")
     table = keyed.mapInArrow(spectra, "lot long, grams array<int>").toArrow().sort_by("lot")
     lists = table["grams"].combine_chunks()
-    rows, grams = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().view(np.uint32)
+    rows = lists.value_parent_indices().to_numpy()
+    grams = lists.flatten().to_numpy().view(np.uint32)
     vocabulary = distinct(grams)
     return vocabulary, Presence.of(rows, grams, len(lists), vocabulary)
 

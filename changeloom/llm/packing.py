@@ -33,10 +33,7 @@ from changeloom.llm.tokens import encoder_for
 
 ENCODE_BYTES = 2 * 2**20
 PIECES_PER_BATCH = 2048
-PIECE_COLUMNS = (
-    "doc_id long, doc_tokens long, copy_id long, start long, length long, "
-    "sequence_id long, offset long, tier long, step_id long, ids binary"
-)
+PIECE_NUMBERS = "doc_id doc_tokens copy_id start length sequence_id offset tier step_id".split()
 
 
 class Piece(NamedTuple):
@@ -103,7 +100,8 @@ class Packer:
             placed = docs.select(order.alias("place"), doc_id, text_or_empty())
             rows = placed.repartitionByRange("place", "doc_id")
             rows = rows.sortWithinPartitions("place", "doc_id", "text").drop("place")
-        return rows.mapInArrow(self._pack_partition, PIECE_COLUMNS)
+        schema = ", ".join([*(f"{name} long" for name in PIECE_NUMBERS), "ids binary"])
+        return rows.mapInArrow(self._pack_partition, schema)
 
     def windows(self, lengths: Sequence[int]) -> list[Window]:
         """Pack documents of these lengths. All windows but at most one come out full."""
@@ -139,7 +137,8 @@ class Packer:
                 for window in step:
                     offset = 0
                     for length, item, start in window.pieces:
-                        placed.append((item, start, length, sequence_id, offset, window.tier, step_id))
+                        where = (sequence_id, offset, window.tier, step_id)
+                        placed.append((item, start, length, *where))
                         offset += length
                     sequence_id += 1
                 step_id += 1
@@ -147,8 +146,8 @@ class Packer:
             # In the order of the documents, the pieces' ids are just consecutive runs of `tokens`.
             item, start, length, *where = np.array(sorted(placed)).T
             ids = binary_column(tokens, offsets_of(length))
-            columns = [doc_ids.take(item), lengths[item], copy_id + item, start, length, *where, ids]
-            pieces = pa.record_batch(columns, [c.split()[0] for c in PIECE_COLUMNS.split(", ")])
+            owner = (doc_ids.take(item), lengths[item], copy_id + item)
+            pieces = pa.record_batch([*owner, start, length, *where, ids], [*PIECE_NUMBERS, "ids"])
             yield from pa.Table.from_batches([pieces]).to_batches(PIECES_PER_BATCH)
             copy_id += len(doc_ids)
 

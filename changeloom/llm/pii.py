@@ -23,6 +23,7 @@ from changeloom.llm.corpus import Steps, bounded_sample, spread, texts
 from changeloom.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, Candidate, candidates_in
 from changeloom.llm.spans import ARROW_SPANS, SPANS, redacted, triggered
 
+TRIGGERS = [kind.trigger for kind in KINDS]
 FEATURES = 2**16
 SCAN_BYTES = 4 * 2**20
 # Each labeler starts out as if it had been right in 17 of 20 votes.
@@ -35,7 +36,7 @@ EM_ROUNDS = 100
 DESCENT_STEPS = 300
 L2_PENALTY = 0.01
 
-CANDIDATES = pa.schema(
+CANDIDATE = pa.struct(
     {"kind": pa.int32(), "votes": pa.list_(pa.int32()), "features": pa.list_(pa.int32())}
 )
 # A base kind keeps its name for well-formed values. Others that the classifier accepts, such as a
@@ -113,14 +114,15 @@ class PiiModel:
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """Like `find`, with a `text` that has `[kind]` in place of each span."""
-        marked = spread(texts(docs)).mapInArrow(self._mark, f"doc_id long, text string, spans {SPANS}")
+        schema = f"doc_id long, text string, spans {SPANS}"
+        marked = spread(texts(docs)).mapInArrow(self._mark, schema)
         return marked.withColumn("text", redacted(F.col("text"), F.col("spans")))
 
     def _mark(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SCAN_BYTES):
             spans = [[] for _ in range(len(batch))]
-            for row, text, candidates in _candidates(batch):
-                spans[row] = self._choose(candidates, len(text))
+            for row, text, kinds in triggered(batch["text"], TRIGGERS):
+                spans[row] = self._choose(_candidates(text, kinds), len(text))
             yield batch.append_column("spans", pa.array(spans, ARROW_SPANS))
 
     def _choose(self, candidates: Iterator[tuple[int, Candidate]], length: int) -> list[tuple]:
@@ -141,10 +143,9 @@ class PiiModel:
         return [(name, start, end) for _, start, end, name in sorted(chosen)]
 
 
-def _candidates(batch: pa.RecordBatch) -> Iterator[tuple[int, str, Iterator[tuple[int, Candidate]]]]:
-    """Row, text, and candidates with their kind's number, of each text that may have some."""
-    for row, text, numbers in triggered(batch["text"], [kind.trigger for kind in KINDS]):
-        yield row, text, ((n, c) for n in numbers.tolist() for c in candidates_in(text, KINDS[n]))
+def _candidates(text: str, kinds: np.ndarray) -> Iterator[tuple[int, Candidate]]:
+    """A text's candidates of some kinds, each with its kind's number."""
+    return ((n, candidate) for n in kinds.tolist() for candidate in candidates_in(text, KINDS[n]))
 
 
 def _votes(candidate: Candidate) -> list[int]:
@@ -162,11 +163,10 @@ def _features(candidate: Candidate, votes: Sequence[int]) -> list[int]:
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, SCAN_BYTES):
         rows = []
-        for _, _, candidates in _candidates(batch):
-            for number, candidate in candidates:
-                votes = _votes(candidate)
-                rows.append({"kind": number, "votes": votes, "features": _features(candidate, votes)})
-        yield pa.RecordBatch.from_pylist(rows, CANDIDATES)
+        for _, text, kinds in triggered(batch["text"], TRIGGERS):
+            for number, candidate in _candidates(text, kinds):
+                rows.append((number, votes := _votes(candidate), _features(candidate, votes)))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, CANDIDATE))
 
 
 def _kinds_and_votes(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -185,7 +185,13 @@ KINDS = (
         PHONE_CUES,
         lambda value: bool(re.match("[2-9]..[2-9]", digits_of(value))),
     ),
-    Kind("ssn", "[0-9]", _matches(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"), ID_CUES, _is_ssn),
+    Kind(
+        "ssn",
+        "[0-9]",
+        _matches(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
+        ID_CUES,
+        _is_ssn,
+    ),
     Kind(
         "iban",
         "[0-9]",

@@ -127,10 +127,11 @@ class PivotIndex:
             keyed = _keyed(queries, self.sphere, True).withColumnRenamed("vec_id", "query_id")
             pending = keyed.withColumn("reach", F.lit(-1.0))
             best = _ranked(small_frame(spark, [], HITS), k)
+            score = partial(_score, sphere=self.sphere, k=k)
             for share in EXPANSION:
                 pending = steps.store("pending", self._widened(pending, best, k, share))
                 blocks = steps.store("blocks", _blocks(pending, self.sphere))
-                hits = self._tiles(blocks).mapInArrow(partial(_score, sphere=self.sphere, k=k), HITS)
+                hits = self._tiles(blocks).mapInArrow(score, HITS)
                 best = steps.store("best", _ranked(hits.unionByName(best.drop("rank")), k))
             return materialize(best.select("query_id", "rank", "vec_id", "score"))
 
@@ -188,7 +189,9 @@ def _keyed(vectors: DataFrame, sphere: Sphere, as_queries: bool) -> DataFrame:
     return vectors.select("vec_id", "vector").mapInArrow(key, schema)
 
 
-def _annuli(batches: Iterator[pa.RecordBatch], sphere: Sphere, rows: int) -> Iterator[pa.RecordBatch]:
+def _annuli(
+    batches: Iterator[pa.RecordBatch], sphere: Sphere, rows: int
+) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for start, length in zip(*runs(batch["pivot"].to_numpy())):

@@ -131,7 +131,7 @@ class QualityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows that score at least `threshold`, with all their columns and without a shuffle."""
+        """The rows that score at least `threshold`, with all their columns."""
         scored = self._scored(docs.select(F.struct("*").alias("row"), text_or_empty()))
         return scored.where(F.col("score") >= threshold).select("row.*")
 

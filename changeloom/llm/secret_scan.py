@@ -72,7 +72,10 @@ RULES = (
     Rule("web_token", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
     Rule("bearer", r"\bBearer [\w.~+/-]{20,}=*"),
-    Rule("service_token", r"\b(gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}"),
+    Rule(
+        "service_token",
+        r"\b(gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}",
+    ),
 )
 
 
@@ -160,7 +163,9 @@ class BlobLedger:
         return current.groupBy("blob").agg(F.transform(ordered, named).cast(SPANS).alias("spans"))
 
 
-def _scan_blobs(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iterator[pa.RecordBatch]:
+def _scan_blobs(
+    batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]
+) -> Iterator[pa.RecordBatch]:
     versions = [rule.version for rule in rules]
     for batch in batches:
         findings = [[] for _ in range(len(batch))]

@@ -17,7 +17,7 @@ CACHED_WORDS = 2**22
 CACHED_IDS = 2**23
 WORDS_PER_CALL = 512
 # A tokenizer that encodes this like its words one by one takes no notice of white space.
-SPACING_PROBE = " It's  a\ttest,\n\n12 ́café\r\n's 语 言\x0b\x0c! "
+SPACING_PROBE = " It's  a\ttest,\n\n12 \u0301café\r\n's 语 言\x0b\x0c! "
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -71,8 +71,9 @@ class Encoder:
             codes = codes_of(hashes[missed])
             new = missed[is_first(codes)]
             lengths = words.ends[new] - words.starts[new]
-            spelled = binary_column(words.data[ranges(words.starts[new], lengths)], offsets_of(lengths))
-            ids, counts = self._each_word(spelled.cast(pa.string()).to_numpy(False).tolist())
+            letters = words.data[ranges(words.starts[new], lengths)]
+            spelled = binary_column(letters, offsets_of(lengths)).cast(pa.string())
+            ids, counts = self._each_word(spelled.to_numpy(zero_copy_only=False).tolist())
             learned = np.column_stack([len(self._ids) + offsets_of(counts)[:-1], counts])
             self._ids, places[missed] = np.concatenate([self._ids, ids]), learned[codes]
             self._hashes[slots[new]] = hashes[new]

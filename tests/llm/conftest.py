@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 import changeloom
+from tests.builders import sample_folder
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -20,4 +20,4 @@ def library_on_workers(spark: SparkSession) -> None:
 @pytest.fixture(scope="session")
 def corpus_dir() -> str:
     """A thousand sample documents with their labels and embeddings."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")

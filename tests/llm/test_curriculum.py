@@ -36,7 +36,8 @@ def test_targets_are_reshared_and_met_and_reruns_agree(spark):
     assert sorted((row.doc_id, row.size) for row in plan) == sorted(words.items())
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         assert all(row.taken == len(row.positions) * row.size <= 3 * row.size for row in own)
     assert queries.source_curriculum(docs.repartition(5)).collect() == plan

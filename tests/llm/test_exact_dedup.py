@@ -6,13 +6,14 @@ import duckdb
 
 from changeloom.expected import expected_sql
 from changeloom.llm import queries
+from changeloom.llm.__main__ import main
 from changeloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.samples import by_id, documents, prose, tuples
 
 LONG = prose(1, 60_000)
 ROWS = [
     *enumerate(["Same Text", "same TEXT", "same texT", "same text ", "Él", "él", "ÉL", None, ""]),
-    *enumerate(["K", "K", "k"], 10),
+    *enumerate(["K", "\u212a", "k"], 10),
     *enumerate([LONG + " a", LONG.upper() + " A", LONG + " b"], 20),
     *((doc_id, "hot") for doc_id in range(100, 400)),
     *[(-5, "twice"), (-5, "twice"), (30, "one"), (30, "twice"), (None, "hot")],
@@ -35,15 +36,17 @@ def test_the_largest_id_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id", "kept")) == sorted((max(g), "extra") for g in groups_of(ROWS))
+    expected = sorted((max(ids), "extra") for ids in groups_of(ROWS))
+    assert tuples(kept.select("doc_id", "kept")) == expected
 
 
 def test_no_documents_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_the_query_matches_its_sql(spark, corpus_dir):
+def test_the_query_as_a_command_matches_its_sql(spark, corpus_dir, tmp_path):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(expected_sql(queries.exact_copies)).fetchall()
-    assert tuples(queries.exact_copies(spark, corpus_dir)) == sorted(expected)
+    main(["exact_copies", corpus_dir, f"{tmp_path}/out"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == sorted(expected)

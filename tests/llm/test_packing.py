@@ -18,7 +18,7 @@ from tests.llm.samples import documents, prose, table_rows
 
 PACKER = queries.word_packer()
 TOKENIZER = Tokenizer.from_str(PACKER.tokenizer)
-FRAGMENTS = [*" \n\t\x0b\x1c\xa0 aZ9.'ΣİéÉ语😀́", "'s", "n't", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\xa0 aZ9.'ΣİéÉ语😀\u0301", "'s", "n't", "<|endoftext|>"]
 
 
 def ids_of(text):

@@ -9,7 +9,7 @@ import pytest
 
 from changeloom.llm import queries
 from changeloom.llm.pii import LabelModel, PiiModel
-from tests.llm.samples import documents, table_rows
+from tests.llm.samples import documents, table_rows, tuples
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -23,7 +23,7 @@ SENTENCES = {
     "Call (212) 555-0142 or +1 (212) 555-0143 now": "Call [local_phone] or [phone] now",
     "she lives at 12 Maple Street today": "she lives at [address] today",
     "mail jo [at] example [dot] com, ssn 219-09-9999": "mail [spelled_email], ssn [ssn]",
-    "pay to account DE89 3704 0044 0532 0130 00 from 2001:db8::7": "pay to account [iban] from [ipv6]",
+    "account DE89 3704 0044 0532 0130 00 from 2001:db8::7": "account [iban] from [ipv6]",
 }
 CLEAN = ["Apache License, Version 2.0", "order 4111111111111112", "build 300.1.2.3", "Tra Tra Tra"]
 
@@ -64,7 +64,8 @@ def test_reliabilities_are_recovered_without_labels():
     dice, reliability = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.65])
     truth = np.where(dice.random(20_000) < 0.3, 1, -1)[:, None]
     votes = np.where(dice.random((20_000, 5)) < reliability, truth, -truth)
-    patterns, counts = np.unique(votes * (dice.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= dice.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = LabelModel.fit(np.zeros(len(counts), int), patterns, counts)
     assert model.reliability == pytest.approx(reliability, abs=0.02)
     assert model.prevalence[0] == pytest.approx(0.3, abs=0.02)
@@ -74,7 +75,7 @@ def test_odd_rows_and_a_model_from_no_documents(spark):
     model = PiiModel.fit(documents(spark, []))
     long = f"{'a' * 300_000} {'1' * 300_000}.2.3.4 a@b.co"
     rows = [(1, None), (2, ""), (3, long), (4, "1.2.3.4"), (4, "1.2.3.4"), (None, "Mary Smith")]
-    found = sorted((row.doc_id or 0, row.spans) for row in model.find(documents(spark, rows)).collect())
+    found = tuples(model.find(documents(spark, rows)).fillna(0))
     last, address = [("email", len(long) - 6, len(long))], [("ip", 0, 7)]
     assert found == [(0, []), (1, []), (2, []), (3, last), (4, address), (4, address)]
     assert model.find(documents(spark, [])).isEmpty()

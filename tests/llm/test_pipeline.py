@@ -17,7 +17,8 @@ BLANK = [(400, None, None), (401, "", "web")]
 def staged(spark, folder, rows):
     """The rows that each stage returns, each stage reading what the one before it wrote."""
     labels = [(n, int(n < 100)) for n, _, _ in rows if n is not None and n < 125]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, quality int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     docs, results = documents(spark, rows, "source"), {}
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, str(folder))
@@ -44,6 +45,7 @@ def test_no_documents_pass_through_all_stages(spark, tmp_path):
 
 
 def test_the_whole_run_packs_good_documents_only(spark, sample_dir):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, sample_dir).select("doc_id").collect()}
-    kept = [quality for n, quality in table_rows(sample_dir, "labels", "doc_id", "quality") if n in packed]
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, sample_dir).collect()}
+    labels = table_rows(sample_dir, "labels", "doc_id", "quality")
+    kept = [quality for doc_id, quality in labels if doc_id in packed]
     assert len(kept) > 30 and sum(kept) == pytest.approx(len(kept), abs=1)

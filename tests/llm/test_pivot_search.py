@@ -35,7 +35,8 @@ def brute_force(rows, query_ids, k):
 
 def test_results_are_exact_with_ties_copies_and_unequal_lengths(spark):
     scattered = (DICE.normal(size=(200, 8)) * DICE.uniform(0.01, 1.5, (200, 1))).tolist()
-    usable = [*enumerate([[0.0] * 8, [], [-1.0, 2.0], *CLUSTERED, *scattered, *[CLUSTERED[0]] * 400])]
+    copies = [CLUSTERED[0]] * 400
+    usable = [*enumerate([[0.0] * 8, [], [-1.0, 2.0], *CLUSTERED, *scattered, *copies])]
     odd = [*enumerate(UNUSABLE, -6), (None, CLUSTERED[1]), usable[5]]
     vectors = vectors_of(spark, usable + odd)
     asking = vectors.where("vec_id < 3 OR vec_id % 9 = 0")
@@ -60,7 +61,8 @@ def test_far_annuli_are_never_scored(spark):
 def test_fewer_vectors_than_wanted_and_scores_beyond_doubles(spark, count):
     rows = [(n, [2.0**22 + (n + 1) / 256, 1.0]) for n in range(count)]
     vectors = vectors_of(spark, rows)
-    assert tuples(PivotIndex.build(vectors).search(vectors, 5)) == brute_force(rows, range(count), 5)
+    found = PivotIndex.build(vectors).search(vectors, 5)
+    assert tuples(found) == brute_force(rows, range(count), 5)
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir):

@@ -40,7 +40,7 @@ def test_odd_rows_are_scored_and_only_junk_is_dropped(spark):
     training = documents(spark, [*rows, rows[0], (None, "no id"), (200, None)])
     model = QualityModel.fit(training, spark.createDataFrame(marks, LABELS), max_rows=80)
 
-    good = [(1, prose(501, 80_000)), (2, prose(502, 40)), (2, prose(502, 40)), (None, prose(503, 9))]
+    good = [(1, prose(501, 80_000)), *[(2, prose(502, 40))] * 2, (None, prose(503, 9))]
     docs = documents(spark, [*good, (3, junk(504, 80_000)), (4, junk(505, 30))])
     kept = model.keep_good(docs)
     assert kept.columns == docs.columns

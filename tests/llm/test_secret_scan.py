@@ -12,9 +12,13 @@ from changeloom.llm.secret_scan import BASE_RULES, BlobLedger, Rule
 from changeloom.llm.spans import redacted
 from tests.llm.samples import documents, table_rows, tuples
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
-FRAGMENTS = [*" =:'\"😀", "Token", "toKen=", "API_KEY=", "AKIA", "0123456", "abcdef", "XYZ1234"]
+NAMES = "(?ai)(password|passwd|secret|token|api_?key)"
+PATTERNS = {
+    "assign": (NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
+FRAGMENTS = [*" =:'\"😀", "Token", "to\u212aen=", "API_KEY=", "AKIA", "0123456", "abcdef", "XYZ1234"]
 
 
 def base_spans(text):
@@ -61,7 +65,7 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, ledger):
 def test_further_rules_and_redaction_of_overlapping_spans(spark, ledger):
     texts = {
         f"a secret={'ab' * 10} b {'0' * 16}": "a [assign] b [hex]",
-        "-----BEGIN RSA PRIVATE KEY-----\nbm9uZQ==\n-----END RSA PRIVATE KEY----- x": "[private_key] x",
+        "-----BEGIN PRIVATE KEY-----\nbm9uZQ==\n-----END PRIVATE KEY----- x": "[private_key] x",
         f"db://user:made-up@host Bearer {'x' * 20}": "db[url_password]host [bearer]",
         f"ghp_{'X' * 36} eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 9}": "[service_token] [web_token]",
         "the token is secret: short": "the token is secret: short",
@@ -72,7 +76,7 @@ def test_further_rules_and_redaction_of_overlapping_spans(spark, ledger):
 
 def test_odd_rows(spark, ledger):
     assert ledger.scan(documents(spark, [])).findings.isEmpty()
-    rows = [(1, None), (2, ""), (3, "x" * 10**6 + "f" * 16), (4, "f" * 16), (4, "f" * 16), (None, "")]
+    rows = [(1, None), (2, ""), (3, "x" * 10**6 + "f" * 16), *[(4, "f" * 16)] * 2, (None, "")]
     found = ledger.scan(documents(spark, rows)).findings.fillna(0).select("doc_id", "spans.start")
     assert tuples(found) == [(0, []), (1, []), (2, []), (3, [10**6]), (4, [0]), (4, [0])]
 
