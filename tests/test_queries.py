@@ -1,4 +1,4 @@
-"""Every ready-made query returns what its SQL statement says.
+"""Every ready-made query returns what its SQL statement says, in the listed types.
 
 The sample feeds run with default settings, and the awkward ones with small key ranges.
 """
@@ -17,6 +17,8 @@ from tests.comparing import assert_result_of
 QUERIES = ready_made()
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 QUERIES_AT_ONCE = 5
+LISTED = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8").splitlines()
+COLUMNS = dict(line.split(": ") for line in LISTED if not line.startswith("#"))
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,10 @@ def comparisons(request, spark, sample_dir, awkward):
         query, folder, session = QUERIES[name], folders[feeds], spark.newSession()
         if feeds == "awkward":
             session.conf.set(RANGE_BYTES, SMALL_RANGE_BYTES)
-        assert_result_of(query, query(session, folder), folder)
+        result = query(session, folder)
+        assert_result_of(query, result, folder)
+        if name in COLUMNS:
+            assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
 
     selected = [
         (item.callspec.params["feeds"], item.callspec.params["name"])
