@@ -18,7 +18,12 @@ from changeloom.storage import files
 FILTER_BITS = 2**24
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups, because one row of a step may hold a megabyte of packed arrays.
-STEP_FILES = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "4"}
+STEP_FILES = {
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "4",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -117,7 +122,16 @@ def join_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return flagged.where("_possible").drop("_possible").join(others, list(keys))
 
 
-def by_key(work: Callable, schema: str, rows: DataFrame, others: DataFrame | None = None) -> DataFrame:
+def without_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join that keeps most of the wide `rows` that stay out of the shuffle."""
+    flagged = flag_possible(rows, keys, "_possible")
+    checked = flagged.where("_possible").join(keys, keys.columns, "anti")
+    return flagged.where("NOT _possible").unionByName(checked).drop("_possible")
+
+
+def by_key(
+    work: Callable, schema: str, rows: DataFrame, others: DataFrame | None = None
+) -> DataFrame:
     """Hand `work` the rows of each `key` as an Arrow table, and those of `others` as a second.
 
     A whole key is held in memory, so keys must be made to have a bounded size.

@@ -31,7 +31,7 @@ from changeloom.llm.arrays import (
     sliding,
     text_slices,
 )
-from changeloom.llm.corpus import Steps, by_key, spread, task_count
+from changeloom.llm.corpus import Steps, by_key, task_count
 
 Ids = TypeVar("Ids", np.ndarray, Column)
 
@@ -80,7 +80,7 @@ class Sieve:
     def stretches(self, corpus: DataFrame, steps: Steps) -> DataFrame:
         """`doc_id`, `start`, `text` and least `anchor` of the stretches that might repeat."""
         packed = ", ".join(["key long", *(f"{name} binary" for name in RUN)])
-        anchored = spread(corpus).mapInArrow(self._anchor, f"{packed}, shared binary")
+        anchored = corpus.mapInArrow(self._anchor, f"{packed}, shared binary")
         shared = steps.store("sieve", by_key(self._shared, packed, anchored))
         schema = "anchor long, doc_id long, start long, text binary"
         return steps.store("sieve", by_key(self._cut_out, schema, self.sharded(corpus), shared))
@@ -136,8 +136,8 @@ class Sieve:
         data, offsets = bytes_of(docs["text"])
         rows = np.searchsorted(docs["doc_id"].to_numpy(), doc_ids[stretch])
         text = binary_column(data[ranges(offsets[rows] + starts, lengths)], offsets_of(lengths))
-        anchors = anchors[stretch].astype(np.int64)
-        return pa.table({"anchor": anchors, "doc_id": doc_ids[stretch], "start": starts, "text": text})
+        anchors, doc_ids = anchors[stretch].astype(np.int64), doc_ids[stretch]
+        return pa.table({"anchor": anchors, "doc_id": doc_ids, "start": starts, "text": text})
 
 
 def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:

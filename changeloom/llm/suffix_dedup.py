@@ -6,8 +6,9 @@ the new ranks, for prefixes up to twice as long. A suffix whose rank has become
 Once the prefixes reach the threshold, equal ranks are neighbours in the suffix array and mark the
 same passage, which is removed from all but its first document.
 
-To keep the sorts small, `repeat_sieve` first sets aside what cannot repeat, and the remaining
-stretches are packed into blocks with similar ones. A block sends each of its distinct pairs once.
+Three steps keep the sorts small without changing the result. Identical documents are ranked once,
+as their suffixes would get the same ranks. `repeat_sieve` sets aside what cannot repeat. And the
+remaining stretches are packed into blocks with similar ones, which send each distinct pair once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,7 @@ from pyspark.sql import functions as F
 from changeloom.llm.arrays import (
     binary_column,
     bytes_of,
-    codes_of,
     gather,
-    is_first,
     joined_batches,
     list_column,
     offsets_of,
@@ -38,16 +38,22 @@ from changeloom.llm.arrays import (
     sliding,
     text_slices,
 )
-from changeloom.llm.corpus import Steps, by_key, identified
+from changeloom.llm.corpus import Steps, by_key, identified, spread, task_count, without_few
 from changeloom.llm.repeat_sieve import Sieve, merged_ranges
+from changeloom.operators.joins import lookup
 from changeloom.session import materialize, small_frame
 
 MIN_BYTES = 50
 BLOCK_BYTES = 2**20
+# Two slots and a position of a block fit into one sort key.
+SLOT_BITS = 21
 RERANK_ROWS = 2**19
+# Range cuts come from every 256th pair of every 11th block, and at most 64 of those per range.
+SAMPLE_STRIDE, SAMPLED_BLOCK, SAMPLES_PER_RANGE = 256, 11, 64
 # A pair's `place` holds its block, its slot in the block, and in the lowest bit whether it recurs.
-PLACE_BITS = 22
+PLACE_BITS = SLOT_BITS + 1
 RANKS = "key long, slot binary, value binary"
+REPEATS = "key long, doc_id binary, start binary, end binary"
 UNIQUE = -1
 
 
@@ -67,21 +73,45 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     sieve = Sieve.sized_for(corpus, min_bytes)
 
     with Steps(docs.sparkSession) as steps:
-        blocks = steps.store("blocks", _blocks(sieve.stretches(corpus, steps)))
+        copies = _later_copies(corpus, min_bytes, steps)
+        stretches = sieve.stretches(without_few(spread(corpus), copies.select("doc_id")), steps)
+        blocks = steps.store("blocks", _blocks(stretches))
         steps.release("sieve")
         widths, ranks = [min(8, min_bytes // 2)], small_frame(docs.sparkSession, [], RANKS)
         while widths[-1] < min_bytes:
             widths = [*widths, min(2 * widths[-1], min_bytes)]
             ranks = steps.store("ranks", _double(blocks, ranks, widths, widths[-1] == min_bytes))
         find = partial(_repeats, widths=widths, sieve=sieve)
-        schema = "key long, doc_id binary, start binary, end binary"
-        repeats = materialize(by_key(find, schema, blocks, ranks))
+        whole = copies.mapInArrow(partial(_whole_texts, sieve=sieve), REPEATS)
+        repeats = materialize(by_key(find, REPEATS, blocks, ranks).union(whole))
 
     spans = "spans array<struct<start: long, end: long>>"
     schema = f"doc_id long, n_bytes long, {spans}, kept binary"
     return by_key(_cut, schema, sieve.sharded(corpus), repeats)
 
 
+class Sorting(NamedTuple):
+    """A block's positions in the `order` of their prefixes. Equal prefixes share a slot.
+
+    Attributes:
+        starts: Where each slot's `counts` positions begin in the order.
+        slots: The slot of each position of the block. Only ranks per slot are ever stored.
+    """
+
+    order: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, has_room: np.ndarray) -> Sorting:
+        packed = np.sort((keys << SLOT_BITS | np.arange(len(keys)))[has_room])
+        order, (starts, counts) = packed & 2**SLOT_BITS - 1, runs(packed >> SLOT_BITS)
+        slots = np.zeros(len(has_room), np.int64)
+        slots[order] = np.repeat(np.arange(len(starts)), counts)
+        return cls(order, starts, counts, slots)
+
+
 class Block:
     """Distinct stretches one after the other, and the places in documents that hold each."""
 
@@ -93,31 +123,39 @@ class Block:
 
     def first_docs(self) -> np.ndarray:
         """Per position, the smallest id among the holders of its stretch."""
-        return np.repeat(_least(self.doc_id, self.stretch), self.lengths)
+        least = np.full(len(self.lengths), np.iinfo(np.int64).max)
+        np.minimum.at(least, self.stretch, self.doc_id)
+        return np.repeat(least, self.lengths)
 
     def leading_bytes(self, width: int) -> np.ndarray:
         """Per position, a number that sorts like its next `width` bytes."""
         numbers = sliding(self.text, ">u8").astype(np.uint64) >> np.uint64(64 - 8 * width)
         return (numbers ^ np.uint64(2**63)).view(np.int64)
 
-    def slots(self, widths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per width: the positions with room for such a prefix, and each position's slot.
-
-        Positions share a slot if their prefixes are equal. Only ranks per slot are ever stored.
-        """
+    def sortings(self, widths: Sequence[int]) -> tuple[Sorting, Sorting]:
+        """The block's own order by the last two widths, of the positions with room for them."""
         room = np.repeat(self.offsets[1:], self.lengths) - np.arange(len(self.text))
-        slots = codes_of(self.leading_bytes(widths[0])).astype(np.int64)
-        yield np.flatnonzero(room >= widths[0]), slots
-        for width, wider in pairwise(widths):
-            positions, halves, slots = np.flatnonzero(room >= wider), slots, np.zeros_like(slots)
-            slots[positions] = codes_of(halves[positions] << 32 | halves[positions + wider - width])
-            yield positions, slots
+        first = (widths[0] + 1) // 2
+        earlier = latest = Sorting.of(self.leading_bytes(first), room >= first)
+        for width, wider in pairwise([first, *widths]):
+            pairs = latest.slots << SLOT_BITS | np.roll(latest.slots, width - wider)
+            earlier, latest = latest, Sorting.of(pairs, room >= wider)
+        return earlier, latest
+
+
+def _later_copies(corpus: DataFrame, min_bytes: int, steps: Steps) -> DataFrame:
+    """The `doc_id` and length (`end`) of the documents that are one repeat from start to end."""
+    hashed = corpus.selectExpr("doc_id", "length(text) AS end", "unhex(sha2(text, 256)) AS digest")
+    digests = steps.store("copies", hashed.where(F.col("end") >= min_bytes))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
+    later = lookup(digests, firsts, "digest").where("doc_id > first_doc")
+    return steps.store("copies", later.select("doc_id", F.col("end").cast("long")))
 
 
-def _least(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    least = np.full(groups.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, groups, values)
-    return least
+def _whole_texts(copies: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:
+    for batch in copies:
+        doc_ids, ends = batch["doc_id"].to_numpy(), batch["end"].to_numpy()
+        yield scatter(sieve.shard_of(doc_ids), doc_id=doc_ids, start=np.zeros_like(ends), end=ends)
 
 
 def _by_slot(ranks: pa.Table, count: int, absent: int) -> np.ndarray:
@@ -134,56 +172,91 @@ def _blocks(stretches: DataFrame) -> DataFrame:
             encoded = batch["text"].dictionary_encode()
             text, offsets = bytes_of(encoded.dictionary)
             holders = {name: batch[name].to_numpy() for name in ("doc_id", "start")}
-            stretch = encoded.indices.to_numpy()
-            yield packed_row(key=key, text=text, lengths=np.diff(offsets), stretch=stretch, **holders)
+            holders["stretch"] = encoded.indices.to_numpy()
+            yield packed_row(key=key, text=text, lengths=np.diff(offsets), **holders)
 
     order = ["anchor", "doc_id", "start"]
-    schema = "key long, text binary, lengths binary, stretch binary, doc_id binary, start binary"
-    return stretches.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, schema)
+    schema = "key long, text binary, lengths binary, doc_id binary, start binary, stretch binary"
+    ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(pack, schema)
 
 
 def _double(blocks: DataFrame, ranks: DataFrame, widths: Sequence[int], last: bool) -> DataFrame:
     """One round: the new rank of each slot that is not unique, or at last its first document."""
-    schema = "left long, right long, first_doc long, place long"
-    pairs = by_key(partial(_pairs, widths=widths, last=last), schema, blocks, ranks)
-    ordered = pairs.repartitionByRange("left", "right")
-    ordered = ordered.sortWithinPartitions("left", "right", "first_doc")
-    return ordered.mapInArrow(partial(_rerank, last=last), RANKS)
+    cuts = _range_cuts(blocks, ranks, widths)
+    names = ["left", "right", *["first_doc"] * last, "place"]
+    schema = ", ".join(["range int", *(f"{name} array<long>" for name in names)])
+    dealt = by_key(partial(_deal, widths=widths, last=last, cuts=cuts), schema, blocks, ranks)
+    pairs = dealt.repartitionById(len(cuts) + 1, "range").select(F.inline(F.arrays_zip(*names)))
+    return pairs.sortWithinPartitions(*names[:-1]).mapInArrow(partial(_rerank, last=last), RANKS)
 
 
-def _pairs(row: pa.Table, ranks: pa.Table, widths: Sequence[int], last: bool) -> pa.Table:
+def _range_cuts(blocks: DataFrame, ranks: DataFrame, widths: Sequence[int]) -> np.ndarray:
+    """The pairs at which the sort's partitions begin, from a sample of the blocks.
+
+    Any cuts give the same order. Spark's own range partitioning would make all pairs twice.
+    """
+
+    def sample(row: pa.Table, own_ranks: pa.Table) -> pa.Table:
+        pairs = pa.table(_pairs(row, own_ranks, widths, False)).select(["left", "right"])
+        return pairs.take(np.arange(0, len(pairs), SAMPLE_STRIDE))
+
+    some = (rows.where(f"key % {SAMPLED_BLOCK} = 0") for rows in (blocks, ranks))
+    found, count = by_key(sample, "left long, right long", *some), task_count(blocks.sparkSession)
+    drawn = found.orderBy(F.xxhash64("left", "right")).limit(SAMPLES_PER_RANGE * count).toArrow()
+    ordered = np.sort(np.rec.fromarrays([column.to_numpy() for column in drawn.columns]))
+    return ordered[np.arange(1, count) * len(ordered) // count] if len(ordered) else ordered
+
+
+def _deal(
+    row: pa.Table, ranks: pa.Table, widths: Sequence[int], last: bool, cuts: np.ndarray
+) -> pa.Table:
+    """A block's pairs as one row of arrays per range, which shuffles far faster than a row each."""
+    pairs = _pairs(row, ranks, widths, last)
+    starts = np.searchsorted(np.rec.fromarrays([pairs["left"], pairs["right"]]), cuts)
+    counts = np.diff(starts, prepend=0, append=len(pairs["left"]))
+    filled = np.flatnonzero(counts).astype(np.int32)
+    lists = {name: list_column(values, counts[filled]) for name, values in pairs.items()}
+    return pa.table({"range": filled, **lists})
+
+
+def _pairs(
+    row: pa.Table, ranks: pa.Table, widths: Sequence[int], last: bool
+) -> dict[str, np.ndarray]:
+    """A block's distinct rank pairs in ascending order, without those that have a unique half."""
     block = Block(row)
-    *_, (_, halves), (positions, slots) = block.slots(widths)
-    slots = slots[positions]
-    here = positions[is_first(slots)]
+    halves, wholes = block.sortings(widths)
+    here = wholes.order[wholes.starts]
     further = here + widths[-1] - widths[-2]
     if len(widths) == 2:
         rank, alive = block.leading_bytes(widths[0]), np.ones(len(here), bool)
     else:
-        rank = _by_slot(ranks, len(halves), UNIQUE)[halves]
+        rank = _by_slot(ranks, len(halves.starts), UNIQUE)[halves.slots]
         alive = (rank[here] != UNIQUE) & (rank[further] != UNIQUE)
 
-    recurs = np.bincount(slots) > 1
-    place = row["key"][0].as_py() << PLACE_BITS | np.arange(len(here)) << 1 | recurs
-    first_doc = _least(block.first_docs()[positions], slots) if last else np.zeros_like(place)
-    columns = {"left": rank[here], "right": rank[further], "first_doc": first_doc, "place": place}
-    return pa.table(columns).filter(alive)
+    place = row["key"][0].as_py() << PLACE_BITS | np.arange(len(here)) << 1 | (wholes.counts > 1)
+    columns = {"left": rank[here], "right": rank[further], "place": place}
+    if last:
+        columns["first_doc"] = np.minimum.reduceat(block.first_docs()[wholes.order], wholes.starts)
+    return {name: values[alive] for name, values in columns.items()}
 
 
 def _rerank(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
     """Ranks rise from partition to partition with gaps, so no task waits for another's count."""
     next_rank, carried = TaskContext.get().partitionId() << 40, {}
     for batch in joined_batches(batches, RERANK_ROWS):
-        left, right, first_doc, place = (column.to_numpy() for column in batch.columns)
+        left, right, place = (batch[name].to_numpy() for name in ("left", "right", "place"))
         starts, lengths = runs(left, right)
-        values = first_doc[starts] if last else next_rank + np.arange(len(starts))
+        ranks = next_rank + np.arange(len(starts))
+        values = batch["first_doc"].to_numpy()[starts] if last else ranks
         values[0] = carried.get((left[0], right[0]), values[0])
         next_rank, carried = next_rank + len(starts), {(left[-1], right[-1]): values[-1]}
 
         recurs = (lengths > 1) | (place[starts] & 1 == 1)
         # The outer pairs may go on in another batch. Keeping a unique one does no harm.
         recurs[[0, -1]] = True
-        place, values = place[np.repeat(recurs, lengths)], np.repeat(values[recurs], lengths[recurs])
+        place = place[np.repeat(recurs, lengths)]
+        values = np.repeat(values[recurs], lengths[recurs])
         slots = (place % 2**PLACE_BITS >> 1).astype(np.int32)
         yield scatter(place >> PLACE_BITS, slot=slots, value=values)
 
@@ -191,7 +264,7 @@ def _rerank(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.Record
 def _repeats(row: pa.Table, ranks: pa.Table, widths: Sequence[int], sieve: Sieve) -> pa.Table:
     """The byte ranges of a block's holders that an earlier document has too."""
     block = Block(row)
-    *_, (_, slots) = block.slots(widths)
+    slots = block.sortings(widths)[-1].slots
     elsewhere = _by_slot(ranks, len(slots), np.iinfo(np.int64).max)[slots]
     first_docs = np.minimum(block.first_docs(), elsewhere)
 
