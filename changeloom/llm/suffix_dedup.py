@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from changeloom.llm.arrays import (
     binary_column,
     bytes_of,
+    changes,
     gather,
     joined_batches,
     list_column,
@@ -94,22 +95,26 @@ class Sorting(NamedTuple):
     """A block's positions in the `order` of their prefixes. Equal prefixes share a slot.
 
     Attributes:
-        starts: Where each slot's `counts` positions begin in the order.
+        opens: Whether each position in the order is the first of its slot.
         slots: The slot of each position of the block. Only ranks per slot are ever stored.
     """
 
     order: np.ndarray
-    starts: np.ndarray
-    counts: np.ndarray
+    opens: np.ndarray
     slots: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, has_room: np.ndarray) -> Sorting:
-        packed = np.sort((keys << SLOT_BITS | np.arange(len(keys)))[has_room])
-        order, (starts, counts) = packed & 2**SLOT_BITS - 1, runs(packed >> SLOT_BITS)
-        slots = np.zeros(len(has_room), np.int64)
-        slots[order] = np.repeat(np.arange(len(starts)), counts)
-        return cls(order, starts, counts, slots)
+        """The keys are used up: working in place halves the time."""
+        keys <<= SLOT_BITS
+        keys |= np.arange(len(keys), dtype=np.int32)
+        packed = keys[has_room]
+        packed.sort()
+        order = packed & 2**SLOT_BITS - 1
+        packed >>= SLOT_BITS
+        opens, slots = changes(packed), np.zeros(len(keys), np.int32)
+        slots[order] = np.cumsum(opens, dtype=np.int32) - 1
+        return cls(order, opens, slots)
 
 
 class Block:
@@ -138,7 +143,8 @@ class Block:
         first = (widths[0] + 1) // 2
         earlier = latest = Sorting.of(self.leading_bytes(first), room >= first)
         for width, wider in pairwise([first, *widths]):
-            pairs = latest.slots << SLOT_BITS | np.roll(latest.slots, width - wider)
+            pairs = np.left_shift(latest.slots, SLOT_BITS, dtype=np.int64)
+            pairs |= np.roll(latest.slots, width - wider)
             earlier, latest = latest, Sorting.of(pairs, room >= wider)
         return earlier, latest
 
@@ -158,8 +164,21 @@ def _whole_texts(copies: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.
         yield scatter(sieve.shard_of(doc_ids), doc_id=doc_ids, start=np.zeros_like(ends), end=ends)
 
 
+def _for_blocks(places: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """A row of RANKS per block. It holds differences, which are small and compress well."""
+    order = np.argsort(places)
+    blocks, slots = places[order] >> PLACE_BITS, (places[order] >> 1) & 2**SLOT_BITS - 1
+    opens, columns = changes(blocks), {"slot": slots.astype(np.int32), "value": values[order]}
+    steps = {name: np.where(opens, own, own - np.roll(own, 1)) for name, own in columns.items()}
+    return scatter(blocks, **steps)
+
+
 def _by_slot(ranks: pa.Table, count: int, absent: int) -> np.ndarray:
-    slots, values = gather(ranks, slot=np.int32, value=np.int64)
+    offsets = bytes_of(ranks["value"])[1] // 8
+    slots, values = (
+        sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+        for sums in map(offsets_of, gather(ranks, slot=np.int32, value=np.int64))
+    )
     table = np.full(count, absent)
     table[slots] = values
     return table
@@ -226,18 +245,19 @@ def _pairs(
     """A block's distinct rank pairs in ascending order, without those that have a unique half."""
     block = Block(row)
     halves, wholes = block.sortings(widths)
-    here = wholes.order[wholes.starts]
+    starts = np.flatnonzero(wholes.opens)
+    here, recurs = wholes.order[starts], np.diff(starts, append=len(wholes.order)) > 1
     further = here + widths[-1] - widths[-2]
     if len(widths) == 2:
         rank, alive = block.leading_bytes(widths[0]), np.ones(len(here), bool)
     else:
-        rank = _by_slot(ranks, len(halves.starts), UNIQUE)[halves.slots]
+        rank = _by_slot(ranks, len(halves.order), UNIQUE)[halves.slots]
         alive = (rank[here] != UNIQUE) & (rank[further] != UNIQUE)
 
-    place = row["key"][0].as_py() << PLACE_BITS | np.arange(len(here)) << 1 | (wholes.counts > 1)
+    place = row["key"][0].as_py() << PLACE_BITS | np.arange(len(here)) << 1 | recurs
     columns = {"left": rank[here], "right": rank[further], "place": place}
     if last:
-        columns["first_doc"] = np.minimum.reduceat(block.first_docs()[wholes.order], wholes.starts)
+        columns["first_doc"] = np.minimum.reduceat(block.first_docs()[wholes.order], starts)
     return {name: values[alive] for name, values in columns.items()}
 
 
@@ -257,8 +277,7 @@ def _rerank(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.Record
         recurs[[0, -1]] = True
         place = place[np.repeat(recurs, lengths)]
         values = np.repeat(values[recurs], lengths[recurs])
-        slots = (place % 2**PLACE_BITS >> 1).astype(np.int32)
-        yield scatter(place >> PLACE_BITS, slot=slots, value=values)
+        yield _for_blocks(place, values)
 
 
 def _repeats(row: pa.Table, ranks: pa.Table, widths: Sequence[int], sieve: Sieve) -> pa.Table:
