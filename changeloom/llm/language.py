@@ -3,7 +3,7 @@
 The blended-spectrum presence kernel of two texts counts the distinct n-grams, of one to four
 bytes of lower-cased UTF-8, that both contain, scaled so that a text has similarity 1 to itself.
 A few training texts serve as Nystroem landmarks, and one kernel ridge regression per language is
-fitted in their span. Tasks add up the normal equations, and only those reach the driver.
+fitted in their span. Tasks add up the normal equations, and only those are collected.
 """
 
 from __future__ import annotations

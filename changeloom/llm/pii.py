@@ -84,7 +84,7 @@ class PiiModel:
     def fit(cls, docs: DataFrame, *, max_spans: int = 20_000) -> PiiModel:
         """Learn from the unlabelled `text` of all documents.
 
-        Reliabilities come from every candidate; the vote patterns that reach the driver number at
+        Reliabilities come from every candidate; the vote patterns that are collected number at
         most kinds x 3^labelers. The classifier is fitted on at most `max_spans` candidates, spread
         evenly over those patterns. Without candidates it adds nothing to the base kinds.
         """
