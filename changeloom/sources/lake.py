@@ -22,7 +22,7 @@ DATA_FILES = "{%s}" % ",".join(f"{CONTROL_PREFIX[:n]}[^{c}]*" for n, c in enumer
 LAKE_FOLDERS = ("customers", "products", "orders", "order_items")
 SCHEMA_FOLDER = "sales/"
 
-# The most files that one copying job takes, and so the most names that the driver holds.
+# The most files that one copying job takes, and so the most names that are collected.
 FILES_PER_COPY = 10_000
 
 

@@ -32,7 +32,7 @@ UNROUTED_SOURCE = "ENVELOPES"
 
 RAW_SCHEMA = f"{CHANGE_SCHEMA}, payload string, source_table string"
 
-# The most file names that one batch brings to the driver.
+# The most file names that one batch collects.
 FILES_PER_BATCH = 10_000
 
 Declared = Sequence[SourceTable]
