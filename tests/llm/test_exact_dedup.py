@@ -44,7 +44,8 @@ def test_no_documents_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_the_query_as_a_command_matches_its_sql(spark, corpus_dir, tmp_path):
+def test_the_query_as_a_command_matches_its_sql(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("changeloom.llm.__main__.build_session", lambda: spark)
     with duckdb.connect() as connection:
         connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(expected_sql(queries.exact_copies)).fetchall()
