@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 SYLLABLES = "ba do ki lu me no pa ri su te vo za".split()
 # Names that the operators use for their own results and working columns.
 CLASHING = (
-    "before blob class_id count digest good holder keep_id kept key length lot margin part path "
-    "place position positions prefix row rules schedule score size spans start taken target"
+    "before blob class_id count digest file good holder keep_id kept key length lot margin part "
+    "path place position positions prefix row rules schedule score size spans start taken target"
 ).split()
 
 
