@@ -3,7 +3,8 @@
 Every version of every file is addressed by the SHA-256 of its content. The ledger records which
 rule versions have seen which blob, and what they found. A run scans only the pairs that the
 ledger lacks, each blob once however many paths hold it, and joins the findings back to all paths.
-The ledger holds positions only, never the secrets.
+Blobs are scanned where they lie, so no text is shuffled. The ledger holds positions only, never
+the secrets.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm.corpus import Steps, join_few, text_or_empty
+from changeloom.llm.corpus import Steps, text_or_empty
+from changeloom.llm.locations import LOCATION, fetch, located
 from changeloom.llm.spans import ARROW_SPANS, SPANS, of_kinds, triggered
 from changeloom.operators.joins import lookup
 from changeloom.session import materialize, small_frame
@@ -120,34 +122,31 @@ class BlobLedger:
         """
         addressed = versions.select(
             F.struct(*key).alias("path"),
-            F.xxhash64(*key).alias("holder"),
             F.unhex(F.sha2(text_or_empty(), 256)).alias("blob"),
             text_or_empty(),
         )
-        paths = materialize(addressed.drop("text"))
-        scanned = self._scan_unseen(addressed, paths, rules)
+        with Steps(self.spark) as steps:
+            contents = located(addressed, steps)
+            paths = materialize(contents.drop("text"))
+            pending = steps.store("pending", self._unseen(paths, rules))
+            scanned = pending.agg(F.sum(F.size("rules"))).first()[0] or 0
+            for wave in fetch(contents, pending, steps):
+                work = wave.select("blob", "rules", "text")
+                entries = work.mapInArrow(partial(_scan_blobs, rules=tuple(rules)), ENTRY)
+                entries.write.mode("append").parquet(self.folder)
 
         spans = F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
         blob = F.lower(F.hex("blob")).alias("blob_sha256")
         found = lookup(paths, self._spans_by_blob(rules), "blob")
         return Scan(found.select("path.*", blob, spans), scanned)
 
-    def _scan_unseen(self, addressed: DataFrame, paths: DataFrame, rules: Sequence[Rule]) -> int:
+    def _unseen(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """For each blob that some `rules` have not seen, those and the location of one holder."""
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         wanted = F.lit([rule.version for rule in rules])
         missing = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
-        # A blob is fetched from just one of its holders, so its copies never meet in one task.
-        blobs = paths.groupBy("blob").agg(F.min("holder").alias("holder"))
-        unseen = blobs.join(seen, "blob", "left").select("blob", "holder", missing)
-        with Steps(self.spark) as steps:
-            pending = steps.store("pending", unseen.where(F.size("rules") > 0))
-            pairs = pending.agg(F.sum(F.size("rules"))).first()[0] or 0
-            if pairs:
-                contents = join_few(addressed, pending, ["blob", "holder"])
-                work = contents.select("blob", "rules", "text")
-                entries = work.mapInArrow(partial(_scan_blobs, rules=tuple(rules)), ENTRY)
-                entries.write.mode("append").parquet(self.folder)
-        return pairs
+        blobs = paths.groupBy("blob").agg(F.min(F.struct(*LOCATION)).alias("holder"))
+        return blobs.join(seen, "blob", "left").select("holder.*", missing).where("size(rules) > 0")
 
     def _spans_by_blob(self, rules: Sequence[Rule]) -> DataFrame:
         versions = [rule.version for rule in rules]

@@ -62,6 +62,12 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, ledger):
     assert scan(later, stricter) == (2, [("c", 3, ["assign"]), ("d", 3, [])])
 
 
+def test_a_blob_is_scanned_once_even_if_its_holders_share_a_key(spark, ledger, tmp_path):
+    documents(spark, [(None, "f" * 16)] * 50 + [(None, "clean")]).write.parquet(f"{tmp_path}/docs")
+    found = ledger.scan(spark.read.parquet(f"{tmp_path}/docs")).findings
+    assert found.where("size(spans) = 1").count() == 50 and ledger.entries().count() == 2
+
+
 def test_further_rules_and_redaction_of_overlapping_spans(spark, ledger):
     texts = {
         f"a secret={'ab' * 10} b {'0' * 16}": "a [assign] b [hex]",
