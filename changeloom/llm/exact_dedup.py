@@ -1,8 +1,8 @@
 """Exact duplicates by progressive refinement, in DataFrame functions only.
 
 Documents are grouped by length, the survivors by a hash of their opening, and only those that
-still have company are normalised and hashed in full. No text is shuffled, and every group is
-reduced by partial aggregation, so a text with a third of all rows is no burden.
+still have company are fetched again, to be normalised and hashed in full. No text is shuffled, and
+every group is reduced by partial aggregation, so a text with a third of all rows is no burden.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.corpus import Steps, flag_possible, identified, text_or_empty, with_ids
-from changeloom.operators.joins import children_of, lookup
-from changeloom.session import materialize
+from changeloom.llm.corpus import Steps, identified, text_or_empty, with_ids
+from changeloom.llm.locations import LOCATION, fetch, located
+from changeloom.operators.joins import children_of, lookup, union_all
+from changeloom.session import materialize, small_frame
 
 PREFIX_CHARS = 128
 
@@ -46,21 +47,21 @@ def exact_duplicates(
         F.struct(F.lit(True).alias("_"), *carry).alias("carried"),
     )
     with Steps(docs.sparkSession) as steps:
-        keys = steps.store("keys", keyed.select("length", "prefix"))
-        same_length = children_of(keys, _shared(keys, "length"), "length")
-        flagged = flag_possible(keyed, _shared(same_length, "length", "prefix"), "survives")
-        digest = F.when(F.col("survives"), F.unhex(F.sha2(normalised(F.col("text")), 256)))
-        hashed = materialize(flagged.select("doc_id", digest.alias("digest"), "carried"))
-
-    survivors = hashed.where("digest IS NOT NULL")
-    groups = survivors.groupBy("digest").agg(
+        contents = located(keyed, steps)
+        keys = materialize(contents.drop("text"))
+        hashed = _hash_survivors(contents, keys, steps)
+
+    groups = hashed.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    alone = hashed.where("digest IS NULL").selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
-    carried = [F.col("carried")[name].alias(name) for name in docs.select(*carry).columns]
-    kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-    grouped = lookup(survivors, groups, "digest").unionByName(alone)
-    return grouped.select("doc_id", "keep_id", "group_size", kept, *carried)
+    keep_id = F.coalesce("keep_id", "doc_id")
+    return keys.join(lookup(hashed, groups, "digest"), "doc_id", "left").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (F.col("doc_id") == keep_id).alias("kept"),
+        *(F.col("carried")[name].alias(name) for name in docs.select(*carry).columns),
+    )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -68,5 +69,16 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return with_ids(identified(docs), exact_duplicates(docs).where("kept"))
 
 
+def _hash_survivors(contents: DataFrame, keys: DataFrame, steps: Steps) -> DataFrame:
+    """The `doc_id` and full `digest` of each text that shares its length and prefix."""
+    same_length = children_of(keys, _shared(keys, "length"), "length")
+    both = ("length", "prefix")
+    survivors = lookup(keys, _shared(same_length, *both), *both, how="left_semi")
+    digest = F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")
+    waves = fetch(contents, survivors.select(*LOCATION), steps)
+    hashed = [materialize(wave.select("doc_id", digest)) for wave in waves]
+    return union_all(hashed or [small_frame(keys.sparkSession, [], "doc_id long, digest binary")])
+
+
 def _shared(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1").select(*key)

@@ -40,6 +40,11 @@ def test_the_largest_id_of_each_group_stays_with_all_its_columns(spark):
     assert tuples(kept.select("doc_id", "kept")) == expected
 
 
+def test_documents_that_all_differ_early_stand_alone(spark):
+    found = exact_duplicates(documents(spark, [(1, "a"), (2, "b"), (3, "cc")]))
+    assert tuples(found) == [(n, n, 1, True) for n in (1, 2, 3)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 
