@@ -167,6 +167,10 @@ class Steps(AbstractContextManager):
         self._latest[name] = folder
         return self._spark.read.schema(rows.schema).parquet(files.literal_glob(folder))
 
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Compute rows into shared storage, as a step that no other will replace."""
+        return self.store(uuid.uuid4().hex, rows)
+
     def release(self, name: str) -> None:
         """Remove a step that nothing will read again."""
         if name in self._latest:

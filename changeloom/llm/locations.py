@@ -7,13 +7,17 @@ bounded size, and each wave opens only the files in which it wants something.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.llm.corpus import Steps
+from changeloom.operators.joins import union_all
+from changeloom.session import materialize
+
+Store = Callable[[DataFrame], DataFrame]
 
 LOCATION = ("file", "row")
 # Spark's bitmaps have 4 KB, and so cover a stripe of this many consecutive rows.
@@ -27,10 +31,7 @@ def located(rows: DataFrame, steps: Steps) -> DataFrame:
 
     Rows that a join or an explode has made of one stored row share its location.
     """
-    try:
-        return _with_location(rows)
-    except AnalysisException:
-        return _with_location(steps.store("located", rows))
+    return _located(rows, steps.add)
 
 
 def fetch(
@@ -41,17 +42,67 @@ def fetch(
     Further columns of `wanted` are added to the rows. Each of their values takes a bitmap of its
     own, so they should have only a few. If nothing is wanted, there is no wave.
     """
-    stripe = F.expr(f"row DIV {STRIPE_ROWS}").alias("_stripe")
-    bitmap = F.bitmap_construct_agg(F.col("row") % STRIPE_ROWS).alias("_bitmap")
-    grouped = wanted.groupBy("file", stripe, *wanted.drop(*LOCATION).columns)
-    waiting = bitmaps = steps.store("bitmaps", grouped.agg(bitmap))
+    return _waves(rows, steps.add(_bitmaps(wanted)), wave_stripes)
+
+
+def pick(
+    docs: DataFrame,
+    ids: DataFrame,
+    how: str = "semi",
+    store: Store = materialize,
+    wave_stripes: int = WAVE_STRIPES,
+) -> DataFrame:
+    """A `semi`, `anti` or `inner` join with `ids` on `doc_id` that shuffles no other column.
+
+    For an inner join, `ids` must be distinct, and its further columns have few values. All waves
+    but the last go through `store`, so that the result broadcasts one wave however long it is.
+    The result can be read for as long as what was stored.
+    """
+    packed = docs.select("doc_id", F.struct("*").alias("document"))
+    contents = _located(packed, store)
+    if _share_locations(contents):
+        contents = _with_location(store(packed))
+    wanted = contents.drop("document").join(ids, "doc_id", how).drop("doc_id")
+    waves = list(_waves(contents, store(_bitmaps(wanted)), wave_stripes))
+    nothing = contents.join(wanted, list(LOCATION)).limit(0)
+    columns = ["document.*", *wanted.drop(*LOCATION).columns]
+    *earlier, last = (wave.select(columns) for wave in waves or [nothing])
+    return union_all([*map(store, earlier), last])
+
+
+def _located(rows: DataFrame, store: Store) -> DataFrame:
+    try:
+        return _with_location(rows)
+    except AnalysisException:
+        return _with_location(store(rows))
+
+
+def _stripe() -> Column:
+    return F.expr(f"row DIV {STRIPE_ROWS}").alias("_stripe")
+
+
+def _bitmap() -> Column:
+    return F.bitmap_construct_agg(F.col("row") % STRIPE_ROWS)
+
+
+def _bitmaps(wanted: DataFrame) -> DataFrame:
+    grouped = wanted.groupBy("file", _stripe(), *wanted.drop(*LOCATION).columns)
+    return grouped.agg(_bitmap().alias("_bitmap"))
+
+
+def _share_locations(rows: DataFrame) -> bool:
+    """Whether one bit would stand for several rows. Only a bitmap per stripe is shuffled."""
+    shared = (F.count("*") > F.bitmap_count(_bitmap())).alias("shared")
+    return rows.groupBy("file", _stripe()).agg(shared).where("shared").count() > 0
+
 
-    key = ("file", "_stripe")
+def _waves(rows: DataFrame, bitmaps: DataFrame, wave_stripes: int) -> Iterator[DataFrame]:
+    key, waiting = ("file", "_stripe"), bitmaps
     while due := waiting.select(*key).orderBy(*key).take(wave_stripes):
         last = (F.lit(due[-1][name]).cast("long").alias(name) for name in key)
         is_due = F.struct(*key) <= F.struct(*last)
         files = ", ".join(f"{file}L" for file in {each.file for each in due})
-        yield _marked(rows.where(f"file IN ({files})").select("*", stripe), waiting.where(is_due))
+        yield _marked(rows.where(f"file IN ({files})"), waiting.where(is_due))
         if len(due) < wave_stripes:
             return
         waiting = bitmaps.where(~is_due)
@@ -66,5 +117,5 @@ def _with_location(rows: DataFrame) -> DataFrame:
 def _marked(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
     byte = f"substring(_bitmap, int(row % {STRIPE_ROWS} DIV 8) + 1, 1)"
     is_set = f"bit_get(int(conv(hex({byte}), 16, 10)), int(row % 8)) = 1"
-    joined = rows.join(F.broadcast(bitmaps), ["file", "_stripe"])
+    joined = rows.select("*", _stripe()).join(F.broadcast(bitmaps), ["file", "_stripe"])
     return joined.where(is_set).drop("_stripe", "_bitmap")

@@ -1,12 +1,13 @@
 """Fetching rows by where they are stored."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from changeloom.llm.corpus import Steps
-from changeloom.llm.locations import LOCATION, STRIPE_ROWS, fetch, located
-from tests.llm.samples import tuples
+from changeloom.llm.locations import LOCATION, STRIPE_ROWS, fetch, located, pick
+from tests.llm.samples import documents, tuples
 
 ROWS = 3 * STRIPE_ROWS
 
@@ -60,3 +61,26 @@ def test_rows_that_an_outer_join_added_are_not_lost(spark, folder, steps):
 def test_nothing_wanted_gives_no_wave(spark, steps):
     rows = located(spark.range(3), steps)
     assert not list(fetch(rows, rows.where("id < 0").select(*LOCATION), steps))
+
+
+@pytest.mark.parametrize("how", ["semi", "anti", "inner"])
+def test_picking_equals_a_join_and_its_result_broadcasts_one_wave(spark, folder, how):
+    docs = spark.read.parquet(folder).selectExpr("nullif(id DIV 2, 14) AS doc_id", "text AS row")
+    ids = spark.range(-7, ROWS, 7).selectExpr("id AS doc_id", "nullif(id % 3, 0) AS note")
+    picked, joined = pick(docs, ids, how, wave_stripes=3), docs.join(ids, "doc_id", how)
+    assert picked.columns == joined.columns
+    assert Counter(picked.collect()) == Counter(joined.collect())
+    plan = picked._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
+
+
+def test_picking_tells_apart_the_documents_made_of_one_stored_row(spark, folder):
+    pages = spark.read.parquet(folder).where("id < 3")
+    docs = pages.selectExpr("explode(array(2 * id, 2 * id + 1)) AS doc_id", "text")
+    assert tuples(pick(docs, spark.range(1, 3).toDF("doc_id"))) == [(1, "0"), (2, "1")]
+
+
+def test_picking_nothing_keeps_the_columns(spark):
+    docs = documents(spark, [(1, "a")])
+    picked = pick(docs, spark.range(0).toDF("doc_id"))
+    assert picked.dtypes == docs.dtypes and picked.isEmpty()
