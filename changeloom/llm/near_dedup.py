@@ -22,16 +22,8 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.arrays import binary_column, gather, mix, text_slices
 from changeloom.llm.components import smallest_reachable
-from changeloom.llm.corpus import (
-    Steps,
-    by_key,
-    identified,
-    join_few,
-    spread,
-    task_count,
-    texts,
-    with_ids,
-)
+from changeloom.llm.corpus import Steps, by_key, identified, spread, task_count, texts, with_ids
+from changeloom.llm.locations import pick
 from changeloom.llm.lsh_forest import Forest
 from changeloom.llm.shingles import Shingles
 from changeloom.operators.joins import lookup
@@ -127,7 +119,8 @@ class JaccardJoin:
         dealt = lookup(grouped, parts, "group_id").selectExpr(
             "doc_id", "copies", "group_id", "parts", "pmod(xxhash64(doc_id), parts) AS part"
         )
-        with_texts = join_few(corpus, steps.store("grouped", dealt), ["doc_id"])
+        placed = steps.store("grouped", dealt)
+        with_texts = pick(corpus, placed, "semi", steps.add).join(placed, "doc_id")
         return members, proposed, steps.store("candidates", with_texts)
 
     def _cores(self, large: DataFrame) -> DataFrame:
