@@ -54,12 +54,6 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return packed.groupBy(key).agg(greatest.alias("row")).select("row.*")
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is among `ids`, with their columns as they were."""
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    return packed.join(ids.select("doc_id"), "doc_id", "semi").select("row.*")
-
-
 def stored_order(rows: DataFrame) -> Column:
     """The order in which rows were written, which a scan of several files does not keep."""
     try:

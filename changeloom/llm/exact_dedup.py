@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.corpus import Steps, identified, text_or_empty, with_ids
-from changeloom.llm.locations import LOCATION, fetch, located
+from changeloom.llm.corpus import Steps, identified, text_or_empty
+from changeloom.llm.locations import LOCATION, fetch, located, pick
 from changeloom.operators.joins import children_of, lookup, union_all
 from changeloom.session import materialize, small_frame
 
@@ -66,7 +66,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The document with the largest id of each group of equal texts, with all its columns."""
-    return with_ids(identified(docs), exact_duplicates(docs).where("kept"))
+    return pick(identified(docs), exact_duplicates(docs).where("kept"))
 
 
 def _hash_survivors(contents: DataFrame, keys: DataFrame, steps: Steps) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.arrays import binary_column, gather, mix, text_slices
 from changeloom.llm.components import smallest_reachable
-from changeloom.llm.corpus import Steps, by_key, identified, spread, task_count, texts, with_ids
+from changeloom.llm.corpus import Steps, by_key, identified, spread, task_count, texts
 from changeloom.llm.locations import pick
 from changeloom.llm.lsh_forest import Forest
 from changeloom.llm.shingles import Shingles
@@ -92,7 +92,7 @@ class JaccardJoin:
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The document with the smallest id of each class, with all its columns."""
-        return with_ids(identified(docs), self.classes(docs).where("doc_id = class_id"))
+        return pick(identified(docs), self.classes(docs).where("doc_id = class_id"))
 
     def _candidates(self, docs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Each document's representative, the forest's proposals, and their texts by group."""
