@@ -110,12 +110,6 @@ def flag_possible(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return joined.select(*rows.columns, F.bit_get("_bits", bit).eqNullSafe(1).alias(flag))
 
 
-def join_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join that keeps most of the wide `rows` without a partner out of the shuffle."""
-    flagged = flag_possible(rows, others.select(*keys), "_possible")
-    return flagged.where("_possible").drop("_possible").join(others, list(keys))
-
-
 def without_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """An anti join that keeps most of the wide `rows` that stay out of the shuffle."""
     flagged = flag_possible(rows, keys, "_possible")

@@ -30,7 +30,8 @@ from changeloom.llm.arrays import (
     sigmoid,
     text_slices,
 )
-from changeloom.llm.corpus import Steps, bounded_sample, join_few, spread, text_or_empty, texts
+from changeloom.llm.corpus import Steps, bounded_sample, spread, text_or_empty, texts
+from changeloom.llm.locations import pick
 
 THRESHOLD = 0.3
 # Words and shapes each get 2^HASH_BITS features.
@@ -110,7 +111,7 @@ class QualityModel:
         )
         good = marks.agg((F.max("quality") == 1).alias("good"))
         with Steps(docs.sparkSession) as steps:
-            joined = join_few(texts(docs), good, ["doc_id"])
+            joined = pick(texts(docs), good, "inner", steps.add)
             labelled = steps.store("labelled", joined.select("text", "good"))
             # By text, so that no copy of a training text is mistaken for unseen.
             unseen = F.pmod(F.hash("text"), F.lit(CALIBRATION_FOLDS)) == 0
