@@ -52,6 +52,25 @@ def even_cuts(rows: DataFrame, key: str, count: int) -> list[int]:
     return found + [cut + 1 for cut, following in pairwise(found + found[-1:]) if cut == following]
 
 
+def cuts_with_room(
+    rows: DataFrame, key: str, cuts: Sequence[int], fill: float, most: int
+) -> Sequence[int]:
+    """Add cuts where rows that would `fill` so many ranges overflow one, for ranges half full.
+
+    Only the key column is read, and at most about `most` cuts are added.
+    """
+    if fill <= 1:
+        return cuts
+    range_no = range_number(rows, key, cuts)
+    counts = dict(rows.groupBy(range_no.alias("range_no")).count().collect())
+    capacity = sum(counts.values()) / fill
+    full = {number: count for number, count in counts.items() if count > capacity}
+    if not full:
+        return cuts
+    shares = min(int(2 * sum(full.values()) / capacity), most)
+    return sorted({*cuts, *even_cuts(rows.where(range_no.isin(*full)), key, shares)})
+
+
 def touched(parts: Sequence[Part], batch: DataFrame, key: str) -> list[Part]:
     """The parts that may hold one of a batch's keys."""
     cuts = cuts_between(parts)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.operators.joins import join_on, matching, union_all
+from changeloom.operators.joins import matching, union_all
 from changeloom.operators.latest import last_per_key
 from changeloom.session import range_bytes, small_frame
 from changeloom.storage import files, ranges
@@ -29,6 +29,8 @@ REPLACE, APPEND, MERGE, COMPACT = "replace", "append", "merge", "compact"
 SMALL_APPENDS = 8
 FILES_PER_RANGE = 4
 RANGES_PER_SPLIT = 4096
+# The least and the most stored bytes that a task sorts. In memory they are about ten times as many.
+LEAST_SORT_BYTES, MOST_SORT_BYTES = 2**20, 16 * 2**20
 BOOKKEEPING = {"_deleted": "boolean", "write_id": "string", "key_range": "integer"}
 
 
@@ -143,10 +145,7 @@ class Table:
             schema = self._widest(newest.schema, rows.schema)
             changes = self._scan([written.folder], schema)
             touched = self._near(newest, changes)
-            stored, changed = self._rows(touched), changes.select(*self.keys)
-            others = join_on(stored, changed, self.keys, "left_anti", self.nulls_match)
-            merged = union_all([_kept(changes), others])
-            parts = self._put_ranges(merged, ranges.cuts_between(newest.parts))
+            parts = self._rewrite(touched.parts, written, schema, ranges.cuts_between(newest.parts))
             self._commit(MERGE, label, schema, written, parts, touched.parts)
 
     def compact(self) -> None:
@@ -212,13 +211,45 @@ class Table:
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
         return self._part(folder)
 
-    def _put_ranges(self, rows: DataFrame, cuts: Sequence[int]) -> list[Part]:
-        """Write rows into a folder for each range between the cuts that has some."""
-        folder, key, levels = self._new_folder(), self.keys[0], ["key_range", *self.partition_by]
-        file_no = F.expr(f"pmod(hash({key}), {FILES_PER_RANGE})")
-        placed = rows.withColumn("key_range", ranges.range_number(rows, key, cuts))
-        dealt = placed.withColumn("_file", file_no).hint("rebalance", *levels, "_file")
-        dealt.drop("_file").write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
+    def _rewrite(
+        self, stored: Sequence[Part], changes: Part, schema: StructType, cuts: Sequence[int]
+    ) -> list[Part]:
+        """Apply changes to some parts in one shuffle, which also cuts the ranges that fill up."""
+        rows = union_all(
+            self._scan([part.folder for part in parts], schema).withColumn("_is_change", F.lit(new))
+            for parts, new in ((stored, False), ([changes], True))
+        ).drop("write_id")
+        size = sum(part.size for part in (*stored, changes))
+        fill = size / range_bytes(self.spark)
+        cuts = ranges.cuts_with_room(rows, self.keys[0], cuts, fill, RANGES_PER_SPLIT)
+
+        replaced = [f"max(_is_change) OVER (PARTITION BY {', '.join(self._order(cuts))})"]
+        replaced += [f"{key} IS NOT NULL" for key in self.keys if not self.nulls_match]
+        merged = (
+            self._in_key_order(rows, cuts, size)
+            .withColumn("_replaced", F.expr(" AND ".join(replaced)))
+            .where("if(_is_change, _deleted IS NOT TRUE, NOT _replaced)")
+        )
+        return self._put_ranges(merged.select(*schema.names, "key_range"), cuts)
+
+    def _order(self, cuts: Sequence[int]) -> list[str]:
+        """A sole range's number is left out: with a constant, a window would shuffle again."""
+        return ["key_range", *self.keys] if cuts[1:] else [*self.keys]
+
+    def _in_key_order(self, rows: DataFrame, cuts: Sequence[int], size: int) -> DataFrame:
+        """Stored rows of `size` bytes with their `key_range`, sorted in tasks of bounded size.
+
+        Rows with neighbouring keys are alike, so keeping them together shrinks shuffles and files.
+        """
+        busy = min(size // LEAST_SORT_BYTES, self.spark.sparkContext.defaultParallelism)
+        tasks, order = max(size // MOST_SORT_BYTES + 1, busy), self._order(cuts)
+        placed = rows.withColumn("key_range", ranges.range_number(rows, self.keys[0], cuts))
+        return placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+    def _put_ranges(self, placed: DataFrame, cuts: Sequence[int]) -> list[Part]:
+        """Write rows into a folder for each `key_range` between the cuts that has some."""
+        folder = self._new_folder()
+        placed.write.partitionBy("key_range", *self.partition_by).parquet(f"{self.path}/{folder}")
 
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         numbers = [int(name.partition("=")[2]) for name in names if "=" in name]
@@ -234,7 +265,10 @@ class Table:
         rows = self._scan([part.folder for part in full], schema).drop(*BOOKKEEPING)
         count = min(2 * sum(part.size for part in full) // limit, RANGES_PER_SPLIT)
         cuts = ranges.cuts_between(full, *ranges.even_cuts(rows, self.keys[0], count))
-        return [*sorted(set(parts) - set(full)), *self._put_ranges(rows, cuts)]
+        placed = rows.withColumn("key_range", ranges.range_number(rows, self.keys[0], cuts))
+        placed = placed.withColumn("_file", F.pmod(F.hash(self.keys[0]), F.lit(FILES_PER_RANGE)))
+        placed = placed.hint("rebalance", "key_range", *self.partition_by, "_file").drop("_file")
+        return [*sorted(set(parts) - set(full)), *self._put_ranges(placed, cuts)]
 
     def _fold(self, some: Version) -> None:
         written = self._put(self._rows(some).hint("rebalance", *self.partition_by))
