@@ -16,6 +16,9 @@ from changeloom.session import small_frame
 
 WARN, ERROR = "warn", "error"
 
+# Integers that differ only in this many low bits are counted in one row.
+BLOCK_BITS = 4
+
 DECLARATION_SCHEMA = (
     "test_no int, source_table string, column_name string, test_kind string, severity string"
 )
@@ -85,9 +88,7 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
     No two tables are joined, and a hot value collapses to a count before the shuffle.
     """
     tallies = (
-        _evidence(tables, tests)
-        .groupBy("number", "text", "test_no")
-        .agg(F.expr("count_if(NOT is_parent) AS uses"), F.expr("any(is_parent) AS has_parent"))
+        _uses_per_value(_evidence(tables, tests))
         .groupBy("test_no")
         .agg(
             F.expr("count(*) AS distinct_values"),
@@ -164,6 +165,27 @@ def _evidence(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
     )
 
 
+def _uses_per_value(evidence: DataFrame) -> DataFrame:
+    """A row per test and value, with the value's `uses` and whether it `has_parent`.
+
+    Neighbouring integers cross the shuffle as one row with a counter each, not as a row each.
+    """
+    slots = range(2**BLOCK_BITS)
+    counters = ", ".join(f"count_if(used_slot = {slot})" for slot in slots)
+    slotted = evidence.selectExpr("*", f"int(coalesce(number & {slots[-1]}, 0)) AS slot")
+    return (
+        slotted.selectExpr("*", "if(is_parent, -1, slot) AS used_slot")
+        .groupBy(F.shiftright("number", BLOCK_BITS), "text", "test_no")
+        .agg(
+            F.expr(f"array({counters}) AS counters"),
+            F.expr("bit_or(shiftleft(int(is_parent), slot)) AS parents"),
+        )
+        .selectExpr("test_no", "parents", "posexplode(counters) AS (slot, uses)")
+        .selectExpr("test_no", "uses", "bit_get(parents, slot) = 1 AS has_parent")
+        .where("uses > 0 OR has_parent")
+    )
+
+
 def _is_integer(rows: DataFrame, column: str) -> bool:
     return column in rows.columns and isinstance(rows.schema[column].dataType, IntegralType)
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from changeloom.quality.data_tests import primary_key, relationship, run_tests
 from changeloom.session import RANGE_BYTES
 from changeloom.storage import files
 from changeloom.storage.table import Table
@@ -72,3 +73,14 @@ def test_a_merge_keeps_repeated_keys_and_unmatched_nulls(spark, tmp_path, nulls_
     table.merge(frame(spark, changes, shape), "b")
     unmatched = [] if nulls_match else [(1, None, 0)]
     assert Counter(rows_of(table.read())) == Counter([*unmatched, *repeated, *changes])
+
+
+def test_key_tests_count_exactly_without_shuffling_a_row_per_id(session):
+    odd = [-(2**63), -17, -1, -1, 0, 15, 15, 16, ROWS, 2**63 - 1, 2**63 - 1, None]
+    children = session.range(ROWS).union(frame(session, [[n] for n in odd], "id bigint"))
+    tables = {"child": children, "parent": session.range(-1, ROWS)}
+    tests = [*primary_key("child", "id"), *relationship("child", "id", "parent")]
+    with measured(session) as moved:
+        report = rows_of(run_tests(tables, tests), "test_kind", "rows_seen", "failures")
+    assert report == [("not_null", 1, 1), ("relationships", ROWS + 11, 5), ("unique", ROWS + 11, 5)]
+    assert moved["rows_shuffled"] < ROWS / 4
