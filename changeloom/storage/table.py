@@ -31,6 +31,9 @@ FILES_PER_RANGE = 4
 RANGES_PER_SPLIT = 4096
 # The least and the most stored bytes that a task sorts. In memory they are about ten times as many.
 LEAST_SORT_BYTES, MOST_SORT_BYTES = 2**20, 16 * 2**20
+# Far smaller than Spark's default, above all for JSON. A replacement keeps the session's codec, as
+# its size in that codec decides into how many ranges a first load is cut.
+CODEC = "zstd"
 BOOKKEEPING = {"_deleted": "boolean", "write_id": "string", "key_range": "integer"}
 
 
@@ -123,7 +126,8 @@ class Table:
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
         if not self.has(label):
-            self._commit(REPLACE, label, rows.schema, written := self._put(rows), [written])
+            written = self._put(rows, codec=None)
+            self._commit(REPLACE, label, rows.schema, written, [written])
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows without touching the stored ones."""
@@ -205,10 +209,11 @@ class Table:
     def _part(self, folder: str, *bounds: int) -> Part:
         return Part(folder, files.size_of(self.spark, f"{self.path}/{folder}"), *bounds)
 
-    def _put(self, rows: DataFrame) -> Part:
+    def _put(self, rows: DataFrame, codec: str | None = CODEC) -> Part:
         """Write rows as they come, into one folder that may hold any key."""
         folder = f"{self._new_folder()}/key_range=0"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        writer = rows.write.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/{folder}", compression=codec)
         return self._part(folder)
 
     def _rewrite(
@@ -249,7 +254,8 @@ class Table:
     def _put_ranges(self, placed: DataFrame, cuts: Sequence[int]) -> list[Part]:
         """Write rows into a folder for each `key_range` between the cuts that has some."""
         folder = self._new_folder()
-        placed.write.partitionBy("key_range", *self.partition_by).parquet(f"{self.path}/{folder}")
+        writer = placed.write.partitionBy("key_range", *self.partition_by)
+        writer.parquet(f"{self.path}/{folder}", compression=CODEC)
 
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         numbers = [int(name.partition("=")[2]) for name in names if "=" in name]

@@ -8,6 +8,7 @@ import pytest
 
 from changeloom.quality.data_tests import primary_key, relationship, run_tests
 from changeloom.session import RANGE_BYTES
+from changeloom.sources.landing import raw_table
 from changeloom.storage import files
 from changeloom.storage.table import Table
 from tests.builders import frame, rows_of
@@ -84,3 +85,14 @@ def test_key_tests_count_exactly_without_shuffling_a_row_per_id(session):
         report = rows_of(run_tests(tables, tests), "test_kind", "rows_seen", "failures")
     assert report == [("not_null", 1, 1), ("relationships", ROWS + 11, 5), ("unique", ROWS + 11, 5)]
     assert moved["rows_shuffled"] < ROWS / 4
+
+
+def test_landed_payloads_take_less_room_than_in_default_parquet(session, tmp_path):
+    payloads = things(session, 0, ROWS).selectExpr(
+        "to_json(struct(*)) AS payload", "'THINGS' AS source_table"
+    )
+    with measured(session) as plain:
+        payloads.write.parquet(str(tmp_path / "plain"))
+    with measured(session) as landed:
+        raw_table(session, str(tmp_path / "raw")).append(payloads)
+    assert landed["bytes_written"] < 0.7 * plain["bytes_written"]
