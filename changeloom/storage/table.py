@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from changeloom.operators.joins import matching, union_all
 from changeloom.operators.latest import last_per_key
 from changeloom.session import range_bytes, small_frame
 from changeloom.storage import files, ranges
+from changeloom.storage.id_sets import join_ids
 from changeloom.storage.ranges import Part
 from changeloom.storage.versions import Version, Versions
 
@@ -31,6 +32,8 @@ FILES_PER_RANGE = 4
 RANGES_PER_SPLIT = 4096
 # The least and the most stored bytes that a task sorts. In memory they are about ten times as many.
 LEAST_SORT_BYTES, MOST_SORT_BYTES = 2**20, 16 * 2**20
+# Fewer stored bytes than this are shuffled faster than a batch's ids are packed.
+LEAST_SEARCH_BYTES = 2**20
 # Far smaller than Spark's default, above all for JSON. A replacement keeps the session's codec, as
 # its size in that codec decides into how many ranges a first load is cut.
 CODEC = "zstd"
@@ -95,9 +98,13 @@ class Table:
         return self._rows(version, among) if version else None
 
     def candidates(self, label: str, batch: DataFrame) -> DataFrame | None:
-        """`before`, but only the ranges that merging a batch is going to rewrite anyway."""
+        """`before`, but rows whose first key the batch lacks are left out where that saves work."""
         version = self._before(label)
-        return self._rows(self._near(version, batch)) if version else None
+        if version is None:
+            return None
+        near, ids = self._near(version, batch), batch.select(self.keys[0])
+        rows = self._rows(near)
+        return join_ids(rows, ids, self.keys[0]) if self._packs(near, ids) else rows
 
     def as_of(self, label: str, among: DataFrame | None = None) -> DataFrame:
         """The rows as a labelled write left them."""
@@ -186,11 +193,21 @@ class Table:
     def _near(self, version: Version, batch: DataFrame) -> Version:
         return version._replace(parts=ranges.touched(version.parts, batch, self.keys[0]))
 
+    def _packs(self, version: Version, keys: DataFrame) -> bool:
+        """Whether the keys are plain ids, and the version is worth packing them for."""
+        key, *more = keys.columns
+        kinds = (schema[key].dataType for schema in (keys.schema, version.schema))
+        if more or self.nulls_match or not all(isinstance(kind, IntegralType) for kind in kinds):
+            return False
+        return sum(part.size for part in version.parts) >= LEAST_SEARCH_BYTES
+
     def _rows(self, version: Version, among: DataFrame | None = None) -> DataFrame:
         if among is None:
             folders = [part.folder for part in version.parts]
             return self._scan(folders, version.schema).drop(*BOOKKEEPING)
-        rows = self._rows(self._near(version, among))
+        rows = self._rows(near := self._near(version, among))
+        if self._packs(near, among):
+            return join_ids(rows, among, *among.columns)
         return matching(rows, among, *among.columns, nulls_match=self.nulls_match)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

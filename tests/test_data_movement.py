@@ -10,6 +10,7 @@ from changeloom.quality.data_tests import primary_key, relationship, run_tests
 from changeloom.session import RANGE_BYTES
 from changeloom.sources.landing import raw_table
 from changeloom.storage import files
+from changeloom.storage.id_sets import join_ids
 from changeloom.storage.table import Table
 from tests.builders import frame, rows_of
 
@@ -96,3 +97,21 @@ def test_landed_payloads_take_less_room_than_in_default_parquet(session, tmp_pat
     with measured(session) as landed:
         raw_table(session, str(tmp_path / "raw")).append(payloads)
     assert landed["bytes_written"] < 0.7 * plain["bytes_written"]
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_packed_ids_join_like_plain_ones(spark, how):
+    ids = [None, -(2**63), -65, -64, -1, 0, 31, 32, 63, 63, 64, 2**40, 2**63 - 1]
+    rows = frame(spark, [[n] for n in [*ids, -63, -2, 1, 62, 127, 2**63 - 2]], "id bigint")
+    wanted = frame(spark, [[n] for n in [*ids, 5]], "id bigint")
+    assert rows_of(join_ids(rows, wanted, "id", how)) == rows_of(rows.join(wanted, "id", how))
+
+
+def test_a_large_batch_finds_its_rows_without_shuffling_the_table(session, tmp_path):
+    table = Table(session, str(tmp_path / "things"), ["id"])
+    table.merge(things(session, 0, ROWS), "a")
+    ids = session.range(0, ROWS, 2)
+    with measured(session) as moved:
+        for found in (table.read(among=ids), table.candidates("b", ids)):
+            assert rows_of(found, "count(value)", "max(id % 2)") == [(ROWS // 2, 0)]
+    assert moved["rows_shuffled"] < ROWS / 10
