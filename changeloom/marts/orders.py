@@ -129,6 +129,7 @@ def enrich_lines(
     """Order lines with their order, customer, product and category.
 
     The two branches are joined first, so the lines, by far the largest table, move only twice.
+    Their totals are filled in afterwards, because a wide decimal is dear to shuffle.
     """
     buyers = customers.selectExpr(
         "customer_id", "customer_code", "full_name AS customer_name", "country AS customer_country"
@@ -137,8 +138,8 @@ def enrich_lines(
     headers = lookup(headers, buyers, "customer_id", how=how)
     goods = products.select("product_id", "sku", "product_name", "category_id")
     goods = lookup(goods, categories.select("category_id", "category_name"), "category_id", how=how)
-    priced = lines.select(*ORDER_ITEMS.columns).withColumn("line_total", line_total())
-    return lookup(lookup(priced, headers, "order_id", how=how), goods, "product_id", how=how)
+    ordered = lookup(lines.select(*ORDER_ITEMS.columns), headers, "order_id", how=how)
+    return lookup(ordered, goods, "product_id", how=how).withColumn("line_total", line_total())
 
 
 def order_line_detail(tables: Tables) -> DataFrame:

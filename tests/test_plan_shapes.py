@@ -56,6 +56,11 @@ def test_reports_force_no_broadcast(inbox, plan_of):
     assert not re.search("strategy=broadcast|Cartesian|NestedLoop", plan)
 
 
+def test_line_totals_are_widened_only_after_the_joins(inbox, plan_of):
+    above, below = plan_of(orders.order_line_detail(inbox.feeds)).split("Join", 1)
+    assert "decimal(38,4)" in above and "decimal(38,4)" not in below
+
+
 def test_a_merged_table_is_read_by_a_plain_scan(spark, inbox, warehouse, plan_of):
     for at in (1, 2, 3):
         inbox.put(schema.ORDERS, 1, "U", at)
