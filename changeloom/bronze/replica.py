@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.time import EPOCH, timestamp
-from changeloom.operators.latest import IS_DELETE, IS_WRITE, POSITION, last_changes
+from changeloom.operators.latest import (
+    IS_DELETE,
+    IS_WRITE,
+    POSITION,
+    last_changes,
+    last_changes_by_block,
+)
 from changeloom.operators.net_changes import changed_images, net_changes
 from changeloom.runs import Run
 from changeloom.schema import CHANGE_COLUMNS, SourceTable
@@ -44,7 +50,8 @@ class Replica:
     def merge(self, changes: DataFrame, run: Run) -> None:
         """Apply a batch of changes. Late, repeated and replayed ones never undo a newer change."""
         key = self.source.key
-        winners = last_changes(changes, key)
+        # A merge sorts its rows by id anyway, but a first load is stored as it comes.
+        winners = (last_changes if self.table.exists() else last_changes_by_block)(changes, key)
         stored = self.table.candidates(run.label, changes)
         if stored is not None:
             self._log_collisions(stored, winners, run)

@@ -14,6 +14,9 @@ POSITION = "struct(commit_ts, seqno)"
 IS_DELETE = "(op <=> 'D')"
 IS_WRITE = f"(NOT {IS_DELETE})"
 
+# Ids that differ only in this many low bits count as neighbours.
+NEIGHBOUR_BITS = 10
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by `order`, nulls counting as least.
@@ -32,6 +35,21 @@ def last_changes(changes: DataFrame, *keys: str) -> DataFrame:
     return last_per_key(changes, keys, CHANGE_ORDER)
 
 
+def last_changes_by_block(changes: DataFrame, key: str) -> DataFrame:
+    """`last_changes` for an integer id, with each block of neighbouring ids together and in order.
+
+    Stored like this, rows compress better, and later sums and key tests shuffle far less. An extra
+    scan names the blocks that may be too large for one task, at most one per shuffle partition.
+    Those are reduced per id before their shuffle instead.
+    """
+    tasks = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocked = changes.selectExpr("*", f"coalesce(shiftright({key}, {NEIGHBOUR_BITS}), 0) AS _block")
+    (frequent,) = blocked.freqItems(["_block"], max(1 / tasks, 1e-4)).first()
+    is_hot = f"_block IN ({', '.join(map(str, frequent))})" if frequent else "false"
+    together = last_changes(blocked.where(f"NOT ({is_hot})").repartition("_block"), "_block", key)
+    return together.union(last_changes(blocked.where(is_hot), key)).drop("_block")
+
+
 def current_rows(changes: DataFrame, *keys: str) -> DataFrame:
     """The rows that exist after all changes."""
     return last_changes(changes, *keys).where(IS_WRITE)

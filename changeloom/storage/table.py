@@ -28,7 +28,6 @@ REPLACE, APPEND, MERGE, COMPACT = "replace", "append", "merge", "compact"
 
 # Appends are folded together once more than this many of them are smaller than a range.
 SMALL_APPENDS = 8
-FILES_PER_RANGE = 4
 RANGES_PER_SPLIT = 4096
 # The least and the most stored bytes that a task sorts. In memory they are about ten times as many.
 LEAST_SORT_BYTES, MOST_SORT_BYTES = 2**20, 16 * 2**20
@@ -286,11 +285,10 @@ class Table:
         if not full:
             return parts
         rows = self._scan([part.folder for part in full], schema).drop(*BOOKKEEPING)
-        count = min(2 * sum(part.size for part in full) // limit, RANGES_PER_SPLIT)
+        size = sum(part.size for part in full)
+        count = min(2 * size // limit, RANGES_PER_SPLIT)
         cuts = ranges.cuts_between(full, *ranges.even_cuts(rows, self.keys[0], count))
-        placed = rows.withColumn("key_range", ranges.range_number(rows, self.keys[0], cuts))
-        placed = placed.withColumn("_file", F.pmod(F.hash(self.keys[0]), F.lit(FILES_PER_RANGE)))
-        placed = placed.hint("rebalance", "key_range", *self.partition_by, "_file").drop("_file")
+        placed = self._in_key_order(rows, cuts, size)
         return [*sorted(set(parts) - set(full)), *self._put_ranges(placed, cuts)]
 
     def _fold(self, some: Version) -> None:

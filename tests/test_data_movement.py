@@ -3,16 +3,22 @@
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from changeloom import schema
+from changeloom.operators.latest import last_changes_by_block
 from changeloom.quality.data_tests import primary_key, relationship, run_tests
 from changeloom.session import RANGE_BYTES
+from changeloom.sources.feeds import Feeds
 from changeloom.sources.landing import raw_table
 from changeloom.storage import files
 from changeloom.storage.id_sets import join_ids
 from changeloom.storage.table import Table
-from tests.builders import frame, rows_of
+from changeloom.warehouse import Warehouse
+from tests.builders import change, frame, rows_of
 
 ROWS = 100_000
 
@@ -115,3 +121,32 @@ def test_a_large_batch_finds_its_rows_without_shuffling_the_table(session, tmp_p
         for found in (table.read(among=ids), table.candidates("b", ids)):
             assert rows_of(found, "count(value)", "max(id % 2)") == [(ROWS // 2, 0)]
     assert moved["rows_shuffled"] < ROWS / 10
+
+
+def test_a_large_first_load_is_split_into_files_of_neighbouring_keys(session, tmp_path):
+    session.conf.set(RANGE_BYTES, 2**20)
+    table = Table(session, str(tmp_path / "things"), ["id"])
+    table.merge(things(session, 0, ROWS).repartition(4, "value"), "a")
+    stored = [file for folder in table.folders() for file in Path(folder).glob("*.parquet")]
+    per_file = sorted(pq.ParquetFile(file).read()["id"].to_pylist() for file in stored)
+    assert len(table.folders()) > 2
+    assert sum(per_file, []) == list(range(ROWS))
+
+
+def test_a_first_load_keeps_neighbouring_ids_together(session, inbox):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ids = [block * 1024 + n for block in range(200) for n in range(10)]
+    inbox.add(schema.ORDERS, *(change(schema.ORDERS, row_id) for row_id in ids))
+    table = Warehouse.loaded(Feeds(session, inbox.root), [schema.ORDERS]).current(schema.ORDERS)
+    assert rows_of(table, "order_id") == [(row_id,) for row_id in ids]
+    assert table.selectExpr("order_id DIV 1024", "input_file_name()").distinct().count() < 300
+
+
+def test_a_hot_id_of_a_first_load_is_reduced_before_the_shuffle(session):
+    changes = session.range(ROWS).selectExpr(
+        "if(id < 100, id * 1000, 7) AS key", "id AS seqno", "id % 2 AS commit_ts"
+    )
+    with measured(session) as moved:
+        last = rows_of(last_changes_by_block(changes, "key"), "key", "seqno")
+    assert last == sorted([(7, ROWS - 1), *((n * 1000, n) for n in range(100))])
+    assert moved["rows_shuffled"] < 200
