@@ -20,8 +20,7 @@ def absent_from(table: Table, rows: DataFrame, run: Run, scope: Column | str = "
     stored = table.before(run.label, among=rows.select(*table.keys))
     if stored is None:
         return rows
-    held = stored.where(scope).select(*table.keys)
-    return join_on(rows, held, table.keys, "left_anti", table.nulls_match).select(*rows.columns)
+    return table.without(rows, stored.where(scope)).select(*rows.columns)
 
 
 def append_absent(table: Table, rows: DataFrame, run: Run) -> None:

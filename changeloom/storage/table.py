@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from changeloom.operators.joins import matching, union_all
+from changeloom.operators.joins import join_on, matching, union_all
 from changeloom.operators.latest import last_per_key
 from changeloom.session import range_bytes, small_frame
 from changeloom.storage import files, ranges
@@ -105,6 +105,13 @@ class Table:
         rows = self._rows(near)
         return join_ids(rows, ids, self.keys[0]) if self._packs(near, ids) else rows
 
+    def without(self, batch: DataFrame, held: DataFrame) -> DataFrame:
+        """The rows of a batch whose keys are not among those of some rows `held` by this table."""
+        keys = held.select(*self.keys)
+        if self._packs(self._newest(), batch.select(*self.keys)):
+            return join_ids(batch, keys, *self.keys, how="left_anti")
+        return join_on(batch, keys, self.keys, "left_anti", self.nulls_match)
+
     def as_of(self, label: str, among: DataFrame | None = None) -> DataFrame:
         """The rows as a labelled write left them."""
         return self._rows(self._labelled(label), among)

@@ -16,9 +16,10 @@ from changeloom.sources.feeds import Feeds
 from changeloom.sources.landing import raw_table
 from changeloom.storage import files
 from changeloom.storage.id_sets import join_ids
+from changeloom.storage.incremental import append_absent
 from changeloom.storage.table import Table
 from changeloom.warehouse import Warehouse
-from tests.builders import change, frame, rows_of
+from tests.builders import change, frame, rows_of, run_at
 
 ROWS = 100_000
 
@@ -150,3 +151,12 @@ def test_a_hot_id_of_a_first_load_is_reduced_before_the_shuffle(session):
         last = rows_of(last_changes_by_block(changes, "key"), "key", "seqno")
     assert last == sorted([(7, ROWS - 1), *((n * 1000, n) for n in range(100))])
     assert moved["rows_shuffled"] < 200
+
+
+def test_new_rows_are_appended_without_shuffling_them(session, tmp_path):
+    table = Table(session, str(tmp_path / "things"), ["id"])
+    append_absent(table, things(session, 0, ROWS), run_at(1))
+    with measured(session) as moved:
+        append_absent(table, things(session, 0, 2 * ROWS, 2), run_at(2))
+    assert rows_of(table.read(), "count(*)", "count(DISTINCT id)") == [(150_000, 150_000)]
+    assert moved["rows_shuffled"] < ROWS / 10
