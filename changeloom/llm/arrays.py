@@ -131,19 +131,6 @@ def text_slices(
             start += taken
 
 
-def joined_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at least `rows` rows, but for the last."""
-    waiting, count = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        count += len(batch)
-        if count >= rows:
-            yield pa.concat_batches(waiting)
-            waiting, count = [], 0
-    if count:
-        yield pa.concat_batches(waiting)
-
-
 def sliding(data: np.ndarray, kind: str) -> np.ndarray:
     """The number of numpy type `kind` that starts at each byte, with zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(np.dtype(kind).itemsize, np.uint8)])

@@ -1,8 +1,9 @@
 """Remove the passages that an earlier document already has, by distributed prefix doubling.
 
 A suffix's first rank is its leading eight bytes. Each round pairs every position's rank with the
-rank at a growing offset, Spark range-sorts the pairs of the whole corpus, and their order gives
-the new ranks, for prefixes up to twice as long. A suffix whose rank has become unique drops out.
+rank at a growing offset. The pairs of the whole corpus are range-sorted: Spark shuffles them into
+ranges of bounded size, as packed arrays, and each task sorts one range. Their order gives the new
+ranks, for prefixes up to twice as long. A suffix whose rank has become unique drops out.
 Once the prefixes reach the threshold, equal ranks are neighbours in the suffix array and mark the
 same passage, which is removed from all but its first document.
 
@@ -29,7 +30,6 @@ from changeloom.llm.arrays import (
     bytes_of,
     changes,
     gather,
-    joined_batches,
     list_column,
     offsets_of,
     packed_row,
@@ -48,7 +48,8 @@ MIN_BYTES = 50
 BLOCK_BYTES = 2**20
 # Two slots and a position of a block fit into one sort key.
 SLOT_BITS = 21
-RERANK_ROWS = 2**19
+# A task sorts a range in memory, so there is a range for every so many positions.
+RANGE_PAIRS = 2**20
 # Range cuts come from every 256th pair of every 11th block, and at most 64 of those per range.
 SAMPLE_STRIDE, SAMPLED_BLOCK, SAMPLES_PER_RANGE = 256, 11, 64
 # A pair's `place` holds its block, its slot in the block, and in the lowest bit whether it recurs.
@@ -78,10 +79,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         stretches = sieve.stretches(without_few(spread(corpus), copies.select("doc_id")), steps)
         blocks = steps.store("blocks", _blocks(stretches))
         steps.release("sieve")
+        count = _range_count(blocks)
         widths, ranks = [min(8, min_bytes // 2)], small_frame(docs.sparkSession, [], RANKS)
         while widths[-1] < min_bytes:
             widths = [*widths, min(2 * widths[-1], min_bytes)]
-            ranks = steps.store("ranks", _double(blocks, ranks, widths, widths[-1] == min_bytes))
+            doubled = _double(blocks, ranks, widths, widths[-1] == min_bytes, count)
+            ranks = steps.store("ranks", doubled)
         find = partial(_repeats, widths=widths, sieve=sieve)
         whole = copies.mapInArrow(partial(_whole_texts, sieve=sieve), REPEATS)
         repeats = materialize(by_key(find, REPEATS, blocks, ranks).union(whole))
@@ -200,17 +203,26 @@ def _blocks(stretches: DataFrame) -> DataFrame:
     return ordered.mapInArrow(pack, schema)
 
 
-def _double(blocks: DataFrame, ranks: DataFrame, widths: Sequence[int], last: bool) -> DataFrame:
+def _range_count(blocks: DataFrame) -> int:
+    positions = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(task_count(blocks.sparkSession), positions // RANGE_PAIRS + 1)
+
+
+def _double(
+    blocks: DataFrame, ranks: DataFrame, widths: Sequence[int], last: bool, count: int
+) -> DataFrame:
     """One round: the new rank of each slot that is not unique, or at last its first document."""
-    cuts = _range_cuts(blocks, ranks, widths)
-    names = ["left", "right", *["first_doc"] * last, "place"]
-    schema = ", ".join(["range int", *(f"{name} array<long>" for name in names)])
+    cuts = _range_cuts(blocks, ranks, widths, count)
+    names = ["left", "right", "place", *["first_doc"] * last]
+    schema = ", ".join(["range int", *(f"{name} binary" for name in names)])
     dealt = by_key(partial(_deal, widths=widths, last=last, cuts=cuts), schema, blocks, ranks)
-    pairs = dealt.repartitionById(len(cuts) + 1, "range").select(F.inline(F.arrays_zip(*names)))
-    return pairs.sortWithinPartitions(*names[:-1]).mapInArrow(partial(_rerank, last=last), RANKS)
+    pairs = dealt.repartitionById(len(cuts) + 1, "range")
+    return pairs.mapInArrow(partial(_rerank, last=last), RANKS)
 
 
-def _range_cuts(blocks: DataFrame, ranks: DataFrame, widths: Sequence[int]) -> np.ndarray:
+def _range_cuts(
+    blocks: DataFrame, ranks: DataFrame, widths: Sequence[int], count: int
+) -> np.ndarray:
     """The pairs at which the sort's partitions begin, from a sample of the blocks.
 
     Any cuts give the same order. Spark's own range partitioning would make all pairs twice.
@@ -221,7 +233,7 @@ def _range_cuts(blocks: DataFrame, ranks: DataFrame, widths: Sequence[int]) -> n
         return pairs.take(np.arange(0, len(pairs), SAMPLE_STRIDE))
 
     some = (rows.where(f"key % {SAMPLED_BLOCK} = 0") for rows in (blocks, ranks))
-    found, count = by_key(sample, "left long, right long", *some), task_count(blocks.sparkSession)
+    found = by_key(sample, "left long, right long", *some)
     drawn = found.orderBy(F.xxhash64("left", "right")).limit(SAMPLES_PER_RANGE * count).toArrow()
     ordered = np.sort(np.rec.fromarrays([column.to_numpy() for column in drawn.columns]))
     return ordered[np.arange(1, count) * len(ordered) // count] if len(ordered) else ordered
@@ -235,8 +247,9 @@ def _deal(
     starts = np.searchsorted(np.rec.fromarrays([pairs["left"], pairs["right"]]), cuts)
     counts = np.diff(starts, prepend=0, append=len(pairs["left"]))
     filled = np.flatnonzero(counts).astype(np.int32)
-    lists = {name: list_column(values, counts[filled]) for name, values in pairs.items()}
-    return pa.table({"range": filled, **lists})
+    offsets = offsets_of(counts[filled])
+    packed = {name: binary_column(values, offsets) for name, values in pairs.items()}
+    return pa.table({"range": filled, **packed})
 
 
 def _pairs(
@@ -261,23 +274,34 @@ def _pairs(
     return {name: values[alive] for name, values in columns.items()}
 
 
+def _pair_order(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The ascending order of pairs. It does without the slow stable sorts of `np.lexsort`."""
+    by_left, by_right = np.argsort(left), np.argsort(right)
+    numbers = np.empty(len(left), np.int32)
+    numbers[by_left] = np.cumsum(changes(left[by_left]), dtype=np.int32)
+    packed = np.left_shift(numbers[by_right], 32, dtype=np.int64)
+    packed |= np.arange(len(left), dtype=np.int32)
+    packed.sort()
+    packed &= 2**32 - 1
+    return by_right[packed]
+
+
 def _rerank(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
-    """Ranks rise from partition to partition with gaps, so no task waits for another's count."""
-    next_rank, carried = TaskContext.get().partitionId() << 40, {}
-    for batch in joined_batches(batches, RERANK_ROWS):
-        left, right, place = (batch[name].to_numpy() for name in ("left", "right", "place"))
-        starts, lengths = runs(left, right)
-        ranks = next_rank + np.arange(len(starts))
-        values = batch["first_doc"].to_numpy()[starts] if last else ranks
-        values[0] = carried.get((left[0], right[0]), values[0])
-        next_rank, carried = next_rank + len(starts), {(left[-1], right[-1]): values[-1]}
-
-        recurs = (lengths > 1) | (place[starts] & 1 == 1)
-        # The outer pairs may go on in another batch. Keeping a unique one does no harm.
-        recurs[[0, -1]] = True
-        place = place[np.repeat(recurs, lengths)]
-        values = np.repeat(values[recurs], lengths[recurs])
-        yield _for_blocks(place, values)
+    """Ranks rise from range to range with gaps, so no task waits for another's count."""
+    if not (received := list(batches)):
+        return
+    pairs = pa.Table.from_batches(received)
+    left, right, place = gather(pairs, left=np.int64, right=np.int64, place=np.int64)
+    order = _pair_order(left, right)
+    (starts, lengths), place = runs(left[order], right[order]), place[order]
+    if last:
+        values = np.minimum.reduceat(gather(pairs, first_doc=np.int64)[0][order], starts)
+    else:
+        values = (pairs["range"][0].as_py() << 40) + np.arange(len(starts))
+
+    recurs = (lengths > 1) | (place[starts] & 1 == 1)
+    place = place[np.repeat(recurs, lengths)]
+    yield _for_blocks(place, np.repeat(values[recurs], lengths[recurs]))
 
 
 def _repeats(row: pa.Table, ranks: pa.Table, widths: Sequence[int], sieve: Sieve) -> pa.Table:

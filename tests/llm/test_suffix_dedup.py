@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from changeloom.llm import queries
+from changeloom.llm import queries, suffix_dedup
 from changeloom.llm.suffix_dedup import remove_repeats
 from tests.llm.samples import by_id, documents, edited, prose, table_rows, tuples
 
@@ -48,6 +48,21 @@ def test_texts_of_two_letters_match_brute_force_across_partitions(spark, size):
     assert tuples(remove_repeats(documents(session, rows), size)) == brute_force(rows, size)
 
 
+def test_sorts_get_more_ranges_as_the_text_grows(spark, monkeypatch):
+    counts, find_cuts = [], suffix_dedup._range_cuts
+
+    def counted_cuts(*given):
+        cuts = find_cuts(*given)
+        counts.append(len(cuts) + 1)
+        return cuts
+
+    monkeypatch.setattr(suffix_dedup, "_range_cuts", counted_cuts)
+    monkeypatch.setattr(suffix_dedup, "RANGE_PAIRS", len(LONG) // 12)
+    rows = [(1, LONG), (2, f"<{LONG}>")]
+    assert tuples(remove_repeats(documents(spark, rows))) == brute_force(rows, 50)
+    assert min(counts) >= 12
+
+
 def test_the_query_matches_brute_force(spark, corpus_dir):
     rows = table_rows(corpus_dir, "documents", "doc_id", "text")
     assert tuples(queries.repeated_passages(spark, corpus_dir)) == [
