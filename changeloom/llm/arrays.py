@@ -54,6 +54,18 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+def stable_order(keys: np.ndarray, index_bits: int) -> np.ndarray:
+    """The stable order of unsigned 64-bit keys, leaving aside their highest `index_bits`.
+
+    Each key's index takes the room of those bits, as a plain sort is far faster than `np.argsort`.
+    """
+    packed = keys << index_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= 2**index_bits - 1
+    return packed.view(np.int64)
+
+
 def codes_of(values: np.ndarray) -> np.ndarray:
     """Number the distinct values from 0, in the order of their first appearance."""
     return pa.array(values).dictionary_encode().indices.to_numpy()

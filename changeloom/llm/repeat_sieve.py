@@ -1,9 +1,9 @@
 """Set aside the text that cannot repeat, so that suffix sorting need not rank it.
 
-A window is the string of the minimum repeat length at some position. Its anchor is the least hash
-of the shorter strings inside it (a minimiser). Equal windows have equal anchors, so a window whose
-anchor occurs in no other document has no copy there. The sieve loses no repeat and decides none:
-it only lets through the stretches of windows that might be one.
+A window is the string of the minimum repeat length at some position. Its anchor is the hash of one
+shorter string inside it, which its content picks (a minimiser). Equal windows have equal anchors,
+so a window whose anchor occurs in no other document has no copy there. The sieve loses no repeat
+and decides none: it only lets through the stretches of windows that might be one.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from changeloom.llm.arrays import (
     mix,
     offsets_of,
     ranges,
-    runs,
     scatter,
     sliding,
+    stable_order,
     text_slices,
 )
-from changeloom.llm.corpus import Steps, by_key, task_count
+from changeloom.llm.corpus import Steps, by_key, spread, task_count, without_few
 
 Ids = TypeVar("Ids", np.ndarray, Column)
 
@@ -66,9 +66,10 @@ class Sieve:
     shards: int
 
     @classmethod
-    def sized_for(cls, corpus: DataFrame, min_bytes: int) -> Sieve:
-        total = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        return cls(min_bytes, max(task_count(corpus.sparkSession), total // SHARD_BYTES))
+    def sized_for(cls, lengths: DataFrame, min_bytes: int) -> Sieve:
+        """The only column of `lengths` has each document's number of bytes."""
+        total = lengths.groupBy().sum().first()[0] or 0
+        return cls(min_bytes, max(task_count(lengths.sparkSession), total // SHARD_BYTES))
 
     def shard_of(self, doc_ids: Ids) -> Ids:
         """The same arithmetic in numpy and in Spark, so that both sides of a cogroup agree."""
@@ -77,10 +78,14 @@ class Sieve:
     def sharded(self, corpus: DataFrame) -> DataFrame:
         return corpus.withColumn("key", self.shard_of(F.col("doc_id")))
 
-    def stretches(self, corpus: DataFrame, steps: Steps) -> DataFrame:
-        """`doc_id`, `start`, `text` and least `anchor` of the stretches that might repeat."""
+    def stretches(self, corpus: DataFrame, ignored: DataFrame, steps: Steps) -> DataFrame:
+        """`doc_id`, `start`, `text` and least `anchor` of the stretches that might repeat.
+
+        The documents whose `doc_id` is in `ignored` take no part.
+        """
         packed = ", ".join(["key long", *(f"{name} binary" for name in RUN)])
-        anchored = corpus.mapInArrow(self._anchor, f"{packed}, shared binary")
+        taking_part = without_few(spread(corpus), ignored)
+        anchored = taking_part.mapInArrow(self._anchor, f"{packed}, shared binary")
         shared = steps.store("sieve", by_key(self._shared, packed, anchored))
         schema = "anchor long, doc_id long, start long, text binary"
         return steps.store("sieve", by_key(self._cut_out, schema, self.sharded(corpus), shared))
@@ -107,10 +112,10 @@ class Sieve:
         count = max(len(data) - self.min_bytes + 1, 0)
         starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for first in range(0, count, CHUNK):
-            anchors = _anchors(data[first : first + CHUNK + self.min_bytes - 1], self.min_bytes)
-            opens = np.flatnonzero(changes(anchors) | forced[first : first + len(anchors)])
+            chunk = data[first : first + CHUNK + self.min_bytes - 1]
+            opens, anchors = _anchors(chunk, forced[first:], self.min_bytes)
             starts.append(first + opens)
-            hashes.append(mix(anchors[opens]))
+            hashes.append(anchors)
         starts, hashes = np.concatenate(starts), np.concatenate(hashes)
         rows = np.repeat(np.arange(len(stops)), np.diff(np.searchsorted(starts, offsets)))
         columns = (hashes, rows, starts - offsets[rows], np.diff(starts, append=count))
@@ -120,8 +125,9 @@ class Sieve:
     def _shared(self, packed: pa.Table) -> pa.Table:
         """The runs whose anchor is in several documents, addressed to their document's shard."""
         *values, known = gather(packed, **RUN, shared=bool)
-        shared, _ = _in_several(values[0], values[1], known)
-        columns = {name: own[shared] for name, own in zip(RUN, values)}
+        shared, _ = _in_several(values[0].astype(np.uint64) << 32, values[1], known)
+        kept = np.flatnonzero(shared)
+        columns = {name: own[kept] for name, own in zip(RUN, values)}
         return pa.Table.from_batches([scatter(self.shard_of(columns["doc_id"]), **columns)])
 
     def _cut_out(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
@@ -132,39 +138,72 @@ class Sieve:
         starts = starts[stretch] + CHUNK * ranges(np.zeros_like(chunks), chunks)
         lengths = np.minimum(stops[stretch] - starts, CHUNK) + self.min_bytes - 1
 
-        docs = docs.sort_by("doc_id")
-        data, offsets = bytes_of(docs["text"])
-        rows = np.searchsorted(docs["doc_id"].to_numpy(), doc_ids[stretch])
+        (data, offsets), own_ids = bytes_of(docs["text"]), docs["doc_id"].to_numpy()
+        by_id = np.argsort(own_ids)
+        rows = by_id[np.searchsorted(own_ids, doc_ids[stretch], sorter=by_id)]
         text = binary_column(data[ranges(offsets[rows] + starts, lengths)], offsets_of(lengths))
         anchors, doc_ids = anchors[stretch].astype(np.int64), doc_ids[stretch]
         return pa.table({"anchor": anchors, "doc_id": doc_ids, "start": starts, "text": text})
 
 
-def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
-    """The least hash within each window, over strings of about two thirds of its length."""
-    wanted = max(16 * min_bytes // 25, 1)
-    length = min(wanted, 8)
-    hashes = mix(sliding(data, "<u8")[: len(data) - length + 1] << np.uint64(64 - 8 * length))
-    while length < wanted:
-        step = min(length, wanted - length)
-        hashes = hashes[:-step] * (GOLDEN + np.uint64(2 * length)) + hashes[step:]
-        length += step
-    while length < min_bytes:
-        step = min(length - wanted + 1, min_bytes - length)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-        length += step
-    return hashes
+def _anchors(data: np.ndarray, forced: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first window and the anchor of each run. A `forced` window always begins one.
+
+    An anchor covers about two thirds of a window. Only the picked strings are hashed in full.
+    """
+    length = max(16 * min_bytes // 25, 1)
+    picked = _picked_positions(data, min_bytes, min_bytes - length + 1)
+    opens = np.flatnonzero(changes(picked) | forced[: len(picked)])
+    picked, eights = picked[opens].astype(np.int64), sliding(data, "<u8")
+    anchors = mix(eights[picked] << 8 * max(8 - length, 0))
+    for skipped in range(8, length, 8):
+        anchors = mix(anchors + eights[picked + min(skipped, length - 8)])
+    differs = changes(anchors) | forced[opens]
+    return opens[differs], anchors[differs]
+
+
+def _picked_positions(data: np.ndarray, min_bytes: int, choices: int) -> np.ndarray:
+    """Per window, one of its first `choices` positions, which depends on its bytes alone.
+
+    It is where four bytes hash least among twice as many positions, modulo `choices`. Neighbouring
+    windows then agree for longer than on a plain minimum (mod-sampling), which makes fewer runs.
+    """
+    reach = min(2 * choices, min_bytes)
+    windows, hashed = len(data) - min_bytes + 1, min(min_bytes - reach + 1, 4)
+    positions = np.arange(windows + reach - 1, dtype=np.uint32)
+    # Positions take the same bits in chunks of any length, so that the same hashes tie in all.
+    low_bits = np.uint32(2 ** (CHUNK + reach).bit_length() - 1)
+    least = sliding(data, "<u4")[: len(positions)] << 32 - 8 * hashed
+    least *= np.uint32(GOLDEN >> 32)
+    least &= ~low_bits
+    least |= positions
+    seen = 1
+    while seen < reach:
+        step = min(seen, reach - seen)
+        least = np.minimum(least[:-step], least[step:])
+        seen += step
+    offsets = (least & low_bits) - positions[:windows]
+    # An offset under `choices` wraps around when they are taken off, and so stays.
+    return positions[:windows] + np.minimum(offsets, offsets - choices)
 
 
 def _in_several(
     anchors: np.ndarray, doc_ids: np.ndarray, known: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each run's anchor is in several documents, or `known` to be; and one run of each."""
-    order = np.argsort(anchors)
-    starts, lengths = runs(anchors[order])
+    """Whether each run's anchor is in several documents, or `known` to be; and one run of each.
+
+    Runs are sorted by the high bits of their 64-bit anchors. Anchors that differ only in the low
+    half may interleave, and then each unbroken series of one is judged by itself.
+    """
+    bits = len(anchors).bit_length()
+    order = stable_order(anchors >> bits, bits)
+    opens = changes(anchors[order])
+    recurring = np.flatnonzero(~(opens & np.roll(opens, -1)))
+    order, starts = order[recurring], np.flatnonzero(opens[recurring])
     differs = changes(doc_ids[order])
     differs[starts] = False
-    shared, speaks = np.empty(len(order), bool), np.zeros(len(order), bool)
-    shared[order] = np.repeat(np.logical_or.reduceat(differs | known[order], starts), lengths)
-    speaks[order[starts]] = True
+    several = np.logical_or.reduceat(differs | known[order], starts)
+    shared, speaks = known.copy(), np.ones(len(anchors), bool)
+    shared[order] = np.repeat(several, np.diff(starts, append=len(order)))
+    speaks[order] = opens[recurring]
     return shared, speaks

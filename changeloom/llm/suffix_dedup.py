@@ -3,18 +3,20 @@
 A suffix's first rank is its leading eight bytes. Each round pairs every position's rank with the
 rank at a growing offset. The pairs of the whole corpus are range-sorted: Spark shuffles them into
 ranges of bounded size, as packed arrays, and each task sorts one range. Their order gives the new
-ranks, for prefixes up to twice as long. A suffix whose rank has become unique drops out.
-Once the prefixes reach the threshold, equal ranks are neighbours in the suffix array and mark the
-same passage, which is removed from all but its first document.
+ranks, for prefixes up to twice as long. Once the prefixes reach the threshold, equal ranks are
+neighbours in the suffix array and mark the same passage, which is removed from all but its first
+document.
 
-Three steps keep the sorts small without changing the result. Identical documents are ranked once,
-as their suffixes would get the same ranks. `repeat_sieve` sets aside what cannot repeat. And the
+Four steps keep the sorts small without changing the result. Identical documents are ranked once,
+as their suffixes would get the same ranks. `repeat_sieve` sets aside what cannot repeat. The
 remaining stretches are packed into blocks with similar ones, which send each distinct pair once.
+And a suffix drops out of the rounds when a sort shows that no other block has its prefix: all its
+equals are then in its block, whose own doubled ranks tell them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -30,6 +32,7 @@ from changeloom.llm.arrays import (
     bytes_of,
     changes,
     gather,
+    is_first,
     list_column,
     offsets_of,
     packed_row,
@@ -37,13 +40,17 @@ from changeloom.llm.arrays import (
     runs,
     scatter,
     sliding,
+    stable_order,
     text_slices,
 )
-from changeloom.llm.corpus import Steps, by_key, identified, spread, task_count, without_few
+from changeloom.llm.corpus import Steps, by_key, identified, task_count
 from changeloom.llm.repeat_sieve import Sieve, merged_ranges
 from changeloom.operators.joins import lookup
 from changeloom.session import materialize, small_frame
 
+# Gives a block's distinct pairs in ascending order, from its row and its ranks so far.
+Pairs = Callable[[pa.Table, pa.Table], dict[str, np.ndarray]]
+
 MIN_BYTES = 50
 BLOCK_BYTES = 2**20
 # Two slots and a position of a block fit into one sort key.
@@ -52,11 +59,15 @@ SLOT_BITS = 21
 RANGE_PAIRS = 2**20
 # Range cuts come from every 256th pair of every 11th block, and at most 64 of those per range.
 SAMPLE_STRIDE, SAMPLED_BLOCK, SAMPLES_PER_RANGE = 256, 11, 64
-# A pair's `place` holds its block, its slot in the block, and in the lowest bit whether it recurs.
-PLACE_BITS = SLOT_BITS + 1
+# A rank holds its range, and in this many low bits its number within the range.
+RANK_BITS = 32
+HOLDERS = {"lengths": np.int64, "stretch": np.int32, "doc_id": np.int64, "start": np.int64}
+# The windows that another block may have in an earlier document, and their slots in the last round.
+PENDING = ("position", "slot")
 RANKS = "key long, slot binary, value binary"
 REPEATS = "key long, doc_id binary, start binary, end binary"
 UNIQUE = -1
+NO_DOC = np.iinfo(np.int64).max
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -72,22 +83,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         raise ValueError("A repeat must be at least two bytes long.")
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     corpus = identified(docs).select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    sieve = Sieve.sized_for(corpus, min_bytes)
 
     with Steps(docs.sparkSession) as steps:
-        copies = _later_copies(corpus, min_bytes, steps)
-        stretches = sieve.stretches(without_few(spread(corpus), copies.select("doc_id")), steps)
+        digests = steps.store("copies", _digests(corpus))
+        sieve = Sieve.sized_for(digests.select("end"), min_bytes)
+        copies = steps.store("copies", _later_copies(digests, min_bytes))
+        stretches = sieve.stretches(corpus, copies.select("doc_id"), steps)
         blocks = steps.store("blocks", _blocks(stretches))
         steps.release("sieve")
-        count = _range_count(blocks)
-        widths, ranks = [min(8, min_bytes // 2)], small_frame(docs.sparkSession, [], RANKS)
-        while widths[-1] < min_bytes:
-            widths = [*widths, min(2 * widths[-1], min_bytes)]
-            doubled = _double(blocks, ranks, widths, widths[-1] == min_bytes, count)
-            ranks = steps.store("ranks", doubled)
-        find = partial(_repeats, widths=widths, sieve=sieve)
+        links, ranks = _rank(blocks, _widths(min_bytes), steps)
+        find = partial(_repeats, sieve=sieve)
+        found = by_key(find, REPEATS, links.select("key", *HOLDERS, *PENDING, "later"), ranks)
         whole = copies.mapInArrow(partial(_whole_texts, sieve=sieve), REPEATS)
-        repeats = materialize(by_key(find, REPEATS, blocks, ranks).union(whole))
+        repeats = materialize(found.union(whole))
 
     spans = "spans array<struct<start: long, end: long>>"
     schema = f"doc_id long, n_bytes long, {spans}, kept binary"
@@ -95,70 +103,69 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 class Sorting(NamedTuple):
-    """A block's positions in the `order` of their prefixes. Equal prefixes share a slot.
+    """A block's distinct prefixes of one width in ascending order, each in a slot.
 
     Attributes:
-        opens: Whether each position in the order is the first of its slot.
-        slots: The slot of each position of the block. Only ranks per slot are ever stored.
+        heads: The first position of the block that has each slot's prefix.
+        slots: The slot of each position. It is -1 where the stretch has no room for a prefix.
     """
 
-    order: np.ndarray
-    opens: np.ndarray
+    heads: np.ndarray
     slots: np.ndarray
 
-    @classmethod
-    def of(cls, keys: np.ndarray, has_room: np.ndarray) -> Sorting:
-        """The keys are used up: working in place halves the time."""
-        keys <<= SLOT_BITS
-        keys |= np.arange(len(keys), dtype=np.int32)
-        packed = keys[has_room]
-        packed.sort()
-        order = packed & 2**SLOT_BITS - 1
-        packed >>= SLOT_BITS
-        opens, slots = changes(packed), np.zeros(len(keys), np.int32)
-        slots[order] = np.cumsum(opens, dtype=np.int32) - 1
-        return cls(order, opens, slots)
-
 
 class Block:
-    """Distinct stretches one after the other, and the places in documents that hold each."""
+    """Distinct stretches in the order of their first documents, and the places that hold each."""
 
     def __init__(self, row: pa.Table) -> None:
-        self.text, self.lengths, self.stretch, self.doc_id, self.start = gather(
-            row, text=np.uint8, lengths=np.int64, stretch=np.int32, doc_id=np.int64, start=np.int64
-        )
+        self.lengths, self.stretch, self.doc_id, self.start = gather(row, **HOLDERS)
         self.offsets = offsets_of(self.lengths)
+        self.first_doc = self.doc_id[is_first(self.stretch)]
 
-    def first_docs(self) -> np.ndarray:
-        """Per position, the smallest id among the holders of its stretch."""
-        least = np.full(len(self.lengths), np.iinfo(np.int64).max)
-        np.minimum.at(least, self.stretch, self.doc_id)
-        return np.repeat(least, self.lengths)
+    def owners(self) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches' first documents in ascending order, and each position's index in them."""
+        doc_ids, indices = np.unique(self.first_doc, return_inverse=True)
+        return doc_ids, np.repeat(indices.astype(np.min_scalar_type(len(doc_ids))), self.lengths)
 
-    def leading_bytes(self, width: int) -> np.ndarray:
-        """Per position, a number that sorts like its next `width` bytes."""
-        numbers = sliding(self.text, ">u8").astype(np.uint64) >> np.uint64(64 - 8 * width)
-        return (numbers ^ np.uint64(2**63)).view(np.int64)
+    def sortings(self, text: np.ndarray, widths: Sequence[int]) -> Iterator[Sorting]:
+        """The block's own order by each of the widths but the first, which is at most eight.
 
-    def sortings(self, widths: Sequence[int]) -> tuple[Sorting, Sorting]:
-        """The block's own order by the last two widths, of the positions with room for them."""
-        room = np.repeat(self.offsets[1:], self.lengths) - np.arange(len(self.text))
+        All sorts share their arrays, since getting fresh memory costs more than sorting it.
+        """
+        positions = np.arange(len(text), dtype=np.int32)
+        room = np.repeat(self.offsets[1:].astype(np.int32), self.lengths) - positions
+        order, numbers = np.empty(len(text), np.int64), np.empty(len(text), np.int32)
         first = (widths[0] + 1) // 2
-        earlier = latest = Sorting.of(self.leading_bytes(first), room >= first)
-        for width, wider in pairwise([first, *widths]):
-            pairs = np.left_shift(latest.slots, SLOT_BITS, dtype=np.int64)
-            pairs |= np.roll(latest.slots, width - wider)
-            earlier, latest = latest, Sorting.of(pairs, room >= wider)
-        return earlier, latest
-
-
-def _later_copies(corpus: DataFrame, min_bytes: int, steps: Steps) -> DataFrame:
+        keys = np.right_shift(sliding(text, ">u4"), 32 - 8 * first, dtype=np.int64)
+        for done, (width, wider) in enumerate(pairwise([first, *widths, None])):
+            keys <<= SLOT_BITS
+            keys |= positions
+            np.copyto(keys, -1, where=room < width)
+            keys.sort()
+            fitting = slice(np.searchsorted(keys, 0), None)
+            np.bitwise_and(keys[fitting], 2**SLOT_BITS - 1, out=order[fitting])
+            keys[fitting] >>= SLOT_BITS
+            numbers[fitting] = opens = changes(keys[fitting])
+            numbers[fitting.start] = 0
+            slots = np.full(len(text), -1, np.int32)
+            slots[order[fitting]] = np.cumsum(numbers[fitting], out=numbers[fitting])
+            if done > 1:
+                yield Sorting(order[fitting][np.flatnonzero(opens)], slots)
+            if wider:
+                np.left_shift(slots, SLOT_BITS, out=keys, dtype=np.int64)
+                keys[: len(text) + width - wider] |= slots[wider - width :]
+
+
+def _digests(corpus: DataFrame) -> DataFrame:
+    return corpus.selectExpr("doc_id", "length(text) AS end", "unhex(sha2(text, 256)) AS digest")
+
+
+def _later_copies(digests: DataFrame, min_bytes: int) -> DataFrame:
     """The `doc_id` and length (`end`) of the documents that are one repeat from start to end."""
-    hashed = corpus.selectExpr("doc_id", "length(text) AS end", "unhex(sha2(text, 256)) AS digest")
-    digests = steps.store("copies", hashed.where(F.col("end") >= min_bytes))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
-    later = lookup(digests, firsts, "digest").where("doc_id > first_doc")
-    return steps.store("copies", later.select("doc_id", F.col("end").cast("long")))
+    long_enough = digests.where(F.col("end") >= min_bytes)
+    firsts = long_enough.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
+    later = lookup(long_enough, firsts, "digest").where("doc_id > first_doc")
+    return later.select("doc_id", F.col("end").cast("long"))
 
 
 def _whole_texts(copies: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:
@@ -167,30 +174,35 @@ def _whole_texts(copies: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.
         yield scatter(sieve.shard_of(doc_ids), doc_id=doc_ids, start=np.zeros_like(ends), end=ends)
 
 
-def _for_blocks(places: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """A row of RANKS per block. It holds differences, which are small and compress well."""
-    order = np.argsort(places)
-    blocks, slots = places[order] >> PLACE_BITS, (places[order] >> 1) & 2**SLOT_BITS - 1
-    opens, columns = changes(blocks), {"slot": slots.astype(np.int32), "value": values[order]}
-    steps = {name: np.where(opens, own, own - np.roll(own, 1)) for name, own in columns.items()}
-    return scatter(blocks, **steps)
+def _differences(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
+    """A binary column of the steps between the values of each row, as those compress well."""
+    offsets = offsets_of([len(values)]) if offsets is None else offsets
+    steps, firsts = values.copy(), offsets[offsets < len(values)]
+    steps[1:] -= values[:-1]
+    steps[firsts] = values[firsts]
+    return binary_column(steps, offsets)
 
 
-def _by_slot(ranks: pa.Table, count: int, absent: int) -> np.ndarray:
-    offsets = bytes_of(ranks["value"])[1] // 8
-    slots, values = (
-        sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
-        for sums in map(offsets_of, gather(ranks, slot=np.int32, value=np.int64))
-    )
-    table = np.full(count, absent)
-    table[slots] = values
-    return table
+def _sums(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values that `_differences` was given. Overflows there and here cancel out."""
+    data, offsets = bytes_of(column)
+    sums, offsets = offsets_of(data.view(kind)), offsets // np.dtype(kind).itemsize
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+
+
+def _by_slot(ranks: pa.Table, slots: np.ndarray, absent: int) -> np.ndarray:
+    """The value that a round gave to each of the slots."""
+    ranked = _sums(ranks["slot"], np.int32)
+    table = np.full(max(ranked.max(initial=0), slots.max(initial=0)) + 1, absent)
+    table[ranked] = _sums(ranks["value"], np.int64)
+    return table[slots]
 
 
 def _blocks(stretches: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = text_slices(batches, BLOCK_BYTES, BLOCK_BYTES)
         for key, batch in enumerate(some, TaskContext.get().partitionId() << 20):
+            batch = batch.sort_by("doc_id")
             encoded = batch["text"].dictionary_encode()
             text, offsets = bytes_of(encoded.dictionary)
             holders = {name: batch[name].to_numpy() for name in ("doc_id", "start")}
@@ -203,87 +215,158 @@ def _blocks(stretches: DataFrame) -> DataFrame:
     return ordered.mapInArrow(pack, schema)
 
 
-def _range_count(blocks: DataFrame) -> int:
-    positions = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(task_count(blocks.sparkSession), positions // RANGE_PAIRS + 1)
+def _range_count(blocks: DataFrame, column: str, item_bytes: int) -> int:
+    """Ranges for a round that has at most one pair per item of a packed column."""
+    items = (blocks.agg(F.sum(F.octet_length(column))).first()[0] or 0) // item_bytes
+    return max(task_count(blocks.sparkSession), items // RANGE_PAIRS + 1)
+
+
+def _widths(min_bytes: int) -> list[int]:
+    """The bytes that a rank covers, at first and after each of at least two rounds."""
+    widths = [min(8, min_bytes // 2)]
+    while len(widths) < 3 or widths[-1] < min_bytes:
+        widths.append(min(2 * widths[-1], min_bytes))
+    return widths
+
+
+def _rank(blocks: DataFrame, widths: Sequence[int], steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """Run all rounds. Returns the blocks' `_links`, and the last round's earlier documents."""
+    ranks = small_frame(blocks.sparkSession, [], RANKS)
+    pairs_of = partial(_byte_pairs, widths=widths[:2])
+    cuts = _range_cuts(pairs_of, blocks, ranks, _range_count(blocks, "text", 1), 1)
+    ranks = steps.store("ranks", _double(pairs_of, blocks, ranks, cuts, False))
+
+    rounds = [(f"left{width}", f"right{width}") for width in widths[2:]]
+    names = [*HOLDERS, *PENDING, "later", *(name for halves in rounds for name in halves)]
+    link = partial(_links, widths=widths)
+    links = steps.store("blocks", by_key(link, f"key long, {_packed(names)}", blocks, ranks))
+    for halves in rounds:
+        last = halves == rounds[-1]
+        rows = links.select("key", *halves, *[*HOLDERS, *PENDING] * last)
+        pairs_of = partial(_rank_pairs, halves=halves, last=last)
+        cuts = _range_cuts(pairs_of, rows, ranks, _range_count(rows, halves[0], 4), len(cuts) + 1)
+        ranks = steps.store("ranks", _double(pairs_of, rows, ranks, cuts, last))
+    return links, ranks
+
+
+def _packed(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} binary" for name in names)
 
 
 def _double(
-    blocks: DataFrame, ranks: DataFrame, widths: Sequence[int], last: bool, count: int
+    pairs_of: Pairs, blocks: DataFrame, ranks: DataFrame, cuts: np.ndarray, last: bool
 ) -> DataFrame:
-    """One round: the new rank of each slot that is not unique, or at last its first document."""
-    cuts = _range_cuts(blocks, ranks, widths, count)
-    names = ["left", "right", "place", *["first_doc"] * last]
-    schema = ", ".join(["range int", *(f"{name} binary" for name in names)])
-    dealt = by_key(partial(_deal, widths=widths, last=last, cuts=cuts), schema, blocks, ranks)
+    """One round: a new rank for each slot that blocks share, or at last an earlier document."""
+    schema = "range int, key long, " + _packed(["left", "slot", "right", *["first_doc"] * last])
+    dealt = by_key(partial(_deal, pairs_of=pairs_of, cuts=cuts), schema, blocks, ranks)
     pairs = dealt.repartitionById(len(cuts) + 1, "range")
     return pairs.mapInArrow(partial(_rerank, last=last), RANKS)
 
 
 def _range_cuts(
-    blocks: DataFrame, ranks: DataFrame, widths: Sequence[int], count: int
+    pairs_of: Pairs, blocks: DataFrame, ranks: DataFrame, count: int, earlier: int
 ) -> np.ndarray:
-    """The pairs at which the sort's partitions begin, from a sample of the blocks.
+    """The pairs at which the sort's `count` partitions begin, from a sample of the blocks.
 
-    Any cuts give the same order. Spark's own range partitioning would make all pairs twice.
+    Any cuts give the same order. Spark's own range partitioning would make all pairs twice. If the
+    sampled blocks have too few suffixes left, pairs stay in the `earlier` ranges of their ranks.
     """
 
     def sample(row: pa.Table, own_ranks: pa.Table) -> pa.Table:
-        pairs = pa.table(_pairs(row, own_ranks, widths, False)).select(["left", "right"])
-        return pairs.take(np.arange(0, len(pairs), SAMPLE_STRIDE))
+        pairs = pairs_of(row, own_ranks)
+        return pa.table({half: pairs[half][::SAMPLE_STRIDE] for half in ("left", "right")})
 
     some = (rows.where(f"key % {SAMPLED_BLOCK} = 0") for rows in (blocks, ranks))
     found = by_key(sample, "left long, right long", *some)
     drawn = found.orderBy(F.xxhash64("left", "right")).limit(SAMPLES_PER_RANGE * count).toArrow()
+    if len(drawn) < min(count, earlier):
+        lowest = np.arange(1, earlier) << RANK_BITS
+        return np.rec.fromarrays([lowest, np.zeros_like(lowest)])
     ordered = np.sort(np.rec.fromarrays([column.to_numpy() for column in drawn.columns]))
-    return ordered[np.arange(1, count) * len(ordered) // count] if len(ordered) else ordered
+    return ordered[np.arange(1, count) * len(ordered) // count]
 
 
-def _deal(
-    row: pa.Table, ranks: pa.Table, widths: Sequence[int], last: bool, cuts: np.ndarray
-) -> pa.Table:
+def _deal(row: pa.Table, ranks: pa.Table, pairs_of: Pairs, cuts: np.ndarray) -> pa.Table:
     """A block's pairs as one row of arrays per range, which shuffles far faster than a row each."""
-    pairs = _pairs(row, ranks, widths, last)
+    pairs = pairs_of(row, ranks)
     starts = np.searchsorted(np.rec.fromarrays([pairs["left"], pairs["right"]]), cuts)
     counts = np.diff(starts, prepend=0, append=len(pairs["left"]))
     filled = np.flatnonzero(counts).astype(np.int32)
-    offsets = offsets_of(counts[filled])
-    packed = {name: binary_column(values, offsets) for name, values in pairs.items()}
-    return pa.table({"range": filled, **packed})
+    offsets, keys = offsets_of(counts[filled]), np.full(len(filled), row["key"][0].as_py())
+    rising = {name: _differences(pairs.pop(name), offsets) for name in ("left", "slot")}
+    others = {name: binary_column(values, offsets) for name, values in pairs.items()}
+    return pa.table({"range": filled, "key": keys, **rising, **others})
+
+
+def _byte_pairs(row: pa.Table, _: pa.Table, widths: Sequence[int]) -> dict[str, np.ndarray]:
+    """The first round's pairs, whose ranks are numbers that sort like the bytes themselves."""
+    (text,), (width, wider) = gather(row, text=np.uint8), widths
+    heads, eights = next(Block(row).sortings(text, widths)).heads, sliding(text, ">u8")
+    left, right = (
+        (eights[at] >> 64 - 8 * width ^ 2**63).view(np.int64)
+        for at in (heads, heads + wider - width)
+    )
+    return {"left": left, "right": right, "slot": np.arange(len(heads), dtype=np.int32)}
 
 
-def _pairs(
-    row: pa.Table, ranks: pa.Table, widths: Sequence[int], last: bool
-) -> dict[str, np.ndarray]:
-    """A block's distinct rank pairs in ascending order, without those that have a unique half."""
-    block = Block(row)
-    halves, wholes = block.sortings(widths)
-    starts = np.flatnonzero(wholes.opens)
-    here, recurs = wholes.order[starts], np.diff(starts, append=len(wholes.order)) > 1
-    further = here + widths[-1] - widths[-2]
-    if len(widths) == 2:
-        rank, alive = block.leading_bytes(widths[0]), np.ones(len(here), bool)
-    else:
-        rank = _by_slot(ranks, len(halves.order), UNIQUE)[halves.slots]
-        alive = (rank[here] != UNIQUE) & (rank[further] != UNIQUE)
+def _links(row: pa.Table, ranks: pa.Table, widths: Sequence[int]) -> pa.Table:
+    """All that is needed of a block after the first round, so that it is not sorted again.
 
-    place = row["key"][0].as_py() << PLACE_BITS | np.arange(len(here)) << 1 | recurs
-    columns = {"left": rank[here], "right": rank[further], "place": place}
+    Per later round, that is the slots of the two halves of each prefix that another block may
+    have too. Of the windows, those in an earlier document of the block are marked as `later`.
+    """
+    block, (text,) = Block(row), gather(row, text=np.uint8)
+    sortings = block.sortings(text, widths)
+    heads, slots = next(sortings)
+    ranked, numbers = _sums(ranks["slot"], np.int32), np.full(len(heads) + 1, UNIQUE, np.int32)
+    numbers[ranked] = ranked
+    columns = {name: row[name] for name in ("key", *HOLDERS)}
+    for (width, wider), (heads, wider_slots) in zip(pairwise(widths[1:]), sortings):
+        left, right = (numbers.take(slots[skipped:][heads]) for skipped in (0, wider - width))
+        alive = np.flatnonzero((left != UNIQUE) & (right != UNIQUE))
+        columns[f"left{wider}"] = _differences(left[alive])
+        columns[f"right{wider}"] = [right[alive].tobytes()]
+        slots, numbers = wider_slots, np.full(len(heads) + 1, UNIQUE, np.int32)
+        numbers[alive] = np.arange(len(alive))
+
+    (doc_ids, owners), numbers = block.owners(), numbers.take(slots)
+    later = np.append(owners[heads], owners.dtype.type(len(doc_ids))).take(slots) < owners
+    pending = np.flatnonzero((numbers != UNIQUE) & ~later)
+    columns["position"] = _differences(pending.astype(np.int32))
+    columns["slot"], columns["later"] = [numbers[pending].tobytes()], [np.packbits(later).tobytes()]
+    return pa.table(columns)
+
+
+def _rank_pairs(
+    row: pa.Table, ranks: pa.Table, halves: Sequence[str], last: bool
+) -> dict[str, np.ndarray]:
+    """A later round's pairs, without those that have a half which no other block has."""
+    slots = _sums(row[halves[0]], np.int32), bytes_of(row[halves[1]])[0].view(np.int32)
+    left, right = _by_slot(ranks, np.stack(slots), UNIQUE)
+    alive = np.flatnonzero((left != UNIQUE) & (right != UNIQUE))
+    pairs = {"left": left[alive], "right": right[alive], "slot": alive.astype(np.int32)}
     if last:
-        columns["first_doc"] = np.minimum.reduceat(block.first_docs()[wholes.order], starts)
-    return {name: values[alive] for name, values in columns.items()}
+        (positions, slots), (doc_ids, owners) = _pending(row), Block(row).owners()
+        owner = np.empty(len(left), owners.dtype)
+        owner[slots] = owners[positions]
+        pairs["first_doc"] = doc_ids[owner[alive]]
+    return pairs
+
+
+def _pending(row: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _sums(row["position"], np.int32), *gather(row, slot=np.int32)
 
 
 def _pair_order(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The ascending order of pairs. It does without the slow stable sorts of `np.lexsort`."""
-    by_left, by_right = np.argsort(left), np.argsort(right)
-    numbers = np.empty(len(left), np.int32)
-    numbers[by_left] = np.cumsum(changes(left[by_left]), dtype=np.int32)
-    packed = np.left_shift(numbers[by_right], 32, dtype=np.int64)
-    packed |= np.arange(len(left), dtype=np.int32)
-    packed.sort()
-    packed &= 2**32 - 1
-    return by_right[packed]
+    """The ascending order of pairs, by a radix sort with digits as wide as a sort key allows."""
+    high, low = ((half - half.min()).view(np.uint64) for half in (left, right))
+    high_bits, low_bits = (int(half.max()).bit_length() for half in (high, low))
+    index_bits, order = len(left).bit_length(), np.arange(len(left))
+    for done in range(0, high_bits + low_bits, 64 - index_bits):
+        rest = low_bits - done
+        digits = high << rest | low >> done if rest > 0 else high >> -rest
+        order = order[stable_order(digits[order], index_bits)]
+    return order
 
 
 def _rerank(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
@@ -291,33 +374,48 @@ def _rerank(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.Record
     if not (received := list(batches)):
         return
     pairs = pa.Table.from_batches(received)
-    left, right, place = gather(pairs, left=np.int64, right=np.int64, place=np.int64)
+    data, offsets = bytes_of(pairs["right"])
+    left, right = _sums(pairs["left"], np.int64), data.view(np.int64)
     order = _pair_order(left, right)
-    (starts, lengths), place = runs(left[order], right[order]), place[order]
+    starts, lengths = runs(left[order], right[order])
+    recurring = np.flatnonzero(lengths > 1)
+    lengths = lengths[recurring]
+    order = order[ranges(starts[recurring], lengths)]
+
     if last:
-        values = np.minimum.reduceat(gather(pairs, first_doc=np.int64)[0][order], starts)
+        (own,) = gather(pairs, first_doc=np.int64)
+        found = np.minimum.reduceat(own[order], offsets_of(lengths)[:-1])
     else:
-        values = (pairs["range"][0].as_py() << 40) + np.arange(len(starts))
+        own = np.full(len(left), UNIQUE)
+        found = (pairs["range"][0].as_py() << RANK_BITS) + np.arange(len(lengths))
+    values = own.copy()
+    values[order] = np.repeat(found, lengths)
 
-    recurs = (lengths > 1) | (place[starts] & 1 == 1)
-    place = place[np.repeat(recurs, lengths)]
-    yield _for_blocks(place, np.repeat(values[recurs], lengths[recurs]))
+    told = np.flatnonzero(values != own)
+    offsets = np.searchsorted(told, offsets // right.itemsize)
+    slots = _sums(pairs["slot"], np.int32)[told].astype(np.int32)
+    answers = {"slot": _differences(slots, offsets), "value": _differences(values[told], offsets)}
+    yield pa.record_batch({"key": pairs["key"].to_numpy(), **answers}).filter(np.diff(offsets) > 0)
 
 
-def _repeats(row: pa.Table, ranks: pa.Table, widths: Sequence[int], sieve: Sieve) -> pa.Table:
+def _repeats(row: pa.Table, ranks: pa.Table, sieve: Sieve) -> pa.Table:
     """The byte ranges of a block's holders that an earlier document has too."""
-    block = Block(row)
-    slots = block.sortings(widths)[-1].slots
-    elsewhere = _by_slot(ranks, len(slots), np.iinfo(np.int64).max)[slots]
-    first_docs = np.minimum(block.first_docs(), elsewhere)
-
-    windows = block.lengths[block.stretch] - widths[-1] + 1
-    doc_ids = np.repeat(block.doc_id, windows)
-    later = first_docs[ranges(block.offsets[block.stretch], windows)] < doc_ids
-    doc_ids, starts = doc_ids[later], ranges(block.start, windows)[later]
-    first, count = runs(doc_ids, starts - np.arange(len(starts)))
-    found = {"doc_id": doc_ids[first], "start": starts[first]}
-    found["end"] = found["start"] + count + widths[-1] - 1
+    block, (positions, slots) = Block(row), _pending(row)
+    later = np.unpackbits(*gather(row, later=np.uint8)).view(bool)
+    later[positions] = _by_slot(ranks, slots, NO_DOC) != NO_DOC
+    starts, stops = np.flatnonzero(np.diff(later, prepend=False)).reshape(-1, 2).T
+
+    whole = block.doc_id > block.first_doc[block.stretch]
+    bounds = np.searchsorted(starts, block.offsets)
+    counts = np.where(whole, 0, np.diff(bounds)[block.stretch])
+    own = ranges(bounds[block.stretch], counts)
+    shifts = np.repeat(block.start - block.offsets[block.stretch], counts)
+    ends = block.start + block.lengths[block.stretch]
+    found = {
+        "doc_id": np.append(block.doc_id[whole], np.repeat(block.doc_id, counts)),
+        "start": np.append(block.start[whole], starts[own] + shifts),
+        "end": np.append(ends[whole], stops[own] + shifts + sieve.min_bytes - 1),
+    }
     return pa.Table.from_batches([scatter(sieve.shard_of(found["doc_id"]), **found)])
 
 
@@ -329,7 +427,8 @@ def _cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
     rows = np.searchsorted(docs["doc_id"].to_numpy(), doc_ids)
     per_doc = np.bincount(rows, minlength=len(docs))
 
-    kept = np.delete(data, ranges(offsets[rows] + starts, ends - starts))
+    edges = (offsets[rows] + np.stack([starts, ends])).ravel("F")
+    kept, _ = bytes_of(binary_column(data, np.concatenate([[0], edges, [len(data)]]))[::2])
     removed_before = offsets_of(ends - starts)[offsets_of(per_doc)]
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return pa.table(

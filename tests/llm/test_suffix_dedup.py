@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
-from changeloom.llm import queries, suffix_dedup
+from changeloom.llm import queries, repeat_sieve, suffix_dedup
+from changeloom.llm.corpus import Steps
 from changeloom.llm.suffix_dedup import remove_repeats
 from tests.llm.samples import by_id, documents, edited, prose, table_rows, tuples
 
@@ -63,6 +65,52 @@ def test_sorts_get_more_ranges_as_the_text_grows(spark, monkeypatch):
     assert min(counts) >= 12
 
 
+@pytest.fixture
+def stored_ranks(monkeypatch):
+    """The number of ranks that each round hands on."""
+    counts, store = [], Steps.store
+
+    def counted_store(steps, name, rows):
+        stored = store(steps, name, rows)
+        if name == "ranks":
+            counts.append(sum(len(row.value) for row in stored.collect()) // 8)
+        return stored
+
+    monkeypatch.setattr(Steps, "store", counted_store)
+    return counts
+
+
+def test_suffixes_that_only_one_block_has_drop_out_after_the_first_sort(spark, stored_ranks):
+    rows = [(2, LONG), (1, edited(LONG, 1, 300))]
+    assert tuples(remove_repeats(documents(spark, rows))) == brute_force(rows, 50)
+    assert stored_ranks == [0, 0, 0]
+
+
+@pytest.mark.parametrize("size", [16, 50])
+def test_repeats_between_blocks_go_through_all_rounds(spark, monkeypatch, stored_ranks, size):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 5_000)
+    assert tuples(remove_repeats(documents(spark, ROWS), size)) == brute_force(ROWS, size)
+    assert min(stored_ranks) > 0
+
+
+@pytest.mark.parametrize("size", [2, 3, 17, 50, 200])
+def test_a_window_has_the_same_anchor_in_texts_of_any_length(size):
+    def anchors(text):
+        hashes, _, _, windows = repeat_sieve.Sieve(size, 1)._runs(text, np.array([0, len(text)]))
+        return np.repeat(hashes, windows)
+
+    data = np.random.default_rng(size).integers(256, size=300_000, dtype=np.uint8)
+    pieces = [data[start : start + 999 + size] for start in range(0, len(data), 1_000)]
+    assert np.array_equal(np.concatenate([anchors(piece) for piece in pieces]), anchors(data))
+
+
+@pytest.mark.parametrize("bits", [0, 1, 30, 63])
+def test_pairs_of_any_magnitude_are_sorted(bits):
+    dice = np.random.default_rng(bits)
+    left, right = dice.choice(dice.integers(-(2**bits), 2**bits - 1, 50), (2, 5_000))
+    assert np.array_equal(suffix_dedup._pair_order(left, right), np.lexsort((right, left)))
+
+
 def test_the_query_matches_brute_force(spark, corpus_dir):
     rows = table_rows(corpus_dir, "documents", "doc_id", "text")
     assert tuples(queries.repeated_passages(spark, corpus_dir)) == [
